@@ -44,7 +44,8 @@ class ScanReport:
     n_partitions: int
 
 
-def _is_packed(pattern: str) -> bool:
+def is_packed(pattern: str) -> bool:
+    """Tell whether a pattern asks for Zstandard files."""
     return pattern.endswith(".zst")
 
 
@@ -62,7 +63,7 @@ def load_warehouse(
 
     The files are read once. To finish a load that failed, pass the ``outbox_dir`` that it logged.
     """
-    if _is_packed(pattern):
+    if is_packed(pattern):
         ticks = scan_packed(spark, root, pattern).ticks()
     else:
         ticks = csv_files.read_ticks(spark, root, pattern)
@@ -82,7 +83,7 @@ def load_table(table: TickTable, root: str, pattern: str = PACKED_FILES) -> Load
 
     Damaged objects give no rows; :func:`loaded_objects` names them afterwards.
     """
-    if _is_packed(pattern):
+    if is_packed(pattern):
         scan = scan_packed(table.spark, root, pattern)
         receipts = scan.objects.select("object_path", "error")
         report = LoadReport(_append_counting(table, scan.ticks(), receipts), scan.n_damaged)
@@ -122,9 +123,12 @@ def load_new_objects(table: TickTable, objects: DataFrame, bytes_per_commit: int
 
 def load_with_quarantine(table: TickTable, quarantine: Table, root: str, pattern: str = PLAIN_FILES) -> None:
     """Append the lines that meet the schema to ``table``, and the others, unchanged, to ``quarantine``."""
+    if is_packed(pattern):
+        lines = scan_packed(table.spark, root, pattern).data_lines()
+    else:
+        lines = csv_files.read_data_lines(table.spark, root, pattern)
     accepted = F.col("reasons") == ""
-    checked = check_lines(csv_files.read_data_lines(table.spark, root, pattern))
-    checked = materialize(checked.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
+    checked = materialize(check_lines(lines).withColumn("line_text", F.when(~accepted, F.col("line_text"))))
     loaded = table.write(table.arrange(checked.where(accepted)))
     quarantine.append(checked.where(~accepted).hint("rebalance"))
     table.commit(loaded)

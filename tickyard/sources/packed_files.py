@@ -65,8 +65,12 @@ class PackedScan:
         """The ``object_path`` and ``error`` of the objects that give no rows."""
         return self.objects.where(F.col("error").isNotNull()).select("object_path", "error")
 
-    def ticks(self, only: Column | None = None, large_bytes: int = 2 * BYTES_PER_TASK) -> DataFrame:
-        """The ``object_path`` and tick columns of all intact objects, or of those chosen by ``only``.
+    def ticks(self, only: Column | None = None) -> DataFrame:
+        """The ``object_path`` and tick columns of all intact objects, or of those chosen by ``only``."""
+        return parse_ticks(self.data_lines(only), keep=["object_path"])
+
+    def data_lines(self, only: Column | None = None, large_bytes: int = 2 * BYTES_PER_TASK) -> DataFrame:
+        """The non-blank lines after each object's header, as ``object_path`` and ``line_text``.
 
         The text of objects above ``large_bytes`` is shuffled in blocks before it is parsed. Other objects
         are parsed by the task that unpacks them.
@@ -81,7 +85,7 @@ class PackedScan:
         text = blocks(F.col("raw_bytes") <= large_bytes)
         if self.largest_bytes > large_bytes:
             text = text.union(blocks(F.col("raw_bytes") > large_bytes).repartition(tasks))
-        return parse_ticks(block_lines(text), keep=["object_path"])
+        return block_lines(text)
 
 
 def verify_objects(objects: DataFrame) -> PackedScan:
