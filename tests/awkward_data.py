@@ -20,7 +20,7 @@ DAYS = [date(2025, 2, 17) + timedelta(days=n) for n in range(44)]
 COMMS = ["AA", "BB", "CC", "FLAT", "Ａ", "\U0001d400"]
 
 ODD_VALUES = {
-    "comm": ["", " AA", "aa", "#A", 'A"A', "﻿AA"],
+    "comm": ["", " AA", "aa", "#A", 'A"A', "\N{BOM}AA"],
     "contract_type": ["f", "SP"],
     "mth_code": ["FG", "a|b"],
     "contract_year": [-1],
@@ -90,10 +90,10 @@ def _landed_lines(rng: random.Random) -> list[tuple]:
         "landing/a.csv": [HEADER, *ODD_LINES],
         "landing/late é 100% a+b.csv": ["", "  ", HEADER, *ODD_LINES[:9]],
         "landing/no_header.csv": ODD_LINES,
-        "landing/marked.csv": ["﻿" + LINE, LINE],
+        "landing/marked.csv": ["\N{BOM}" + LINE, LINE],
         "landing/header_only.csv": [HEADER],
         "landing/blank.csv": ["", "\t"],
-        "landing/spaced.csv": ["﻿" + HEADER.lower().replace(",", ", "), LINE],
+        "landing/spaced.csv": ["\N{BOM}" + HEADER.lower().replace(",", ", "), LINE],
         "landing/swapped.CSV": [HEADER.replace("Price,Msg_Code,Volume", "Volume,Msg_Code,Price"), LINE],
         "landing/narrow.csv": ['"Price",Venue,Comm,price', "1.5,X,AA,2.5", "7"],
         "landing/note.txt": ["a note", LINE],

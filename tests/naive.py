@@ -81,7 +81,8 @@ def archive_ticks(files: dict[str, bytes]) -> list[dict]:
 
 def packed_ticks(data_dir: str) -> dict[str, list[dict] | None]:
     """The rows of each compressed tick file directly in the landing folder, or None if it is damaged."""
-    objects = (o for o in table(data_dir, "packed_objects") if re.fullmatch(r"landing/[^/]*\.csv\.zst", o["object_path"]))
+    wanted = re.compile(r"landing/[^/]*\.csv\.zst")
+    objects = (o for o in table(data_dir, "packed_objects") if wanted.fullmatch(o["object_path"]))
     contents = {o["object_path"]: unpack(o["payload"]) for o in objects}
     return {path: None if content is None else read_ticks(content) for path, content in contents.items()}
 

@@ -4,12 +4,14 @@ import io
 import math
 import warnings
 import zipfile
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -91,6 +93,24 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
         assert got == wanted or all(_alike(*pair, tolerance) for pair in zip(got, wanted)), (names, got, wanted)
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change some settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -34,7 +34,8 @@ def test_zip_explode(spark, data_dir, feed):
         if files is None:
             expected.append(row | {"ok": False, "member_path": None, "n_bytes": None, "sha256": None})
         for path, content in (files or {}).items():
-            expected.append(row | {"ok": True, "member_path": path, "n_bytes": len(content), "sha256": naive.sha256(content)})
+            member = {"ok": True, "member_path": path, "n_bytes": len(content), "sha256": naive.sha256(content)}
+            expected.append(row | member)
     assert_same_rows(sources.zip_explode(spark, data_dir), expected)
 
 

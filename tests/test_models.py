@@ -83,7 +83,8 @@ def test_garch_beats_a_coarse_grid(spark, data_dir):
     daily = run_sql(data_dir, f"{sql.DAILY_RETURNS} ORDER BY d.trade_date").to_pylist()
     series = {comm: [row["daily_return"] for row in rows] for (comm,), rows in naive.grouped(daily, "comm").items()}
     fits = as_dicts(queries.garch_volatility(spark, data_dir))
-    assert {fit["comm"] for fit in fits} == {comm for comm, values in series.items() if len(values) >= 10 and any(values)}
+    eligible = {comm for comm, values in series.items() if len(values) >= 10 and any(values)}
+    assert {fit["comm"] for fit in fits} == eligible
     for fit in fits:
         values, omega, alpha, beta = series[fit["comm"]], fit["omega"], fit["alpha"], fit["beta"]
         assert fit["n_returns"] == len(values) and omega > 0 and min(alpha, beta) >= 0 and alpha + beta < 1
@@ -102,7 +103,8 @@ def test_garch_recovers_planted_parameters():
 
 
 def test_factors_are_the_leading_eigenvectors(spark, data_dir):
-    wide = run_sql(data_dir, sql.DAILY_RETURNS).to_pandas().pivot(index="trade_date", columns="comm", values="daily_return")
+    daily = run_sql(data_dir, sql.DAILY_RETURNS).to_pandas()
+    wide = daily.pivot(index="trade_date", columns="comm", values="daily_return")
     wide = wide.loc[:, wide.count() >= 10].dropna(how="all").fillna(0)
     values, vectors = np.linalg.eigh(wide.cov())
     found = naive.grouped(as_dicts(queries.return_factors(spark, data_dir)), "comm", "factor_no")
@@ -111,15 +113,18 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir):
         vector = vectors[:, -number] * np.sign(max(vectors[:, -number], key=abs))
         for comm, loading in zip(wide.columns, vector):
             [row] = found[comm, number]
-            assert (row["loading"], row["variance_share"]) == pytest.approx((loading, values[-number] / sum(values)), abs=1e-9)
+            assert row["loading"] == pytest.approx(loading, abs=1e-9)
+            assert row["variance_share"] == pytest.approx(values[-number] / sum(values), abs=1e-9)
 
 
 def test_direction_model_is_no_worse_than_the_last_change(spark, data_dir):
     examples = run_sql(
         data_dir,
         f"""WITH {sql.SOUND}
-            SELECT {sql.CONTRACT_DAY}, log_time, lead(top) OVER w > top AS went_up, sign(top - lag(top) OVER w) AS change
-            FROM (SELECT {sql.CONTRACT_DAY}, log_time, max(price) AS top FROM trades WHERE contract_type = 'F' GROUP BY ALL)
+            SELECT {sql.CONTRACT_DAY}, log_time, lead(top) OVER w > top AS went_up,
+                   sign(top - lag(top) OVER w) AS change
+            FROM (SELECT {sql.CONTRACT_DAY}, log_time, max(price) AS top
+                  FROM trades WHERE contract_type = 'F' GROUP BY ALL)
             WINDOW w AS (PARTITION BY {sql.CONTRACT_DAY} ORDER BY log_time)
             QUALIFY change IS NOT NULL AND lead(top) OVER w <> top""",
     ).to_pylist()
@@ -159,7 +164,8 @@ def test_predictions_ignore_later_ticks(spark, awkward_dir, tmp_path):
     scores, forecasts = [], []
     for number, history in enumerate((ticks, altered)):
         scored = direction.backtest(history, SPLIT_DATE, str(tmp_path / f"direction{number}")).where(~later)
-        scores.append({key: rows[0]["p_up"] for key, rows in naive.grouped(as_dicts(scored), *CONTRACT_DAY, "log_time").items()})
+        seconds = naive.grouped(as_dicts(scored), *CONTRACT_DAY, "log_time")
+        scores.append({key: row["p_up"] for key, [row] in seconds.items()})
         forecast = volume.backtest(history, commodities, SPLIT_DATE, str(tmp_path / f"volume{number}"))
         forecasts.append(forecast.where(F.col("trade_date") <= day).drop("actual_volume"))
     common = scores[0].keys() & scores[1].keys()

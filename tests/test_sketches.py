@@ -52,7 +52,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 def check_busiest_levels(reported: list[dict], trades: list[dict]) -> None:
     key = ("comm", "mth_code", "contract_year", "price")
-    totals, levels, found = Counter(t["comm"] for t in trades), naive.grouped(trades, *key), naive.grouped(reported, *key)
+    totals = Counter(trade["comm"] for trade in trades)
+    levels, found = naive.grouped(trades, *key), naive.grouped(reported, *key)
     assert {level for level, rows in levels.items() if len(rows) >= 0.002 * totals[level[0]]} <= found.keys()
     for level, [row] in found.items():
         assert row["n_trades"] == totals[level[0]]

@@ -42,7 +42,7 @@ def coverage_gaps(
 def count_anomalies(
     ticks: DataFrame, history_days: int = 10, min_days: int = 5, low: float = 0.5, high: float = 1.75
 ) -> DataFrame:
-    """Judge each commodity's ticks on a weekday against the median count of its preceding days."""
+    """Compare each commodity's ticks on a weekday with the median count of its preceding days."""
     history = F.collect_list("n_ticks").over(
         Window.partitionBy("comm").orderBy("trade_date").rowsBetween(-history_days, -1)
     )

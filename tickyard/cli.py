@@ -5,7 +5,6 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.plans import load, maintain
@@ -26,6 +25,10 @@ from tickyard.workspace import new_folder, qualify
 log = logging.getLogger(__name__)
 
 
+class Refused(Exception):
+    """The arguments ask for something that cannot be done."""
+
+
 def _address(args: argparse.Namespace) -> FeedAddress:
     return FeedAddress(args.feed_url.rstrip("/"), args.anchor_date, args.anchor_id)
 
@@ -37,13 +40,12 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
 
 
 def _request(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The call as a table of one request. Raises ``ValueError`` if its dates make no sense."""
+    """The call as a table of one request. It is refused if its dates make no sense."""
     values = (1, args.as_of, args.date, *(args.range or (None, None)), args.today, args.auto, args.file_types)
-    columns = pa.table({str(position): [value] for position, value in enumerate(values)})
-    request = spark.createDataFrame(columns, SCHEMAS["fetch_requests"])
+    request = spark.createDataFrame([values], SCHEMAS["fetch_requests"])
     resolved = resolve_requests(request, _address(args)).first()
     if resolved.status in ("invalid_date", "reversed"):
-        raise ValueError(f"the request was refused: {resolved.status}")
+        raise Refused(f"the request was refused: {resolved.status}")
     log.info("%s request is %s: %s to %s", resolved.mode, resolved.status, resolved.first_date, resolved.last_date)
     return request
 
@@ -73,7 +75,9 @@ def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
         endpoint = warehouse.FolderEndpoint(qualify(spark, args.dry_run))
     else:
         endpoint = warehouse.HttpEndpoint(args.endpoint)
-    load.load_warehouse(spark, args.root, args.pattern, args.table, endpoint, args.batch_size, args.senders, args.outbox)
+    load.load_warehouse(
+        spark, args.root, args.pattern, args.table, endpoint, args.batch_size, args.senders, args.outbox
+    )
     return True
 
 
@@ -84,7 +88,7 @@ def _tick_table(spark: SparkSession, path: str) -> TickTable:
 def _load_table(spark: SparkSession, args: argparse.Namespace) -> bool:
     table, packed = _tick_table(spark, args.table), load.is_packed(args.pattern)
     if args.only_new and not packed:
-        raise ValueError("--only-new needs Zstandard files; the watch command does the same for plain ones")
+        raise Refused("--only-new needs Zstandard files; the watch command does the same for plain ones")
     if args.quarantine:
         quarantine = Table(spark, args.quarantine, load.QUARANTINE_SCHEMA)
         load.load_with_quarantine(table, quarantine, args.root, args.pattern)
@@ -189,6 +193,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         package_log.addHandler(handler)
     try:
         return 0 if args.job(create_session(), args) else 1
-    except (ValueError, warehouse.BatchRejected) as error:
+    except (Refused, warehouse.BatchRejected) as error:
         log.error("%s", error)
         return 1

@@ -4,6 +4,8 @@ Fields are separated by commas and may stand in double quotes, with inner quotes
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,7 +60,8 @@ def _write_value(value: Column, data_type: DataType) -> Column:
     if data_type != StringType():
         return value.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike('\\A\\z|[,"\\s\ufeff]'), quoted).otherwise(value)
+    needs_quotes = reduce(or_, (value.contains(mark) for mark in ',"\n\r\t \ufeff'), value == "")
+    return F.when(needs_quotes, quoted).otherwise(value)
 
 
 def tick_line() -> Column:

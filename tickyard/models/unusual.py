@@ -24,13 +24,13 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
     ``volume`` is in lots. ``spread``, in price steps, and ``volatility`` are those of the median future.
     ``trade_share`` is the trades' share of all messages, and ``bid_share`` the bids' share of the quotes.
     """
-    code = F.col("msg_code")
+    code, lots = F.col("msg_code"), F.col("volume")
     messages = (
         sound_ticks(ticks, TRADE, BID, ASK)
         .groupBy(*_DAY)
         .agg(
             F.count("*").alias("n_messages"),
-            F.sum(F.when((code == TRADE) & (F.col("volume") < _OVERFLOW), F.col("volume")).otherwise(0)).alias("volume"),
+            F.sum(F.when((code == TRADE) & (lots < _OVERFLOW), lots).otherwise(0)).alias("volume"),
             (F.count_if(code == TRADE) / F.count("*")).alias("trade_share"),
             F.try_divide(F.count_if(code == BID), F.count_if(code != TRADE)).alias("bid_share"),
         )
@@ -53,7 +53,7 @@ def rank_unusual_days(patterns: DataFrame, min_days: int = 10) -> DataFrame:
     """Score each day against its commodity's normal, and number the days from the oddest as ``day_rank``.
 
     Normal is the median of a measure, and its scale the median absolute deviation, so the odd days do not
-    set the standard they are judged by. Sizes are compared in logarithms, and shares in standard errors so
+    set the standard they are measured by. Sizes are compared in logarithms, and shares in standard errors so
     that thin days do not stand out by chance. Each measure gives a ``_z`` column; ``score`` is their root
     mean square and ``main_measure`` names the largest. Measures seen on fewer than ``min_days`` are left out.
     """
@@ -78,16 +78,12 @@ def rank_unusual_days(patterns: DataFrame, min_days: int = 10) -> DataFrame:
         z_scores[name] = F.when(F.count(name).over(history) >= min_days, z_score)
 
     sizes = F.array(*(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in MEASURES))
+    score = F.expr("sqrt(try_divide(aggregate(known, 0D, (sum, z) -> sum + z.size * z.size), size(known)))")
     return (
         patterns.withColumns(gaps)
         .withColumns(z_scores)
         .withColumn("known", F.filter(sizes, lambda measure: measure["size"].isNotNull()))
-        .withColumns(
-            {
-                "score": F.expr("sqrt(try_divide(aggregate(known, 0D, (sum, z) -> sum + z.size * z.size), size(known)))"),
-                "main_measure": F.array_max("known")["name"],
-            }
-        )
+        .withColumns({"score": score, "main_measure": F.array_max("known")["name"]})
         .withColumn("day_rank", F.row_number().over(history.orderBy(F.desc_nulls_last("score"), "trade_date")))
         .drop("known")
     )

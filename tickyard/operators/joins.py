@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
-SALTS = 32
+SALTS = 256
+HOT_SHARE = 0.002
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +24,27 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def input_salt(salts: int = SALTS) -> Column:
+    """A salt taken from the partition a row is in.
+
+    It separates identical rows, which no hash of their values does, and unlike a random number it is the
+    same when a lost partition is computed again.
+    """
+    return F.spark_partition_id() % salts
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle join that spreads each hot key's facts over several tasks, replicating only its lookup rows.
+
+    A first pass finds the hot keys in bounded memory: at most ``1 / HOT_SHARE`` hashes, and no shuffle.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    salted = facts.withColumn("salt", F.when(is_hot, input_salt()).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    return null_safe_join(salted, lookup.withColumn("salt", F.explode(salts)), [*keys, "salt"], how).drop("salt")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -33,13 +55,10 @@ def join_lookup(
     """Join many skewed ``facts`` to a ``lookup`` with few rows for each key.
 
     The lookup is measured first, so it should be stored or cheap to compute. Up to ``broadcast_bytes``
-    it is broadcast and the facts stay where they are. Beyond that, the facts of each key are spread
-    over several tasks by the partition they come from, which also separates identical rows.
+    it is broadcast and the facts stay where they are; beyond that, :func:`salted_join` takes over.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     if size_in_bytes(lookup) <= broadcast_bytes:
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
-    salted = facts.withColumn("salt", F.spark_partition_id() % SALTS)
-    replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return null_safe_join(salted, replicated, [*keys, "salt"], how).drop("salt")
+    return salted_join(facts, lookup, keys, how)

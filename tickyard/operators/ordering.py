@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.operators.joins import null_safe_join
+from tickyard.operators.joins import join_lookup
 from tickyard.workspace import materialize
 
 
@@ -54,7 +54,7 @@ def with_row_numbers(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         .select(*keys, (_total_before("n_rows", group, ["part"]) - F.col("first_no")).alias("shift"))
     )
     return (
-        null_safe_join(numbered, shifts, keys)
+        join_lookup(numbered, materialize(shifts), keys)
         .withColumn("row_no", F.col("local_no") + F.col("shift"))
         .drop("part", "local_no", "shift")
     )

@@ -39,7 +39,7 @@ class LandingLayout:
     compress: bool = True
 
     def land(self, archives: DataFrame, address: FeedAddress) -> DataFrame:
-        """Land stored, inspected downloads and judge each by :func:`with_outcome`."""
+        """Land stored, inspected downloads and give each its outcome."""
         own_folder = F.concat(F.url_encode(F.substr("url", F.lit(len(address.base_url) + 2))), F.lit("/"))
         folder = F.regexp_replace(own_folder, r"\A([^%]*)%2F", "$1_") if self.apart else F.lit("")
         targets = targets_in(folder, self.compress)

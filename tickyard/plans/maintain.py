@@ -15,7 +15,7 @@ from tickyard.sources.lines import data_lines, file_index, matching, parse_ticks
 from tickyard.sources.tick_table import DatedTable, TickTable, days_of
 from tickyard.workspace import materialize, ship_package
 
-TARGET_FILE_BYTES = 128 << 20
+TARGET_FILE_BYTES = 64 << 20
 
 
 def newest_deliveries(lines: DataFrame, pattern: str = "**/*.csv") -> DataFrame:

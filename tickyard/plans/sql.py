@@ -88,7 +88,9 @@ FROM answers
 
 WEEKDAY_TICKS = f"SELECT {TICK_LIST} FROM ticks WHERE isodow(trade_date) < 6"
 
-PREVIOUS_WEEKDAYS = f"SELECT request_id, as_of, {_previous_weekday_sql('as_of')} AS previous_weekday FROM fetch_requests"
+PREVIOUS_WEEKDAYS = f"""
+SELECT request_id, as_of, {_previous_weekday_sql("as_of")} AS previous_weekday FROM fetch_requests
+"""
 
 FEED_CALENDAR = f"""
 SELECT trade_date, n_ticks, isodow(trade_date) < 6 AS is_weekday,

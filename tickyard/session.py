@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Rebalanced writes and the splitting of skewed joins rely on adaptive execution.
     "spark.sql.adaptive.enabled": "true",
+    # Ticks compress so well that a megabyte of Parquet is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression takes longer than planning small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,9 +5,7 @@ Files are chosen by a ``root`` folder and a path pattern below it, and every row
 are hidden.
 """
 
-from urllib.parse import urlsplit
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,16 +21,28 @@ DATE_FORMAT = "yyyy-M-d"
 _DIALECT = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "enableDateTimeParsingFallback": "false"}
 
 
-def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, pattern: str):
-    """List one folder instead of expanding the pattern, which would cost a request for every file."""
-    root = qualify(spark, root)
-    files = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern.rsplit("/", 1)[-1])
-    rows = files.load(f"{root}/{globs.fixed_prefix(pattern)}")
-    uri = F.col("_metadata.file_path")
-    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    marker = (root.split("://", 1)[1] if urlsplit(root).netloc else storage.locate(root)[1]) + "/"
-    relative = F.substr(path, F.instr(path, marker) + len(marker))
-    return rows.select(relative.alias("object_path"), "*").where(globs.matches("object_path", pattern))
+def _unescaped(uri: Column) -> Column:
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, pattern: str) -> DataFrame:
+    """List one folder instead of expanding the pattern, which would cost a request for every file.
+
+    Conditions on the path discard files from the listing, before any is opened.
+    """
+    root, folder, name = qualify(spark, root), globs.fixed_prefix(pattern), pattern.rsplit("/", 1)[-1]
+    rows = reader.options(recursiveFileLookup="true", pathGlobFilter=name).load(f"{root}/{folder}")
+    uri, (_, host, root_path) = F.col("_metadata.file_path"), storage.split_uri(root)
+    if pattern == folder + name:
+        # Spark repeats the condition for each row, so the usual pattern is checked by its depth alone.
+        n_segments = f"{root_path}/{pattern}".count("/") + F.when(uri.contains("://"), 3).otherwise(1)
+        wanted = F.call_function("substring_index", uri, F.lit("/"), n_segments) == uri
+        object_path = F.concat(F.lit(folder), _unescaped(F.substring_index(uri, "/", -1)))
+    else:
+        path, marker = _unescaped(uri), f"{host}{root_path}/"
+        object_path = F.substr(path, F.instr(path, marker) + len(marker))
+        wanted = globs.matches(object_path, pattern)
+    return rows.where(wanted).select(object_path.alias("object_path"), "*")
 
 
 def read_ticks(

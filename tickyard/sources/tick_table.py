@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickyard.functions.weekdays import trade_month
+from tickyard.operators.joins import input_salt
 from tickyard.schema import SORT_KEY, TICK_SCHEMA
 from tickyard.sources.table import Table
 
 Days = Collection[date | None]
 
+_PARTS_PER_DAY = 16
+
 
 def days_of(rows: DataFrame) -> list[date | None]:
     """The different trade dates of some rows. The calendar bounds their number."""
@@ -37,8 +40,13 @@ class DatedTable(Table):
         self.sort_key = tuple(sort_key)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together. Rebalancing splits a heavy day and packs light ones."""
-        return self.in_file_order(rows.select(*self.schema.names).hint("rebalance", "trade_date"))
+        """Bring each day's rows together, in a few salted parts.
+
+        The salt divides a heavy day at once; rebalancing then splits what is still too large for one file
+        and packs what is small.
+        """
+        salted = rows.select(*self.schema.names, input_salt(_PARTS_PER_DAY).alias("salt"))
+        return self.in_file_order(salted.hint("rebalance", "trade_date", "salt").drop("salt"))
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """Sort rows within their partitions, the month first so that the writer need not sort again."""

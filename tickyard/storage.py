@@ -26,15 +26,19 @@ def _connect(scheme: str, host: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_HADOOP_SCHEMES.get(scheme, scheme)}://{host}/")
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Return the file system that serves ``uri`` and the path within it."""
+def split_uri(uri: str) -> tuple[str, str, str]:
+    """Return the scheme, the host or bucket, and the normalised absolute path without a final slash."""
     parts = _URI.fullmatch(uri)
     if parts is None:
-        return fs.LocalFileSystem(), os.path.abspath(uri)
-    if parts["scheme"] == "file":
-        return fs.LocalFileSystem(), os.path.abspath(parts["path"])
-    system, base = _connect(parts["scheme"], parts["host"] or "")
-    return system, base.rstrip("/") + (parts["path"] or "").rstrip("/")
+        return "file", "", os.path.abspath(uri).rstrip("/")
+    return parts["scheme"], parts["host"] or "", posixpath.normpath(parts["path"] or "/").rstrip("/")
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Return the file system that serves ``uri`` and the path within it."""
+    scheme, host, path = split_uri(uri)
+    system, base = _connect(scheme, host)
+    return system, base.rstrip("/") + path
 
 
 def safe_relative_path(name: str) -> str:

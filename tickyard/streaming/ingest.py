@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickyard.operators.joins import null_safe_join
+from tickyard.operators.multisets import tally_sides
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.archives import archive_ticks, inspect_archives
 from tickyard.sources.csv_files import PLAIN_FILES, stream_ticks
@@ -37,7 +37,8 @@ def store_distinct_ticks(ticks: DataFrame, table: TickTable, interval: str | Non
 
     def append_unseen(batch: DataFrame, batches: Batches) -> None:
         stored = table.read_days(days_of(batch)).select(*TICK_COLUMNS)
-        table.append(null_safe_join(batch.distinct(), stored, TICK_COLUMNS, "left_anti"), batches=batches)
+        counts = tally_sides(stored=stored, arrived=batch.select(*TICK_COLUMNS))
+        table.append(counts.where("stored = 0"), batches=batches)
 
     return start(ticks, table, "distinct-ticks", append_unseen, interval)
 
@@ -47,7 +48,7 @@ def current_archives(table: TickTable) -> DataFrame:
     return table.receipts(_VERSION_RECEIPT).groupBy("url").agg(F.max("version").alias("version"))
 
 
-def _judge(responses: DataFrame) -> DataFrame:
+def _verified(responses: DataFrame) -> DataFrame:
     """Verify the archives of the responses, and give every unusable one an ``error``."""
     refusal = F.concat_ws(" ", F.coalesce(response_error(), F.lit("http")), "http_status")
     archives = responses.withColumns(
@@ -68,11 +69,11 @@ def ingest_archives(
     newest_first = Window.partitionBy("url").orderBy(F.desc("version"))
 
     def ingest(batch: DataFrame, batches: Batches) -> None:
-        with cached(_judge(batch)) as judged:
+        with cached(_verified(batch)) as verified:
             if not is_committed(ledger, batches):
-                ledger.append(judged.where("error IS NOT NULL"), batches=batches)
+                ledger.append(verified.where("error IS NOT NULL"), batches=batches)
             newer = (
-                judged.where("error IS NULL")
+                verified.where("error IS NULL")
                 .select("url", F.struct("served_at", "response_id").alias("version"), "body")
                 .withColumn("place", F.row_number().over(newest_first))
                 .where("place = 1")

@@ -109,8 +109,9 @@ class ActivitySessions:
 
     def read(self) -> DataFrame:
         """The sessions as they stand, from ``start_time`` to ``end_time``."""
-        start_time, end_time = clock_time(F.col("first_second")), clock_time(F.col("last_second"))
-        return self.table.read().select(*self._DAY, start_time.alias("start_time"), end_time.alias("end_time"), "n_ticks")
+        start_time = clock_time(F.col("first_second")).alias("start_time")
+        end_time = clock_time(F.col("last_second")).alias("end_time")
+        return self.table.read().select(*self._DAY, start_time, end_time, "n_ticks")
 
     def _summarise(self, ticks: DataFrame) -> DataFrame:
         second = second_of_day()
