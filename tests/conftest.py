@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = create_session("local[4]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = create_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

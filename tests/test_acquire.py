@@ -107,6 +107,17 @@ def test_the_whole_route_resumes_without_repeating_anything(spark, tmp_path, wan
     assert {"1_T.zip/day1.csv.zst", "3_T.zip/day1.csv.zst"} < stored_files(tmp_path / "landing").keys()
 
 
+def test_a_backfill_that_dies_keeps_its_finished_waves(spark, tmp_path, wanted):
+    state, layout = AcquireState(spark, tmp_path / "state"), LandingLayout(str(tmp_path / "landing"))
+    healthy = dict.fromkeys(ANSWERS, ANSWERS[1])
+    with pytest.raises(Exception, match="planted crash"):
+        dying = network(tmp_path, healthy | {7: RuntimeError("planted crash")})
+        acquire(wanted, dying, ADDRESS, layout, state, archives_per_commit=3)
+    assert acquire(wanted, network(tmp_path, healthy), ADDRESS, layout, state) == {date(2025, 3, 11): True}
+    assert "".join(call[0] for call in calls(tmp_path)).rstrip("7") == "123456"
+    assert state.latest_attempts().where("outcome = 'landed' AND attempt = 1").count() == 7
+
+
 def test_nothing_to_download(spark, tmp_path, wanted):
     state, table = AcquireState(spark, tmp_path / "state"), TickTable(spark, tmp_path / "ticks")
     refused = wanted.where("date_arg IS NOT NULL")

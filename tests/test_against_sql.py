@@ -5,12 +5,14 @@ import pytest
 from tests.support import assert_same_rows, run_sql
 from tickyard.audits import queries as audits
 from tickyard.audits import sql as audits_sql
+from tickyard.market import bars
 from tickyard.market import queries as market
 from tickyard.market import sql as market_sql
 from tickyard.plans import queries as plans
 from tickyard.plans import sql as plans_sql
 from tickyard.sources import queries as sources
 from tickyard.sources import sql as sources_sql
+from tickyard.sources.catalog import read_table
 
 STATEMENTS = {
     plans.request_resolve: plans_sql.RESOLVED_REQUESTS,
@@ -35,6 +37,7 @@ STATEMENTS = {
     audits.float_precision_loss: audits_sql.FLOAT_PRECISION_LOSS,
     audits.feed_availability: audits_sql.FEED_AVAILABILITY,
     audits.coverage_gaps: audits_sql.COVERAGE_GAPS,
+    audits.intraday_outages: audits_sql.INTRADAY_OUTAGES,
     audits.daily_count_anomalies: audits_sql.COUNT_ANOMALIES,
     audits.column_profile: audits_sql.COLUMN_PROFILE,
     audits.tick_rule_violations: audits_sql.VIOLATIONS_BY_DAY,
@@ -63,3 +66,8 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
+
+
+def test_volume_bars_do_not_change_when_runs_of_copies_are_cut(spark, awkward_dir):
+    cut = bars.volume_bars(read_table(spark, awkward_dir, "ticks"), max_run=37)
+    assert_same_rows(cut, run_sql(awkward_dir, market_sql.VOLUME_BARS))

@@ -58,8 +58,11 @@ def test_checked_lines_are_unchanged_and_have_every_reason(spark, tmp_path):
 
 
 def test_another_date_format(spark, tmp_path):
-    root = write_files(tmp_path, {"landing/a.csv": f"{HEADER}\n{LINE.replace('2025-03-14', '20250314')}"})
-    assert_same_rows(csv_files.read_ticks(spark, root, date_format="yyyyMMdd").drop("object_path"), [tick()])
+    text = f"{HEADER}\n{LINE.replace('2025-03-14', '20250314')}\n{LINE}"
+    root = write_files(tmp_path, {"landing/a.csv": text, "landing/a.csv.zst": zstandard.compress(text.encode())})
+    plain = csv_files.read_ticks(spark, root, date_format="yyyyMMdd")
+    for ticks in (plain, packed_files.scan_packed(spark, root).ticks(date_format="yyyyMMdd")):
+        assert_same_rows(ticks.drop("object_path"), [tick(), tick(trade_date=None)])
 
 
 @pytest.mark.parametrize(

@@ -211,7 +211,7 @@ def test_unusual_days_rank_every_open_day_of_each_listed_commodity(spark, data_d
     open_days = run_sql(
         data_dir,
         f"""WITH {sql.SOUND} SELECT comm, trade_date, count(*) AS n_messages FROM sound JOIN commodities USING (comm)
-            WHERE msg_code IN ('T', 'B', 'A') AND isodow(trade_date) < 6
+            WHERE msg_code IN ('T', 'B', 'A') AND isodow(trade_date) < 6 AND year(trade_date) > 1970
               AND trade_date NOT IN (SELECT holiday_date FROM holidays) GROUP BY ALL""",
     )
     rows = as_dicts(queries.unusual_trading_days(spark, data_dir))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 import requests
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, partition_sizes, tick
@@ -48,6 +49,19 @@ def test_a_rejection_fails_the_run_and_a_restart_sends_only_the_rest(spark, tmp_
     assert_same_rows(endpoint.read(spark, "db.ticks"), rows)
 
 
+def test_a_task_that_dies_after_sending_doubles_no_row(spark, tmp_path):
+    class Dying(warehouse.FolderEndpoint):
+        def insert(self, table, token, payload):
+            answer = super().insert(table, token, payload)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("planted loss of the task")
+            return answer
+
+    rows, endpoint = [tick(volume=n % 3) for n in range(40)], Dying(str(tmp_path / "kept"))
+    assert warehouse.insert_ticks(frame(spark, rows), endpoint, "ticks", tmp_path / "outbox", 7, 2).n_rows == 40
+    assert_same_rows(endpoint.read(spark, "ticks"), rows)
+
+
 def test_the_http_endpoint_posts_csv_with_its_token():
     posts = []
 

@@ -5,13 +5,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickyard.functions.weekdays import trade_month
 from tickyard.operators.joins import join_lookup
 from tickyard.operators.multisets import tally_sides
 from tickyard.operators.objects import flat_map_objects
 from tickyard.schema import HEADER_NAMES, TICK_COLUMNS
 from tickyard.sources import codecs
 from tickyard.sources.lines import check_lines, data_lines, file_index, headers, with_fields
-from tickyard.sources.tick_table import days_of
+from tickyard.sources.tick_table import days_of, on_days
 from tickyard.workspace import materialize, write_and_read
 
 
@@ -122,7 +123,7 @@ def duplicate_objects(objects: DataFrame) -> DataFrame:
 def reconcile(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare landed ticks with the stored ticks of the same days, copy for copy."""
     landed = materialize(landed.select(*TICK_COLUMNS)).where(F.col("trade_date").isNotNull())
-    stored = stored.where(F.col("trade_date").isin(days_of(landed))).select(*TICK_COLUMNS)
+    stored = stored.withColumn("trade_month", trade_month()).where(on_days(days_of(landed))).select(*TICK_COLUMNS)
     missing, surplus = F.col("n_missing"), F.col("n_surplus")
     status = (
         F.when(F.col("n_stored") == 0, "not_loaded")

@@ -63,6 +63,11 @@ def coverage_gaps(
     return ticks.coverage_gaps(*read_tables(spark, sf_dir, "ticks", "commodities", "holidays"), first_day, last_day)
 
 
+def intraday_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hours in which a day has no tick at all although it should have many."""
+    return ticks.intraday_outages(read_table(spark, sf_dir, "ticks"))
+
+
 def daily_count_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each commodity's daily number of ticks is in line with the days before."""
     return ticks.count_anomalies(read_table(spark, sf_dir, "ticks"))

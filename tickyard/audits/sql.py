@@ -1,6 +1,6 @@
 """What the audits return, stated in plain DuckDB SQL as an independent check on them."""
 
-from tickyard.market.sql import VALID_TIME
+from tickyard.market.sql import SECOND, VALID_TIME, clock_sql
 from tickyard.schema import REQUIRED_COLUMNS, TICK_SCHEMA
 from tickyard.sources.sql import LANDED, STANDARD_NAMES, TICK_LIST, fields_sql
 
@@ -90,6 +90,19 @@ SELECT comm, min(trade_date) AS first_date, max(trade_date) AS last_date, count(
 FROM missed GROUP BY comm, run
 """
 
+INTRADAY_OUTAGES = f"""
+WITH timed AS (
+    SELECT DISTINCT trade_date, comm, {SECOND} // 900 AS slot FROM ticks WHERE isodow(trade_date) < 6 AND {VALID_TIME}),
+shares AS (SELECT slot, count(*) / (SELECT count(*) FROM timed) AS portion FROM timed GROUP BY slot),
+silent AS (
+    SELECT *, slot - row_number() OVER (PARTITION BY trade_date ORDER BY slot) AS run
+    FROM (SELECT * FROM (SELECT trade_date, count(*) AS n FROM timed GROUP BY ALL), range(96) AS slots(slot))
+    ANTI JOIN timed USING (trade_date, slot))
+SELECT trade_date, {clock_sql("min(slot) * 900")} AS start_time, {clock_sql("max(slot) * 900 + 899")} AS end_time,
+       sum(portion * n) AS expected_activity
+FROM silent LEFT JOIN shares USING (slot) GROUP BY trade_date, run HAVING expected_activity >= 8
+"""
+
 COUNT_ANOMALIES = """
 WITH compared AS (
     SELECT *, CASE WHEN count(*) OVER earlier >= 5 THEN median(n_ticks::DOUBLE) OVER earlier END AS baseline

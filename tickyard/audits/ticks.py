@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField
 
 from tickyard.functions.arrays import array_median
-from tickyard.functions.clock import has_valid_time
+from tickyard.functions.clock import SECONDS_PER_DAY, clock_time, day_slots, has_valid_time, slot_start
 from tickyard.functions.weekdays import is_weekday, trade_month
 from tickyard.operators.joins import join_lookup
 from tickyard.schema import CALL, DELIVERY_MONTH, FUTURE, MONTH_CODES, PUT, REQUIRED_COLUMNS, TICK_SCHEMA
@@ -39,6 +39,37 @@ def coverage_gaps(
     )
 
 
+def intraday_outages(ticks: DataFrame, slot_seconds: int = 900, min_expected: float = 8) -> DataFrame:
+    """The stretches of a weekday in which the whole exchange is silent although it is normally busy.
+
+    A slot's activity is the number of commodities with a tick in it, which bursts do not inflate. Each slot
+    is expected to have the share of the day's activity that it has over all days. A run of empty slots is
+    reported if its ``expected_activity`` reaches ``min_expected``, so nightly breaks and thin days are not.
+    """
+    slot, count, day_total = F.col("slot"), F.col("count"), F.col("day_total")
+    same_slot, day_so_far = Window.partitionBy(slot), Window.partitionBy("trade_date").orderBy(slot)
+    return (
+        ticks.where(is_weekday("trade_date") & has_valid_time())
+        .groupBy("trade_date", slot_start(slot_seconds).alias("slot"))
+        .agg(F.count_distinct(F.struct("comm")).alias("count"))
+        .groupBy("trade_date")
+        .agg(F.map_from_entries(F.collect_list(F.struct(slot, count))).alias("counts"), F.sum(count).alias("day_total"))
+        .withColumn("slot", F.explode(day_slots(slot_seconds)))
+        .select("trade_date", slot, day_total, F.try_element_at("counts", slot).alias("count"))
+        .withColumn("expected", F.sum(count).over(same_slot) / F.sum(day_total).over(same_slot) * day_total)
+        .withColumn("run_no", F.count(count).over(day_so_far))
+        .where(count.isNull())
+        .groupBy("trade_date", "run_no")
+        .agg(
+            clock_time(F.min(slot)).alias("start_time"),
+            clock_time(F.least(F.max(slot) + slot_seconds, F.lit(SECONDS_PER_DAY)) - 1).alias("end_time"),
+            F.sum("expected").alias("expected_activity"),
+        )
+        .where(F.col("expected_activity") >= min_expected)
+        .drop("run_no")
+    )
+
+
 def count_anomalies(
     ticks: DataFrame, history_days: int = 10, min_days: int = 5, low: float = 0.5, high: float = 1.75
 ) -> DataFrame:

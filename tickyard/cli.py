@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickyard.functions.csv_text import DATE_FORMAT
 from tickyard.plans import load, maintain
 from tickyard.plans.acquire import LANDED, AcquireState, LandingLayout, acquire
 from tickyard.plans.manifest import resolve_requests
@@ -54,7 +55,8 @@ def _acquire(spark: SparkSession, args: argparse.Namespace) -> bool:
     source = _request(spark, args), _feed(spark, args), _address(args)
     state = AcquireState(spark, args.state)
     if args.load_into:
-        dates, _ = load.feed_to_table(*source, args.destination, state, _tick_table(spark, args.load_into))
+        table = _tick_table(spark, args.load_into)
+        dates, _ = load.feed_to_table(*source, args.destination, state, table, args.date_format)
     else:
         dates = acquire(*source, LandingLayout(args.destination, args.apart, not args.uncompressed), state)
     return all(dates.values())
@@ -75,9 +77,8 @@ def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
         endpoint = warehouse.FolderEndpoint(qualify(spark, args.dry_run))
     else:
         endpoint = warehouse.HttpEndpoint(args.endpoint)
-    load.load_warehouse(
-        spark, args.root, args.pattern, args.table, endpoint, args.batch_size, args.senders, args.outbox
-    )
+    options = args.batch_size, args.senders, args.outbox, args.date_format
+    load.load_warehouse(spark, args.root, args.pattern, args.table, endpoint, *options)
     return True
 
 
@@ -91,16 +92,17 @@ def _load_table(spark: SparkSession, args: argparse.Namespace) -> bool:
         raise Refused("--only-new needs Zstandard files; the watch command does the same for plain ones")
     if args.quarantine:
         quarantine = Table(spark, args.quarantine, load.QUARANTINE_SCHEMA)
-        load.load_with_quarantine(table, quarantine, args.root, args.pattern)
+        load.load_with_quarantine(table, quarantine, args.root, args.pattern, args.date_format)
     elif args.only_new:
-        load.load_new_objects(table, list_objects(spark, args.root, args.pattern))
+        load.load_new_objects(table, list_objects(spark, args.root, args.pattern), date_format=args.date_format)
     else:
-        load.load_table(table, args.root, args.pattern)
+        load.load_table(table, args.root, args.pattern, args.date_format)
     return True
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> bool:
-    load_arriving_files(_tick_table(spark, args.table), args.root, args.pattern, args.interval).awaitTermination()
+    table = _tick_table(spark, args.table)
+    load_arriving_files(table, args.root, args.pattern, args.interval, args.date_format).awaitTermination()
     return True
 
 
@@ -128,6 +130,11 @@ def _add_file_options(parser: argparse.ArgumentParser, pattern: str, table_help:
     parser.add_argument("--root", required=True, help="bucket or folder that holds the landed files")
     parser.add_argument("--pattern", default=pattern, help="files below the root (default: %(default)s)")
     parser.add_argument("--table", required=True, help=table_help)
+    _add_date_format(parser)
+
+
+def _add_date_format(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--date-format", default=DATE_FORMAT, help="how the files write dates (default: %(default)s)")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -150,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("-a", "--auto", action="store_true", help="all days since the anchor (the default)")
     sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day of the call")
     sub.add_argument("--load-into", metavar="TABLE", help="land apart and compressed, then load this table")
+    _add_date_format(sub)
 
     sub = command("retry", _retry, "download again what a text ledger lists as missed")
     _add_download_options(sub)

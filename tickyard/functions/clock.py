@@ -29,6 +29,11 @@ def slot_start(slot_seconds: int) -> Column:
     return second - second % slot_seconds
 
 
+def day_slots(slot_seconds: int) -> Column:
+    """An array of the seconds at which the slots of a day begin."""
+    return F.sequence(F.lit(0), F.lit(SECONDS_PER_DAY - 1), F.lit(slot_seconds))
+
+
 def clock_time(second: Column) -> Column:
     """Write seconds since midnight as HHMMSS."""
     return (F.floor(second / 3600) * 10000 + F.floor(second / 60) % 60 * 100 + second % 60).cast("int")

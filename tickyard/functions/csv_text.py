@@ -13,6 +13,8 @@ from pyspark.sql.types import DataType, DateType, FloatType, IntegerType, String
 
 from tickyard.schema import TICK_SCHEMA
 
+DATE_FORMAT = "yyyy-M-d"
+
 # The spellings that read as each type. A cast alone would also take padding, "2025-03" or "1f".
 _SPELLINGS = {
     IntegerType(): r"[+-]?[0-9]+",
@@ -39,10 +41,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
-def read_value(text: Column, data_type: DataType) -> Column:
+def read_value(text: Column, data_type: DataType, date_format: str = DATE_FORMAT) -> Column:
     """Read a field as ``data_type``. It is null if missing, empty or not spelled as that type."""
     if data_type == StringType():
         return F.when(text != "", text)
+    if data_type == DateType() and date_format != DATE_FORMAT:
+        return F.try_to_date(text, date_format)
     return F.when(text.rlike(rf"\A(?:{_SPELLINGS[data_type]})\z"), text.try_cast(data_type))
 
 
@@ -51,9 +55,10 @@ def tick_fields(fields: Column | str) -> list[Column]:
     return [F.get(fields, position) for position in range(len(TICK_SCHEMA))]
 
 
-def tick_values(texts: Sequence[Column]) -> list[Column]:
+def tick_values(texts: Sequence[Column], date_format: str = DATE_FORMAT) -> list[Column]:
     """Read ten texts as the ten tick columns."""
-    return [read_value(text, f.dataType).alias(f.name) for text, f in zip(texts, TICK_SCHEMA, strict=True)]
+    fields = zip(texts, TICK_SCHEMA, strict=True)
+    return [read_value(text, field.dataType, date_format).alias(field.name) for text, field in fields]
 
 
 def _write_value(value: Column, data_type: DataType) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.functions.clock import SECONDS_PER_DAY, clock_time, slot_start
+from tickyard.functions.clock import clock_time, day_slots, slot_start
 from tickyard.functions.weekdays import is_weekday, trade_month
 from tickyard.market.ticks import n_trades, notional, total_volume, trades
 from tickyard.plans.summaries import tick_totals
@@ -23,7 +23,6 @@ def daily_summary(ticks: DataFrame) -> DataFrame:
 
 def intraday_volume_curve(ticks: DataFrame, slot_seconds: int = 1800) -> DataFrame:
     """Each commodity's volume in every slot of the day, all dates pooled, as shares and cumulated."""
-    slots = F.sequence(F.lit(0), F.lit(SECONDS_PER_DAY - 1), F.lit(slot_seconds))
     whole = F.sum("total_volume").over(Window.partitionBy("comm"))
     so_far = F.sum("total_volume").over(Window.partitionBy("comm").orderBy("slot"))
     return (
@@ -32,7 +31,7 @@ def intraday_volume_curve(ticks: DataFrame, slot_seconds: int = 1800) -> DataFra
         .agg(total_volume())
         .groupBy("comm")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "total_volume"))).alias("traded"))
-        .withColumn("slot", F.explode(slots))
+        .withColumn("slot", F.explode(day_slots(slot_seconds)))
         .withColumn("total_volume", F.coalesce(F.try_element_at("traded", "slot"), F.lit(0)))
         .select(
             "comm",

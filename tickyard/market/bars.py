@@ -4,16 +4,16 @@ Trades are aggregated before any window sees them. A window over one contract an
 one row per second, and one over a contract's history one row per day or block, however busy the contract.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.clock import clock_time, second_of_day, slot_start
 from tickyard.functions.weekdays import is_weekday, previous_weekday
 from tickyard.market.ticks import close_price, n_trades, notional, price_range, total_volume, trades, vwap
-from tickyard.operators.multisets import tally
+from tickyard.operators.multisets import COPIES_PER_CHUNK, tally
 from tickyard.operators.ordering import with_total_before
 from tickyard.schema import CONTRACT, CONTRACT_DAY
-from tickyard.workspace import materialize
+from tickyard.workspace import materialize_with, shuffle_width
 
 
 def time_bars(ticks: DataFrame, bar_seconds: int = 60) -> DataFrame:
@@ -45,48 +45,55 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
-def volume_bars(ticks: DataFrame, bar_volume: int = 500) -> DataFrame:
+def volume_bars(ticks: DataFrame, bar_volume: int = 500, max_run: int = COPIES_PER_CHUNK) -> DataFrame:
     """Cut each contract's whole history into bars of about ``bar_volume`` lots, splitting no trade.
 
     A trade belongs to the bar in which the volume before it ends. Equal trades travel as one run, which
-    is divided among its bars by arithmetic, so copies are never laid out one by one.
+    is divided among its bars by arithmetic, so copies are never laid out one by one. Runs of more than
+    ``max_run`` copies are shared among tasks.
     """
     if bar_volume < 1:
         raise ValueError("bar_volume must be positive")
     order = ["log_time", "price", "volume"]
-    runs = materialize(tally(trades(ticks).select(*CONTRACT_DAY, *order)))
+    runs, longest = materialize_with(tally(trades(ticks).select(*CONTRACT_DAY, *order)), copies=F.max("copies"))
     runs = runs.withColumns({"lots": F.expr("copies * volume"), "block": slot_start(900)})
-    placed = with_total_before(runs, "lots", CONTRACT, ["trade_date", "block"], order)
-    pieces = _pieces_by_bar(placed, bar_volume)
+    runs = with_total_before(runs, "lots", CONTRACT, ["trade_date", "block"], order)
+    if (longest["copies"] or 0) > max_run:
+        runs = _cut_runs(runs, max_run)
+
+    def first(name: str) -> Column:
+        return F.min_by(name, "total_before")
 
-    position = F.struct("trade_date", "log_time", "price")
     return (
-        pieces.groupBy(*CONTRACT, "bar_no")
+        _pieces_by_bar(runs, bar_volume)
+        .groupBy(*CONTRACT, "bar_no")
         .agg(
-            F.min(position).alias("first"),
-            F.max(position).alias("last"),
+            first("trade_date").alias("first_date"),
+            first("log_time").alias("first_time"),
+            first("price").alias("open_price"),
+            F.max_by("price", "total_before").alias("close_price"),
             F.sum("n_trades").alias("n_trades"),
             total_volume(),
             vwap(),
         )
-        .selectExpr(
-            *CONTRACT,
-            "bar_no",
-            "first.trade_date AS first_date",
-            "first.log_time AS first_time",
-            "first.price AS open_price",
-            "last.price AS close_price",
-            "n_trades",
-            "total_volume",
-            "vwap",
-        )
     )
 
 
-def _pieces_by_bar(runs: DataFrame, bar_volume: int, chunk: int = 10_000) -> DataFrame:
+def _cut_runs(runs: DataFrame, max_run: int) -> DataFrame:
+    """Cut long runs into short ones and deal them out, since one run may fill a great many bars."""
+    skipped = F.col("skipped")
+    return (
+        runs.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(max_run))))
+        .withColumn("total_before", F.col("total_before") + skipped * F.col("volume"))
+        .withColumn("copies", F.least(F.col("copies") - skipped, F.lit(max_run)))
+        .repartition(shuffle_width(runs.sparkSession), *CONTRACT, "total_before")
+    )
+
+
+def _pieces_by_bar(runs: DataFrame, bar_volume: int) -> DataFrame:
     """Divide runs of equal trades among bars, giving each piece its ``n_trades`` and their ``volume``."""
     size = f"{bar_volume:d}L"
-    n_pieces = f"least(copies, (total_before + lots - volume) div {size} - total_before div {size} + 1)"
+    last_piece = f"least(copies - 1, (total_before + (copies - 1) * volume) div {size} - total_before div {size})"
     # Small trades fill successive bars; each large one has a bar to itself.
     bar_no = f"(total_before + piece * greatest(volume, {size})) div {size}"
 
@@ -94,9 +101,7 @@ def _pieces_by_bar(runs: DataFrame, bar_volume: int, chunk: int = 10_000) -> Dat
         return f"least(copies, (greatest({bar} * {size} - total_before, 0) + volume - 1) div volume)"
 
     return (
-        runs.withColumn("n_pieces", F.expr(n_pieces))
-        .withColumn("start", F.expr(f"explode(sequence(0, n_pieces - 1, {chunk}))"))
-        .withColumn("piece", F.expr(f"explode(sequence(start, least(start + {chunk}, n_pieces) - 1))"))
+        runs.withColumn("piece", F.expr(f"explode(sequence(0, {last_piece}))"))
         .withColumn("bar_no", F.expr(bar_no))
         .withColumn("n_trades", F.expr(f"{trades_before('(bar_no + 1)')} - {trades_before('bar_no')}"))
         .withColumn("volume", F.expr("n_trades * volume"))

@@ -12,6 +12,7 @@ from tickyard.schema import ASK, BID, FUTURE, TRADE
 MEASURES = ("volume", "spread", "volatility", "trade_share", "bid_share")
 
 _DAY = ["comm", "trade_date"]
+_MIN_SHARE_OF_USUAL = 0.1
 # A volume field that overflowed holds the largest integer, and says nothing about the market.
 _OVERFLOW = 2**31 - 1
 # A normal distribution's standard deviation in median and in mean absolute deviations.
@@ -23,6 +24,7 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
 
     ``volume`` is in lots. ``spread``, in price steps, and ``volatility`` are those of the median future.
     ``trade_share`` is the trades' share of all messages, and ``bid_share`` the bids' share of the quotes.
+    A date with next to no messages on the whole exchange comes from misdated ticks, and is left out.
     """
     code, lots = F.col("msg_code"), F.col("volume")
     messages = (
@@ -44,6 +46,9 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
         .where(is_weekday("trade_date"))
         .join(holidays, F.col("trade_date") == F.col("holiday_date"), "left_anti")
         .join(commodities.select("comm", "tick_size"), "comm")
+        .withColumn("n_on_exchange", F.sum("n_messages").over(Window.partitionBy("trade_date")))
+        .withColumn("n_usual", F.median("n_on_exchange").over(Window.partitionBy("comm")))
+        .where(F.col("n_on_exchange") >= _MIN_SHARE_OF_USUAL * F.col("n_usual"))
         .withColumn("spread", F.try_divide("spread", F.abs("tick_size")))
         .select(*_DAY, "n_messages", *MEASURES)
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickyard.workspace import shuffle_width
+
 COPIES_PER_CHUNK = 50_000
 
 
@@ -35,7 +37,7 @@ def expand_copies(tallied: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFram
     many = (
         tallied.where(copies > chunk)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(chunk))))
-        .repartition(tallied.sparkSession.sparkContext.defaultParallelism, *tallied.columns, "first_copy")
+        .repartition(shuffle_width(tallied.sparkSession), *tallied.columns, "first_copy")
     )
     numbers = F.sequence("first_copy", F.least(F.col("first_copy") + chunk, copies) - 1)
     return few.unionByName(many).withColumn("copy_no", F.explode(numbers)).drop("copies", "first_copy")

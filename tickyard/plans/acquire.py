@@ -1,6 +1,7 @@
 """Download the requested archives and land their files, keeping a record from which a later run resumes."""
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +14,7 @@ from tickyard.plans.manifest import build_manifest, requested_days, with_urls
 from tickyard.sources.archives import LARGE_CELLS, inspect_archives
 from tickyard.sources.feed import Feed, FeedAddress
 from tickyard.sources.table import Table
-from tickyard.workspace import materialize, write_and_read
+from tickyard.workspace import materialize, materialize_with, write_and_read
 
 LANDED = "landed"
 
@@ -54,18 +55,38 @@ class AcquireState:
         self.journal = Table(spark, f"{folder}/journal", _JOURNAL_SCHEMA)
         self.ledger = Table(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
+    def latest_run(self) -> int:
+        """The number of the last run that recorded anything, 0 before the first."""
+        return self.journal.head().batches.get("run", 0)
+
+    def record(self, attempts: DataFrame, run_no: int) -> None:
+        """Store the outcomes of attempts.
+
+        The journal comes last: attempts that did not reach it are repeated, and no failure is forgotten.
+        """
+        landed = F.col("outcome") == LANDED
+        n_bytes = F.aggregate("members.n_bytes", F.lit(0).cast("long"), lambda total, size: total + size)
+        summary = {
+            "run_no": F.lit(run_no),
+            "n_files": F.when(landed, F.size("members")).otherwise(0).cast("long"),
+            "n_bytes": F.when(landed, n_bytes).otherwise(0),
+            "tick_objects": F.when(landed, F.filter("targets", lambda target: target["packed"])["object_path"]),
+        }
+        self.ledger.append(ledger_entries(attempts))
+        self.journal.append(attempts.withColumns(summary), batches={"run": run_no})
+
     def latest_attempts(self) -> DataFrame:
-        """The journal's last entry for each URL."""
+        """The journal's last entry for each URL. A run attempts a URL once at most."""
         entries = self.journal.read()
-        if self.journal.head().version <= 1:
+        if self.latest_run() <= 1:
             return entries
-        return entries.groupBy("url").agg(F.max_by(F.struct("*"), "attempt").alias("last")).select("last.*")
+        return entries.groupBy("url").agg(*(F.max_by(n, "attempt").alias(n) for n in entries.columns if n != "url"))
 
-    def date_report(self) -> DataFrame:
-        """For each trade date of the latest run: ``n_files`` attempted, ``n_failed``, and ``ok`` if none."""
+    def date_report(self, run_no: int) -> DataFrame:
+        """For each trade date of a run: ``n_files`` attempted, ``n_failed``, and ``ok`` if none did."""
         return (
             self.journal.read()
-            .where(F.col("run_no") == self.journal.head().version)
+            .where(F.col("run_no") == run_no)
             .groupBy("trade_date")
             .agg(F.count("*").alias("n_files"), F.count_if(F.col("outcome") != LANDED).alias("n_failed"))
             .withColumn("ok", F.col("n_failed") == 0)
@@ -96,6 +117,18 @@ def ledger_entries(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("stage").isNotNull()).withColumn("ledger_line", line)
 
 
+def _waves(pending: DataFrame, size: int) -> list[DataFrame]:
+    """Cut the archives into runs of whole days, oldest first, each of about ``size`` archives."""
+    pending, total = materialize_with(pending, count=F.count("*"))
+    if total["count"] <= size:
+        return [pending]
+    days, n_before = defaultdict(list), 0
+    for day, count in sorted(pending.groupBy("trade_date").count().collect()):
+        days[n_before // size].append(day)
+        n_before += count
+    return [pending.where(F.col("trade_date").between(wave[0], wave[-1])) for wave in days.values()]
+
+
 def acquire(
     requests: DataFrame,
     feed: Feed,
@@ -103,36 +136,27 @@ def acquire(
     layout: LandingLayout,
     state: AcquireState,
     until: date | None = None,
+    archives_per_commit: int = 50_000,
 ) -> dict[date, bool]:
     """Attempt, once, every requested archive that has not landed yet, and tell which dates succeeded.
 
-    Invalid requests, weekends and unpublished days never reach the feed, nor do days after ``until``,
-    by which a long backfill can be taken in stages. A failure affects only its own archive.
+    Invalid requests, weekends, unpublished days and days after ``until`` never reach the feed. A failure
+    affects only its own archive. A long backfill is recorded in waves, so a stop costs one wave at most.
     """
     manifest = build_manifest(requests, address).select("url", "trade_date", "file_type", "run_date")
     if until is not None:
         manifest = manifest.where(F.col("trade_date") <= until)
-    run_no = state.journal.head().version + 1
     pending = (
         manifest.join(state.latest_attempts().select("url", "attempt", "outcome"), "url", "left")
         .where(~F.col("outcome").eqNullSafe(LANDED))
         .select(*manifest.columns, (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt"))
     )
-    attempts = layout.land(store_inspected(feed.fetch(pending, max_attempt=run_no)), address)
-
-    landed = F.col("outcome") == LANDED
-    n_bytes = F.aggregate("members.n_bytes", F.lit(0).cast("long"), lambda total, size: total + size)
-    summary = {
-        "run_no": F.lit(run_no),
-        "n_files": F.when(landed, F.size("members")).otherwise(0).cast("long"),
-        "n_bytes": F.when(landed, n_bytes).otherwise(0),
-        "tick_objects": F.when(landed, F.filter("targets", lambda target: target["packed"])["object_path"]),
-    }
-    # The journal comes last: a run that stops before it is simply repeated, and no failure is forgotten.
-    state.ledger.append(ledger_entries(attempts))
-    state.journal.append(attempts.withColumns(summary))
-
-    days = sorted(state.date_report().collect())
+    run_no = state.latest_run() + 1
+    for wave in _waves(pending, archives_per_commit):
+        archives = store_inspected(feed.fetch(wave, max_attempt=run_no))
+        state.record(layout.land(archives, address), run_no)
+
+    days = sorted(state.date_report(run_no).collect())
     for day in days:
         log.info("%s: %d of %d archives landed", day.trade_date, day.n_files - day.n_failed, day.n_files)
     return {day.trade_date: day.ok for day in days}

@@ -8,17 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickyard.functions.csv_text import DATE_FORMAT
 from tickyard.plans.acquire import AcquireState, LandingLayout, acquire
 from tickyard.plans.summaries import source_totals
 from tickyard.schema import REQUIRED_COLUMNS
 from tickyard.sources import csv_files, warehouse
-from tickyard.sources.csv_files import DATE_FORMAT, PLAIN_FILES
+from tickyard.sources.csv_files import PLAIN_FILES
 from tickyard.sources.feed import Feed, FeedAddress
 from tickyard.sources.lines import check_lines
-from tickyard.sources.packed_files import PACKED_FILES, list_objects, scan_packed, verify_objects
+from tickyard.sources.packed_files import PACKED_FILES, list_objects, objects_below, scan_packed, verify_objects
 from tickyard.sources.table import Table
 from tickyard.sources.tick_table import TickTable
-from tickyard.workspace import materialize, materialize_with, new_folder, qualify
+from tickyard.workspace import materialize, materialize_with, new_folder
 
 SOURCE_PATH = "object_path string"
 QUARANTINE_SCHEMA = "object_path string, line_text string, reasons string"
@@ -58,15 +59,16 @@ def load_warehouse(
     batch_size: int = warehouse.BATCH_SIZE,
     senders: int = warehouse.SENDERS,
     outbox_dir: str | None = None,
+    date_format: str = DATE_FORMAT,
 ) -> warehouse.InsertReport:
     """Insert every row of the matching files, plain or Zstandard, into a warehouse table.
 
     The files are read once. To finish a load that failed, pass the ``outbox_dir`` that it logged.
     """
     if is_packed(pattern):
-        ticks = scan_packed(spark, root, pattern).ticks()
+        ticks = scan_packed(spark, root, pattern).ticks(date_format=date_format)
     else:
-        ticks = csv_files.read_ticks(spark, root, pattern)
+        ticks = csv_files.read_ticks(spark, root, pattern, date_format)
     outbox_dir = outbox_dir or new_folder(spark, "outbox")
     log.info("loading %s/%s into %s through the outbox %s", root, pattern, table, outbox_dir)
     return warehouse.insert_ticks(ticks, endpoint, table, outbox_dir, batch_size, senders)
@@ -78,7 +80,7 @@ def _append_counting(table: Table, rows: DataFrame, receipts: DataFrame | None =
     return table.read(files).count()
 
 
-def load_table(table: TickTable, root: str, pattern: str = PACKED_FILES) -> LoadReport:
+def load_table(table: TickTable, root: str, pattern: str = PACKED_FILES, date_format: str = DATE_FORMAT) -> LoadReport:
     """Append every row of the matching files, plain or Zstandard, whether loaded before or not.
 
     Damaged objects give no rows; :func:`loaded_objects` names them afterwards.
@@ -86,9 +88,9 @@ def load_table(table: TickTable, root: str, pattern: str = PACKED_FILES) -> Load
     if is_packed(pattern):
         scan = scan_packed(table.spark, root, pattern)
         receipts = scan.objects.select("object_path", "error")
-        report = LoadReport(_append_counting(table, scan.ticks(), receipts), scan.n_damaged)
+        report = LoadReport(_append_counting(table, scan.ticks(date_format=date_format), receipts), scan.n_damaged)
     else:
-        report = LoadReport(_append_counting(table, csv_files.read_ticks(table.spark, root, pattern)))
+        report = LoadReport(_append_counting(table, csv_files.read_ticks(table.spark, root, pattern, date_format)))
     log.info("loaded %d rows into %s; %d objects were damaged", report.n_rows, table.path, report.n_damaged)
     return report
 
@@ -104,7 +106,9 @@ def object_totals(table: TickTable) -> DataFrame:
     return source_totals(loaded_objects(table).select("object_path", status), table.read(), "object_path")
 
 
-def load_new_objects(table: TickTable, objects: DataFrame, bytes_per_commit: int = 1 << 40) -> LoadReport:
+def load_new_objects(
+    table: TickTable, objects: DataFrame, bytes_per_commit: int = 1 << 40, date_format: str = DATE_FORMAT
+) -> LoadReport:
     """Append those of the listed Zstandard ``objects`` that the table does not hold yet.
 
     An object's rows and its receipt are committed together, so wherever a run stops, the next one adds
@@ -116,19 +120,22 @@ def load_new_objects(table: TickTable, objects: DataFrame, bytes_per_commit: int
     for wave in range(n_waves):
         in_wave = F.pmod(F.xxhash64("object_path"), n_waves) == wave
         receipts = scan.objects.where(in_wave).select("object_path", "error")
-        n_rows += _append_counting(table, scan.ticks(only=in_wave), receipts)
+        n_rows += _append_counting(table, scan.ticks(in_wave, date_format), receipts)
     log.info("loaded %d rows of %d new objects into %s", n_rows, scan.n_objects, table.path)
     return LoadReport(n_rows, scan.n_damaged)
 
 
-def load_with_quarantine(table: TickTable, quarantine: Table, root: str, pattern: str = PLAIN_FILES) -> None:
+def load_with_quarantine(
+    table: TickTable, quarantine: Table, root: str, pattern: str = PLAIN_FILES, date_format: str = DATE_FORMAT
+) -> None:
     """Append the lines that meet the schema to ``table``, and the others, unchanged, to ``quarantine``."""
     if is_packed(pattern):
         lines = scan_packed(table.spark, root, pattern).data_lines()
     else:
         lines = csv_files.read_data_lines(table.spark, root, pattern)
     accepted = F.col("reasons") == ""
-    checked = materialize(check_lines(lines).withColumn("line_text", F.when(~accepted, F.col("line_text"))))
+    checked = check_lines(lines, date_format)
+    checked = materialize(checked.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
     loaded = table.write(table.arrange(checked.where(accepted)))
     quarantine.append(checked.where(~accepted).hint("rebalance"))
     table.commit(loaded)
@@ -160,15 +167,21 @@ def scan_report(
 
 
 def feed_to_table(
-    requests: DataFrame, feed: Feed, address: FeedAddress, destination: str, state: AcquireState, table: TickTable
+    requests: DataFrame,
+    feed: Feed,
+    address: FeedAddress,
+    destination: str,
+    state: AcquireState,
+    table: TickTable,
+    date_format: str = DATE_FORMAT,
 ) -> tuple[dict[date, bool], LoadReport]:
     """Run the whole route: download, unpack, land each archive apart and compressed, and load.
 
     Failed archives go to the ledger and do not stop the load. Both halves resume, so running again only
-    adds what failed or is newly requested.
+    adds what failed or is newly requested. The journal names the landed files, so no folder is listed.
     """
-    destination = qualify(table.spark, destination)
     dates = acquire(requests, feed, address, LandingLayout(destination, apart=True), state)
-    landed = state.journal.read().select(F.explode("tick_objects").alias("object_path"))
-    present = list_objects(table.spark, destination, "**/*.csv.zst").join(landed, "object_path", "left_semi")
-    return dates, load_new_objects(table, present)
+    journal = state.journal.read()
+    paths = journal.select(F.explode("tick_objects").alias("object_path"))
+    landed = objects_below(destination, paths, journal.agg(F.sum("n_bytes")).first()[0] or 0)
+    return dates, load_new_objects(table, landed, date_format=date_format)

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickyard import storage
 from tickyard.functions import globs
+from tickyard.functions.csv_text import DATE_FORMAT
 from tickyard.schema import REQUIRED_COLUMNS, TICK_SCHEMA
 from tickyard.workspace import materialize, qualify
 
 PLAIN_FILES = "landing/*.csv"
 ANY_CSV_FILE = "**/*.[cC][sS][vV]"
-DATE_FORMAT = "yyyy-M-d"
 
 _DIALECT = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "enableDateTimeParsingFallback": "false"}
 

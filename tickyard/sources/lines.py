@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tickyard.functions import globs
-from tickyard.functions.csv_text import is_blank, split_fields, tick_fields, tick_values, without_bom
+from tickyard.functions.csv_text import DATE_FORMAT, is_blank, split_fields, tick_fields, tick_values, without_bom
 from tickyard.operators.joins import join_lookup
 from tickyard.schema import HEADER_NAMES, REQUIRED_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
 from tickyard.workspace import materialize
@@ -61,9 +61,9 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
-def parse_ticks(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_ticks(lines: DataFrame, keep: Sequence[str] = (), date_format: str = DATE_FORMAT) -> DataFrame:
     """Bind each line's fields to the tick columns by position. Whatever does not read becomes null."""
-    return with_fields(lines).select(*keep, *tick_values(tick_fields("fields")))
+    return with_fields(lines).select(*keep, *tick_values(tick_fields("fields"), date_format))
 
 
 def landed_ticks(lines: DataFrame, pattern: str) -> DataFrame:
@@ -71,7 +71,7 @@ def landed_ticks(lines: DataFrame, pattern: str) -> DataFrame:
     return parse_ticks(data_lines(matching(lines, pattern)))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Add the typed tick columns to data lines, and the ``reasons`` why a line breaks the schema.
 
     Reasons are 'null:NAME' for a required field without a value, 'bad:NAME' for a number or date that
@@ -85,7 +85,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         if column in REQUIRED_COLUMNS
     ]
     reasons.append(F.when(F.size("fields") != len(TICK_COLUMNS), "field_count"))
-    typed = with_fields(lines).select("*", *tick_values(trimmed))
+    typed = with_fields(lines).select("*", *tick_values(trimmed, date_format))
     return typed.withColumn("reasons", F.concat_ws(",", *reasons)).drop("fields")
 
 

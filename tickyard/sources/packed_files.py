@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickyard import storage
 from tickyard.functions import globs
+from tickyard.functions.csv_text import DATE_FORMAT
 from tickyard.operators.objects import BYTES_PER_TASK, flat_map_objects, map_objects, task_count
 from tickyard.sources import codecs
 from tickyard.sources.lines import block_lines, parse_ticks
@@ -33,11 +34,15 @@ def list_objects(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     found = storage.list_files(f"{root}/{prefix}")
     sizes = {prefix + name: size for name, size in found.items() if wanted.fullmatch(prefix + name)}
     columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
-    return (
-        spark.createDataFrame(pa.table(columns, names=["object_path", "stored_bytes"]))
-        .repartition(task_count(spark, sum(sizes.values())), "object_path")
-        .withColumn("uri", F.concat(F.lit(f"{root}/"), "object_path"))
-    )
+    listed = spark.createDataFrame(pa.table(columns, names=["object_path", "stored_bytes"]))
+    return objects_below(root, listed, sum(sizes.values()))
+
+
+def objects_below(root: str, paths: DataFrame, n_bytes: int) -> DataFrame:
+    """Give each ``object_path`` its ``uri``, spread over enough tasks for ``n_bytes`` in all."""
+    spark = paths.sparkSession
+    uri = F.concat(F.lit(f"{qualify(spark, root)}/"), "object_path")
+    return paths.repartition(task_count(spark, n_bytes), "object_path").withColumn("uri", uri)
 
 
 def _verify(uri: str) -> tuple[int | None, str | None]:
@@ -65,9 +70,9 @@ class PackedScan:
         """The ``object_path`` and ``error`` of the objects that give no rows."""
         return self.objects.where(F.col("error").isNotNull()).select("object_path", "error")
 
-    def ticks(self, only: Column | None = None) -> DataFrame:
+    def ticks(self, only: Column | None = None, date_format: str = DATE_FORMAT) -> DataFrame:
         """The ``object_path`` and tick columns of all intact objects, or of those chosen by ``only``."""
-        return parse_ticks(self.data_lines(only), keep=["object_path"])
+        return parse_ticks(self.data_lines(only), ["object_path"], date_format)
 
     def data_lines(self, only: Column | None = None, large_bytes: int = 2 * BYTES_PER_TASK) -> DataFrame:
         """The non-blank lines after each object's header, as ``object_path`` and ``line_text``.

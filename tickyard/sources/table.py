@@ -23,7 +23,7 @@ _MAX_RECEIPT_FOLDERS = 32
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its files with their sizes, its receipts, and each stream's latest batch."""
+    """The state of a table: its files with their sizes, its receipts, and each writer's latest batch."""
 
     version: int = 0
     files: dict[str, int] = field(default_factory=dict)
@@ -40,13 +40,19 @@ class Table:
         self.spark = spark
         self.path = qualify(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._head = Commit()
 
     def head(self) -> Commit:
-        """The latest commit."""
-        names = [name for name in storage.list_files(f"{self.path}/_commits") if name.endswith(".json")]
-        if not names:
-            return Commit()
-        return Commit(**json.loads(b"".join(storage.read_chunks(f"{self.path}/_commits/{max(names)}"))))
+        """The latest commit. The folder of commits is listed once; after that only newer ones are sought."""
+        version = self._head.version
+        if not version:
+            names = filter(storage.is_data_file, storage.list_files(f"{self.path}/_commits"))
+            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while storage.exists(self._commit_uri(version + 1)):
+            version += 1
+        if version != self._head.version:
+            self._head = Commit(**json.loads(b"".join(storage.read_chunks(self._commit_uri(version)))))
+        return self._head
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of the table as it is now, or of the given files. Later commits do not affect them."""
@@ -109,13 +115,15 @@ class Table:
             receipts=receipt_folders or head.receipts,
             batches=head.batches | (batches or {}),
         )
-        content = json.dumps(asdict(state), indent=1).encode()
-        storage.write_chunks(f"{self.path}/_commits/{state.version:010d}.json", [content])
+        storage.write_chunks(self._commit_uri(state.version), [json.dumps(asdict(state), indent=1).encode()])
 
     def append(self, rows: DataFrame, **commit_options) -> None:
         """Arrange, write and commit rows. The options are those of :meth:`commit`."""
         self.commit(self.write(self.arrange(rows)), **commit_options)
 
+    def _commit_uri(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
+
     def _write_receipts(self, receipts: DataFrame) -> list[str]:
         """Store new receipts and name the folders of all, merging these when they have become many."""
         earlier, folder = self.head().receipts, f"receipts/{uuid.uuid4().hex}"

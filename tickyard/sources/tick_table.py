@@ -12,22 +12,29 @@ from tickyard.operators.joins import input_salt
 from tickyard.schema import SORT_KEY, TICK_SCHEMA
 from tickyard.sources.table import Table
 
-Days = Collection[date | None]
+Days = Collection[date | str | None]
 
 _PARTS_PER_DAY = 16
 
 
-def days_of(rows: DataFrame) -> list[date | None]:
-    """The different trade dates of some rows. The calendar bounds their number."""
-    return [row.trade_date for row in rows.select("trade_date").distinct().collect()]
+def days_of(rows: DataFrame) -> list[str | None]:
+    """The different trade dates of some rows. The calendar bounds their number.
+
+    They come as text, since a damaged row may hold a year that Python's dates cannot.
+    """
+    days = rows.select("trade_date").distinct()
+    return [day for (day,) in days.select(F.col("trade_date").cast("string")).collect()]
 
 
 def on_days(days: Days) -> Column:
-    """True for stored rows of the given days. It names their months too, so that other folders are skipped."""
-    dated = [day for day in days if day is not None]
-    months = sorted({day.year * 100 + day.month for day in dated})
-    condition = F.col("trade_month").isin(months) & F.col("trade_date").isin(dated)
-    return condition | F.col("trade_month").isNull() if None in days else condition
+    """True for rows of the given days. It names their ``trade_month`` too, so that other folders are skipped."""
+    dated = sorted(str(day) for day in days if day is not None)
+    months = sorted({int(day[:-6]) * 100 + int(day[-5:-3]) for day in dated})
+    conditions = ["trade_month IS NULL" if None in days else "false"]
+    if dated:
+        literals = ", ".join(f"DATE '{day}'" for day in dated)
+        conditions.append(f"trade_month IN ({', '.join(map(str, months))}) AND trade_date IN ({literals})")
+    return F.expr(" OR ".join(conditions))
 
 
 class DatedTable(Table):

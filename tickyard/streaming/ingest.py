@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickyard.functions.csv_text import DATE_FORMAT
 from tickyard.operators.multisets import tally_sides
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.archives import archive_ticks, inspect_archives
@@ -19,14 +20,14 @@ _VERSION_RECEIPT = "url string, version struct<served_at: timestamp_ntz, respons
 
 
 def load_arriving_files(
-    table: TickTable, root: str, pattern: str = PLAIN_FILES, interval: str | None = None
+    table: TickTable, root: str, pattern: str = PLAIN_FILES, interval: str | None = None, date_format: str = DATE_FORMAT
 ) -> StreamingQuery:
     """Watch a landing folder and append the rows of each new CSV file once."""
 
     def append(batch: DataFrame, batches: Batches) -> None:
         table.append(batch, batches=batches)
 
-    return start(stream_ticks(table.spark, root, pattern), table, "files", append, interval)
+    return start(stream_ticks(table.spark, root, pattern, date_format), table, "files", append, interval)
 
 
 def store_distinct_ticks(ticks: DataFrame, table: TickTable, interval: str | None = None) -> StreamingQuery:

@@ -74,6 +74,11 @@ def materialize_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """A task count for a shuffle of few bytes but much work, which Spark would otherwise coalesce."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a frame without rows that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
