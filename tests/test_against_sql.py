@@ -1,10 +1,14 @@
 """Every query that SQL can state gives the rows that DuckDB computes from the same tables."""
 
+from datetime import date
+from itertools import product
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame, run_sql, tick
 from tickyard.audits import queries as audits
 from tickyard.audits import sql as audits_sql
+from tickyard.audits.ticks import intraday_outages
 from tickyard.market import bars
 from tickyard.market import queries as market
 from tickyard.market import sql as market_sql
@@ -68,6 +72,16 @@ def test_query_matches_sql(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
 
 
+def test_a_planted_outage_is_told_from_the_nightly_break(spark):
+    rows = [
+        tick(comm=f"C{number}", trade_date=date(2025, 3, day), log_time=hour * 10000 + minute * 100)
+        for number, day, hour, minute in product(range(5), range(10, 15), range(9, 12), range(0, 60, 15))
+        if (day, hour) != (12, 10)
+    ]
+    [found] = intraday_outages(frame(spark, rows)).drop("expected_activity").collect()
+    assert found == (date(2025, 3, 12), 100000, 105959, True)
+
+
 def test_volume_bars_do_not_change_when_runs_of_copies_are_cut(spark, awkward_dir):
     cut = bars.volume_bars(read_table(spark, awkward_dir, "ticks"), max_run=37)
     assert_same_rows(cut, run_sql(awkward_dir, market_sql.VOLUME_BARS))

@@ -110,7 +110,7 @@ def test_a_damaged_object_gives_no_rows_and_is_reported(spark, tmp_path):
 def test_one_large_object_is_parsed_by_several_tasks(spark, tmp_path):
     packed = zstandard.compress("\n".join([HEADER] + [LINE] * 100_000).encode())
     scan = packed_files.scan_packed(spark, write_files(tmp_path, {"landing/large.csv.zst": packed}))
-    sizes = partition_sizes(scan.data_lines(large_bytes=1000))
+    sizes = partition_sizes(scan.data_lines())
     assert sum(sizes) == 100_000 and max(sizes) < 60_000
 
 

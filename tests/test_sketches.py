@@ -4,13 +4,15 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests import naive
-from tests.support import as_dicts, assert_same_rows, frame, run_sql, tick
+from tests.support import as_dicts, assert_same_rows, frame, run_sql, session_settings, tick
 from tickyard.market.sql import CONTRACT, SOUND
 from tickyard.sketches import queries, sampling, summaries
 from tickyard.sources.sql import TICK_LIST
+from tickyard.workspace import materialize
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
@@ -92,14 +94,17 @@ def test_sample_has_exact_size_and_mirrors_the_ticks(spark, data_dir):
         assert max(map(abs, gaps.values())) / len(ticks) <= 30 / math.sqrt(len(ticks))
 
 
-def test_sample_depends_on_the_seed_but_not_on_partitioning(spark):
-    rows = frame(spark, [tick(volume=n % 700) for n in range(2000)])
-    first = as_dicts(sampling.stratified_sample(rows, ["comm"]))
-    assert_same_rows(sampling.stratified_sample(rows.repartition(7), ["comm"]), first)
+def test_sample_depends_on_the_seed_but_not_on_how_files_are_split(spark, tmp_path):
+    pq.write_table(frame(spark, [tick(volume=n % 700) for n in range(2000)]).toArrow(), tmp_path / "a.parquet", 100)
+    first = as_dicts(sampling.stratified_sample(spark.read.parquet(str(tmp_path)), ["comm"]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = spark.read.parquet(str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 3
+        assert_same_rows(sampling.stratified_sample(rows, ["comm"]), first)
     other = as_dicts(sampling.stratified_sample(rows, ["comm"], seed=1))
     assert {row["volume"] for row in other} != {row["volume"] for row in first}
 
 
 def test_copies_are_separate_candidates(spark):
-    rows = frame(spark, [tick(volume=0)] * 5000 + [tick(volume=n) for n in range(1, 5001)])
+    rows = materialize(frame(spark, [tick(volume=0)] * 5000 + [tick(volume=n) for n in range(1, 5001)]))
     assert 430 < sampling.stratified_sample(rows, ["comm"], one_in=10).where("volume = 0").count() < 570

@@ -30,14 +30,14 @@ def test_a_rejection_fails_the_run_and_a_restart_sends_only_the_rest(spark, tmp_
         """At first rejects one batch, and keeps another but loses the answer."""
 
         def insert(self, table, token, payload):
-            note = Path(self.folder).parent / f"sent{token[-2:]}"
+            note = Path(self.folder).parent / f"sent{token.split('-')[1]}"
             first_time = not note.exists()
             with note.open("a") as file:
                 file.write("x")
-            if first_time and token.endswith("-1"):
+            if first_time and token.endswith("-10"):
                 return 500, "out of memory"
             answer = super().insert(table, token, payload)
-            return (None, "ReadTimeout") if first_time and token.endswith("-2") else answer
+            return (None, "ReadTimeout") if first_time and token.endswith("-20") else answer
 
     rows, endpoint = [tick(volume=n % 3) for n in range(40)], Flaky(str(tmp_path / "kept"))
     arguments = frame(spark, rows).coalesce(1), endpoint, "db.ticks", tmp_path / "outbox", 10, 2
@@ -49,6 +49,17 @@ def test_a_rejection_fails_the_run_and_a_restart_sends_only_the_rest(spark, tmp_
     assert_same_rows(endpoint.read(spark, "db.ticks"), rows)
 
 
+def test_every_sender_posts_an_equal_share_of_uneven_input(spark, tmp_path):
+    class BySender(warehouse.FolderEndpoint):
+        def insert(self, table, token, payload):
+            return super().insert(f"sender{TaskContext.get().partitionId()}", token, payload)
+
+    uneven = frame(spark, [tick()] * 990).coalesce(2).union(frame(spark, [tick()] * 13))
+    warehouse.insert_ticks(uneven, BySender(str(tmp_path / "kept")), "ticks", tmp_path / "outbox", 40, senders=10)
+    sent = [[len(path.read_text().split("\n")) for path in folder.iterdir()] for folder in tmp_path.glob("kept/*")]
+    assert sorted(map(sum, sent)) == [100] * 7 + [101] * 3 and max(map(max, sent)) == 40
+
+
 def test_a_task_that_dies_after_sending_doubles_no_row(spark, tmp_path):
     class Dying(warehouse.FolderEndpoint):
         def insert(self, table, token, payload):

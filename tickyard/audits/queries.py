@@ -64,7 +64,7 @@ def coverage_gaps(
 
 
 def intraday_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hours in which a day has no tick at all although it should have many."""
+    """The stretches of each day without any tick, and whether chance can explain them."""
     return ticks.intraday_outages(read_table(spark, sf_dir, "ticks"))
 
 

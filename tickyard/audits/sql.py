@@ -92,15 +92,17 @@ FROM missed GROUP BY comm, run
 
 INTRADAY_OUTAGES = f"""
 WITH timed AS (
-    SELECT DISTINCT trade_date, comm, {SECOND} // 900 AS slot FROM ticks WHERE isodow(trade_date) < 6 AND {VALID_TIME}),
-shares AS (SELECT slot, count(*) / (SELECT count(*) FROM timed) AS portion FROM timed GROUP BY slot),
+    SELECT trade_date, comm, {SECOND} // 900 AS slot FROM ticks WHERE isodow(trade_date) < 6 AND {VALID_TIME}),
+days AS (SELECT trade_date FROM timed GROUP BY trade_date QUALIFY 10 * count(*) >= median(count(*)) OVER ()),
+active AS (SELECT DISTINCT * FROM timed JOIN days USING (trade_date)),
+usual AS (SELECT slot, count(*) AS n FROM active GROUP BY slot),
 silent AS (
     SELECT *, slot - row_number() OVER (PARTITION BY trade_date ORDER BY slot) AS run
-    FROM (SELECT * FROM (SELECT trade_date, count(*) AS n FROM timed GROUP BY ALL), range(96) AS slots(slot))
-    ANTI JOIN timed USING (trade_date, slot))
+    FROM (SELECT * FROM days, range(96) AS slots(slot)) ANTI JOIN active USING (trade_date, slot))
 SELECT trade_date, {clock_sql("min(slot) * 900")} AS start_time, {clock_sql("max(slot) * 900 + 899")} AS end_time,
-       sum(portion * n) AS expected_activity
-FROM silent LEFT JOIN shares USING (slot) GROUP BY trade_date, run HAVING expected_activity >= 8
+       sum(n) / any_value(n_days) AS expected_activity, expected_activity >= 12 AS is_outage
+FROM silent LEFT JOIN usual USING (slot), (SELECT count(*) AS n_days FROM days)
+GROUP BY trade_date, run HAVING expected_activity > 0
 """
 
 COUNT_ANOMALIES = """

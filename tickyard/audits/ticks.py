@@ -39,33 +39,37 @@ def coverage_gaps(
     )
 
 
-def intraday_outages(ticks: DataFrame, slot_seconds: int = 900, min_expected: float = 8) -> DataFrame:
+def intraday_outages(ticks: DataFrame, slot_seconds: int = 900, min_expected: float = 12) -> DataFrame:
     """The stretches of a weekday in which the whole exchange is silent although it is normally busy.
 
-    A slot's activity is the number of commodities with a tick in it, which bursts do not inflate. Each slot
-    is expected to have the share of the day's activity that it has over all days. A run of empty slots is
-    reported if its ``expected_activity`` reaches ``min_expected``, so nightly breaks and thin days are not.
+    A slot's activity is the number of commodities with a tick in it, which bursts do not inflate. Each run
+    of empty slots is listed with its ``expected_activity``, their mean activity over all days, and
+    ``is_outage`` from ``min_expected`` on. Dates with under a tenth of the usual ticks are missing or closed
+    days rather than interrupted ones, and are left out.
     """
-    slot, count, day_total = F.col("slot"), F.col("count"), F.col("day_total")
+    slot, count = F.col("slot"), F.col("count")
     same_slot, day_so_far = Window.partitionBy(slot), Window.partitionBy("trade_date").orderBy(slot)
     return (
         ticks.where(is_weekday("trade_date") & has_valid_time())
         .groupBy("trade_date", slot_start(slot_seconds).alias("slot"))
-        .agg(F.count_distinct(F.struct("comm")).alias("count"))
+        .agg(F.count_distinct(F.struct("comm")).alias("count"), F.count("*").alias("n_ticks"))
         .groupBy("trade_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct(slot, count))).alias("counts"), F.sum(count).alias("day_total"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(slot, count))).alias("counts"), F.sum("n_ticks").alias("size"))
         .withColumn("slot", F.explode(day_slots(slot_seconds)))
-        .select("trade_date", slot, day_total, F.try_element_at("counts", slot).alias("count"))
-        .withColumn("expected", F.sum(count).over(same_slot) / F.sum(day_total).over(same_slot) * day_total)
+        .select("trade_date", slot, "size", F.try_element_at("counts", slot).alias("count"))
+        .withColumn("usual_size", F.median("size").over(same_slot))
+        .where("10 * size >= usual_size")
+        .withColumns({"all_days": F.sum(count).over(same_slot), "n_days": F.count("*").over(same_slot)})
         .withColumn("run_no", F.count(count).over(day_so_far))
         .where(count.isNull())
         .groupBy("trade_date", "run_no")
         .agg(
             clock_time(F.min(slot)).alias("start_time"),
             clock_time(F.least(F.max(slot) + slot_seconds, F.lit(SECONDS_PER_DAY)) - 1).alias("end_time"),
-            F.sum("expected").alias("expected_activity"),
+            (F.sum("all_days") / F.max("n_days")).alias("expected_activity"),
         )
-        .where(F.col("expected_activity") >= min_expected)
+        .where(F.col("expected_activity") > 0)
+        .withColumn("is_outage", F.col("expected_activity") >= min_expected)
         .drop("run_no")
     )
 

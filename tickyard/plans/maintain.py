@@ -92,8 +92,7 @@ def files_by_month(table: DatedTable) -> dict[int | None, dict[str, int]]:
 
 def month_totals(table: DatedTable) -> DataFrame:
     """The totals of each stored month, and the number of files, ``n_files``, that they were read from."""
-    rows = table.read().withColumn("file", F.col("_metadata.file_name"))
-    return tick_totals(rows, ["trade_month"], F.count_distinct("file").alias("n_files"))
+    return tick_totals(table.read(with_file=True), ["trade_month"], F.count_distinct("stored_file").alias("n_files"))
 
 
 def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -6,35 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.operators.joins import join_lookup
-from tickyard.operators.multisets import expand_copies, tally
-from tickyard.sketches.summaries import row_hash
 from tickyard.workspace import materialize
 
+_MIN_BUCKETS, _ROWS_PER_BUCKET = 64, 1_000_000
 
-def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0, bucket_bits: int = 8
-) -> DataFrame:
+
+def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0) -> DataFrame:
     """Draw one row in ``one_in``, rounded up, from every stratum, with the ``weight`` that each stands for.
 
-    Every copy of a row gets a lot from a hash of its values, its copy number and the seed, and the lowest
-    lots win. So the sample does not depend on how the input is ordered or partitioned. No stratum is
-    sorted: a histogram of the lots shows which few buckets hold the winners, and only those are ranked.
+    ``rows`` must be read from Parquet: a row's lot is a hash of the seed and its place in its file, which tells
+    equal rows apart and is the same on any cluster. The lots deal a stratum into buckets of bounded size, and
+    buckets are drawn in order until the sample is full. Only their rows are shuffled; no stratum is sorted.
     """
-    lot = F.xxhash64(row_hash(rows.columns), "copy_no", F.lit(seed))
-    entrants = expand_copies(materialize(tally(rows))).withColumn("lot", lot)
-    entrants = entrants.withColumn("bucket", F.shiftright("lot", 64 - bucket_bits))
+    lot = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index", F.lit(seed))
+    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("n_rows")))
+    entrants = join_lookup(rows.withColumn("lot", lot), sizes, strata).withColumn(
+        "bucket", F.expr(f"pmod(lot, greatest({_MIN_BUCKETS}, n_rows div {_ROWS_PER_BUCKET}))")
+    )
 
-    stratum = Window.partitionBy(*strata)
     bucket = [*strata, "bucket"]
     quotas = materialize(
-        entrants.groupBy(*bucket)
+        entrants.groupBy(*bucket, "n_rows")
         .count()
-        .withColumns(
-            {
-                "n_rows": F.sum("count").over(stratum),
-                "n_before": F.sum("count").over(stratum.orderBy("bucket")) - F.col("count"),
-            }
-        )
+        .withColumn("n_before", F.sum("count").over(Window.partitionBy(*strata).orderBy("bucket")) - F.col("count"))
         .withColumn("n_drawn", F.expr(f"(n_rows - 1) div {one_in:d} + 1"))
         .where("n_before < n_drawn")
         .selectExpr(*bucket, "n_drawn - n_before AS quota", "n_rows / n_drawn AS weight")

@@ -6,6 +6,7 @@ here spreads a large file over as many tasks as it has splits.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from tickyard.workspace import materialize
 
 
 def matching(lines: DataFrame, pattern: str) -> DataFrame:
-    """Keep the files whose path fits a pattern."""
-    return lines.where(globs.matches("object_path", pattern))
+    """Keep the files whose path fits a pattern. Its fixed prefix is pushed down to the scan."""
+    path = F.col("object_path")
+    return lines.where(path.startswith(globs.fixed_prefix(pattern)) & globs.matches(path, pattern))
 
 
 def file_index(lines: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ def headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("object_path").agg(
         F.min(number).alias("header_no"), F.min_by("line_text", number).alias("header")
     )
-    names = F.transform(split_fields(without_bom("header")), lambda name: F.lower(F.trim(name)))
+    # The standard names are ASCII, so folding only those letters is enough and spares loading Unicode tables.
+    folded = F.translate(without_bom("header"), ascii_uppercase, ascii_lowercase)
+    names = F.transform(split_fields(folded), lambda name: F.trim(name))
     return first.select("object_path", "header_no", F.coalesce(names, F.array()).alias("names"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickyard import storage
 from tickyard.functions import globs
 from tickyard.functions.csv_text import DATE_FORMAT
-from tickyard.operators.objects import BYTES_PER_TASK, flat_map_objects, map_objects, task_count
+from tickyard.operators.objects import flat_map_objects, map_objects, task_count
 from tickyard.sources import codecs
 from tickyard.sources.lines import block_lines, parse_ticks
 from tickyard.workspace import materialize_with, qualify
@@ -74,13 +74,14 @@ class PackedScan:
         """The ``object_path`` and tick columns of all intact objects, or of those chosen by ``only``."""
         return parse_ticks(self.data_lines(only), ["object_path"], date_format)
 
-    def data_lines(self, only: Column | None = None, large_bytes: int = 2 * BYTES_PER_TASK) -> DataFrame:
+    def data_lines(self, only: Column | None = None) -> DataFrame:
         """The non-blank lines after each object's header, as ``object_path`` and ``line_text``.
 
-        The text of objects above ``large_bytes`` is shuffled in blocks before it is parsed. Other objects
-        are parsed by the task that unpacks them.
+        An object with more than twice a task's fair share of the text is shuffled in blocks before it is
+        parsed. Other objects are parsed by the task that unpacks them.
         """
         tasks = task_count(self.objects.sparkSession, self.raw_bytes)
+        large_bytes = 2 * max(self.raw_bytes // tasks, codecs.BLOCK_BYTES)
         objects = self.objects if only is None else self.objects.where(only)
 
         def blocks(of_size: Column) -> DataFrame:

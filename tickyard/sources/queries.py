@@ -32,7 +32,7 @@ def insert_batches(spark: SparkSession, sf_dir: str, batch_size: int = 500) -> D
 
 
 def rebalance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ticks, unchanged, spread evenly over one partition for each warehouse sender."""
+    """The ticks, unchanged, spread evenly over a hundred partitions."""
     return warehouse.spread_evenly(read_table(spark, sf_dir, "ticks"))
 
 

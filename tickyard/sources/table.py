@@ -54,15 +54,20 @@ class Table:
             self._head = Commit(**json.loads(b"".join(storage.read_chunks(self._commit_uri(version)))))
         return self._head
 
-    def read(self, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of the table as it is now, or of the given files. Later commits do not affect them."""
+    def read(self, files: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
+        """The rows of the table as it is now, or of the given files. Later commits do not affect them.
+
+        ``with_file`` adds the name of each row's file as ``stored_file``.
+        """
         files = self.head().files if files is None else files
         schema = StructType([*self.schema, *self.partition_fields])
         if not files:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in files))
-        return rows.select(*schema.names)
+            rows, name = empty_frame(self.spark, schema), F.lit("")
+        else:
+            reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
+            rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{file}" for file in files))
+            name = F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_fields))
+        return (rows.withColumn("stored_file", name) if with_file else rows).drop("write")
 
     def receipts(self, schema: str) -> DataFrame:
         """All rows that were committed as ``receipts``: a job's record of the inputs it has finished."""
@@ -73,12 +78,13 @@ class Table:
 
     def files_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The files that hold any of the rows which ``select``, a filter on the table, keeps."""
-        if not self.head().files:
-            return []
-        name = F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_fields))
-        found = select(self.read().withColumn("stored_file", name)).select("stored_file").distinct()
+        found = select(self.read(with_file=True)).select("stored_file").distinct()
         return [row.stored_file for row in found.collect()]
 
+    def rows_by_file(self, files: Collection[str]) -> list[tuple[str, int]]:
+        """The number of rows in each of the given files that has any, in order of name."""
+        return sorted(map(tuple, self.read(files, with_file=True).groupBy("stored_file").count().collect()))
+
     def unused_files(self) -> list[str]:
         """Files that were replaced or never committed. They may be expired once no job reads them."""
         in_use = self.head().files

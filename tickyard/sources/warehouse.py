@@ -1,13 +1,15 @@
 """Insert ticks into a warehouse as batches of CSV lines, so that a failed copy can be restarted.
 
-Batches are first written to an *outbox*, one file each, and only then sent. A batch's token names the
-outbox and its place there. However often a task or the whole job is retried, a token therefore always
-stands for the same rows, and a warehouse that ignores known tokens gets each row exactly once.
+The lines are first written to an *outbox*, by the tasks that read them and without a shuffle, together with a
+plan that cuts them into batches. A batch's token names the outbox and the batch's place in it. However often a
+task or the whole job is retried, a token therefore stands for the same rows, and a warehouse that ignores known
+tokens gets each row exactly once.
 """
 
 import logging
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -29,7 +31,13 @@ from tickyard.workspace import empty_frame
 BATCH_SIZE = 100_000
 SENDERS = 100
 
-_RECEIPT = "token string, n_rows bigint, http_status int, answer string"
+_ROWS_PER_FILE = 3_000_000
+_SHARE = pa.schema(
+    {"file": pa.string(), "sender": pa.int32()}
+    | dict.fromkeys(("file_start", "run_start", "start", "stop"), pa.int64())
+)
+_PLAN = "token string, sender int, batch_start bigint, file string, first_row bigint, n_rows bigint"
+_ANSWER = "token string, http_status int, answer string"
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
 log = logging.getLogger(__name__)
@@ -104,42 +112,69 @@ def conform_columns(ticks: DataFrame) -> DataFrame:
     return ticks.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TICK_SCHEMA))
 
 
-def spread_evenly(rows: DataFrame, senders: int = SENDERS) -> DataFrame:
-    """Deal rows out in turn, so that neither uneven files nor a hot key can overload a sender."""
-    return rows.repartition(senders)
+def spread_evenly(rows: DataFrame, partitions: int = SENDERS) -> DataFrame:
+    """Deal rows out in turn, for a sink that writes partition by partition, such as JDBC."""
+    return rows.repartition(partitions)
 
 
-def _read_payload(uri: str) -> tuple[int, bytes]:
-    system, path = storage.locate(uri)
-    with system.open_input_file(path) as source:
-        lines = pq.ParquetFile(source).read(use_threads=False).column(0).combine_chunks()
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")
-    return len(lines), joined.cast(pa.binary())[0].as_py()
+def _sender_shares(rows_by_file: list[tuple[str, int]], senders: int) -> Iterator[tuple]:
+    """Lay the files end to end and give each sender an equal run of rows; yield its part of each file."""
+    total, start = sum(n_rows for _, n_rows in rows_by_file), 0
+    run_starts = [(sender * total + senders - 1) // senders for sender in range(senders + 1)]
+    for file, n_rows in rows_by_file:
+        file_start = start
+        while start < file_start + n_rows:
+            sender = start * senders // total
+            stop = min(file_start + n_rows, run_starts[sender + 1])
+            yield file, sender, file_start, run_starts[sender], start, stop
+            start = stop
 
 
 def _fill_outbox(outbox: Table, ticks: DataFrame, batch_size: int, senders: int) -> None:
-    lines = spread_evenly(conform_columns(ticks), senders).select(tick_line().alias("csv_line"))
-    options = {"maxRecordsPerFile": batch_size, "parquet.enable.dictionary": "false"}
-    outbox.commit(outbox.write(lines, options))
-
-
-def _send_pending(outbox: Table, receipts: Table, endpoint: Endpoint, table: str, senders: int) -> None:
-    folder = outbox.path
-
-    def send(file: str, token: str) -> tuple[int, int | None, str]:
-        n_rows, payload = _read_payload(f"{folder}/{file}")
-        return (n_rows, *endpoint.insert(table, token, payload)) if n_rows else (0, 200, "")
-
-    files = sorted(outbox.head().files)
-    batches = pa.table({"file": pa.array(files, pa.string()), "number": pa.array(range(len(files)), pa.int32())})
-    pending = (
-        outbox.spark.createDataFrame(batches)
-        .withColumn("token", F.concat_ws("-", F.regexp_extract("file", "write=([^/]+)", 1), "number"))
-        .join(receipts.read().where(F.col("http_status") == 200), "token", "left_anti")
-        .repartitionById(senders, "number")
+    """Commit the lines together with their plan, which has a row for each batch and file it draws on."""
+    lines = conform_columns(ticks).select(tick_line().alias("csv_line"))
+    files = outbox.write(lines, {"maxRecordsPerFile": _ROWS_PER_FILE, "parquet.enable.dictionary": "false"})
+    shares = [dict(zip(_SHARE.names, share)) for share in _sender_shares(outbox.rows_by_file(files), senders)]
+    size = f"{batch_size:d}L"
+    plan = (
+        outbox.spark.createDataFrame(pa.Table.from_pylist(shares, _SHARE))
+        .selectExpr("*", f"explode(sequence(start - (start - run_start) % {size}, stop - 1, {size})) AS batch_start")
+        .selectExpr(
+            f"concat('{uuid.uuid4().hex}-', batch_start) AS token",
+            "sender",
+            "batch_start",
+            "file",
+            "greatest(start, batch_start) - file_start AS first_row",
+            f"least(stop, batch_start + {size}) - greatest(start, batch_start) AS n_rows",
+        )
     )
-    outputs = "n_rows bigint, http_status int, answer string"
-    receipts.append(map_objects(pending, send, ["file", "token"], outputs, keep=["token"]).hint("rebalance"))
+    outbox.commit(files, receipts=plan)
+
+
+def _send(plan: DataFrame, folder: str, endpoint: Endpoint, table: str, senders: int) -> DataFrame:
+    """Post planned batches, one task for each sender, and return the answers."""
+    open_file = {}
+
+    def lines_of(file: str, first_row: int, n_rows: int) -> pa.Array:
+        if file not in open_file:
+            open_file.clear()
+            system, path = storage.locate(f"{folder}/{file}")
+            with system.open_input_file(path) as source:
+                open_file[file] = pq.ParquetFile(source).read(use_threads=False).column(0)
+        return open_file[file].slice(first_row, n_rows).combine_chunks()
+
+    def send(token: str, pieces: list[dict]) -> tuple[int | None, str]:
+        lines = pa.concat_arrays([lines_of(**piece) for piece in pieces])
+        payload = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n").cast(pa.binary())
+        return endpoint.insert(table, token, payload[0].as_py())
+
+    batches = (
+        plan.repartitionById(senders, "sender")
+        .groupBy("sender", "batch_start", "token")
+        .agg(F.sort_array(F.collect_list(F.struct("file", "first_row", "n_rows"))).alias("pieces"))
+        .sortWithinPartitions("batch_start")
+    )
+    return map_objects(batches, send, ["token", "pieces"], "http_status int, answer string", keep=["token"])
 
 
 def insert_ticks(
@@ -152,35 +187,31 @@ def insert_ticks(
 ) -> InsertReport:
     """Send all ticks to a warehouse table, raising :class:`BatchRejected` on any status but 200.
 
-    ``outbox_dir`` identifies the copy. Give a new folder to start one; give the same folder again to
-    finish it, in which case ``ticks`` is not read again and accepted batches are not sent again.
+    Each of the ``senders`` posts an equal share of the rows, one batch at a time. ``outbox_dir`` identifies
+    the copy. Give a new folder to start one; give the same folder again to finish it, in which case ``ticks``
+    is not read again and accepted batches are not sent again.
     """
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"not a table name: {table!r}")
     if batch_size < 1 or senders < 1:
         raise ValueError("batch_size and senders must be positive")
-    outbox = Table(ticks.sparkSession, f"{outbox_dir}/batches", "csv_line string")
-    receipts = Table(ticks.sparkSession, f"{outbox_dir}/answers", _RECEIPT)
+    outbox = Table(ticks.sparkSession, f"{outbox_dir}/lines", "csv_line string")
+    answers = Table(ticks.sparkSession, f"{outbox_dir}/answers", _ANSWER)
     if not outbox.head().version:
         _fill_outbox(outbox, ticks, batch_size, senders)
-    _send_pending(outbox, receipts, endpoint, table, senders)
+    plan = outbox.receipts(_PLAN)
+    report = InsertReport(*plan.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.count_distinct("token")).first())
+    log.info("%d rows were read, and go to %s in %d batches", report.n_rows, table, report.n_batches)
 
     accepted = F.col("http_status").eqNullSafe(200)
-    batches = receipts.read().where("n_rows > 0").groupBy("token", "n_rows")
-    totals = (
-        batches.agg(F.bool_or(accepted).alias("done"), F.max(F.struct("http_status", "answer")).alias("reply"))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_batches"),
-            F.count_if(~F.col("done")).alias("n_rejected"),
-            F.max(F.when(~F.col("done"), F.col("reply"))).alias("refusal"),
-        )
-        .first()
-    )
-    if totals.n_rejected:
-        raise BatchRejected(totals.n_rejected, *totals.refusal)
-    log.info("inserted %d rows into %s in %d batches", totals.n_rows or 0, table, totals.n_batches)
-    return InsertReport(totals.n_rows or 0, totals.n_batches)
+    pending = plan.join(answers.read().where(accepted), "token", "left_anti")
+    answered = answers.write(_send(pending, outbox.path, endpoint, table, senders).hint("rebalance"))
+    answers.commit(answered)
+    refused = answers.read(answered).where(~accepted)
+    n_refused, example = refused.agg(F.count("*"), F.max(F.struct("http_status", "answer"))).first()
+    if n_refused:
+        raise BatchRejected(n_refused, *example)
+    return report
 
 
 def daily_batches(ticks: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
