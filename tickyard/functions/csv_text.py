@@ -26,7 +26,7 @@ _FIELD_AND_COMMA = r'\G(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
 
 def is_blank(line: Column | str) -> Column:
     """True if the line is empty or holds only spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.btrim(line, F.lit(" \t")) == ""
 
 
 def without_bom(line: Column | str) -> Column:

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from tickyard.workspace import ship_package
 
-BYTES_PER_TASK = 128 << 20
+_BYTES_PER_TASK = 128 << 20
+_OBJECTS_PER_TASK = 2000
 _BATCH_BYTES = 16 << 20
 
 
-def task_count(spark: SparkSession, n_bytes: int) -> int:
-    """Enough tasks to occupy the cluster and to keep each near ``BYTES_PER_TASK``."""
-    return max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+def task_count(spark: SparkSession, n_bytes: int, n_objects: int) -> int:
+    """Enough tasks to occupy the cluster, and to give none too many bytes or too many files to open."""
+    return max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK, n_objects // _OBJECTS_PER_TASK)
 
 
 def flat_map_objects(

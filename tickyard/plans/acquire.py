@@ -32,7 +32,8 @@ class LandingLayout:
     """Where and how the files of archives are stored.
 
     By default all archives share ``destination``, and of equal paths the latest trade date's file stays.
-    With ``apart``, each archive gets a subfolder named after its URL. ``compress`` packs the tick files.
+    With ``apart``, each archive gets the subfolder ``<feed id>_<file type>``.
+    ``compress`` packs the tick files with Zstandard.
     """
 
     destination: str
@@ -171,8 +172,8 @@ def download_archives(manifest: DataFrame, feed: Feed, path: str) -> DataFrame:
 def probe_archives(manifest: DataFrame, feed: Feed) -> DataFrame:
     """Download and verify every ``url`` without landing it; return the failures' ``stage`` and ``error``."""
     answers = feed.fetch(manifest.select("url", F.lit(1).alias("attempt")), max_attempt=1)
-    judged = with_outcome(inspect_archives(answers, keep=["url", "http_status", "error"]))
-    return materialize(judged.where(F.col("stage").isNotNull()).select("url", "stage", "error"))
+    attempts = with_outcome(inspect_archives(answers, keep=["url", "http_status", "error"]))
+    return materialize(attempts.where(F.col("stage").isNotNull()).select("url", "stage", "error"))
 
 
 def _requested_items(requests: DataFrame, address: FeedAddress) -> DataFrame:

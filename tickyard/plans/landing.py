@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import storage
-from tickyard.operators.objects import map_objects
+from tickyard.operators.objects import map_objects, task_count
 from tickyard.sources import codecs
 from tickyard.sources.archives import LARGE_CELLS, extract_archives, inspect_archives, is_tick_file
 from tickyard.sources.packed_files import list_objects
-from tickyard.workspace import materialize, materialize_with, new_folder, qualify, write_and_read
+from tickyard.workspace import materialize_with, new_folder, qualify, write_and_read
+
+_TARGET = "struct<member_path: string, n_bytes: bigint, object_path: string, packed: boolean>"
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +44,10 @@ def targets_in(folder: Column, compress: bool, only_tick_files: bool = False) ->
     """
 
     def target(member: Column) -> Column:
-        packed = is_tick_file(member["member_path"]) & F.lit(compress)
-        object_path = F.concat(folder, member["member_path"], F.when(packed, ".zst").otherwise(""))
-        return F.struct(
-            member["member_path"].alias("member_path"), object_path.alias("object_path"), packed.alias("packed")
-        )
+        path = member["member_path"]
+        packed = is_tick_file(path) & F.lit(compress)
+        object_path = F.concat(folder, path, F.when(packed, ".zst").otherwise(""))
+        return F.struct(path, member["n_bytes"], object_path, packed).cast(_TARGET)
 
     members = F.col("members")
     if only_tick_files:
@@ -61,23 +62,26 @@ def land_archives(archives: DataFrame, destination: str, targets: Column, preced
     path, only the last one writes it. That is settled from the member lists beforehand, so tasks never
     race for a file and the result is that of landing the archives one after another.
     """
-    planned = archives.withColumn("targets", targets)
-    objects = materialize(
-        planned.select(*precedence, F.inline("targets"))
+    supplier = F.max(F.struct(*precedence, "packed", "member_path", "n_bytes")).alias("supplier")
+    objects, work = materialize_with(
+        archives.select(*precedence, F.inline(targets))
         .groupBy("object_path")
-        .agg(F.max(F.struct(*precedence, "packed", "member_path")).alias("last"), F.count("*").alias("n_archives"))
-        .select("object_path", "last.*", "n_archives")
+        .agg(supplier, F.count("*").alias("n_archives"))
+        .select("object_path", "supplier.*", "n_archives"),
+        n_bytes=F.sum("n_bytes"),
+        n_objects=F.count("*"),
     )
     own = objects.groupBy(*precedence).agg(
         F.collect_list(F.struct("member_path", "object_path", "packed")).alias("targets")
     )
-    assigned = archives.join(own, list(precedence), "left")
+    tasks = task_count(archives.sparkSession, work["n_bytes"] or 0, work["n_objects"])
+    assigned = archives.repartition(tasks, *precedence).join(own, list(precedence), "left")
     kept = [name for name in assigned.columns if name != "body"]
     extracted = extract_archives(assigned, qualify(archives.sparkSession, destination), kept)
     receipts, failures = materialize_with(extracted, count=F.count("land_error"))
     if failures["count"]:
         log.warning("%d archives could not be written to %s", failures["count"], destination)
-    return Landing(receipts, objects)
+    return Landing(receipts, objects.select("object_path", *precedence, "n_archives"))
 
 
 def fingerprint_objects(spark: SparkSession, root: str, unpack: bool = False) -> DataFrame:

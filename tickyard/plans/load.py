@@ -183,5 +183,6 @@ def feed_to_table(
     dates = acquire(requests, feed, address, LandingLayout(destination, apart=True), state)
     journal = state.journal.read()
     paths = journal.select(F.explode("tick_objects").alias("object_path"))
-    landed = objects_below(destination, paths, journal.agg(F.sum("n_bytes")).first()[0] or 0)
+    n_bytes, n_files = journal.agg(F.sum("n_bytes"), F.sum("n_files")).first()
+    landed = objects_below(destination, paths, n_bytes or 0, n_files or 0)
     return dates, load_new_objects(table, landed, date_format=date_format)

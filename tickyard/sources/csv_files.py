@@ -8,24 +8,29 @@ are hidden.
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from tickyard import storage
 from tickyard.functions import globs
 from tickyard.functions.csv_text import DATE_FORMAT
-from tickyard.schema import REQUIRED_COLUMNS, TICK_SCHEMA
+from tickyard.schema import HEADER_NAMES, REQUIRED_COLUMNS, TICK_SCHEMA
 from tickyard.workspace import materialize, qualify
 
 PLAIN_FILES = "landing/*.csv"
 ANY_CSV_FILE = "**/*.[cC][sS][vV]"
 
+# Under the header's own names, so that Spark warns only of files whose header really differs.
+_FILE_SCHEMA = StructType([StructField(name, field.dataType) for name, field in zip(HEADER_NAMES, TICK_SCHEMA)])
 _DIALECT = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "enableDateTimeParsingFallback": "false"}
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 def _unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
-def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, pattern: str) -> DataFrame:
+def _load(spark: SparkSession, reader: _Reader, root: str, pattern: str) -> DataFrame:
     """List one folder instead of expanding the pattern, which would cost a request for every file.
 
     Conditions on the path discard files from the listing, before any is opened.
@@ -45,6 +50,11 @@ def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root:
     return rows.where(wanted).select(object_path.alias("object_path"), "*")
 
 
+def _load_ticks(spark: SparkSession, reader: _Reader, root: str, pattern: str, date_format: str) -> DataFrame:
+    reader = reader.format("csv").schema(_FILE_SCHEMA).options(dateFormat=date_format, **_DIALECT)
+    return _load(spark, reader, root, pattern).toDF("object_path", *TICK_SCHEMA.names)
+
+
 def read_ticks(
     spark: SparkSession, root: str, pattern: str = PLAIN_FILES, date_format: str = DATE_FORMAT
 ) -> DataFrame:
@@ -53,8 +63,7 @@ def read_ticks(
     Blank lines and each file's first other line are dropped. Missing, empty and unreadable fields become
     null, and extra fields are ignored.
     """
-    reader = spark.read.format("csv").schema(TICK_SCHEMA).options(dateFormat=date_format, **_DIALECT)
-    return _load(spark, reader, root, pattern)
+    return _load_ticks(spark, spark.read, root, pattern, date_format)
 
 
 def with_missing_columns(ticks: DataFrame) -> DataFrame:
@@ -71,10 +80,9 @@ def stream_ticks(
     files_per_batch: int = 1000,
 ) -> DataFrame:
     """Like :func:`read_ticks`, as a stream of the files that appear in the folder."""
-    reader = spark.readStream.format("csv").schema(TICK_SCHEMA).options(dateFormat=date_format, **_DIALECT)
     # By default Spark skips files a week older than the newest, but a copy may keep its old timestamp.
-    reader = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    return _load(spark, reader, root, pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _load_ticks(spark, reader, root, pattern, date_format)
 
 
 def read_data_lines(spark: SparkSession, root: str, pattern: str = PLAIN_FILES) -> DataFrame:

@@ -35,14 +35,14 @@ def list_objects(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     sizes = {prefix + name: size for name, size in found.items() if wanted.fullmatch(prefix + name)}
     columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
     listed = spark.createDataFrame(pa.table(columns, names=["object_path", "stored_bytes"]))
-    return objects_below(root, listed, sum(sizes.values()))
+    return objects_below(root, listed, sum(sizes.values()), len(sizes))
 
 
-def objects_below(root: str, paths: DataFrame, n_bytes: int) -> DataFrame:
-    """Give each ``object_path`` its ``uri``, spread over enough tasks for ``n_bytes`` in all."""
+def objects_below(root: str, paths: DataFrame, n_bytes: int, n_objects: int) -> DataFrame:
+    """Give each ``object_path`` its ``uri``, spread over enough tasks for that many bytes and objects."""
     spark = paths.sparkSession
     uri = F.concat(F.lit(f"{qualify(spark, root)}/"), "object_path")
-    return paths.repartition(task_count(spark, n_bytes), "object_path").withColumn("uri", uri)
+    return paths.repartition(task_count(spark, n_bytes, n_objects), "object_path").withColumn("uri", uri)
 
 
 def _verify(uri: str) -> tuple[int | None, str | None]:
@@ -80,7 +80,7 @@ class PackedScan:
         An object with more than twice a task's fair share of the text is shuffled in blocks before it is
         parsed. Other objects are parsed by the task that unpacks them.
         """
-        tasks = task_count(self.objects.sparkSession, self.raw_bytes)
+        tasks = task_count(self.objects.sparkSession, self.raw_bytes, self.n_objects)
         large_bytes = 2 * max(self.raw_bytes // tasks, codecs.BLOCK_BYTES)
         objects = self.objects if only is None else self.objects.where(only)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.csv_text import DATE_FORMAT
+from tickyard.operators.joins import join_lookup
 from tickyard.operators.multisets import tally_sides
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.archives import archive_ticks, inspect_archives
@@ -12,7 +13,8 @@ from tickyard.sources.csv_files import PLAIN_FILES, stream_ticks
 from tickyard.sources.feed import response_error, served_in_time
 from tickyard.sources.table import Table
 from tickyard.sources.tick_table import TickTable, days_of
-from tickyard.streaming.runner import Batches, cached, is_committed, start
+from tickyard.streaming.runner import Batches, is_committed, start
+from tickyard.workspace import materialize
 
 SOURCE_URL = "url string"
 UNUSABLE_SCHEMA = "response_id bigint, url string, served_at timestamp_ntz, error string"
@@ -59,6 +61,24 @@ def _verified(responses: DataFrame) -> DataFrame:
     return inspected.selectExpr("response_id", "url", "served_at", "body", "coalesce(refusal, unzip_error) AS error")
 
 
+def _replace_archives(table: TickTable, usable: DataFrame, batches: Batches) -> None:
+    """Commit the ticks of those archives that are the newest yet for their URL."""
+    newer = (
+        usable.select("url", F.struct("served_at", "response_id").alias("version"), "body")
+        .withColumn("place", F.row_number().over(Window.partitionBy("url").orderBy(F.desc("version"))))
+        .where("place = 1")
+        .join(current_archives(table).toDF("url", "stored"), "url", "left")
+        .where("stored IS NULL OR version > stored")
+    )
+    outdated = newer.where("stored IS NOT NULL").select("url")
+    rows, files = archive_ticks(newer, keep=["url"]), []
+    if not outdated.isEmpty():
+        outdated = materialize(outdated)
+        files = table.files_holding(lambda stored: join_lookup(stored, outdated, ["url"], "left_semi"))
+        rows = join_lookup(table.read(files), outdated, ["url"], "left_anti").drop("trade_month").unionByName(rows)
+    table.append(rows, replaces=files, receipts=newer.select("url", "version"), batches=batches)
+
+
 def ingest_archives(
     responses: DataFrame, table: TickTable, ledger: Table, interval: str | None = None
 ) -> StreamingQuery:
@@ -67,25 +87,14 @@ def ingest_archives(
     The table needs the source column :data:`SOURCE_URL`. A new URL is a plain append; a republished one
     rewrites just the files that hold its old rows. Unusable responses go to ``ledger``.
     """
-    newest_first = Window.partitionBy("url").orderBy(F.desc("version"))
 
     def ingest(batch: DataFrame, batches: Batches) -> None:
-        with cached(_verified(batch)) as verified:
+        verified = _verified(batch).persist()
+        try:
             if not is_committed(ledger, batches):
                 ledger.append(verified.where("error IS NOT NULL"), batches=batches)
-            newer = (
-                verified.where("error IS NULL")
-                .select("url", F.struct("served_at", "response_id").alias("version"), "body")
-                .withColumn("place", F.row_number().over(newest_first))
-                .where("place = 1")
-                .join(current_archives(table).toDF("url", "stored"), "url", "left")
-                .where("stored IS NULL OR version > stored")
-            )
-            with cached(newer):
-                outdated = newer.where("stored IS NOT NULL").select("url")
-                files = table.files_holding(lambda rows: rows.join(outdated, "url", "left_semi"))
-                kept = table.read(files).join(outdated, "url", "left_anti").drop("trade_month")
-                rows = kept.unionByName(archive_ticks(newer, keep=["url"]))
-                table.append(rows, replaces=files, receipts=newer.select("url", "version"), batches=batches)
+            _replace_archives(table, verified.where("error IS NULL"), batches)
+        finally:
+            verified.unpersist()
 
     return start(responses, table, "archives", ingest, interval)

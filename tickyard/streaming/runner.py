@@ -6,8 +6,7 @@ and merged into the days it touches. The batch's number is committed together wi
 Spark replays after a stop is recognised and skipped.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,16 +24,6 @@ def stream_table(spark: SparkSession, folder: str, name: str = "ticks", files_pe
     return reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's intermediate result while it is in use. A lost block is recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def is_committed(table: Table, batches: Batches) -> bool:
     """Tell whether the table already holds the given batch of each stream."""
     latest = table.head().batches
@@ -78,11 +67,9 @@ def start_merging(
     """Upsert a stream: ``merge`` folds a batch's summary and the stored rows of the same days into new rows."""
 
     def upsert(batch: DataFrame, batches: Batches) -> None:
-        with cached(summarise(batch)) as changes:
-
-            def merged(stored: DataFrame) -> DataFrame:
-                return merge(stored.unionByName(changes, allowMissingColumns=True))
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge(stored.unionByName(summarise(batch), allowMissingColumns=True))
 
-            table.rewrite_days(days_of(changes), merged, batches=batches)
+        table.rewrite_days(days_of(batch), merged, batches=batches)
 
     return start(stream, table, name, upsert, interval)
