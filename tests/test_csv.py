@@ -77,9 +77,10 @@ def test_another_date_format(spark, tmp_path):
         ("in/*.tsv", set()),
     ],
 )
-def test_patterns_choose_the_same_files_everywhere(spark, tmp_path, pattern, expected):
+@pytest.mark.parametrize("root_name", ["root", "the root"])
+def test_patterns_choose_the_same_files_everywhere(spark, tmp_path, root_name, pattern, expected):
     names = ["a.csv", "in/a.csv", "in/b.CSV", "in/é 5%+.csv", "in/in/a.csv", "in/day=1/c.csv"]
-    root = "file://" + write_files(tmp_path / "the root", dict.fromkeys(names, f"{HEADER}\n{LINE}"))
+    root = "file://" + write_files(tmp_path / root_name, dict.fromkeys(names, f"{HEADER}\n{LINE}"))
     paths = frame(spark, [(name,) for name in names], "object_path string")
     for found in (
         csv_files.read_ticks(spark, root, pattern),

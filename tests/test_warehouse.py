@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 import requests
 from pyspark import TaskContext
@@ -25,6 +26,14 @@ def test_batches_are_bounded_and_equal_ones_all_count(spark, tmp_path, n_rows, b
     assert endpoint.read(spark, "ticks").count() == n_rows
 
 
+def test_batches_that_straddle_row_groups_and_files_lose_nothing(spark, tmp_path):
+    ticks = frame(spark, [tick()]).withColumn("volume", F.explode(F.sequence(F.lit(1), F.lit(90_000)))).repartition(2)
+    endpoint = warehouse.FolderEndpoint(str(tmp_path / "kept"))
+    warehouse.insert_ticks(ticks, endpoint, "ticks", tmp_path / "outbox", batch_size=20_000, senders=3)
+    assert [pq.read_metadata(path).num_row_groups for path in tmp_path.glob("outbox/lines/write=*/*.parquet")] == [3, 3]
+    assert sorted(endpoint.read(spark, "ticks").toArrow()["volume"].to_pylist()) == list(range(1, 90_001))
+
+
 def test_a_rejection_fails_the_run_and_a_restart_sends_only_the_rest(spark, tmp_path):
     class Flaky(warehouse.FolderEndpoint):
         """At first rejects one batch, and keeps another but loses the answer."""

@@ -30,6 +30,19 @@ def _unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
+def _lies_directly_in(folder: str) -> Column:
+    """True for the files below a folder that are in no subfolder.
+
+    Spark repeats this test for every row. Lengths settle it at no cost unless escaping has made the folder's
+    URI longer, and only then are segments counted.
+    """
+    scheme, host, path = storage.split_uri(folder)
+    uri, unescaped = F.col("_metadata.file_path"), f"{scheme}:{'//' if host else ''}{host}{path}/"
+    short_enough = F.octet_length(uri) - F.octet_length("_metadata.file_name") <= len(unescaped)
+    n_segments = path.count("/") + F.when(uri.contains("://"), 4).otherwise(2)
+    return short_enough | (F.call_function("substring_index", uri, F.lit("/"), n_segments) == uri)
+
+
 def _load(spark: SparkSession, reader: _Reader, root: str, pattern: str) -> DataFrame:
     """List one folder instead of expanding the pattern, which would cost a request for every file.
 
@@ -37,14 +50,11 @@ def _load(spark: SparkSession, reader: _Reader, root: str, pattern: str) -> Data
     """
     root, folder, name = qualify(spark, root), globs.fixed_prefix(pattern), pattern.rsplit("/", 1)[-1]
     rows = reader.options(recursiveFileLookup="true", pathGlobFilter=name).load(f"{root}/{folder}")
-    uri, (_, host, root_path) = F.col("_metadata.file_path"), storage.split_uri(root)
     if pattern == folder + name:
-        # Spark repeats the condition for each row, so the usual pattern is checked by its depth alone.
-        n_segments = f"{root_path}/{pattern}".count("/") + F.when(uri.contains("://"), 3).otherwise(1)
-        wanted = F.call_function("substring_index", uri, F.lit("/"), n_segments) == uri
-        object_path = F.concat(F.lit(folder), _unescaped(F.substring_index(uri, "/", -1)))
+        wanted = _lies_directly_in(f"{root}/{folder}")
+        object_path = F.concat(F.lit(folder), _unescaped(F.col("_metadata.file_name")))
     else:
-        path, marker = _unescaped(uri), f"{host}{root_path}/"
+        path, marker = _unescaped(F.col("_metadata.file_path")), "".join(storage.split_uri(root)[1:]) + "/"
         object_path = F.substr(path, F.instr(path, marker) + len(marker))
         wanted = globs.matches(object_path, pattern)
     return rows.where(wanted).select(object_path.alias("object_path"), "*")

@@ -9,8 +9,10 @@ tokens gets each row exactly once.
 import logging
 import re
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Protocol
 
 import pyarrow as pa
@@ -31,12 +33,13 @@ from tickyard.workspace import empty_frame
 BATCH_SIZE = 100_000
 SENDERS = 100
 
-_ROWS_PER_FILE = 3_000_000
+# Row groups smaller than a batch, so that a sender decodes little more than it sends.
+_OUTBOX_FORMAT = {"parquet.block.row.count.limit": "20000", "parquet.enable.dictionary": "false"}
 _SHARE = pa.schema(
     {"file": pa.string(), "sender": pa.int32()}
     | dict.fromkeys(("file_start", "run_start", "start", "stop"), pa.int64())
 )
-_PLAN = "token string, sender int, batch_start bigint, file string, first_row bigint, n_rows bigint"
+_PLAN = "token string, sender int, file string, first_row bigint, n_rows bigint"
 _ANSWER = "token string, http_status int, answer string"
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
@@ -133,7 +136,7 @@ def _sender_shares(rows_by_file: list[tuple[str, int]], senders: int) -> Iterato
 def _fill_outbox(outbox: Table, ticks: DataFrame, batch_size: int, senders: int) -> None:
     """Commit the lines together with their plan, which has a row for each batch and file it draws on."""
     lines = conform_columns(ticks).select(tick_line().alias("csv_line"))
-    files = outbox.write(lines, {"maxRecordsPerFile": _ROWS_PER_FILE, "parquet.enable.dictionary": "false"})
+    files = outbox.write(lines, _OUTBOX_FORMAT)
     shares = [dict(zip(_SHARE.names, share)) for share in _sender_shares(outbox.rows_by_file(files), senders)]
     size = f"{batch_size:d}L"
     plan = (
@@ -142,7 +145,6 @@ def _fill_outbox(outbox: Table, ticks: DataFrame, batch_size: int, senders: int)
         .selectExpr(
             f"concat('{uuid.uuid4().hex}-', batch_start) AS token",
             "sender",
-            "batch_start",
             "file",
             "greatest(start, batch_start) - file_start AS first_row",
             f"least(stop, batch_start + {size}) - greatest(start, batch_start) AS n_rows",
@@ -151,28 +153,29 @@ def _fill_outbox(outbox: Table, ticks: DataFrame, batch_size: int, senders: int)
     outbox.commit(files, receipts=plan)
 
 
+def _read_lines(uri: str, first_row: int, n_rows: int) -> pa.Array:
+    """Read a run of an outbox file's lines, decoding only the row groups that it touches."""
+    system, path = storage.locate(uri)
+    with system.open_input_file(path) as source:
+        file = pq.ParquetFile(source)
+        starts = [0, *accumulate(file.metadata.row_group(n).num_rows for n in range(file.num_row_groups))]
+        groups = range(bisect_right(starts, first_row) - 1, bisect_left(starts, first_row + n_rows))
+        lines = file.read_row_groups(groups, use_threads=False).column(0)
+    return lines.slice(first_row - starts[groups[0]], n_rows).combine_chunks()
+
+
 def _send(plan: DataFrame, folder: str, endpoint: Endpoint, table: str, senders: int) -> DataFrame:
     """Post planned batches, one task for each sender, and return the answers."""
-    open_file = {}
-
-    def lines_of(file: str, first_row: int, n_rows: int) -> pa.Array:
-        if file not in open_file:
-            open_file.clear()
-            system, path = storage.locate(f"{folder}/{file}")
-            with system.open_input_file(path) as source:
-                open_file[file] = pq.ParquetFile(source).read(use_threads=False).column(0)
-        return open_file[file].slice(first_row, n_rows).combine_chunks()
 
     def send(token: str, pieces: list[dict]) -> tuple[int | None, str]:
-        lines = pa.concat_arrays([lines_of(**piece) for piece in pieces])
+        lines = pa.concat_arrays([_read_lines(f"{folder}/{p['file']}", p["first_row"], p["n_rows"]) for p in pieces])
         payload = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n").cast(pa.binary())
         return endpoint.insert(table, token, payload[0].as_py())
 
     batches = (
         plan.repartitionById(senders, "sender")
-        .groupBy("sender", "batch_start", "token")
+        .groupBy("sender", "token")
         .agg(F.sort_array(F.collect_list(F.struct("file", "first_row", "n_rows"))).alias("pieces"))
-        .sortWithinPartitions("batch_start")
     )
     return map_objects(batches, send, ["token", "pieces"], "http_status int, answer string", keep=["token"])
 
