@@ -49,3 +49,8 @@ def test_retry_then_watch(spark, tmp_path, download):
     assert run(f"retry {download} --uncompressed --ledger {tmp_path}/missed.txt") == 0
     assert run(f"watch --root {tmp_path} --table {tmp_path}/ticks") == 0
     assert TickTable(spark, tmp_path / "ticks").read().count() == 2
+
+
+@pytest.mark.parametrize("command", ["load-table", "load-warehouse --dry-run {0}/kept --outbox {0}/outbox"])
+def test_a_missing_folder_and_a_dry_run_of_a_real_outbox_are_refused(spark, tmp_path, command):
+    assert run(f"{command.format(tmp_path)} --root {tmp_path}/nowhere --table {tmp_path}/ticks") == 1

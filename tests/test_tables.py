@@ -28,7 +28,7 @@ def ticks_in(table: TickTable):
 
 
 def assert_files_are_sorted_months(table: TickTable) -> None:
-    for month, files in maintain.files_by_month(table).items():
+    for month, files in table.files_by_month().items():
         for name in files:
             rows = pq.ParquetFile(f"{table.path}/{name}").read(list(SORT_KEY)).to_pylist()
             keys = [[(row[column] is not None, row[column] or "") for column in SORT_KEY] for row in rows]
@@ -57,11 +57,12 @@ def test_rows_are_stored_unchanged_by_month_and_in_order(spark, data_dir, table)
 
 def test_reading_a_day_opens_no_other_month(spark, table):
     table.append(frame(spark, [tick(), tick(trade_date=NEXT_DAY), tick(trade_date=APRIL), tick(trade_date=None)]))
-    for name in maintain.files_by_month(table)[202504]:
+    for name in table.files_by_month()[202504]:
         with open(f"{table.path}/{name}", "r+b") as file:
             file.truncate(10)
     assert table.read_days([DAY]).count() == 1
     assert table.read_days([DAY, None]).count() == 2
+    assert all("=202503/" in name for name in table.read_days([DAY]).inputFiles())
     assert "EqualTo(trade_date" in plan_of(table.read_days([DAY]))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, partition_sizes, tick
 from tickyard.sources import warehouse
 
+UNAVAILABLE = SimpleNamespace(status_code=503, text="unavailable")
+
 
 @pytest.mark.parametrize(
     ("n_rows", "batch_size", "sizes"),
@@ -58,6 +60,13 @@ def test_a_rejection_fails_the_run_and_a_restart_sends_only_the_rest(spark, tmp_
     assert_same_rows(endpoint.read(spark, "db.ticks"), rows)
 
 
+def test_each_sender_stops_at_a_warehouse_that_is_down(spark, tmp_path):
+    endpoint = warehouse.HttpEndpoint("http://warehouse.example", post=lambda url, **options: UNAVAILABLE)
+    with pytest.raises(warehouse.BatchRejected) as failure:
+        warehouse.insert_ticks(frame(spark, [tick()] * 90), endpoint, "ticks", tmp_path, batch_size=5, senders=3)
+    assert (failure.value.n_rejected, failure.value.http_status) == (3, 503)
+
+
 def test_every_sender_posts_an_equal_share_of_uneven_input(spark, tmp_path):
     class BySender(warehouse.FolderEndpoint):
         def insert(self, table, token, payload):

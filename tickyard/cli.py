@@ -73,6 +73,8 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
+    if args.dry_run and args.outbox:
+        raise Refused("a dry run would mark the batches of that outbox as sent")
     if args.dry_run:
         endpoint = warehouse.FolderEndpoint(qualify(spark, args.dry_run))
     else:
@@ -201,6 +203,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         package_log.addHandler(handler)
     try:
         return 0 if args.job(create_session(), args) else 1
-    except (Refused, warehouse.BatchRejected) as error:
+    except (Refused, FileNotFoundError, warehouse.BatchRejected) as error:
         log.error("%s", error)
         return 1

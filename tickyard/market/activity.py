@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickyard.functions.clock import clock_time, day_slots, slot_start
 from tickyard.functions.weekdays import is_weekday, trade_month
 from tickyard.market.ticks import n_trades, notional, total_volume, trades
-from tickyard.plans.summaries import tick_totals
+from tickyard.operators.totals import tick_totals
 from tickyard.schema import CONTRACT, CONTRACT_DAY, SORT_KEY
 from tickyard.workspace import materialize
 

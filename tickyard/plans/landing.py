@@ -91,5 +91,5 @@ def fingerprint_objects(spark: SparkSession, root: str, unpack: bool = False) ->
         chunks = storage.read_chunks(uri)
         return codecs.fingerprint(codecs.decompress(chunks) if unpack else chunks)
 
-    objects = list_objects(spark, root, "**/*")
+    objects = list_objects(spark, root, "**/*", missing_ok=True)
     return map_objects(objects, fingerprint, ["uri"], "n_bytes bigint, sha256 string", ["object_path", "stored_bytes"])

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.functions.csv_text import DATE_FORMAT
+from tickyard.operators.totals import source_totals
 from tickyard.plans.acquire import AcquireState, LandingLayout, acquire
-from tickyard.plans.summaries import source_totals
 from tickyard.schema import REQUIRED_COLUMNS
 from tickyard.sources import csv_files, warehouse
 from tickyard.sources.csv_files import PLAIN_FILES

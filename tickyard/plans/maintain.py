@@ -1,7 +1,6 @@
 """Keep the stored tick table right and compact: reload days, merge deliveries, repair and compact."""
 
 import math
-from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickyard.operators.joins import join_lookup
 from tickyard.operators.multisets import expand_copies, tally, tally_sides
-from tickyard.plans.summaries import tick_totals
+from tickyard.operators.totals import tick_totals
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.lines import data_lines, file_index, matching, parse_ticks
 from tickyard.sources.tick_table import DatedTable, TickTable, days_of
@@ -81,15 +80,6 @@ def repair_double_loads(ticks: DataFrame, repaired: TickTable, min_distinct: int
     return days
 
 
-def files_by_month(table: DatedTable) -> dict[int | None, dict[str, int]]:
-    """Group the table's files, with their sizes, by trade month."""
-    months = defaultdict(dict)
-    for name, size in table.head().files.items():
-        value = name.split("/")[-2].removeprefix("trade_month=")
-        months[int(value) if value.lstrip("-").isdigit() else None][name] = size
-    return dict(months)
-
-
 def month_totals(table: DatedTable) -> DataFrame:
     """The totals of each stored month, and the number of files, ``n_files``, that they were read from."""
     return tick_totals(table.read(with_file=True), ["trade_month"], F.count_distinct("stored_file").alias("n_files"))
@@ -102,7 +92,7 @@ def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     into ranges of the sort key; the rows' old positions break ties, so even one hot key is divided.
     """
     one_file_months, parts, replaced = [], [], []
-    for files in files_by_month(table).values():
+    for files in table.files_by_month().values():
         small = {name: size for name, size in files.items() if size < 0.75 * target_bytes}
         n_files = math.ceil(sum(small.values()) / target_bytes)
         if n_files >= len(small):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickyard.functions import weekdays
 from tickyard.operators.joins import null_safe_join
+from tickyard.operators.totals import tick_totals
 from tickyard.plans import acquire, landing, load, maintain, manifest, retry
-from tickyard.plans.summaries import tick_totals
 from tickyard.sources import lines
 from tickyard.sources.catalog import RECORDED_ADDRESS, read_table
 from tickyard.sources.csv_files import PLAIN_FILES

@@ -1,23 +1,12 @@
 """The totals by which a load is checked against its source."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickyard.operators.totals import tick_totals
 from tickyard.schema import SORT_KEY
 
 
-def tick_totals(ticks: DataFrame, keys: Sequence[str] = SORT_KEY, *more: Column) -> DataFrame:
-    """``n_ticks``, ``total_volume`` and any further aggregates for each group."""
-    return ticks.groupBy(*keys).agg(F.count("*").alias("n_ticks"), F.sum("volume").alias("total_volume"), *more)
-
-
-def source_totals(sources: DataFrame, ticks: DataFrame, key: str) -> DataFrame:
-    """Add to each row of ``sources`` the totals of the ticks that came from it, if any did."""
-    return sources.join(tick_totals(ticks, [key]), key, "left").fillna({"n_ticks": 0})
-
-
 def price_ranges(stored: DataFrame) -> DataFrame:
     """Totals, month partition and extreme prices of a stored tick table, by its sort key."""
     price = F.when(~F.isnan("price"), F.col("price"))

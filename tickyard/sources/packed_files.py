@@ -27,9 +27,14 @@ PACKED_FILES = "landing/*.csv.zst"
 log = logging.getLogger(__name__)
 
 
-def list_objects(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The ``object_path``, ``stored_bytes`` and ``uri`` of the matching files, empty ones too."""
+def list_objects(spark: SparkSession, root: str, pattern: str, missing_ok: bool = False) -> DataFrame:
+    """The ``object_path``, ``stored_bytes`` and ``uri`` of the matching files, empty ones too.
+
+    A folder that does not exist is an error unless ``missing_ok``, so a mistyped path cannot pass for no data.
+    """
     root, prefix = qualify(spark, root), globs.fixed_prefix(pattern)
+    if not (missing_ok or storage.exists(f"{root}/{prefix}")):
+        raise FileNotFoundError(f"no such folder: {root}/{prefix}")
     wanted = re.compile(globs.to_regex(pattern))
     found = storage.list_files(f"{root}/{prefix}")
     sizes = {prefix + name: size for name, size in found.items() if wanted.fullmatch(prefix + name)}

@@ -76,9 +76,9 @@ class Table:
             return empty_frame(self.spark, StructType.fromDDL(schema))
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def files_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files that hold any of the rows which ``select``, a filter on the table, keeps."""
-        found = select(self.read(with_file=True)).select("stored_file").distinct()
+    def files_holding(self, select: Callable[[DataFrame], DataFrame], among: list[str] | None = None) -> list[str]:
+        """The files, of all or ``among`` some, that hold any of the rows which the filter ``select`` keeps."""
+        found = select(self.read(among, with_file=True)).select("stored_file").distinct()
         return [row.stored_file for row in found.collect()]
 
     def rows_by_file(self, files: Collection[str]) -> list[tuple[str, int]]:

@@ -1,5 +1,6 @@
 """Tables laid out for reading by date: a folder for each trade month, and sorted files within it."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -26,14 +27,15 @@ def days_of(rows: DataFrame) -> list[str | None]:
     return [day for (day,) in days.select(F.col("trade_date").cast("string")).collect()]
 
 
+def _month_of(day: date | str | None) -> int | None:
+    return None if day is None else int(str(day)[:-6]) * 100 + int(str(day)[-5:-3])
+
+
 def on_days(days: Days) -> Column:
-    """True for rows of the given days. It names their ``trade_month`` too, so that other folders are skipped."""
-    dated = sorted(str(day) for day in days if day is not None)
-    months = sorted({int(day[:-6]) * 100 + int(day[-5:-3]) for day in dated})
-    conditions = ["trade_month IS NULL" if None in days else "false"]
-    if dated:
-        literals = ", ".join(f"DATE '{day}'" for day in dated)
-        conditions.append(f"trade_month IN ({', '.join(map(str, months))}) AND trade_date IN ({literals})")
+    """True for rows of the given days."""
+    conditions = ["trade_date IS NULL" if None in days else "false"]
+    if literals := sorted(f"DATE '{day}'" for day in days if day is not None):
+        conditions.append(f"trade_date IN ({', '.join(literals)})")
     return F.expr(" OR ".join(conditions))
 
 
@@ -59,19 +61,31 @@ class DatedTable(Table):
         """Sort rows within their partitions, the month first so that the writer need not sort again."""
         return rows.withColumn("trade_month", trade_month()).sortWithinPartitions("trade_month", *self.sort_key)
 
+    def files_by_month(self) -> dict[int | None, dict[str, int]]:
+        """The table's files and their sizes, grouped by trade month."""
+        months = defaultdict(dict)
+        for name, size in self.head().files.items():
+            value = name.split("/")[-2].removeprefix("trade_month=")
+            months[int(value) if value.lstrip("-").isdigit() else None][name] = size
+        return dict(months)
+
     def read_days(self, days: Days) -> DataFrame:
         """Read some days, opening no file of another month. ``None`` stands for rows without a date."""
-        return self.read().where(on_days(days))
+        return self.read(self._files_of_months(days)).where(on_days(days))
 
     def rewrite_days(self, days: Days, change: Callable[[DataFrame], DataFrame], **commit_options) -> None:
         """Replace the rows of some days by ``change`` of them, rewriting only the files that hold any."""
         chosen = on_days(days)
-        files = self.files_holding(lambda rows: rows.where(chosen))
+        files = self.files_holding(lambda rows: rows.where(chosen), among=self._files_of_months(days))
         stored = self.read(files)
         others = stored.where(~chosen.eqNullSafe(True)).select(*self.schema.names)
         changed = change(stored.where(chosen).select(*self.schema.names))
         self.append(others.union(changed.select(*self.schema.names)), replaces=files, **commit_options)
 
+    def _files_of_months(self, days: Days) -> list[str]:
+        months = set(map(_month_of, days))
+        return [name for month, files in self.files_by_month().items() if month in months for name in files]
+
 
 class TickTable(DatedTable):
     """The tick table. ``source_columns``, a DDL string, adds columns that say where a row came from."""

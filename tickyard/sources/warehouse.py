@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickyard import storage
 from tickyard.functions.csv_text import tick_line
-from tickyard.operators.objects import map_objects
+from tickyard.operators.objects import flat_map_objects
 from tickyard.operators.ordering import with_row_numbers
 from tickyard.schema import TICK_SCHEMA
 from tickyard.sources.table import Table
@@ -153,31 +153,39 @@ def _fill_outbox(outbox: Table, ticks: DataFrame, batch_size: int, senders: int)
     outbox.commit(files, receipts=plan)
 
 
-def _read_lines(uri: str, first_row: int, n_rows: int) -> pa.Array:
+def _read_lines(folder: str, file: str, first_row: int, n_rows: int) -> pa.Array:
     """Read a run of an outbox file's lines, decoding only the row groups that it touches."""
-    system, path = storage.locate(uri)
+    system, path = storage.locate(f"{folder}/{file}")
     with system.open_input_file(path) as source:
-        file = pq.ParquetFile(source)
-        starts = [0, *accumulate(file.metadata.row_group(n).num_rows for n in range(file.num_row_groups))]
+        stored = pq.ParquetFile(source)
+        starts = [0, *accumulate(stored.metadata.row_group(n).num_rows for n in range(stored.num_row_groups))]
         groups = range(bisect_right(starts, first_row) - 1, bisect_left(starts, first_row + n_rows))
-        lines = file.read_row_groups(groups, use_threads=False).column(0)
+        lines = stored.read_row_groups(groups, use_threads=False).column(0)
     return lines.slice(first_row - starts[groups[0]], n_rows).combine_chunks()
 
 
 def _send(plan: DataFrame, folder: str, endpoint: Endpoint, table: str, senders: int) -> DataFrame:
-    """Post planned batches, one task for each sender, and return the answers."""
+    """Post planned batches, one task for each sender, and return the answers.
 
-    def send(token: str, pieces: list[dict]) -> tuple[int | None, str]:
-        lines = pa.concat_arrays([_read_lines(f"{folder}/{p['file']}", p["first_row"], p["n_rows"]) for p in pieces])
-        payload = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n").cast(pa.binary())
-        return endpoint.insert(table, token, payload[0].as_py())
+    A sender gives up at its first failure, so a warehouse that is down fails the job at once.
+    """
+    healthy = True
+
+    def send(token: str, pieces: list[dict]) -> Iterator[tuple[int | None, str]]:
+        nonlocal healthy
+        if healthy:
+            lines = pa.concat_arrays([_read_lines(folder, **piece) for piece in pieces])
+            payload = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n").cast(pa.binary())
+            status, answer = endpoint.insert(table, token, payload[0].as_py())
+            healthy = status == 200
+            yield status, answer
 
     batches = (
         plan.repartitionById(senders, "sender")
         .groupBy("sender", "token")
         .agg(F.sort_array(F.collect_list(F.struct("file", "first_row", "n_rows"))).alias("pieces"))
     )
-    return map_objects(batches, send, ["token", "pieces"], "http_status int, answer string", keep=["token"])
+    return flat_map_objects(batches, send, ["token", "pieces"], "http_status int, answer string", keep=["token"])
 
 
 def insert_ticks(
@@ -199,7 +207,7 @@ def insert_ticks(
     if batch_size < 1 or senders < 1:
         raise ValueError("batch_size and senders must be positive")
     outbox = Table(ticks.sparkSession, f"{outbox_dir}/lines", "csv_line string")
-    answers = Table(ticks.sparkSession, f"{outbox_dir}/answers", _ANSWER)
+    answers = Table(ticks.sparkSession, f"{outbox_dir}/answers/{table}", _ANSWER)
     if not outbox.head().version:
         _fill_outbox(outbox, ticks, batch_size, senders)
     plan = outbox.receipts(_PLAN)

@@ -35,12 +35,13 @@ def load_arriving_files(
 def store_distinct_ticks(ticks: DataFrame, table: TickTable, interval: str | None = None) -> StreamingQuery:
     """Append each different tick of a stream once, however long after it a repeat arrives.
 
-    A batch is compared with the stored rows of its own days only.
+    Only a batch's own days are read from the table, and only its own seconds are shuffled for the comparison.
     """
 
     def append_unseen(batch: DataFrame, batches: Batches) -> None:
-        stored = table.read_days(days_of(batch)).select(*TICK_COLUMNS)
-        counts = tally_sides(stored=stored, arrived=batch.select(*TICK_COLUMNS))
+        seconds = batch.select("trade_date", "log_time").distinct()
+        stored = join_lookup(table.read_days(days_of(batch)), seconds, seconds.columns, "left_semi")
+        counts = tally_sides(stored=stored.select(*TICK_COLUMNS), arrived=batch.select(*TICK_COLUMNS))
         table.append(counts.where("stored = 0"), batches=batches)
 
     return start(ticks, table, "distinct-ticks", append_unseen, interval)
