@@ -54,3 +54,8 @@ def test_retry_then_watch(spark, tmp_path, download):
 @pytest.mark.parametrize("command", ["load-table", "load-warehouse --dry-run {0}/kept --outbox {0}/outbox"])
 def test_a_missing_folder_and_a_dry_run_of_a_real_outbox_are_refused(spark, tmp_path, command):
     assert run(f"{command.format(tmp_path)} --root {tmp_path}/nowhere --table {tmp_path}/ticks") == 1
+
+
+def test_a_report_is_written_to_a_new_folder(spark, awkward_dir, tmp_path):
+    assert run(f"report top_contracts --data {awkward_dir} --output {tmp_path}/top") == 0
+    assert spark.read.parquet(f"{tmp_path}/top").where("place = 1").count() > 0

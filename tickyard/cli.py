@@ -1,18 +1,22 @@
-"""Run the download, load and maintenance jobs from the command line."""
+"""Run the download, load and maintenance jobs and the reports from the command line."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickyard.audits import queries as audits
 from tickyard.functions.csv_text import DATE_FORMAT
+from tickyard.market import queries as market
+from tickyard.models import queries as models
 from tickyard.plans import load, maintain
 from tickyard.plans.acquire import LANDED, AcquireState, LandingLayout, acquire
 from tickyard.plans.manifest import resolve_requests
 from tickyard.plans.retry import retry_missed
 from tickyard.session import create_session
+from tickyard.sketches import queries as sketches
 from tickyard.sources import warehouse
 from tickyard.sources.catalog import SCHEMAS
 from tickyard.sources.csv_files import PLAIN_FILES
@@ -115,6 +119,25 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The audits, analytics, sketches and models that run on a data folder, by name."""
+    return {
+        name: function
+        for module in (audits, market, sketches, models)
+        for name, function in vars(module).items()
+        if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
+    }
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    result = _reports()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+    return True
+
+
 def _add_download_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--feed-url", required=True, help="address of the feed, up to the feed id")
@@ -188,6 +211,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("compact", _compact, "merge the small files of a tick table")
     sub.add_argument("--table", required=True, help="folder of the tick table")
     sub.add_argument("--target-mb", type=int, default=maintain.TARGET_FILE_BYTES >> 20, help="size of a file")
+
+    sub = command("report", _report, "run an audit, an analysis or a model on a data folder")
+    sub.add_argument("name", choices=_reports(), metavar="NAME", help="one of the reports below")
+    sub.add_argument("--data", required=True, help="folder that holds ticks.parquet and the other tables")
+    sub.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"  {name:28} {function.__doc__}" for name, function in _reports().items())
     return parser
 
 

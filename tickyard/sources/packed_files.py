@@ -90,7 +90,8 @@ class PackedScan:
         objects = self.objects if only is None else self.objects.where(only)
 
         def blocks(of_size: Column) -> DataFrame:
-            chosen = objects.where(of_size).repartition(tasks, "uri")
+            # Ranges of a hash give every task as many objects, where plain hashing doubles some up.
+            chosen = objects.where(of_size).repartitionByRange(tasks, F.xxhash64("uri"))
             return flat_map_objects(chosen, _blocks, ["uri"], "block string", keep=["object_path"])
 
         text = blocks(F.col("raw_bytes") <= large_bytes)
