@@ -1,6 +1,9 @@
 """The properties of the plans that decide whether a job survives a large, skewed table."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, session_settings, tick
 from tickyard.audits import queries as audits
@@ -53,12 +56,9 @@ def test_a_much_repeated_url_is_cut_down_before_the_shuffle(spark, sample_dir):
 def test_the_trades_of_a_hot_second_are_matched_by_several_tasks(spark, tmp_path):
     rows = [tick(volume=n) for n in range(1, 20_000)] + [tick(log_time=n, msg_code="TB"[n % 2]) for n in range(60)]
     frame(spark, rows).repartition(4).write.parquet(str(tmp_path / "ticks"))
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    }
-    with session_settings(spark, small_cluster):
+    without_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, without_help):
         matched = quotes.match_quotes(spark.read.parquet(str(tmp_path / "ticks")))
-        assert sum(row.bid_time == 59 for row in matched.collect()) == 19_999
-    assert "skew=true" in plan_of(matched)
+        rows = matched.withColumn("task", F.spark_partition_id()).collect()
+    hot = Counter(row.task for row in rows if row.bid_time == 59)
+    assert hot.total() == 19_999 and len(hot) > 1

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import DAY, HEADER, LINE, assert_same_rows, frame, tick, write_files, zipped
+from tickyard import storage
 from tickyard.market.bars import time_bars
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.catalog import SCHEMAS, read_table
@@ -104,6 +105,21 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path):
         assert table.read().count() == n_rows
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    table = TickTable(spark, tmp_path / "ticks")
+    (tmp_path / "landing").mkdir()
+    query = ingest.load_arriving_files(table, str(tmp_path), interval="200 milliseconds")
+    try:
+        for n_files in (1, 2):
+            storage.write_chunks(f"{tmp_path}/landing/{n_files}.csv", [f"{HEADER}\n{LINE}".encode()])
+            # The first wait may end with a trigger that listed the folder just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert table.read().count() == n_files
+    finally:
+        query.stop()
+
+
 def test_only_a_newer_usable_archive_replaces_rows(spark, tmp_path, deliver):
     table = TickTable(spark, tmp_path / "ticks", ingest.SOURCE_URL)
     ledger = Table(spark, tmp_path / "ledger", ingest.UNUSABLE_SCHEMA)

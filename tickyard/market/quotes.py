@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickyard.functions.clock import hour_of_day, second_of_day
 from tickyard.market.ticks import sound_ticks, trades
+from tickyard.operators.joins import salt_hot_keys
 from tickyard.schema import ASK, BID, CONTRACT_DAY, TRADE
 
 CONTRACT_SECOND = (*CONTRACT_DAY, "log_time")
@@ -44,10 +45,12 @@ def traded_seconds(ticks: DataFrame) -> DataFrame:
 def match_quotes(ticks: DataFrame) -> DataFrame:
     """Every trade with the bid and ask that stood before its second.
 
-    The as-of search runs over seconds; the trades then pick up its answer by an equi-join on theirs.
+    The as-of search runs over seconds; the trades then pick up its answer by an equi-join on theirs, which
+    is salted for seconds that hold a large share of them.
     """
     executed = trades(ticks).select(*CONTRACT_SECOND, "price", "volume")
-    return executed.join(traded_seconds(ticks).drop("high_price"), list(CONTRACT_SECOND), "left")
+    executed, standing = salt_hot_keys(executed, traded_seconds(ticks).drop("high_price"), CONTRACT_SECOND)
+    return executed.join(standing, [*CONTRACT_SECOND, "salt"], "left").drop("salt")
 
 
 def time_weighted_spread(ticks: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def volatility_surface(implied: DataFrame, log_moneyness: Sequence[float] = LOG_
         implied.repartition(spark.sparkContext.defaultParallelism, "comm", "trade_date")
         .groupBy("comm", "trade_date")
         .agg(F.sort_array(F.collect_list(F.when(F.col("implied_vol").isNotNull(), option))).alias("options"))
-        .where(F.size("options") > 0)
+        .withColumn("n_options", F.size("options"))
+        .where("n_options > 0")
     )
     fit = F.pandas_udf(_fit_days, "rho double, eta double, theta array<double>, median_error double")
     k = F.col("log_moneyness")
@@ -106,7 +107,7 @@ def volatility_surface(implied: DataFrame, log_moneyness: Sequence[float] = LOG_
             "theta",
             "fit.rho",
             "fit.eta",
-            F.size("options").alias("n_options"),
+            "n_options",
             "fit.median_error",
         )
     )

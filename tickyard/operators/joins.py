@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
 SALTS = 256
-HOT_SHARE = 0.002
+HOT_ONE_IN = 500
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,16 +33,25 @@ def input_salt(salts: int = SALTS) -> Column:
     return F.spark_partition_id() % salts
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that spreads each hot key's facts over several tasks, replicating only its lookup rows.
+def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``salt`` to join on, which spreads the facts of each hot key over many tasks.
 
-    A first pass finds the hot keys in bounded memory: at most ``1 / HOT_SHARE`` hashes, and no shuffle.
+    A first pass over the facts finds the hot keys with a frequent-items sketch; there are at most
+    ``HOT_ONE_IN`` of them. Only their lookup rows are replicated.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    salted = facts.withColumn("salt", F.when(is_hot, input_salt()).otherwise(0))
+    hot = F.expr(f"filter(approx_top_k(key, {HOT_ONE_IN}), top -> top.count * {HOT_ONE_IN} > count(*)).item")
+    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).agg(hot).first()[0])
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    return null_safe_join(salted, lookup.withColumn("salt", F.explode(salts)), [*keys, "salt"], how).drop("salt")
+    return (
+        facts.withColumn("salt", F.when(is_hot, input_salt()).otherwise(0)),
+        lookup.withColumn("salt", F.explode(salts)),
+    )
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A null-safe shuffle join with the hot keys salted."""
+    return null_safe_join(*salt_hot_keys(facts, lookup, keys), [*keys, "salt"], how).drop("salt")
 
 
 def join_lookup(

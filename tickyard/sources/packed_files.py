@@ -109,9 +109,10 @@ def verify_objects(objects: DataFrame) -> PackedScan:
         n_damaged=F.count("error"),
         raw_bytes=F.sum("raw_bytes"),
         largest_bytes=F.max("raw_bytes"),
+        example=F.min(F.concat("object_path", F.lit(": "), "error")),
     )
-    if totals["n_damaged"]:
-        log.warning("%d of %d objects are damaged and give no rows", totals["n_damaged"], totals["n_objects"])
+    if example := totals.pop("example"):
+        log.warning("%d objects are damaged and give no rows, such as %s", totals["n_damaged"], example)
     return PackedScan(stored, **{name: total or 0 for name, total in totals.items()})
 
 

@@ -71,7 +71,7 @@ def materialize_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
     """Like :func:`materialize`, also evaluating the given aggregates in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in measures.items())))
-    return stored, observation.get
+    return stored, dict(observation.get)
 
 
 def shuffle_width(spark: SparkSession) -> int:
