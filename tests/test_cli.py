@@ -56,6 +56,13 @@ def test_a_missing_folder_and_a_dry_run_of_a_real_outbox_are_refused(spark, tmp_
     assert run(f"{command.format(tmp_path)} --root {tmp_path}/nowhere --table {tmp_path}/ticks") == 1
 
 
+def test_merging_and_replacing_a_redelivered_day(spark, tmp_path):
+    load = f"load-table --root {tmp_path} --pattern landing/*.csv --table {tmp_path}/ticks"
+    for mode, n_delivered, n_stored in (("", 2, 2), ("--merge", 3, 3), ("--replace-days", 1, 1)):
+        write_files(tmp_path, {"landing/a.csv": "\n".join([HEADER] + [LINE] * n_delivered)})
+        assert (run(f"{load} {mode}"), TickTable(spark, tmp_path / "ticks").read().count()) == (0, n_stored)
+
+
 def test_a_report_is_written_to_a_new_folder(spark, awkward_dir, tmp_path):
     assert run(f"report top_contracts --data {awkward_dir} --output {tmp_path}/top") == 0
     assert spark.read.parquet(f"{tmp_path}/top").where("place = 1").count() > 0

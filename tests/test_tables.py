@@ -139,6 +139,17 @@ def test_files_that_are_gone_cannot_be_replaced(spark, table):
         table.append(frame(spark, [tick(volume=2)]), replaces=files)
 
 
+def test_a_table_keeps_its_columns_and_types_however_it_is_opened(spark, tmp_path):
+    rows = frame(spark, [tick()])
+    TickTable(spark, tmp_path, "url string").append(rows.withColumn("url", F.lit("a")))
+    reopened = TickTable(spark, tmp_path)
+    reopened.append(rows.withColumn("price", F.col("price").cast("double")))
+    maintain.compact(reopened)
+    assert_same_rows(reopened.read().drop("trade_month"), [tick(url="a"), tick(url=None)])
+    with pytest.raises(ValueError, match="other columns"):
+        Table(spark, tmp_path, "comm string").append(rows)
+
+
 def test_receipts_are_merged_without_loss(spark, table):
     for number in range(35):
         table.commit({}, receipts=frame(spark, [(number,)], "number int"))

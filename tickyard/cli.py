@@ -101,6 +101,14 @@ def _load_table(spark: SparkSession, args: argparse.Namespace) -> bool:
         load.load_with_quarantine(table, quarantine, args.root, args.pattern, args.date_format)
     elif args.only_new:
         load.load_new_objects(table, list_objects(spark, args.root, args.pattern), date_format=args.date_format)
+    elif args.replace_days:
+        delivery = load.read_landed(spark, args.root, args.pattern, args.date_format)
+        undated = new_folder(spark, "undated")
+        maintain.replace_days(table, delivery, undated)
+        log.info("replaced the delivered days; rows without a date are in %s", undated)
+    elif args.merge:
+        added = maintain.merge_new(table, load.read_landed(spark, args.root, args.pattern, args.date_format))
+        log.info("added %d rows that the table lacked", added.count())
     else:
         load.load_table(table, args.root, args.pattern, args.date_format)
     return True
@@ -198,10 +206,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--senders", type=int, default=warehouse.SENDERS, help="inserts at a time")
     sub.add_argument("--outbox", help="folder of the prepared batches; name it again to finish a failed load")
 
-    sub = command("load-table", _load_table, "append landed files to a Parquet tick table")
+    sub = command("load-table", _load_table, "load landed files into a Parquet tick table")
     _add_file_options(sub, PACKED_FILES, "folder of the tick table")
     mode = sub.add_mutually_exclusive_group()
     mode.add_argument("--only-new", action="store_true", help="skip objects that are loaded already")
+    mode.add_argument("--replace-days", action="store_true", help="replace the stored rows of the delivered days")
+    mode.add_argument("--merge", action="store_true", help="add only the rows that the table lacks")
     mode.add_argument("--quarantine", metavar="FOLDER", help="divert lines that break the schema to this table")
 
     sub = command("watch", _watch, "append plain CSV files to a tick table as they land")

@@ -24,7 +24,7 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
 
     ``volume`` is in lots. ``spread``, in price steps, and ``volatility`` are those of the median future.
     ``trade_share`` is the trades' share of all messages, and ``bid_share`` the bids' share of the quotes.
-    A date with next to no messages on the whole exchange comes from misdated ticks, and is left out.
+    A nearly empty date outside the traded period comes from misdated ticks, and is left out.
     """
     code, lots = F.col("msg_code"), F.col("volume")
     messages = (
@@ -40,15 +40,18 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
     futures = ticks.where(F.col("contract_type") == FUTURE)
     spreads = time_weighted_spread(futures).groupBy(*_DAY).agg(F.median("mean_spread").alias("spread"))
     moves = realized_volatility(futures).groupBy(*_DAY).agg(F.median("realized_vol").alias("volatility"))
+    day, history = F.col("trade_date"), Window.partitionBy("comm")
+    busy_day = F.when(F.col("n_on_exchange") >= _MIN_SHARE_OF_USUAL * F.col("n_usual"), day)
     return (
         messages.join(spreads, _DAY, "left")
         .join(moves, _DAY, "left")
         .where(is_weekday("trade_date"))
-        .join(holidays, F.col("trade_date") == F.col("holiday_date"), "left_anti")
+        .join(holidays, day == F.col("holiday_date"), "left_anti")
         .join(commodities.select("comm", "tick_size"), "comm")
         .withColumn("n_on_exchange", F.sum("n_messages").over(Window.partitionBy("trade_date")))
-        .withColumn("n_usual", F.median("n_on_exchange").over(Window.partitionBy("comm")))
-        .where(F.col("n_on_exchange") >= _MIN_SHARE_OF_USUAL * F.col("n_usual"))
+        .withColumn("n_usual", F.median("n_on_exchange").over(history))
+        .withColumn("in_period", day.between(F.min(busy_day).over(history), F.max(busy_day).over(history)))
+        .where("in_period")
         .withColumn("spread", F.try_divide("spread", F.abs("tick_size")))
         .select(*_DAY, "n_messages", *MEASURES)
     )

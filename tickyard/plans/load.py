@@ -50,6 +50,13 @@ def is_packed(pattern: str) -> bool:
     return pattern.endswith(".zst")
 
 
+def read_landed(spark: SparkSession, root: str, pattern: str, date_format: str = DATE_FORMAT) -> DataFrame:
+    """The ``object_path`` and tick columns of the matching files, plain or Zstandard."""
+    if is_packed(pattern):
+        return scan_packed(spark, root, pattern).ticks(date_format=date_format)
+    return csv_files.read_ticks(spark, root, pattern, date_format)
+
+
 def load_warehouse(
     spark: SparkSession,
     root: str,
@@ -65,10 +72,7 @@ def load_warehouse(
 
     The files are read once. To finish a load that failed, pass the ``outbox_dir`` that it logged.
     """
-    if is_packed(pattern):
-        ticks = scan_packed(spark, root, pattern).ticks(date_format=date_format)
-    else:
-        ticks = csv_files.read_ticks(spark, root, pattern, date_format)
+    ticks = read_landed(spark, root, pattern, date_format)
     outbox_dir = outbox_dir or new_folder(spark, "outbox")
     log.info("loading %s/%s into %s through the outbox %s", root, pattern, table, outbox_dir)
     return warehouse.insert_ticks(ticks, endpoint, table, outbox_dir, batch_size, senders)

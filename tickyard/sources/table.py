@@ -23,9 +23,10 @@ _MAX_RECEIPT_FOLDERS = 32
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its files with their sizes, its receipts, and each writer's latest batch."""
+    """The state of a table: its columns, its files with their sizes, its receipts and each writer's latest batch."""
 
     version: int = 0
+    schema: str = ""
     files: dict[str, int] = field(default_factory=dict)
     receipts: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -91,9 +92,13 @@ class Table:
         stored = (name for name in storage.list_files(self.path) if name.startswith("write="))
         return sorted(name for name in stored if name.endswith(".parquet") and name not in in_use)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Select the table's columns, in its order and types, so that all its files stay readable together."""
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and order rows as they are to be stored."""
-        return rows.select(*self.schema.names)
+        return self.conform(rows)
 
     def write(self, arranged: DataFrame, options: dict | None = None) -> dict[str, int]:
         """Store arranged rows without making them part of the table, and return their files."""
@@ -115,8 +120,11 @@ class Table:
         head, retired = self.head(), set(replaces)
         if not retired <= head.files.keys():
             raise RuntimeError(f"another job has replaced files of {self.path} meanwhile")
+        if head.version and head.schema != self.schema.simpleString():
+            raise ValueError(f"{self.path} has other columns: {head.schema}")
         state = Commit(
             version=head.version + 1,
+            schema=self.schema.simpleString(),
             files={name: size for name, size in head.files.items() if name not in retired} | added,
             receipts=receipt_folders or head.receipts,
             batches=head.batches | (batches or {}),

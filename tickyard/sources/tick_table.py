@@ -54,7 +54,7 @@ class DatedTable(Table):
         The salt divides a heavy day at once; rebalancing then splits what is still too large for one file
         and packs what is small.
         """
-        salted = rows.select(*self.schema.names, input_salt(_PARTS_PER_DAY).alias("salt"))
+        salted = self.conform(rows).withColumn("salt", input_salt(_PARTS_PER_DAY))
         return self.in_file_order(salted.hint("rebalance", "trade_date", "salt").drop("salt"))
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ class DatedTable(Table):
         stored = self.read(files)
         others = stored.where(~chosen.eqNullSafe(True)).select(*self.schema.names)
         changed = change(stored.where(chosen).select(*self.schema.names))
-        self.append(others.union(changed.select(*self.schema.names)), replaces=files, **commit_options)
+        self.append(others.union(self.conform(changed)), replaces=files, **commit_options)
 
     def _files_of_months(self, days: Days) -> list[str]:
         months = set(map(_month_of, days))
@@ -88,8 +88,19 @@ class DatedTable(Table):
 
 
 class TickTable(DatedTable):
-    """The tick table. ``source_columns``, a DDL string, adds columns that say where a row came from."""
+    """The tick table.
+
+    ``source_columns``, a DDL string, gives a new table columns that say where a row came from. An existing
+    table keeps the ones it has, and they are null for rows that come without them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, source_columns: str | None = None):
         extra = StructType.fromDDL(source_columns) if source_columns else ()
         super().__init__(spark, path, StructType([*TICK_SCHEMA, *extra]), SORT_KEY)
+        if stored_schema := self.head().schema:
+            self.schema = StructType.fromDDL(stored_schema)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """See :meth:`Table.conform`."""
+        absent = [field for field in self.schema[len(TICK_SCHEMA) :] if field.name not in rows.columns]
+        return super().conform(rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}))
