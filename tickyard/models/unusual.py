@@ -24,7 +24,7 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
 
     ``volume`` is in lots. ``spread``, in price steps, and ``volatility`` are those of the median future.
     ``trade_share`` is the trades' share of all messages, and ``bid_share`` the bids' share of the quotes.
-    A nearly empty date outside the traded period comes from misdated ticks, and is left out.
+    A nearly empty date over a month outside the traded period comes from misdated ticks, and is left out.
     """
     code, lots = F.col("msg_code"), F.col("volume")
     messages = (
@@ -50,8 +50,8 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
         .join(commodities.select("comm", "tick_size"), "comm")
         .withColumn("n_on_exchange", F.sum("n_messages").over(Window.partitionBy("trade_date")))
         .withColumn("n_usual", F.median("n_on_exchange").over(history))
-        .withColumn("in_period", day.between(F.min(busy_day).over(history), F.max(busy_day).over(history)))
-        .where("in_period")
+        .withColumns({"first_day": F.min(busy_day).over(history), "last_day": F.max(busy_day).over(history)})
+        .where(day.between(F.add_months("first_day", -1), F.add_months("last_day", 1)))
         .withColumn("spread", F.try_divide("spread", F.abs("tick_size")))
         .select(*_DAY, "n_messages", *MEASURES)
     )
