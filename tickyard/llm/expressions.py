@@ -15,8 +15,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between white space."""
-    return F.array_remove(F.split(text, f"[{SPACE}]"), "")
+    """The runs of characters between white space. Splitting on one plain character is much the fastest."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def has_word(text: Column) -> Column:

@@ -16,10 +16,10 @@ from tickyard.operators.joins import join_lookup, null_safe_join
 
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-# Lower-case and caseless letters, which make up most of any prose.
-_BODY_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-# The other classes besides white space and "anything else": capitals, digits, sentence marks, emphasis, symbols.
-_RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:'\"()\-", "!?", SYMBOLS)
+# Capitals, digits, sentence marks, emphasis and symbols; then all else but white space and the body letters of
+# prose, which are the lower-case and caseless ones.
+_NAMED_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:'\"()\-", "!?", SYMBOLS)
+_RARE_CLASSES = (*_NAMED_CLASSES, "[^" + "".join(_NAMED_CLASSES) + SPACE + r"\p{Ll}\p{Lo}\p{Lm}\p{M}]")
 
 RESULT_COLUMNS = (
     "n_words",
@@ -46,10 +46,10 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.27
     max_word_distance: float = 0.3
-    min_chars_for_classes: int = 50
-    min_words_for_histogram: int = 50
+    min_chars_for_classes: int = 200
+    min_words_for_histogram: int = 40
     chance_factor: float = 3.0
 
 
@@ -149,17 +149,18 @@ def _count_of(characters: str, text: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """Count the rare classes, white space, body letters and the rest. Each pass works on what the last left."""
+    """Count the ``_RARE_CLASSES``, then white space, then the body letters. Most passes see only the rare ones."""
 
-    def counts(visible: Column, rare: Column) -> Column:
+    def counts(rare: Column) -> Column:
+        blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
         named = [_count_of(characters, rare) for characters in _RARE_CLASSES]
-        bulk = [F.length(text) - F.length(visible), F.length(visible) - F.length(rare)]
-        return _with_rest(F.array(*named, *bulk), F.length(text))
+        return _with_rest(F.array(*named, blanks + _count_of(SPACE, rare)), F.length(text))
+
+    return let(F.regexp_replace(text, "[a-z ]+", ""), counts)
 
-    return let(
-        F.regexp_replace(text, f"[{SPACE}]+", ""),
-        lambda visible: let(F.regexp_replace(visible, f"[{_BODY_LETTERS}]+", ""), lambda rare: counts(visible, rare)),
-    )
+
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
@@ -193,7 +194,10 @@ def _n_copies(values: Column) -> Column:
 
 def _n_repeat_words(words: Column) -> Column:
     n_windows = F.size(words) - REPEAT_WINDOW + 1
-    windows = F.transform(F.sequence(F.lit(1), n_windows), lambda at: F.array_join(F.slice(words, at, REPEAT_WINDOW), " "))
+    windows = F.transform(
+        F.slice(words, 1, n_windows),
+        lambda word, at: F.xxhash64(word, *(words[at + step] for step in range(1, REPEAT_WINDOW))),
+    )
     repeated = let(windows, lambda held: F.when(_n_copies(held) > 0, _words_in_repeats(held)))
     return F.coalesce(F.when(n_windows > 1, repeated), F.lit(0))
 
@@ -205,7 +209,7 @@ def _measures(text: Column, reference: Column, rules: QualityRules) -> Column:
 
     def measure(words: Column, classes: Column) -> Column:
         n_chars, n_words = array_sum(classes), F.size(words).cast("long")
-        histogram = _common_word_counts(words, reference["common_words"])
+        histogram = let(_hashed(reference["common_words"]), lambda common: _common_word_counts(words, common))
         class_distance = jensen_shannon_distance(_shares(classes), reference["class_shares"])
         word_distance = jensen_shannon_distance(_shares(histogram), reference["word_shares"])
         return F.struct(
@@ -220,7 +224,7 @@ def _measures(text: Column, reference: Column, rules: QualityRules) -> Column:
             limit(rules.max_word_distance, reference["word_shares"], n_words).alias("word_limit"),
         )
 
-    return let(words_of(text), lambda words: let(_class_counts(text), lambda classes: measure(words, classes)))
+    return let(_hashed(words_of(text)), lambda words: let(_class_counts(text), lambda classes: measure(words, classes)))
 
 
 def _verdict(measures: Column, rules: QualityRules) -> Column:
