@@ -52,19 +52,20 @@ def score_documents(
     Null and empty texts have no words, a score of 0 and a null perplexity. A text is never cut, whatever its
     length. ``block_bytes`` and ``ngrams_per_bucket`` size the work of a task and do not change the result.
     """
+    leave_out = reference is None
     blocks, n_scored = _word_blocks(docs, block_bytes)
-    counted, n_counted = (blocks, n_scored) if reference is None else _word_blocks(reference, block_bytes)
+    counted, n_counted = (blocks, n_scored) if leave_out else _word_blocks(reference, block_bytes)
     n_buckets = max(n_scored, n_counted) // ngrams_per_bucket + 1
 
     def counts_of_order(n: int) -> DataFrame:
         # An n-gram that occurs once in the corpus is unseen for the only document that asks for it.
-        table = _count_table(_exploded(counted, n, n_buckets), min_count=2 if reference is None else 1)
+        table = _count_table(_exploded(counted, n, n_buckets), min_count=2 if leave_out else 1)
         ngrams = _exploded(blocks, n, n_buckets)
         joined = ngrams.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(_join_counts, _JOINED)
         return store(joined.withColumn("n", F.lit(n)))
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_block(block, counts, order, backoff, n_counted, leave_out=reference is None)
+        return _score_block(block, counts, order, backoff, n_counted, leave_out)
 
     counts = reduce(DataFrame.unionByName, [counts_of_order(n) for n in range(1, order + 1)])
     scores = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
