@@ -11,7 +11,7 @@ from tests.llm.support import by_id, corpus, lower_words, prose, table_rows
 from tests.support import as_dicts, assert_same_rows, frame
 from tickyard.llm import queries
 from tickyard.llm.batches import random_odd
-from tickyard.llm.minhash import MinHash
+from tickyard.llm.minhash import MinHash, parity_bitmap
 from tickyard.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 
 COLUMNS = ["doc_id", "n_shingles", "component_id", "kept"]
@@ -80,3 +80,17 @@ def test_odd_sketches_estimate_high_similarities(spark, shared, spread):
     estimates = np.array([row[0] for row in pairs.select(scheme.estimate(F.col("own"), F.col("other"))).collect()])
     assert estimates.mean() == pytest.approx(shared / 1000, abs=0.01)
     assert estimates.std() < spread and estimates.min() > scheme.min_estimate
+
+
+def test_parity_bitmaps_never_rule_out_a_link_but_most_near_misses(spark):
+    draw, rows = random.Random(0), []
+    for seed in range(2000):
+        shared = draw.choice([3, 12, 30, 110, 115, 900])
+        own, other = draw.randrange(shared // 3 + 1), draw.randrange(shared // 3 + 1)
+        union = random_odd(seed, own + shared + other) >> np.uint64(1)
+        bitmaps = parity_bitmap(union[: own + shared]).tolist(), parity_bitmap(union[own:]).tolist()
+        rows.append((*bitmaps, len(union) + shared, shared / len(union)))
+    pairs = frame(spark, rows, "own array<long>, other array<long>, n long, similarity double")
+    passed = [row.similarity for row in pairs.where(MinHash().could_link(pairs.own, pairs.other, pairs.n)).collect()]
+    assert sum(value >= 0.75 for value in passed) == sum(row[3] >= 0.75 for row in rows)
+    assert sum(value < 0.7 for value in passed) < 0.05 * sum(row[3] < 0.7 for row in rows)

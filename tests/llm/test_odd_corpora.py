@@ -20,9 +20,10 @@ from tickyard.llm.quality import judge_quality
 from tickyard.llm.secret_scan import scan_secrets
 from tickyard.llm.substring_dedup import remove_repeated_substrings
 
+BENCHMARK = "item_id long, text string"
 # Each operator under the name of one of its result columns.
 OPERATORS = {
-    "contaminated": lambda docs: find_contamination(docs, docs.select(F.lit(0).alias("item_id"), F.lit(prose(1)).alias("text"))),
+    "contaminated": lambda docs: find_contamination(docs, frame(docs.sparkSession, [(0, prose(1))], BENCHMARK)),
     "secrets": scan_secrets,
     "n_backoffs": score_documents,
     "in_mix": lambda docs: mix_sources(docs, temperature_weights(docs)),

@@ -50,7 +50,8 @@ def test_sample_documents(spark, sample_dir):
 def test_rules_on_awkward_texts(spark):
     draw = random.Random(0)
     pieces = ["Token", "api_key", "toKen", "ſecret", "=", ": ", "'", "AKIA", "ABC123" * 3, "0f" * 6, "😀", " ", "x"]
-    texts = ["".join(draw.choices(pieces, k=30)) for _ in range(300)] + [None, "", "f" * 300_000, "token" + " " * 50_000]
+    texts = ["".join(draw.choices(pieces, k=30)) for _ in range(300)]
+    texts += [None, "", "f" * 300_000, "token" + " " * 50_000]
     found = by_id(scan_secrets(corpus(spark, texts), formats={}), "secrets")
     for doc_id, text in enumerate(texts):
         assert [(span["kind"], span["start"], span["end"]) for span in found[doc_id]] == plain_spans(text)

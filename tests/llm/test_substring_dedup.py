@@ -42,8 +42,9 @@ def test_refinement_orders_suffixes_as_sorting_does(text, depth):
     data = (text * 2).encode()
     suffixes, pointers = refine_buckets(data, np.arange(len(data), 0, -1), depth)
     windows = [data[start : start + depth] for start in range(len(data) - depth + 1)]
-    assert [windows[start] for start in suffixes] == sorted(w for w in windows if windows.count(w) > 1)
-    assert len(set(pointers)) == len({windows[s] for s in suffixes}) == len(set(zip(pointers, (windows[s] for s in suffixes))))
+    ordered = [windows[start] for start in suffixes]
+    assert ordered == sorted(window for window in windows if windows.count(window) > 1)
+    assert len(set(pointers)) == len(set(ordered)) == len(set(zip(pointers, ordered)))
 
 
 def test_sample_documents(spark, sample_dir):

@@ -3,6 +3,9 @@
 An odd sketch is a bitmap in which every MinHash sample flips one bit. Samples that two sets share cancel in
 the XOR of their sketches, so its population count measures only the samples in which they differ. That makes
 it most precise where similarity is high, at about two bits a sample.
+
+Folding all shingles of a set in the same way gives a larger bitmap that estimates nothing but proves something:
+two sets differ in at least as many shingles as their bitmaps differ in bits.
 """
 
 import math
@@ -15,8 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickyard.llm.batches import Words, mix, ngram_hashes, random_odd, runs_of
+from tickyard.llm.expressions import let
 
 _SHINGLES_PER_STEP = 1024
+_PARITY_BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,20 @@ class MinHash:
         odd_bits = sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(self.sketch_bits // 64))
         return 1 + self.sketch_bits / (4 * self.n_samples) * F.log(1 - odd_bits * (2 / self.sketch_bits))
 
+    def could_link(self, left: Column, right: Column, n_shingles: Column) -> Column:
+        """False if the :func:`parity_bitmap` of two sets, with ``n_shingles`` together, shows that they do not."""
+
+        def xor(some: Column, more: Column) -> Column:
+            return F.zip_with(some, more, lambda own, other: F.coalesce(own.bitwiseXOR(other), own, other))
+
+        def halved(words: Column) -> Column:
+            return xor(F.slice(words, 1, shorter), F.slice(words, shorter + 1, shorter))
+
+        shorter, longer = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
+        odd = F.when(longer == shorter, xor(left, right)).when(longer == 2 * shorter, let(xor(left, right), halved))
+        n_odd = F.coalesce(F.aggregate(odd, F.lit(0), lambda total, word: total + F.bit_count(word)), F.lit(0))
+        return (100 + self.min_percent) * n_odd.cast("long") <= (100 - self.min_percent) * n_shingles
+
     def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """Each text's different shingles as sorted 64-bit hashes. A shorter text is a single shingle."""
         words = Words.split([text.lower() for text in texts])
@@ -94,3 +113,9 @@ class MinHash:
         for column in bits.T:
             parity[rows, column] ^= True
         return np.packbits(parity, axis=1).view(np.int64)
+
+
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Fold a whole set into 64-bit words. Their number is a power of two, so a bitmap can be folded further."""
+    n_bits = max(64, 1 << (_PARITY_BITS_PER_SHINGLE * len(shingles)).bit_length())
+    return np.packbits(np.bincount(shingles.view(np.int64) & n_bits - 1, minlength=n_bits) & 1).view(np.int64)

@@ -7,7 +7,9 @@ A group needs only enough links to hold it together, so a bucket is never expand
 
 1. Each member is compared with one pivot of its bucket. This is repeated with new pivots while it pays.
 2. Where a bucket still spans several components, only the members outside its largest component are compared
-   with the others, in tiles of bounded size. So no link is lost, and no bucket is capped.
+   with the others, in tiles of bounded size. So no link is lost, and no bucket is capped. Such members tend to
+   fall just short of the threshold, where sketches cannot decide, so parity bitmaps of the full sets stop
+   those pairs inside their tile.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tickyard.llm.batches import map_chunks
 from tickyard.llm.corpus import KEY, KEY_SCHEMA, NULL_ID, attach, keyed, private_name, store, store_with, whole_text
 from tickyard.llm.expressions import ceil_div
-from tickyard.llm.minhash import MinHash
+from tickyard.llm.minhash import MinHash, parity_bitmap
 from tickyard.operators.components import connected_components
 
 TILE_SIZE = 128
@@ -53,9 +55,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
 
 def _groups(docs: DataFrame, scheme: MinHash, tile_size: int) -> DataFrame:
     texts = keyed(docs, text=whole_text().cast("binary"))
-    sketches = store(
-        map_chunks(texts, partial(_sketch, scheme=scheme), _SKETCHES).withColumn("node", F.monotonically_increasing_id())
-    )
+    sketches = map_chunks(texts, partial(_sketch, scheme=scheme), _SKETCHES)
+    sketches = store(sketches.withColumn("node", F.monotonically_increasing_id()))
     nodes = store(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -111,7 +112,7 @@ def _components(candidates: DataFrame, scheme: MinHash, tile_size: int) -> DataF
 
     def merge(pairs: DataFrame) -> None:
         nonlocal labels, checked
-        fresh = _plausible(pairs, scheme).join(checked, ["node", "neighbour"], "left_anti")
+        fresh = _ends(pairs).join(checked, ["node", "neighbour"], "left_anti")
         verdicts, found = store_with(_confirm(fresh, candidates, scheme), n_links=F.count_if("is_link"))
         checked = checked.union(verdicts.drop("is_link"))
         if found["n_links"]:
@@ -126,7 +127,7 @@ def _components(candidates: DataFrame, scheme: MinHash, tile_size: int) -> DataF
     members, priority, work_before = current_members(), F.col("n_encounters"), float("inf")
     for attempt in count():
         pivots = members.groupBy("bucket").agg(F.max(F.struct(priority, "member"))["member"].alias("other"))
-        merge(members.join(pivots, "bucket"))
+        merge(_plausible(members.join(pivots, "bucket"), scheme))
         buckets, left = store_with(
             _mixed_buckets(current_members()),
             n_members=F.sum("n_members"),
@@ -137,7 +138,9 @@ def _components(candidates: DataFrame, scheme: MinHash, tile_size: int) -> DataF
             break
         priority, work_before = F.xxhash64("member.node", "bucket", F.lit(attempt)), left["work"]
     if left["work"]:
-        merge(_outsider_pairs(members, tile_size))
+        pairs = _plausible(_outsider_pairs(_with_parity(members, candidates, scheme), tile_size), scheme)
+        n_shingles = F.col("member.n_shingles") + F.col("other.n_shingles")
+        merge(pairs.where(scheme.could_link(F.col("member.parity"), F.col("other.parity"), n_shingles)))
     return labels
 
 
@@ -156,6 +159,17 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_parity(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+    def fold(chunk: pa.RecordBatch) -> Iterator[dict]:
+        sets = scheme.shingle_sets(chunk["text"].to_pylist())
+        yield {"node": chunk["node"], "parity": [parity_bitmap(shingles) for shingles in sets]}
+
+    members = store(members.withColumn("node", F.col("member.node")))
+    texts = candidates.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
+    bitmaps = store(map_chunks(texts, fold, "node long, parity array<long>"))
+    return members.join(bitmaps, "node").withColumn("member", F.col("member").withField("parity", F.col("parity")))
+
+
 def _outsider_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     """Let each outsider meet the other members of its bucket, in exactly one tile of a grid."""
 
@@ -183,16 +197,19 @@ def _outsider_pairs(members: DataFrame, tile_size: int) -> DataFrame:
 def _plausible(pairs: DataFrame, scheme: MinHash) -> DataFrame:
     """The pairs of ``member`` and ``other`` that would join two components, unless sizes or sketches rule it out."""
     member, other = F.col("member"), F.col("other")
-    sizes, ends = (member["n_shingles"], other["n_shingles"]), (member["node"], other["node"])
-    return (
-        pairs.where(member["component"] != other["component"])
-        .where(100 * F.least(*sizes) >= scheme.min_percent * F.greatest(*sizes))
-        .where(scheme.estimate(member["sketch"], other["sketch"]) >= scheme.min_estimate)
-        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
-        .distinct()
+    sizes = member["n_shingles"], other["n_shingles"]
+    return pairs.where(
+        (member["component"] != other["component"])
+        & (100 * F.least(*sizes) >= scheme.min_percent * F.greatest(*sizes))
+        & (scheme.estimate(member["sketch"], other["sketch"]) >= scheme.min_estimate)
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    ends = "member.node", "other.node"
+    return pairs.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
+
+
 def _confirm(pairs: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
     """Decide from the full shingle sets whether each pair ``is_link``."""
 
