@@ -1,5 +1,6 @@
 """Downloading and landing, against a stand-in for the network. All addresses and archives are made up."""
 
+import re
 import zipfile
 from datetime import date
 from pathlib import Path
@@ -8,15 +9,16 @@ from types import SimpleNamespace
 import pytest
 import requests
 import zstandard
+from pyspark.sql import functions as F
 
-from tests.support import HEADER, LINE, frame, zipped
-from tickyard.plans.acquire import LEDGER_SCHEMA, AcquireState, LandingLayout, acquire
+from tests.support import HEADER, LINE, frame, plan_of, zipped
+from tickyard.plans import landing
+from tickyard.plans.acquire import AcquireState, LandingLayout, acquire
 from tickyard.plans.load import feed_to_table
 from tickyard.plans.retry import retry_missed
 from tickyard.sources.archives import explode_archives
 from tickyard.sources.catalog import SCHEMAS
 from tickyard.sources.feed import FeedAddress, HttpFeed
-from tickyard.sources.table import Table
 from tickyard.sources.tick_table import TickTable
 
 ADDRESS = FeedAddress("https://feed.example/files", date(2025, 3, 3), 1)
@@ -76,7 +78,7 @@ def test_each_archive_is_fetched_once_and_fails_alone(spark, tmp_path, wanted):
     assert files.pop("deep/landing/notes/info.txt") == b"last"
     unpacked = {name: zstandard.decompress(content, 1000) for name, content in files.items()}
     assert unpacked == {"deep/landing/day1.csv.zst": TEXT, "deep/landing/outside.csv.zst": TEXT}
-    ledger = state.ledger.read().orderBy("trade_date").collect()
+    ledger = state.ledger().orderBy("trade_date").collect()
     assert [(row.stage, row.error.split(":")[0]) for row in ledger] == [
         ("fetch", "http 404"),
         ("fetch", "timeout"),
@@ -95,6 +97,49 @@ def test_a_failed_write_fails_only_its_archive(spark, tmp_path, wanted):
     assert stored_files(tmp_path / "landing") == {"outside.csv": TEXT, "notes/info.txt": b"last"}
 
 
+def test_a_failing_later_archive_leaves_the_earlier_file_in_place(spark, tmp_path, wanted):
+    broken = zipped(("own.txt", "written"), ("n" * 300, "name too long"), ("x.csv", "late"))
+    answers = dict.fromkeys(ANSWERS, 404) | {1: zipped(("x.csv", "early")), 2: broken, 3: broken}
+    state, layout = AcquireState(spark, tmp_path / "state"), LandingLayout(str(tmp_path / "landing"), compress=False)
+    acquire(wanted, network(tmp_path, answers), ADDRESS, layout, state)
+    outcomes = {row.trade_date.day: row.outcome for row in state.latest_attempts().collect()}
+    assert [outcomes[day] for day in (3, 4, 5)] == ["landed", "land_failed", "land_failed"]
+    assert stored_files(tmp_path / "landing") == {"own.txt": b"written", "x.csv": b"early"}
+
+
+def test_a_retry_reads_the_own_ledger_spares_newer_files_and_is_remembered(spark, tmp_path, wanted):
+    state, layout = AcquireState(spark, tmp_path / "state"), LandingLayout(str(tmp_path / "landing"), compress=False)
+    wanted = wanted.withColumn("file_types", F.array(F.lit("odd name.zip")))
+    healthy = {n: zipped(("x.csv", f"day {n}"), (f"{n}.txt", "")) for n in ANSWERS}
+    failing = {1: requests.exceptions.SSLError("bad certificate"), 2: requests.ConnectionError("no such host")}
+    acquire(wanted, network(tmp_path, healthy | failing), ADDRESS, layout, state)
+    assert sorted(row.error for row in state.ledger().collect()) == [
+        "connection: ConnectionError: no such host",
+        "connection: SSLError: bad certificate",
+    ]
+    for run in range(2):
+        retry_missed(state.missed_lines(), network(tmp_path, healthy), ADDRESS, layout, state, f"{tmp_path}/torn{run}")
+    assert acquire(wanted, network(tmp_path, {}), ADDRESS, layout, state) == {}
+    assert "".join(call[0] for call in calls(tmp_path)) == "112234567"
+    assert stored_files(tmp_path / "landing") == {"x.csv": b"day 7"} | {f"{n}.txt": b"" for n in ANSWERS}
+
+
+@pytest.mark.parametrize("apart", [False, True])
+def test_bodies_are_never_shuffled(spark, tmp_path, wanted, monkeypatch, apart):
+    plans, store = [], landing.materialize_with
+
+    def recording(rows, **measures):
+        plans.append(plan_of(rows))
+        return store(rows, **measures)
+
+    monkeypatch.setattr(landing, "materialize_with", recording)
+    layout = LandingLayout(str(tmp_path / "landing"), apart)
+    acquire(wanted, network(tmp_path, ANSWERS), ADDRESS, layout, AcquireState(spark, tmp_path / "state"))
+    [plan] = plans
+    *_, source = re.finditer(r"(?:MapInArrow|FileScan).*body#", plan)
+    assert "Exchange" not in plan[: source.start()] and source[0].startswith("MapInArrow") == apart
+
+
 def test_the_whole_route_resumes_without_repeating_anything(spark, tmp_path, wanted):
     recovered = ANSWERS | {3: ANSWERS[1]}
     for answers, n_new in ((ANSWERS, 2), (recovered, 1), (recovered, 0)):
@@ -103,7 +148,7 @@ def test_the_whole_route_resumes_without_repeating_anything(spark, tmp_path, wan
         assert report.n_rows == n_new
     assert table.read().count() == 3
     assert "".join(call[0] for call in calls(tmp_path)) == "12223344455567"
-    assert state.ledger.read().count() == 4 + 3 + 3
+    assert state.ledger().count() == 4 + 3 + 3
     assert {"1_T.zip/day1.csv.zst", "3_T.zip/day1.csv.zst"} < stored_files(tmp_path / "landing").keys()
 
 
@@ -128,11 +173,11 @@ def test_nothing_to_download(spark, tmp_path, wanted):
 def test_retry_lands_what_it_can_and_keeps_the_rest(spark, tmp_path):
     entries = [f"2025-03-12 - {ADDRESS.base_url}/{feed_id}/T.zip" for feed_id in (1, 1, 2)]
     lines = frame(spark, [(line,) for line in (*entries, "torn li")], "line_text string")
-    ledger, layout = Table(spark, tmp_path / "ledger", LEDGER_SCHEMA), LandingLayout(str(tmp_path / "landing"))
-    retry_missed(lines, network(tmp_path, ANSWERS), ADDRESS, layout, ledger, str(tmp_path / "unreadable"))
+    state, layout = AcquireState(spark, tmp_path / "state"), LandingLayout(str(tmp_path / "landing"))
+    retry_missed(lines, network(tmp_path, ANSWERS), ADDRESS, layout, state, str(tmp_path / "unreadable"))
     assert "".join(call[0] for call in calls(tmp_path)) == "1222"
     assert stored_files(tmp_path / "landing").keys() == {"day1.csv.zst", "notes/info.txt"}
-    assert [row.ledger_line for row in ledger.read().collect()] == entries[2:]
+    assert [row.ledger_line for row in state.ledger().collect()] == entries[2:]
     assert spark.read.parquet(str(tmp_path / "unreadable")).collect() == [("torn li",)]
 
 

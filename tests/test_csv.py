@@ -5,7 +5,7 @@ import io
 
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -20,8 +20,13 @@ from tests.support import (
     tick,
     write_files,
 )
+from tickyard import storage
 from tickyard.functions.csv_text import split_fields
-from tickyard.sources import codecs, csv_files, lines, packed_files
+from tickyard.plans import load
+from tickyard.schema import TICK_COLUMNS
+from tickyard.sources import codecs, csv_files, lines, listing, packed_files
+from tickyard.sources.tick_table import TickTable
+from tickyard.streaming.ingest import load_arriving_files
 
 # Lines damaged for the test, the columns that a lenient read leaves null, and the reasons for a quarantine.
 DAMAGED = [
@@ -51,6 +56,44 @@ def test_every_reader_keeps_malformed_rows(spark, tmp_path):
     assert_same_rows(lines.landed_ticks(csv_files.read_line_table(spark, root, "**/*.csv"), "landing/*"), expected)
 
 
+# Fields damaged for the test, among some sound ones.
+ODD_SPELLINGS = '0x1p3,-NaN,NaN,２０２５,2025-003-014,2025-3-4,1f,1e2, 7,7,"7",\f,a\rb,'.split(",")
+
+
+@settings(max_examples=2, deadline=None)
+@example(records=[[spelling] * 10 for spelling in ODD_SPELLINGS] + [["\f"]])
+@given(records=st.lists(st.lists(st.sampled_from(ODD_SPELLINGS), max_size=12), min_size=20, max_size=40))
+def test_all_routes_read_the_same_rows(spark, tmp_path_factory, records):
+    texts = [",".join(fields) for fields in records]
+    content = "\n".join([HEADER, *texts]).encode()
+    files = {"landing/a.csv": content, "landing/a.csv.zst": zstandard.compress(content)}
+    root = write_files(tmp_path_factory.mktemp("routes"), files)
+    table = TickTable(spark, f"{root}/ticks")
+    load_arriving_files(table, root).awaitTermination()
+    packed = as_dicts(packed_files.scan_packed(spark, root).ticks().select(*TICK_COLUMNS))
+    assert len(packed) == sum(map(bool, texts))
+    indexed = lines.landed_ticks(csv_files.read_line_table(spark, root, "landing/*.csv"), "landing/*")
+    for rows in (csv_files.read_ticks(spark, root), table.read(), indexed):
+        assert_same_rows(rows.select(*TICK_COLUMNS), packed)
+
+
+def test_names_that_spark_would_hide_are_read(spark, tmp_path):
+    names = ["landing/a.csv", "landing/_b.csv", "landing/.c.csv"]
+    root = write_files(tmp_path, dict.fromkeys(names, "\n".join([HEADER, LINE, LINE, LINE])))
+    assert csv_files.read_ticks(spark, root).count() == csv_files.read_data_lines(spark, root).count() == 9
+    files = load.scan_report(spark, root).files.collect()
+    assert {row.object_path: row.n_rows for row in files} == dict.fromkeys(names, 3)
+
+
+@given(content=st.text("ab\n", max_size=30).map(str.encode), size=st.integers(1, 9), chunk=st.integers(1, 9))
+def test_adjoining_ranges_hold_each_line_once(tmp_path_factory, content, size, chunk):
+    uri = write_files(tmp_path_factory.mktemp("ranges"), {"a": content}) + "/a"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "CHUNK_BYTES", chunk)
+        parts = [b"".join(storage.read_lines(uri, start, start + size)) for start in range(0, len(content), size)]
+    assert [line for part in parts for line in part.splitlines(keepends=True)] == content.splitlines(keepends=True)
+
+
 def test_checked_lines_are_unchanged_and_have_every_reason(spark, tmp_path):
     root = write_files(tmp_path, {"landing/a.csv": DAMAGED_FILE})
     checked = lines.check_lines(csv_files.read_data_lines(spark, root))
@@ -84,7 +127,7 @@ def test_patterns_choose_the_same_files_everywhere(spark, tmp_path, root_name, p
     paths = frame(spark, [(name,) for name in names], "object_path string")
     for found in (
         csv_files.read_ticks(spark, root, pattern),
-        packed_files.list_objects(spark, root, pattern),
+        listing.list_objects(spark, root, pattern),
         lines.matching(paths, pattern),
     ):
         assert {row["object_path"] for row in as_dicts(found)} == expected

@@ -1,11 +1,23 @@
 """The streaming jobs under late data, stops and replayed batches."""
 
 from datetime import datetime
+from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import DAY, HEADER, LINE, assert_same_rows, frame, tick, write_files, zipped
+from tests.support import (
+    DAY,
+    HEADER,
+    LINE,
+    assert_same_rows,
+    frame,
+    plan_of,
+    session_settings,
+    tick,
+    write_files,
+    zipped,
+)
 from tickyard import storage
 from tickyard.market.bars import time_bars
 from tickyard.schema import TICK_COLUMNS
@@ -85,6 +97,24 @@ def test_trades_meet_their_quotes_whichever_come_first(spark, tmp_path, deliver)
     assert sorted(found.collect()) == [(83000, 3, 0, None, None), (83055, 6, 2, 3.0, None), (83100, 3, 2, 3.0, 4.0)]
 
 
+def test_a_late_quote_touches_only_its_neighbourhood(spark, tmp_path, deliver):
+    reactions = live.TradeReactions(spark, tmp_path / "reactions")
+    times = [hour * 10000 + minute * 100 + 55 for hour in range(8, 16) for minute in range(60)]
+    deliver([tick(log_time=time) for time in times], lambda ticks: reactions.follow(ticks, ticks))
+    late, before = tick(msg_code="B", log_time=100002), reactions.table.head().files
+    nearby = reactions.table.read_around(frame(spark, [late]), reactions.reach_seconds)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert nearby.count() == 30 and "GreaterThanOrEqual(log_time,95000)" in plan_of(nearby)
+
+    deliver([late], lambda ticks: reactions.follow(ticks, ticks))
+    files = reactions.table.head().files
+    assert before.keys() < files.keys()
+    appended = reactions.table.read(files.keys() - before.keys())
+    assert sorted(row.log_time for row in appended.collect()) == [95955, 100002]
+    assert [row.log_time for row in reactions.read().where("n_quotes = 1").collect()] == [95955]
+    assert reactions.read().count() == len(times)
+
+
 def test_resent_ticks_are_stored_once(spark, tmp_path, deliver, deliver_and_crash):
     table = TickTable(spark, tmp_path / "ticks")
     rows = [tick(), tick(price=float("nan")), dict.fromkeys(TICK_COLUMNS)]
@@ -105,16 +135,25 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path):
         assert table.read().count() == n_rows
 
 
+def test_files_with_hidden_or_odd_names_are_loaded_once(spark, tmp_path):
+    table, loaded = TickTable(spark, tmp_path / "ticks", "object_path string"), []
+    for names in (["landing/_b.csv"], ["landing/é 5%+.csv", "landing/.c.csv"], [], ["landing/_d.csv"]):
+        root = write_files(tmp_path / "the bucket", dict.fromkeys(names, f"{HEADER}\n{LINE}"))
+        ingest.load_arriving_files(table, root).awaitTermination()
+        loaded += names
+        assert sorted(row.object_path for row in table.read().collect()) == sorted(loaded)
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     table = TickTable(spark, tmp_path / "ticks")
     (tmp_path / "landing").mkdir()
     query = ingest.load_arriving_files(table, str(tmp_path), interval="200 milliseconds")
     try:
-        for n_files in (1, 2):
-            storage.write_chunks(f"{tmp_path}/landing/{n_files}.csv", [f"{HEADER}\n{LINE}".encode()])
-            # The first wait may end with a trigger that listed the folder just before the file landed.
-            query.processAllAvailable()
-            query.processAllAvailable()
+        for n_files, name in enumerate(["a", "b", "_c"], 1):
+            storage.write_chunks(f"{tmp_path}/landing/{name}.csv", [f"{HEADER}\n{LINE}".encode()])
+            deadline = monotonic() + 120
+            while TickTable(spark, table.path).head().version < n_files and monotonic() < deadline:
+                query.awaitTermination(0.1)
             assert table.read().count() == n_files
     finally:
         query.stop()
@@ -138,3 +177,19 @@ def test_only_a_newer_usable_archive_replaces_rows(spark, tmp_path, deliver):
         deliver(responses, lambda stream: ingest.ingest_archives(stream, table, ledger), "feed_responses")
         assert dict(table.read().groupBy("url").count().collect()) == expected
     assert ledger.read().select("response_id", "error").collect() == [(5, "http 500")]
+
+
+def test_a_republished_archive_opens_only_its_own_days(spark, tmp_path, deliver):
+    table = TickTable(spark, tmp_path / "ticks", ingest.SOURCE_URL)
+    ledger = Table(spark, tmp_path / "ledger", ingest.UNUSABLE_SCHEMA)
+
+    def publish(response_id, url, line):
+        response = response_id, url, datetime(2025, 5, response_id), 200, 5, zipped(("a.csv", f"{HEADER}\n{line}"))
+        deliver([response], lambda stream: ingest.ingest_archives(stream, table, ledger), "feed_responses")
+
+    publish(1, "april", LINE.replace("-03-", "-04-"))
+    for name in table.head().files:
+        (tmp_path / "ticks" / name).write_text("damaged for the test")
+    publish(2, "march", f"{LINE}\nundated")
+    publish(3, "march", f"{LINE}0")
+    assert [row.volume for row in table.read_days([DAY, None]).collect()] == [30]

@@ -60,6 +60,28 @@ def test_a_rejection_fails_the_run_and_a_restart_sends_only_the_rest(spark, tmp_
     assert_same_rows(endpoint.read(spark, "db.ticks"), rows)
 
 
+def test_an_outbox_refuses_other_rows(spark, tmp_path):
+    endpoint = warehouse.FolderEndpoint(str(tmp_path / "kept"))
+    warehouse.insert_ticks(frame(spark, [tick()] * 10), endpoint, "ticks", tmp_path / "outbox", senders=1)
+    with pytest.raises(warehouse.WrongOutbox):
+        warehouse.insert_ticks(frame(spark, [tick(volume=4)] * 10), endpoint, "ticks", tmp_path / "outbox")
+
+
+def test_a_job_that_dies_repeats_only_its_last_wave(spark, tmp_path):
+    class Dying(warehouse.FolderEndpoint):
+        def insert(self, table, token, payload):
+            if token.endswith("-50"):
+                raise RuntimeError("planted loss of the job")
+            return super().insert(table, token, payload)
+
+    ticks, outbox = frame(spark, [tick()] * 60), str(tmp_path / "outbox")
+    with pytest.raises(Exception, match="planted loss"):
+        warehouse.insert_ticks(ticks, Dying(str(tmp_path / "first")), "ticks", outbox, 10, 1, turns_per_wave=2)
+    second = warehouse.FolderEndpoint(str(tmp_path / "second"))
+    assert warehouse.send_outbox(spark, second, "ticks", outbox) == warehouse.InsertReport(60, 6)
+    assert sorted(path.stem.split("-")[1] for path in tmp_path.glob("second/ticks/*")) == ["40", "50"]
+
+
 def test_each_sender_stops_at_a_warehouse_that_is_down(spark, tmp_path):
     endpoint = warehouse.HttpEndpoint("http://warehouse.example", post=lambda url, **options: UNAVAILABLE)
     with pytest.raises(warehouse.BatchRejected) as failure:

@@ -1,5 +1,7 @@
 """Where intermediate data goes, and how single files are written."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -53,3 +55,26 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
     with pytest.raises(OSError, match="planted failure"):
         storage.write_chunks(f"{tmp_path}/a.zst", torn())
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"a.zst": b"old"}
+
+
+def test_of_racing_writers_exactly_one_creates_the_file(tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        created = list(pool.map(lambda n: storage.create_once(f"{tmp_path}/a", bytes([n])), range(8)))
+    assert created.count(True) == 1 and storage.list_files(str(tmp_path)) == {"a": 1}
+    assert (tmp_path / "a").read_bytes() == bytes([created.index(True)])
+
+
+def test_claims_admit_one_writer_at_a_time_and_outlive_a_dead_one(tmp_path):
+    (tmp_path / "1-dead").touch()
+    inside = []
+
+    def visit(number: int) -> int:
+        with storage.exclusive_claim(str(tmp_path)):
+            inside.append(number)
+            time.sleep(0.02)
+            n_inside = len(inside)
+            inside.remove(number)
+            return n_inside
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(visit, range(4))) == [1] * 4

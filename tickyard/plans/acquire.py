@@ -7,21 +7,24 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickyard import storage
 from tickyard.operators.joins import join_lookup
-from tickyard.plans.landing import land_archives, store_inspected, targets_in
+from tickyard.plans.landing import land_apart, land_together
 from tickyard.plans.manifest import build_manifest, requested_days, with_urls
-from tickyard.sources.archives import LARGE_CELLS, inspect_archives
+from tickyard.sources.archives import LARGE_CELLS, Unpacker, inspect_archives
 from tickyard.sources.feed import Feed, FeedAddress
 from tickyard.sources.table import Table
-from tickyard.workspace import materialize, materialize_with, write_and_read
+from tickyard.workspace import empty_frame, materialize, materialize_with, qualify, write_and_read
 
 LANDED = "landed"
 
 LEDGER_SCHEMA = "url string, run_date date, trade_date date, stage string, ledger_line string, error string"
 _JOURNAL_SCHEMA = (
-    "run_no int, url string, trade_date date, file_type string, attempt int, outcome string, "
-    "n_files bigint, n_bytes bigint, tick_objects array<string>"
+    "run_no int, run_date date, url string, trade_date date, file_type string, attempt int, outcome string, "
+    "stage string, cause string, error string, is_final boolean, n_files bigint, n_bytes bigint, "
+    "written array<string>, tick_objects array<struct<object_path: string, raw_bytes: bigint>>"
 )
 
 log = logging.getLogger(__name__)
@@ -40,49 +43,90 @@ class LandingLayout:
     apart: bool = False
     compress: bool = True
 
-    def land(self, archives: DataFrame, address: FeedAddress) -> DataFrame:
-        """Land stored, inspected downloads and give each its outcome."""
-        own_folder = F.concat(F.url_encode(F.substr("url", F.lit(len(address.base_url) + 2))), F.lit("/"))
-        folder = F.regexp_replace(own_folder, r"\A([^%]*)%2F", "$1_") if self.apart else F.lit("")
-        targets = targets_in(folder, self.compress)
-        landed = land_archives(archives, self.destination, targets, ["trade_date", "url"]).archives
+    def land(self, downloads: DataFrame, address: FeedAddress, state: "AcquireState") -> DataFrame:
+        """Verify and land the answers of a feed, and give each its outcome."""
+        unpacker = Unpacker(qualify(downloads.sparkSession, self.destination), self.compress)
+        if self.apart:
+            own_folder = F.concat(F.url_encode(F.substr("url", F.lit(len(address.base_url) + 2))), F.lit("/"))
+            folder = F.regexp_replace(own_folder, r"\A([^%]*)%2F", "$1_")
+            landed = land_apart(downloads.withColumn("folder", folder), unpacker)
+        else:
+            archives = downloads.withColumn("folder", F.lit(""))
+            landed = land_together(archives, unpacker, ["trade_date", "url"], state.suppliers()).archives
         return with_outcome(landed, F.col("land_error"))
 
 
 class AcquireState:
-    """What acquisition remembers: a ``journal`` of all attempts and a ``ledger`` of the failed ones."""
+    """What acquisition remembers of one destination.
+
+    The ``journal`` has every attempt, with the feed's own error for a failure. The text files below
+    ``missed_folder`` have a line ``yyyy-MM-dd - url`` for each URL that a run gave up on, for a retry to read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.journal = Table(spark, f"{folder}/journal", _JOURNAL_SCHEMA)
-        self.ledger = Table(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+        self.missed_folder = f"{qualify(spark, folder)}/missed"
 
     def latest_run(self) -> int:
         """The number of the last run that recorded anything, 0 before the first."""
         return self.journal.head().batches.get("run", 0)
 
-    def record(self, attempts: DataFrame, run_no: int) -> None:
-        """Store the outcomes of attempts.
+    def record(self, attempts: DataFrame, run_no: int, is_final: bool = True) -> None:
+        """Store the outcomes of attempts. If they are the run's final ones, the failures count as missed.
 
         The journal comes last: attempts that did not reach it are repeated, and no failure is forgotten.
         """
         landed = F.col("outcome") == LANDED
-        n_bytes = F.aggregate("members.n_bytes", F.lit(0).cast("long"), lambda total, size: total + size)
-        summary = {
+        summary = {name: F.when(landed, F.col(name)).otherwise(0) for name in ("n_files", "n_bytes")} | {
             "run_no": F.lit(run_no),
-            "n_files": F.when(landed, F.size("members")).otherwise(0).cast("long"),
-            "n_bytes": F.when(landed, n_bytes).otherwise(0),
-            "tick_objects": F.when(landed, F.filter("targets", lambda target: target["packed"])["object_path"]),
+            "is_final": F.lit(is_final),
+            "tick_objects": F.when(landed, F.col("tick_objects")),
         }
-        self.ledger.append(ledger_entries(attempts))
+        if is_final:
+            ledger_entries(attempts).select("ledger_line").write.mode("append").text(self.missed_folder)
         self.journal.append(attempts.withColumns(summary), batches={"run": run_no})
 
+    def ledger(self) -> DataFrame:
+        """What each run missed, with the columns of :data:`LEDGER_SCHEMA`."""
+        return ledger_entries(self.journal.read().where("is_final")).select(*StructType.fromDDL(LEDGER_SCHEMA).names)
+
+    def missed_lines(self) -> DataFrame:
+        """The lines of the text ledger as it stands, as ``line_text``."""
+        if not storage.exists(self.missed_folder):
+            return empty_frame(self.journal.spark, StructType.fromDDL("line_text string"))
+        return self.journal.spark.read.text(self.missed_folder).toDF("line_text")
+
+    def suppliers(self) -> DataFrame:
+        """Every ``object_path`` written so far, with the ``trade_date`` and ``url`` of the archive that wrote it."""
+        return self.journal.read().select("trade_date", "url", F.explode("written").alias("object_path"))
+
     def latest_attempts(self) -> DataFrame:
-        """The journal's last entry for each URL. A run attempts a URL once at most."""
+        """The journal's last entry for each URL."""
         entries = self.journal.read()
-        if self.latest_run() <= 1:
+        # A commit holds a URL once at most.
+        if self.journal.head().version <= 1:
             return entries
         return entries.groupBy("url").agg(*(F.max_by(n, "attempt").alias(n) for n in entries.columns if n != "url"))
 
+    def history(self) -> DataFrame:
+        """For each URL: its attempts and ledger lines, the run that landed it, and its first and last failure."""
+        failed_attempt = F.when(F.col("cause").isNotNull(), F.col("attempt"))
+        entry = F.regexp_replace("line_text", r"\A[^ ]* - ", "").alias("entry")
+        lines = self.missed_lines().groupBy(entry).agg(F.count("*").cast("int").alias("n_ledger_lines"))
+        return (
+            self.journal.read()
+            .groupBy("url", "trade_date")
+            .agg(
+                F.max("attempt").alias("n_attempts"),
+                F.min(F.when(F.col("outcome") == LANDED, F.col("run_no"))).alias("landed_in_run"),
+                F.min_by("cause", failed_attempt).alias("first_cause"),
+                F.max_by("cause", failed_attempt).alias("last_cause"),
+            )
+            .join(lines, on_one_line(F.col("url")) == F.col("entry"), "left")
+            .fillna({"n_ledger_lines": 0})
+            .select("url", "trade_date", "n_attempts", "n_ledger_lines", "landed_in_run", "first_cause", "last_cause")
+        )
+
     def date_report(self, run_no: int) -> DataFrame:
         """For each trade date of a run: ``n_files`` attempted, ``n_failed``, and ``ok`` if none did."""
         return (
@@ -95,9 +139,10 @@ class AcquireState:
 
 
 def with_outcome(downloads: DataFrame, land_error: Column | None = None) -> DataFrame:
-    """Add to inspected downloads the ``outcome``, and for a failure its first ``stage`` and ``error``."""
+    """Add to inspected downloads the ``outcome``, and for a failure its ``stage``, ``cause`` and ``error``."""
     land_error = F.lit(None).cast("string") if land_error is None else land_error
-    fetch_error = F.when(F.col("error").isNotNull(), F.concat_ws(" ", "error", "http_status"))
+    refusal = F.concat_ws(": ", F.concat_ws(" ", "error", "http_status"), "detail")
+    fetch_error = F.when(F.col("error").isNotNull(), refusal)
     stage = (
         F.when(F.col("error").isNotNull(), "fetch")
         .when(F.col("unzip_error").isNotNull(), "unzip")
@@ -106,22 +151,27 @@ def with_outcome(downloads: DataFrame, land_error: Column | None = None) -> Data
     return downloads.withColumns(
         {
             "stage": stage,
+            "cause": F.coalesce("error", stage),
             "outcome": F.coalesce(F.concat(stage, F.lit("_failed")), F.lit(LANDED)),
             "error": F.coalesce(fetch_error, "unzip_error", land_error),
         }
     )
 
 
+def on_one_line(url: Column) -> Column:
+    """A URL as the text ledger writes it, with any line break escaped."""
+    return F.replace(F.replace(url, F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
+
+
 def ledger_entries(attempts: DataFrame) -> DataFrame:
     """Keep the failed attempts and add ``ledger_line``, the text form that a retry reads."""
-    line = F.concat_ws(" - ", F.col("run_date").cast("string"), "url")
+    line = F.concat_ws(" - ", F.col("run_date").cast("string"), on_one_line(F.col("url")))
     return attempts.where(F.col("stage").isNotNull()).withColumn("ledger_line", line)
 
 
-def _waves(pending: DataFrame, size: int) -> list[DataFrame]:
+def _waves(pending: DataFrame, n_pending: int, size: int) -> list[DataFrame]:
     """Cut the archives into runs of whole days, oldest first, each of about ``size`` archives."""
-    pending, total = materialize_with(pending, count=F.count("*"))
-    if total["count"] <= size:
+    if n_pending <= size:
         return [pending]
     days, n_before = defaultdict(list), 0
     for day, count in sorted(pending.groupBy("trade_date").count().collect()):
@@ -138,24 +188,29 @@ def acquire(
     state: AcquireState,
     until: date | None = None,
     archives_per_commit: int = 50_000,
+    run_date: date | None = None,
 ) -> dict[date, bool]:
     """Attempt, once, every requested archive that has not landed yet, and tell which dates succeeded.
 
     Invalid requests, weekends, unpublished days and days after ``until`` never reach the feed. A failure
     affects only its own archive. A long backfill is recorded in waves, so a stop costs one wave at most.
+    Failures go to the ledger under ``run_date``, by default the day of the request.
     """
     manifest = build_manifest(requests, address).select("url", "trade_date", "file_type", "run_date")
     if until is not None:
         manifest = manifest.where(F.col("trade_date") <= until)
-    pending = (
+    if run_date is not None:
+        manifest = manifest.withColumn("run_date", F.lit(run_date))
+    pending, totals = materialize_with(
         manifest.join(state.latest_attempts().select("url", "attempt", "outcome"), "url", "left")
         .where(~F.col("outcome").eqNullSafe(LANDED))
-        .select(*manifest.columns, (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt"))
+        .select(*manifest.columns, (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt")),
+        count=F.count("*"),
+        max_attempt=F.max("attempt"),
     )
     run_no = state.latest_run() + 1
-    for wave in _waves(pending, archives_per_commit):
-        archives = store_inspected(feed.fetch(wave, max_attempt=run_no))
-        state.record(layout.land(archives, address), run_no)
+    for wave in _waves(pending, totals["count"], archives_per_commit):
+        state.record(layout.land(feed.fetch(wave, totals["max_attempt"] or 1), address, state), run_no)
 
     days = sorted(state.date_report(run_no).collect())
     for day in days:
@@ -172,7 +227,7 @@ def download_archives(manifest: DataFrame, feed: Feed, path: str) -> DataFrame:
 def probe_archives(manifest: DataFrame, feed: Feed) -> DataFrame:
     """Download and verify every ``url`` without landing it; return the failures' ``stage`` and ``error``."""
     answers = feed.fetch(manifest.select("url", F.lit(1).alias("attempt")), max_attempt=1)
-    attempts = with_outcome(inspect_archives(answers, keep=["url", "http_status", "error"]))
+    attempts = with_outcome(inspect_archives(answers, keep=["url", "http_status", "error", "detail"]))
     return materialize(attempts.where(F.col("stage").isNotNull()).select("url", "stage", "error"))
 
 

@@ -3,18 +3,18 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import storage
-from tickyard.operators.objects import map_objects, task_count
+from tickyard.operators.joins import join_lookup
+from tickyard.operators.objects import map_objects
 from tickyard.sources import codecs
-from tickyard.sources.archives import LARGE_CELLS, extract_archives, inspect_archives, is_tick_file
-from tickyard.sources.packed_files import list_objects
-from tickyard.workspace import materialize_with, new_folder, qualify, write_and_read
-
-_TARGET = "struct<member_path: string, n_bytes: bigint, object_path: string, packed: boolean>"
+from tickyard.sources.archives import LARGE_CELLS, Unpacker
+from tickyard.sources.listing import list_objects
+from tickyard.workspace import materialize, materialize_with, new_folder, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -23,65 +23,71 @@ log = logging.getLogger(__name__)
 class Landing:
     """What a landing did.
 
-    ``archives`` are the given archives without their bodies and with a ``land_error``, null on success.
-    ``objects`` has a row per ``object_path``: the archive that supplies it, and ``n_archives`` holding it.
+    ``archives`` are the given archives without their bodies, with the columns of :meth:`Unpacker.land`.
+    ``objects`` has a row per ``object_path`` written: the archive that supplied it, and ``n_archives`` holding it.
     """
 
     archives: DataFrame
     objects: DataFrame
 
 
-def store_inspected(archives: DataFrame) -> DataFrame:
-    """Verify archives and keep them, bodies included, so that no later step fetches or checks them again."""
-    inspected = inspect_archives(archives, keep=archives.columns)
-    return write_and_read(inspected, new_folder(archives.sparkSession, "archives"), LARGE_CELLS)
-
-
-def targets_in(folder: Column, compress: bool, only_tick_files: bool = False) -> Column:
-    """Say where an archive's ``members`` go: at their own paths behind the prefix ``folder``.
-
-    With ``compress``, tick files are packed with Zstandard and get the suffix ``.zst``.
-    """
-
-    def target(member: Column) -> Column:
-        path = member["member_path"]
-        packed = is_tick_file(path) & F.lit(compress)
-        object_path = F.concat(folder, path, F.when(packed, ".zst").otherwise(""))
-        return F.struct(path, member["n_bytes"], object_path, packed).cast(_TARGET)
-
-    members = F.col("members")
-    if only_tick_files:
-        members = F.filter(members, lambda member: is_tick_file(member["member_path"]))
-    return F.transform(members, target)
+def land_apart(archives: DataFrame, unpacker: Unpacker) -> DataFrame:
+    """Land archives that each have a ``folder`` of their own. Only receipts leave the tasks that fetch them."""
+    return _stored_receipts(unpacker.land(archives), unpacker)[0]
 
 
-def land_archives(archives: DataFrame, destination: str, targets: Column, precedence: Sequence[str]) -> Landing:
-    """Write the ``targets`` of stored, inspected archives below ``destination``.
+def land_together(
+    archives: DataFrame, unpacker: Unpacker, precedence: Sequence[str], suppliers: DataFrame | None = None
+) -> Landing:
+    """Land archives whose paths may collide, with the result of landing them one after another.
 
-    The ``precedence`` columns order the archives and together identify one. Where several hold the same
-    path, only the last one writes it. That is settled from the member lists beforehand, so tasks never
-    race for a file and the result is that of landing the archives one after another.
+    The ``precedence`` columns order the archives and together identify one. Of all that hold a path, only the
+    last writes it. That is settled on the member lists, so tasks never race for a file, and the bodies are
+    stored once and stay where they are. If an archive fails, the paths it left unwritten pass to their next
+    holders. ``suppliers`` lists what earlier landings wrote, as ``precedence`` and ``object_path``; those files
+    give way only to archives that come later.
     """
-    supplier = F.max(F.struct(*precedence, "packed", "member_path", "n_bytes")).alias("supplier")
-    objects, work = materialize_with(
-        archives.select(*precedence, F.inline(targets))
-        .groupBy("object_path")
-        .agg(supplier, F.count("*").alias("n_archives"))
-        .select("object_path", "supplier.*", "n_archives"),
-        n_bytes=F.sum("n_bytes"),
-        n_objects=F.count("*"),
-    )
-    own = objects.groupBy(*precedence).agg(
-        F.collect_list(F.struct("member_path", "object_path", "packed")).alias("targets")
-    )
-    tasks = task_count(archives.sparkSession, work["n_bytes"] or 0, work["n_objects"])
-    assigned = archives.repartition(tasks, *precedence).join(own, list(precedence), "left")
-    kept = [name for name in assigned.columns if name != "body"]
-    extracted = extract_archives(assigned, qualify(archives.sparkSession, destination), kept)
-    receipts, failures = materialize_with(extracted, count=F.count("land_error"))
-    if failures["count"]:
-        log.warning("%d archives could not be written to %s", failures["count"], destination)
-    return Landing(receipts, objects.select("object_path", *precedence, "n_archives"))
+    inspected = write_and_read(unpacker.inspect(archives), new_folder(archives.sparkSession, "archives"), LARGE_CELLS)
+    identity, claim = list(precedence), [*precedence, "object_path"]
+    claims = inspected.select(*identity, F.explode("paths").alias("object_path"), F.lit(True).alias("is_new"))
+    standing = claims if suppliers is None else claims.unionByName(suppliers.withColumn("is_new", F.lit(False)))
+
+    def owners(contenders: DataFrame) -> DataFrame:
+        last = F.max(F.struct(*identity, "is_new")).alias("last")
+        return contenders.groupBy("object_path").agg(last).select("last.*", "object_path").where("is_new")
+
+    def by_archive(chosen: DataFrame, name: str) -> DataFrame:
+        return materialize(chosen.groupBy(*identity).agg(F.collect_list("object_path").alias(name)))
+
+    ceded = by_archive(claims.join(owners(standing), claim, "left_anti"), "ceded")
+    assigned = join_lookup(inspected, ceded, identity, "left")
+    assigned = assigned.withColumn("paths", F.coalesce(F.array_except("paths", "ceded"), "paths")).drop("ceded")
+    passes = []
+    while True:
+        receipts, n_failed = _stored_receipts(unpacker.write(assigned), unpacker)
+        passes.append(receipts)
+        if not n_failed:
+            break
+        unwritten = receipts.select(*identity, F.explode(F.array_except("paths", "written")).alias("object_path"))
+        standing = materialize(standing.join(unwritten, "object_path", "left_semi").join(unwritten, claim, "left_anti"))
+        assigned = join_lookup(inspected, by_archive(owners(standing), "inherited"), identity)
+        assigned = assigned.withColumn("paths", F.array_intersect("paths", "inherited")).drop("inherited")
+
+    landed = passes[0].drop("paths")
+    if len(passes) > 1:
+        merged = F.flatten(F.collect_list("written")).alias("written"), F.max("land_error").alias("land_error")
+        outcomes = reduce(DataFrame.unionByName, passes).groupBy(*identity).agg(*merged)
+        landed = landed.drop("written", "land_error").join(outcomes, identity)
+    holders = claims.groupBy("object_path").agg(F.count("*").alias("n_archives"))
+    objects = landed.select(F.explode("written").alias("object_path"), *identity).join(holders, "object_path")
+    return Landing(landed, objects)
+
+
+def _stored_receipts(landed: DataFrame, unpacker: Unpacker) -> tuple[DataFrame, int]:
+    receipts, failures = materialize_with(landed, count=F.count("land_error"), example=F.min("land_error"))
+    if n_failed := failures["count"]:
+        log.warning("%d archives could not be written to %s: %s", n_failed, unpacker.destination, failures["example"])
+    return receipts, n_failed
 
 
 def fingerprint_objects(spark: SparkSession, root: str, unpack: bool = False) -> DataFrame:

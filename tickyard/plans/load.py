@@ -16,11 +16,13 @@ from tickyard.sources import csv_files, warehouse
 from tickyard.sources.csv_files import PLAIN_FILES
 from tickyard.sources.feed import Feed, FeedAddress
 from tickyard.sources.lines import check_lines
-from tickyard.sources.packed_files import PACKED_FILES, list_objects, objects_below, scan_packed, verify_objects
+from tickyard.sources.listing import list_folder
+from tickyard.sources.packed_files import PACKED_FILES, PackedScan, scan_of, scan_packed, verify_objects
 from tickyard.sources.table import Table
 from tickyard.sources.tick_table import TickTable
-from tickyard.workspace import materialize, materialize_with, new_folder
+from tickyard.workspace import materialize, materialize_with, new_folder, qualify
 
+BYTES_PER_COMMIT = 1 << 40
 SOURCE_PATH = "object_path string"
 QUARANTINE_SCHEMA = "object_path string, line_text string, reasons string"
 _OBJECT_RECEIPT = "object_path string, error string"
@@ -111,7 +113,7 @@ def object_totals(table: TickTable) -> DataFrame:
 
 
 def load_new_objects(
-    table: TickTable, objects: DataFrame, bytes_per_commit: int = 1 << 40, date_format: str = DATE_FORMAT
+    table: TickTable, objects: DataFrame, bytes_per_commit: int = BYTES_PER_COMMIT, date_format: str = DATE_FORMAT
 ) -> LoadReport:
     """Append those of the listed Zstandard ``objects`` that the table does not hold yet.
 
@@ -119,6 +121,10 @@ def load_new_objects(
     exactly what is missing. A large load commits in waves, each of about ``bytes_per_commit`` of text.
     """
     scan = verify_objects(objects.join(loaded_objects(table), "object_path", "left_anti"))
+    return _load_in_waves(table, scan, bytes_per_commit, date_format)
+
+
+def _load_in_waves(table: TickTable, scan: PackedScan, bytes_per_commit: int, date_format: str) -> LoadReport:
     n_waves = min(scan.n_objects, max(1, math.ceil(scan.raw_bytes / bytes_per_commit)))
     n_rows = 0
     for wave in range(n_waves):
@@ -149,7 +155,8 @@ def scan_report(
     spark: SparkSession, root: str, pattern: str = PLAIN_FILES, date_format: str = DATE_FORMAT
 ) -> ScanReport:
     """Count each plain file's rows, incomplete rows and dates, without loading anything."""
-    ticks = csv_files.read_ticks(spark, root, pattern, date_format)
+    listing = list_folder(spark, root, pattern)
+    ticks = csv_files.ticks_of(listing, date_format)
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS))
     counted = (
         ticks.groupBy("object_path", "trade_date")
@@ -163,7 +170,7 @@ def scan_report(
             F.max("trade_date").alias("last_date"),
         )
     )
-    listed = list_objects(spark, root, pattern).select("object_path")
+    listed = listing.paths.select("object_path")
     files, totals = materialize_with(listed.join(counted, "object_path", "left").fillna(0), rows=F.sum("n_rows"))
     report = ScanReport(files, totals["rows"] or 0, ticks.rdd.getNumPartitions())
     log.info("%s/%s holds %d rows in %d input partitions", root, pattern, report.n_rows, report.n_partitions)
@@ -182,11 +189,15 @@ def feed_to_table(
     """Run the whole route: download, unpack, land each archive apart and compressed, and load.
 
     Failed archives go to the ledger and do not stop the load. Both halves resume, so running again only
-    adds what failed or is newly requested. The journal names the landed files, so no folder is listed.
+    adds what failed or is newly requested. The journal names the landed files and their sizes, so none is
+    listed or verified again.
     """
     dates = acquire(requests, feed, address, LandingLayout(destination, apart=True), state)
-    journal = state.journal.read()
-    paths = journal.select(F.explode("tick_objects").alias("object_path"))
-    n_bytes, n_files = journal.agg(F.sum("n_bytes"), F.sum("n_files")).first()
-    landed = objects_below(destination, paths, n_bytes or 0, n_files or 0)
-    return dates, load_new_objects(table, landed, date_format=date_format)
+    landed = (
+        state.journal.read()
+        .select(F.inline("tick_objects"))
+        .join(loaded_objects(table), "object_path", "left_anti")
+        .withColumn("uri", F.concat(F.lit(f"{qualify(table.spark, destination)}/"), "object_path"))
+        .withColumn("error", F.lit(None).cast("string"))
+    )
+    return dates, _load_in_waves(table, scan_of(landed), BYTES_PER_COMMIT, date_format)

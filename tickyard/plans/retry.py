@@ -1,26 +1,35 @@
 """Try the downloads of a text ledger again."""
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tickyard.functions.csv_text import read_value
-from tickyard.plans.acquire import LandingLayout, ledger_entries
-from tickyard.plans.landing import store_inspected
+from tickyard.plans.acquire import LANDED, AcquireState, LandingLayout, on_one_line
 from tickyard.sources.feed import Feed, FeedAddress
-from tickyard.sources.table import Table
+from tickyard.workspace import materialize, materialize_with
 
 
-def parse_ledger(lines: DataFrame, address: FeedAddress) -> DataFrame:
-    """Add ``run_date`` and ``url`` to lines of the form ``yyyy-MM-dd - url``. Others get no date."""
-    entry = rf"\A([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}) - ({address.url_pattern}[^ /]+)\z"
-    return lines.withColumns(
-        {
-            "run_date": read_value(F.regexp_extract("line_text", entry, 1), DateType()),
-            "url": F.regexp_extract("line_text", entry, 2),
-        }
+def parse_ledger(lines: DataFrame, address: FeedAddress, known: DataFrame) -> DataFrame:
+    """Add ``last_missed``, ``url`` and ``trade_date`` to lines of the form ``yyyy-MM-dd - url``.
+
+    The URL must be well formed for the feed, or one of the ``known`` ones, which come with their trade dates.
+    Other lines get no ``last_missed``.
+    """
+    entry = r"(?s)\A([0-9]{4}-[0-9]{2}-[0-9]{2}) - (.+)\z"
+    written = F.col("written")
+    is_entry = written.rlike(rf"\A{address.url_pattern}[^ /]+\z") | F.col("url").isNotNull()
+    return (
+        lines.withColumn("written", F.regexp_extract("line_text", entry, 2))
+        .join(known.select("url", "trade_date", on_one_line(F.col("url")).alias("written")), "written", "left")
+        .select(
+            "line_text",
+            F.when(is_entry, read_value(F.regexp_extract("line_text", entry, 1), DateType())).alias("last_missed"),
+            F.coalesce("url", written).alias("url"),
+            F.coalesce("trade_date", address.trade_date(address.feed_id_in(written))).alias("trade_date"),
+        )
     )
 
 
@@ -29,40 +38,47 @@ def retry_missed(
     feed: Feed,
     address: FeedAddress,
     layout: LandingLayout,
-    new_ledger: Table,
+    state: AcquireState,
     unreadable_path: str,
     max_attempts: int = 3,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Attempt each URL of the ledger ``lines`` until it gives a sound archive, and land those that do.
+    """Attempt each URL of the ledger ``lines`` until it lands, unless the journal says that it has.
 
-    URLs that still fail go to ``new_ledger`` under the date they were last missed, and lines that are no
-    entries go to ``unreadable_path``. Returns a row per URL with its ``n_attempts`` and ``outcome``.
+    Every attempt goes to the journal, so a later acquisition skips what was recovered. URLs that still fail
+    go to the ledger once more, under ``run_date`` or else the date they were last missed. Lines that are no
+    entries go to ``unreadable_path``. Returns a row per URL with this run's ``n_attempts`` and the ``outcome``.
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be positive")
-    parsed = parse_ledger(lines, address)
-    parsed.where(F.col("run_date").isNull()).select("line_text").write.parquet(unreadable_path)
-    items = (
-        parsed.where(F.col("run_date").isNotNull())
-        .groupBy("url")
-        .agg(F.count("*").alias("n_entries"), F.max("run_date").alias("run_date"))
-        .withColumn("trade_date", address.trade_date(address.feed_id_in("url")))
+    before = state.latest_attempts()
+    parsed = materialize(parse_ledger(lines, address, before))
+    parsed.where(F.col("last_missed").isNull()).select("line_text").write.parquet(unreadable_path)
+    items, history = materialize_with(
+        parsed.where(F.col("last_missed").isNotNull())
+        .groupBy("url", "trade_date")
+        .agg(F.count("*").alias("n_entries"), F.max("last_missed").alias("last_missed"))
+        .join(before.select("url", F.col("attempt").alias("n_before"), "outcome"), "url", "left")
+        .fillna({"n_before": 0}),
+        most=F.max("n_before"),
     )
-
-    sound = F.col("unzip_error").isNull()
-    pending, settled = items, []
-    for attempt in range(1, max_attempts + 1):
-        answers = store_inspected(feed.fetch(pending.withColumn("attempt", F.lit(attempt)), attempt))
-        settled.append(answers if attempt == max_attempts else answers.where(sound))
-        pending = answers.where(~sound).select(*items.columns)
-
-    attempts = layout.land(reduce(lambda some, more: some.union(more), settled), address)
-    new_ledger.append(ledger_entries(attempts))
-    return attempts.select(
+    pending = items.where(~F.col("outcome").eqNullSafe(LANDED)).select(
         "url",
         "trade_date",
-        "n_entries",
-        F.col("run_date").alias("last_missed"),
-        F.col("attempt").alias("n_attempts"),
-        "outcome",
+        address.file_type_in("url").alias("file_type"),
+        F.coalesce(F.lit(run_date), "last_missed").alias("run_date"),
+        F.col("n_before").alias("attempt"),
+    )
+    run_no = state.latest_run() + 1
+    for turn in range(1, max_attempts + 1):
+        answers = feed.fetch(pending.withColumn("attempt", F.col("attempt") + 1), (history["most"] or 0) + turn)
+        attempts = layout.land(answers, address, state)
+        state.record(attempts, run_no, is_final=turn == max_attempts)
+        pending = attempts.where(F.col("outcome") != LANDED).select(*pending.columns)
+        if pending.isEmpty():
+            break
+    return (
+        items.drop("outcome")
+        .join(state.latest_attempts().select("url", "attempt", "outcome"), "url")
+        .selectExpr("url", "trade_date", "n_entries", "last_missed", "attempt - n_before AS n_attempts", "outcome")
     )

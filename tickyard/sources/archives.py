@@ -7,8 +7,9 @@ needs memory for the packed archive only.
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard import storage
@@ -20,6 +21,11 @@ from tickyard.sources.lines import block_lines, parse_ticks
 LARGE_CELLS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "8"}
 
 _MEMBERS = "members array<struct<member_path: string, n_bytes: bigint, sha256: string>>"
+_CONTENTS = (
+    "n_files bigint, n_bytes bigint, tick_objects array<struct<object_path: string, raw_bytes: bigint>>, "
+    "unzip_error string"
+)
+_WRITES = "written array<string>, land_error string"
 
 
 def _open(body: bytes) -> zipfile.ZipFile:
@@ -73,11 +79,6 @@ def explode_archives(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def is_tick_file(member_path: Column) -> Column:
-    """True for the members that hold ticks."""
-    return member_path.endswith(".csv")
-
-
 def _tick_blocks(body: bytes | None) -> Iterator[tuple[str]]:
     if _inspect(body)[0]:
         archive = _open(body)
@@ -95,25 +96,68 @@ def archive_ticks(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
     return parse_ticks(block_lines(blocks.hint("rebalance")), keep)
 
 
-def extract_archives(archives: DataFrame, destination: str, keep: Sequence[str]) -> DataFrame:
-    """Write members of verified archives below ``destination``, adding a ``land_error`` for a failure.
+@dataclass(frozen=True)
+class Unpacker:
+    """Writes the files of archives below ``destination``, at their own paths behind each row's ``folder``.
 
-    The array ``targets`` says what to write: a ``member_path``, its ``object_path`` and whether to store
-    it ``packed`` with Zstandard. Writing is idempotent, so tasks may be retried.
+    With ``compress``, tick files are packed with Zstandard and get the suffix ``.zst``. Writing is idempotent,
+    so tasks may be retried.
     """
 
-    def extract(body: bytes | None, targets: list[dict] | None) -> tuple[str | None]:
-        if not targets:
-            return (None,)
-        archive = _open(body)
-        files = _files(archive)
-        try:
-            for target in targets:
-                chunks = _chunks(archive, files[target["member_path"]])
-                uri = f"{destination}/{storage.safe_relative_path(target['object_path'])}"
-                storage.write_chunks(uri, codecs.compress(chunks) if target["packed"] else chunks)
-        except (OSError, ValueError) as error:
-            return (f"{type(error).__name__}: {error}",)
-        return (None,)
-
-    return map_objects(archives, extract, ["body", "targets"], "land_error string", keep)
+    destination: str
+    compress: bool
+    only_tick_files: bool = False
+
+    def inspect(self, archives: DataFrame) -> DataFrame:
+        """Verify archives without writing, and add the ``paths`` that each would write.
+
+        Also added are ``n_files``, ``n_bytes`` and the packed ``tick_objects``, or else an ``unzip_error``.
+        """
+        outputs = f"paths array<string>, {_CONTENTS}"
+        return map_objects(archives, self._contents, ["body", "folder"], outputs, archives.columns)
+
+    def write(self, inspected: DataFrame) -> DataFrame:
+        """Write each archive's ``paths`` until one fails. ``written`` and ``land_error`` replace the body."""
+        keep = [name for name in inspected.columns if name != "body"]
+        return map_objects(inspected, self._write, ["body", "folder", "paths"], _WRITES, keep)
+
+    def land(self, archives: DataFrame) -> DataFrame:
+        """Inspect and write in one step, for archives that share no path."""
+
+        def land(body: bytes | None, folder: str) -> tuple:
+            paths, *contents = self._contents(body, folder)
+            return *contents, *self._write(body, folder, paths)
+
+        keep = [name for name in archives.columns if name != "body"]
+        return map_objects(archives, land, ["body", "folder"], f"{_CONTENTS}, {_WRITES}", keep)
+
+    def _targets(self, archive: zipfile.ZipFile, folder: str) -> dict[str, tuple[zipfile.ZipInfo, bool]]:
+        """The member behind each object path, and whether it is packed. A packed one wins a shared name."""
+        targets = {}
+        for path, entry in _files(archive).items():
+            if path.endswith(".csv") and self.compress:
+                targets[f"{folder}{path}.zst"] = entry, True
+            elif path.endswith(".csv") or not self.only_tick_files:
+                targets.setdefault(folder + path, (entry, False))
+        return targets
+
+    def _contents(self, body: bytes | None, folder: str) -> tuple:
+        members, error = _inspect(body)
+        if error:
+            return [], 0, 0, [], error
+        targets = self._targets(_open(body), folder)
+        tick_objects = [(path, entry.file_size) for path, (entry, packed) in targets.items() if packed]
+        return list(targets), len(members), sum(size for _, size, _ in members), tick_objects, None
+
+    def _write(self, body: bytes | None, folder: str, paths: list[str]) -> tuple[list[str], str | None]:
+        if paths:
+            archive = _open(body)
+            targets = self._targets(archive, folder)
+            for n_written, path in enumerate(paths):
+                entry, packed = targets[path]
+                chunks = codecs.compress(_chunks(archive, entry)) if packed else _chunks(archive, entry)
+                try:
+                    storage.write_chunks(f"{self.destination}/{storage.safe_relative_path(path)}", chunks)
+                except (OSError, ValueError) as error:
+                    return paths[:n_written], f"{type(error).__name__}: {error}"
+        return paths, None

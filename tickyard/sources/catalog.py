@@ -1,9 +1,13 @@
 """The tables of a data folder, each stored as ``<name>.parquet``."""
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.schema import TICK_SCHEMA
 from tickyard.sources.feed import FeedAddress
+from tickyard.sources.table import is_table
+from tickyard.sources.tick_table import TickTable
 
 # The feed that the URLs in ``feed_responses`` and ``missed_log`` belong to.
 RECORDED_ADDRESS = FeedAddress("https://feed.example/history")
@@ -26,11 +30,37 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a table with its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+@dataclass(frozen=True)
+class DataFolder:
+    """Stands in for the path of a data folder, some of whose ``tables`` come from elsewhere."""
+
+    path: str | None
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def stored_ticks(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a tick table that a load has built."""
+    if not is_table(spark, path):
+        raise FileNotFoundError(f"no tick table at {path}")
+    return TickTable(spark, path).read().select(*TICK_SCHEMA.names)
+
+
+def read_table(spark: SparkSession, data_dir: str | DataFolder, name: str) -> DataFrame:
+    """Open a table with its declared schema, which saves the job that would infer one.
+
+    ``ticks`` may be plain Parquet or a tick table, whose folder also holds rows that have been replaced.
+    """
+    folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
+    if name in folder.tables:
+        return folder.tables[name]
+    if folder.path is None:
+        raise FileNotFoundError(f"a data folder with {name}.parquet is needed")
+    path = f"{folder.path}/{name}.parquet"
+    if name == "ticks" and is_table(spark, path):
+        return stored_ticks(spark, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str | DataFolder, *names: str) -> list[DataFrame]:
     """Open several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -10,7 +10,8 @@ BLOCK_BYTES = 1 << 20
 
 # Repetitive ticks shrink ten-thousandfold, so input is decoded in small slices to bound the output.
 _SLICE_BYTES = 4 << 10
-_THROUGH_HEADER = re.compile(rb"[ \t\n]*+[^\n]+\n?")
+_THROUGH_HEADER = re.compile(rb"(?:[ \t\n]|\r\n)*+[^\n]+\n?")
+_BLANK_LINES = re.compile(rb"\n(?:[ \t]*+\n)++")
 
 
 class DamagedObject(ValueError):
@@ -53,11 +54,37 @@ def fingerprint(chunks: Iterable[bytes]) -> tuple[int, str]:
 def data_blocks(chunks: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[str]:
     """Cut a tick file into blocks of whole lines with LF line ends, less its first non-blank line."""
     header_pending = True
-    for block in _line_blocks(chunks, block_bytes):
-        block = block.replace(b"\r\n", b"\n")
+    for block in line_blocks(chunks, block_bytes):
         if header_pending and (header := _THROUGH_HEADER.match(block)):
             block, header_pending = block[header.end() :], False
-        yield block.decode("utf-8", "replace")
+        yield as_text(block)
+
+
+def header_length(chunks: Iterable[bytes]) -> int:
+    """The number of bytes up to the end of a file's first non-blank line; all of them if it has none."""
+    n_blank = 0
+    for block in line_blocks(chunks, _SLICE_BYTES):
+        if header := _THROUGH_HEADER.match(block):
+            return n_blank + header.end()
+        n_blank += len(block)
+    return n_blank
+
+
+def outline(chunks: Iterable[bytes]) -> tuple[int, str | None, str]:
+    """A file's length, its first non-blank line, and a SHA-256 of the other non-blank lines whatever their ends."""
+    n_bytes, header, digest = 0, None, hashlib.sha256()
+    for block in line_blocks(chunks):
+        n_bytes += len(block)
+        lines = _BLANK_LINES.sub(b"\n", b"\n" + block.replace(b"\r\n", b"\n") + b"\n")[1:]
+        if header is None and lines:
+            header, _, lines = lines.partition(b"\n")
+        digest.update(lines)
+    return n_bytes, header and as_text(header), digest.hexdigest()
+
+
+def as_text(block: bytes) -> str:
+    """Decode whole lines, with LF for CRLF."""
+    return block.replace(b"\r\n", b"\n").decode("utf-8", "replace")
 
 
 def _slices(chunks: Iterable[bytes], size: int) -> Iterator[bytes]:
@@ -66,7 +93,8 @@ def _slices(chunks: Iterable[bytes], size: int) -> Iterator[bytes]:
             yield chunk[start : start + size]
 
 
-def _line_blocks(chunks: Iterable[bytes], size: int) -> Iterator[bytes]:
+def line_blocks(chunks: Iterable[bytes], size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Regroup a stream into blocks of whole lines, each of about ``size`` bytes."""
     pending = bytearray()
     for piece in _slices(chunks, size):
         pending += piece

@@ -1,79 +1,92 @@
-"""Read plain tick files from a landing folder with Spark's own readers.
+"""Read plain tick files from a landing folder.
 
-Files are chosen by a ``root`` folder and a path pattern below it, and every row carries the
-``object_path`` of its file relative to the root. As always in Spark, names that begin with ``_`` or ``.``
-are hidden.
+Files are chosen by a ``root`` folder and a path pattern below it, and every row carries the ``object_path`` of
+its file relative to the root. Tasks fetch byte ranges as blocks of whole lines, which the JVM splits and types
+with the same expressions as for compressed files and archives. Spark's CSV reader would skip names that begin
+with ``_`` or ``.``, drop lines of control characters, and accept spellings such as ``0x1p3``.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
 
 from tickyard import storage
 from tickyard.functions import globs
 from tickyard.functions.csv_text import DATE_FORMAT
-from tickyard.schema import HEADER_NAMES, REQUIRED_COLUMNS, TICK_SCHEMA
+from tickyard.operators.objects import flat_map_objects, task_count
+from tickyard.schema import REQUIRED_COLUMNS
+from tickyard.sources import codecs
+from tickyard.sources.lines import block_lines, parse_ticks
+from tickyard.sources.listing import Listing, list_folder
 from tickyard.workspace import materialize, qualify
 
 PLAIN_FILES = "landing/*.csv"
 ANY_CSV_FILE = "**/*.[cC][sS][vV]"
 
-# Under the header's own names, so that Spark warns only of files whose header really differs.
-_FILE_SCHEMA = StructType([StructField(name, field.dataType) for name, field in zip(HEADER_NAMES, TICK_SCHEMA)])
-_DIALECT = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "enableDateTimeParsingFallback": "false"}
+# The fixed schema of Spark's binary file source. The content is never selected, so never read.
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _max_split_bytes(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.fullmatch(r"\s*([0-9]+)([kmgt]?)b?\s*", setting).groups()
+    return int(number) << 10 * ("", "k", "m", "g", "t").index(unit)
+
+
+def _read_splits(files: Listing, read: Callable[..., Iterator[tuple]], outputs: str, *keep: str) -> DataFrame:
+    """Cut the files into byte ranges, enough to occupy the cluster, and ``read`` each in a task."""
+    spark = files.paths.sparkSession
+    fair_share = files.n_bytes // (2 * spark.sparkContext.defaultParallelism)
+    size = min(_max_split_bytes(spark), max(fair_share, codecs.BLOCK_BYTES))
+    n_full = files.n_bytes // size
+    tasks = max(n_full, min(files.n_objects + n_full, task_count(spark, 0, files.n_objects)), 1)
+    starts = F.sequence(F.lit(0).cast("long"), F.col("stored_bytes") - 1, F.lit(size))
+    splits = (
+        files.paths.where(F.col("stored_bytes") > 0)
+        .withColumn("start", F.explode(starts))
+        .withColumn("stop", F.col("start") + size)
+        .repartition(tasks)
+    )
+    return flat_map_objects(files.with_uri(splits), read, ["uri", "start", "stop"], outputs, ["object_path", *keep])
 
-_Reader = DataFrameReader | DataStreamReader
 
+def _data_blocks(uri: str, start: int, stop: int) -> Iterator[tuple[str]]:
+    start = max(start, codecs.header_length(storage.read_chunks(uri)))
+    return ((codecs.as_text(block),) for block in codecs.line_blocks(storage.read_lines(uri, start, stop)))
 
-def _unescaped(uri: Column) -> Column:
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
+def _numbered_blocks(uri: str, start: int, stop: int) -> Iterator[tuple[int, str]]:
+    for block in codecs.line_blocks(storage.read_lines(uri, start, stop)):
+        yield start, codecs.as_text(block).removesuffix("\n")
+        start += block.count(b"\n")
 
-def _lies_directly_in(folder: str) -> Column:
-    """True for the files below a folder that are in no subfolder.
 
-    Spark repeats this test for every row. Lengths settle it at no cost unless escaping has made the folder's
-    URI longer, and only then are segments counted.
-    """
-    scheme, host, path = storage.split_uri(folder)
-    uri, unescaped = F.col("_metadata.file_path"), f"{scheme}:{'//' if host else ''}{host}{path}/"
-    short_enough = F.octet_length(uri) - F.octet_length("_metadata.file_name") <= len(unescaped)
-    n_segments = path.count("/") + F.when(uri.contains("://"), 4).otherwise(2)
-    return short_enough | (F.call_function("substring_index", uri, F.lit("/"), n_segments) == uri)
+def data_lines_of(files: Listing) -> DataFrame:
+    """The non-blank lines after each listed file's first one, unchanged, as ``object_path`` and ``line_text``."""
+    return block_lines(_read_splits(files, _data_blocks, "block string"))
 
 
-def _load(spark: SparkSession, reader: _Reader, root: str, pattern: str) -> DataFrame:
-    """List one folder instead of expanding the pattern, which would cost a request for every file.
+def ticks_of(files: Listing, date_format: str = DATE_FORMAT) -> DataFrame:
+    """Read the listed files into the fixed tick schema, binding columns by position and keeping malformed rows.
 
-    Conditions on the path discard files from the listing, before any is opened.
+    Blank lines and each file's first other line are dropped. Missing, empty and unreadable fields become
+    null, and extra fields are ignored.
     """
-    root, folder, name = qualify(spark, root), globs.fixed_prefix(pattern), pattern.rsplit("/", 1)[-1]
-    rows = reader.options(recursiveFileLookup="true", pathGlobFilter=name).load(f"{root}/{folder}")
-    if pattern == folder + name:
-        wanted = _lies_directly_in(f"{root}/{folder}")
-        object_path = F.concat(F.lit(folder), _unescaped(F.col("_metadata.file_name")))
-    else:
-        path, marker = _unescaped(F.col("_metadata.file_path")), "".join(storage.split_uri(root)[1:]) + "/"
-        object_path = F.substr(path, F.instr(path, marker) + len(marker))
-        wanted = globs.matches(object_path, pattern)
-    return rows.where(wanted).select(object_path.alias("object_path"), "*")
-
-
-def _load_ticks(spark: SparkSession, reader: _Reader, root: str, pattern: str, date_format: str) -> DataFrame:
-    reader = reader.format("csv").schema(_FILE_SCHEMA).options(dateFormat=date_format, **_DIALECT)
-    return _load(spark, reader, root, pattern).toDF("object_path", *TICK_SCHEMA.names)
+    return parse_ticks(data_lines_of(files), ["object_path"], date_format)
 
 
 def read_ticks(
     spark: SparkSession, root: str, pattern: str = PLAIN_FILES, date_format: str = DATE_FORMAT
 ) -> DataFrame:
-    """Read files into the fixed tick schema, binding columns by position and keeping malformed rows.
+    """The :func:`ticks_of` the files that fit a pattern."""
+    return ticks_of(list_folder(spark, root, pattern), date_format)
 
-    Blank lines and each file's first other line are dropped. Missing, empty and unreadable fields become
-    null, and extra fields are ignored.
-    """
-    return _load_ticks(spark, spark.read, root, pattern, date_format)
+
+def read_data_lines(spark: SparkSession, root: str, pattern: str = PLAIN_FILES) -> DataFrame:
+    """The :func:`data_lines_of` the files that fit a pattern."""
+    return data_lines_of(list_folder(spark, root, pattern))
 
 
 def with_missing_columns(ticks: DataFrame) -> DataFrame:
@@ -82,24 +95,17 @@ def with_missing_columns(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("missing_columns", F.concat_ws(",", *names))
 
 
-def stream_ticks(
-    spark: SparkSession,
-    root: str,
-    pattern: str = PLAIN_FILES,
-    date_format: str = DATE_FORMAT,
-    files_per_batch: int = 1000,
-) -> DataFrame:
-    """Like :func:`read_ticks`, as a stream of the files that appear in the folder."""
+def stream_files(spark: SparkSession, root: str, pattern: str = PLAIN_FILES, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the ``object_path`` and ``stored_bytes`` of the files that appear, but for those Spark hides."""
+    root, folder, name = qualify(spark, root), globs.fixed_prefix(pattern), pattern.rsplit("/", 1)[-1]
     # By default Spark skips files a week older than the newest, but a copy may keep its old timestamp.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _load_ticks(spark, reader, root, pattern, date_format)
-
-
-def read_data_lines(spark: SparkSession, root: str, pattern: str = PLAIN_FILES) -> DataFrame:
-    """Read the lines that :func:`read_ticks` would parse, unchanged, as ``line_text``."""
-    # No line holds a line break, so with these as separator and quote the reader only drops headers.
-    reader = spark.read.format("csv").schema("line_text string").options(header="true", sep="\r", quote="\n")
-    return _load(spark, reader, root, pattern)
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = reader.schema(_WHOLE_FILE).options(recursiveFileLookup="true", pathGlobFilter=name)
+    files = reader.load(f"{root}/{folder if '**' in pattern else pattern}")
+    marker = "".join(storage.split_uri(root)[1:]) + "/"
+    object_path = F.substr("path", F.instr("path", marker) + len(marker))
+    named = files.select(object_path.alias("object_path"), F.col("length").alias("stored_bytes"))
+    return named.where(globs.matches("object_path", pattern))
 
 
 def read_line_table(spark: SparkSession, root: str, pattern: str = "**/*") -> DataFrame:
@@ -107,13 +113,7 @@ def read_line_table(spark: SparkSession, root: str, pattern: str = "**/*") -> Da
 
     ``line_no`` orders a file's lines but has gaps: each split numbers its lines from its own offset.
     """
-    lines = _load(spark, spark.read.format("text"), root, pattern)
-    row_in_task = F.monotonically_increasing_id() % (1 << 33)
-    return materialize(
-        lines.select(
-            "object_path",
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            (F.col("_metadata.file_block_start") * 4096 + row_in_task).alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    files = list_folder(spark, root, pattern)
+    blocks = _read_splits(files, _numbered_blocks, "first_no long, block string", "landed_at")
+    lines = blocks.select("*", F.posexplode(F.split("block", "\n")).alias("position", "line_text"))
+    return materialize(lines.selectExpr("object_path", "landed_at", "first_no + position AS line_no", "line_text"))

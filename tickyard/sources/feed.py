@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickyard.functions.weekdays import nth_weekday, weekdays_before
 from tickyard.operators.objects import map_objects
+from tickyard.workspace import shuffle_width
 
 TIMEOUT_SECONDS = 10
 
@@ -51,15 +52,20 @@ class FeedAddress:
         """The feed id that a URL names, null for any other URL."""
         return F.regexp_extract(url, rf"\A{self.url_pattern}", 1).try_cast("bigint")
 
+    def file_type_in(self, url: Column | str) -> Column:
+        """What follows the feed id in a URL."""
+        return F.regexp_replace(url, rf"\A{re.escape(self.base_url)}/[^/]*/", "")
+
 
 class Feed(Protocol):
     """Anything that can answer download attempts."""
 
     def fetch(self, items: DataFrame, max_attempt: int) -> DataFrame:
-        """Attempt each item's ``url`` once, adding ``http_status``, ``error`` and ``body``.
+        """Attempt each item's ``url`` once, adding ``http_status``, ``error``, ``detail`` and ``body``.
 
         ``attempt`` counts a URL's attempts from 1 and is at most ``max_attempt``. ``error`` is
-        'timeout', 'connection' or 'http'. It is null exactly when ``body`` is not.
+        'timeout', 'connection' or 'http'. It is null exactly when ``body`` is not. ``detail`` is the
+        feed's own account of a failure, if it has one.
         """
 
 
@@ -71,22 +77,21 @@ class HttpFeed:
     timeout_seconds: float = TIMEOUT_SECONDS
     get: Callable[..., requests.Response] = requests.get
 
-    def download(self, url: str) -> tuple[int | None, str | None, bytes | None]:
-        """Make one attempt and return its status, error and body."""
+    def download(self, url: str) -> tuple[int | None, str | None, str | None, bytes | None]:
+        """Make one attempt and return its status, error, detail and body."""
         try:
             response = self.get(url, timeout=self.timeout_seconds)
-        except requests.Timeout:
-            return None, "timeout", None
-        except requests.RequestException:
-            return None, "connection", None
+        except requests.RequestException as error:
+            kind = "timeout" if isinstance(error, requests.Timeout) else "connection"
+            return None, kind, f"{type(error).__name__}: {error}", None
         if 400 <= response.status_code <= 599:
-            return response.status_code, "http", None
-        return response.status_code, None, response.content
+            return response.status_code, "http", None, None
+        return response.status_code, None, None, response.content
 
     def fetch(self, items: DataFrame, max_attempt: int) -> DataFrame:
         """See :meth:`Feed.fetch`."""
         spread = items.repartition(self.connections, "url")
-        outputs = "http_status int, error string, body binary"
+        outputs = "http_status int, error string, detail string, body binary"
         return map_objects(spread, self.download, ["url"], outputs, keep=items.columns)
 
 
@@ -132,13 +137,15 @@ class RecordedFeed:
         )
         error = F.col("error")
         return (
-            items.join(answers, ["url", "attempt"], "left")
+            items.repartition(shuffle_width(items.sparkSession), "url", "attempt")
+            .join(answers, ["url", "attempt"], "left")
             .withColumn("http_status", F.when(F.col("turn").isNull(), 404).otherwise(F.col("http_status")))
             .withColumn("error", response_error(self.timeout_seconds))
             .select(
                 *items.columns,
                 F.when(~error.eqNullSafe("timeout"), F.col("http_status")).alias("http_status"),
                 error,
+                F.when(error == "timeout", F.format_string("no answer for %d ms", "wait_ms")).alias("detail"),
                 F.when(error.isNull(), F.coalesce("payload", F.lit(b""))).alias("body"),
             )
         )

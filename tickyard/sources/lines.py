@@ -97,10 +97,14 @@ def headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("object_path").agg(
         F.min(number).alias("header_no"), F.min_by("line_text", number).alias("header")
     )
+    return first.select("object_path", "header_no", header_names("header").alias("names"))
+
+
+def header_names(header: Column | str) -> Column:
+    """The trimmed, lower-case names in a header line; none if it is null."""
     # The standard names are ASCII, so folding only those letters is enough and spares loading Unicode tables.
-    folded = F.translate(without_bom("header"), ascii_uppercase, ascii_lowercase)
-    names = F.transform(split_fields(folded), lambda name: F.trim(name))
-    return first.select("object_path", "header_no", F.coalesce(names, F.array()).alias("names"))
+    folded = F.translate(without_bom(header), ascii_uppercase, ascii_lowercase)
+    return F.coalesce(F.transform(split_fields(folded), lambda name: F.trim(name)), F.array())
 
 
 def _dashed_date(text: Column) -> Column:

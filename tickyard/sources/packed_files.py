@@ -6,50 +6,25 @@ Python; splitting and typing its lines happens in the JVM, for a large object al
 """
 
 import logging
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import storage
-from tickyard.functions import globs
 from tickyard.functions.csv_text import DATE_FORMAT
 from tickyard.operators.objects import flat_map_objects, map_objects, task_count
 from tickyard.sources import codecs
 from tickyard.sources.lines import block_lines, parse_ticks
-from tickyard.workspace import materialize_with, qualify
+from tickyard.sources.listing import list_objects
+from tickyard.workspace import materialize_with
 
 PACKED_FILES = "landing/*.csv.zst"
 
 log = logging.getLogger(__name__)
 
 
-def list_objects(spark: SparkSession, root: str, pattern: str, missing_ok: bool = False) -> DataFrame:
-    """The ``object_path``, ``stored_bytes`` and ``uri`` of the matching files, empty ones too.
-
-    A folder that does not exist is an error unless ``missing_ok``, so a mistyped path cannot pass for no data.
-    """
-    root, prefix = qualify(spark, root), globs.fixed_prefix(pattern)
-    if not (missing_ok or storage.exists(f"{root}/{prefix}")):
-        raise FileNotFoundError(f"no such folder: {root}/{prefix}")
-    wanted = re.compile(globs.to_regex(pattern))
-    found = storage.list_files(f"{root}/{prefix}")
-    sizes = {prefix + name: size for name, size in found.items() if wanted.fullmatch(prefix + name)}
-    columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
-    listed = spark.createDataFrame(pa.table(columns, names=["object_path", "stored_bytes"]))
-    return objects_below(root, listed, sum(sizes.values()), len(sizes))
-
-
-def objects_below(root: str, paths: DataFrame, n_bytes: int, n_objects: int) -> DataFrame:
-    """Give each ``object_path`` its ``uri``, spread over enough tasks for that many bytes and objects."""
-    spark = paths.sparkSession
-    uri = F.concat(F.lit(f"{qualify(spark, root)}/"), "object_path")
-    return paths.repartition(task_count(spark, n_bytes, n_objects), "object_path").withColumn("uri", uri)
-
-
 def _verify(uri: str) -> tuple[int | None, str | None]:
     try:
         return sum(map(len, codecs.decompress(storage.read_chunks(uri)))), None
@@ -102,7 +77,11 @@ class PackedScan:
 
 def verify_objects(objects: DataFrame) -> PackedScan:
     """Decode each listed object to its end. A storage failure fails the task; it is not damage."""
-    checked = map_objects(objects, _verify, ["uri"], "raw_bytes bigint, error string", ["object_path", "uri"])
+    return scan_of(map_objects(objects, _verify, ["uri"], "raw_bytes bigint, error string", ["object_path", "uri"]))
+
+
+def scan_of(checked: DataFrame) -> PackedScan:
+    """Take objects whose ``raw_bytes`` or ``error`` is known already, with their ``object_path`` and ``uri``."""
     stored, totals = materialize_with(
         checked,
         n_objects=F.count("*"),

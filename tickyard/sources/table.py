@@ -1,13 +1,15 @@
 """Parquet tables that change all at once or not at all.
 
-Spark writes every change to a new ``write=<id>`` folder. The change takes effect when a small file in
-``_commits`` lists the files that now make up the table. A job that stops earlier has changed nothing, a
-reader never sees half a change, and no stored file is overwritten or deleted. A table takes one writer at
-a time.
+Spark writes every change to a new ``write=<id>`` folder. The change takes effect when a small, numbered file in
+``_commits`` names the files that it adds and retires. A job that stops earlier has changed nothing, a reader
+never sees half a change, and no stored file is overwritten or deleted. Of two writers that want the same
+number, one gets it and the other tries the next, unless both have changed the same thing.
 """
 
 import json
+import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -19,17 +21,47 @@ from tickyard import storage
 from tickyard.workspace import empty_frame, qualify
 
 _MAX_RECEIPT_FOLDERS = 32
+_COMMITS_PER_SNAPSHOT = 100
+
+
+class ConflictingCommit(RuntimeError):
+    """Another job has changed the same files or receipts of a table. Nothing was committed."""
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its columns, its files with their sizes, its receipts and each writer's latest batch."""
+    """The state of a table: its columns, its files with their sizes, its receipts and each writer's latest batch.
+
+    ``thinned`` names the folders that hold retired files beside current ones.
+    """
 
     version: int = 0
     schema: str = ""
     files: dict[str, int] = field(default_factory=dict)
     receipts: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    thinned: list[str] = field(default_factory=list)
+
+    def after(self, change: dict) -> "Commit":
+        """The state that a stored change leads to. One that lists all ``files`` is a snapshot."""
+        if "files" in change:
+            return Commit(**change)
+        files, thinned = self.files | change["added"], self.thinned
+        for name in change["retired"]:
+            del files[name]
+        if change["retired"]:
+            touched = {*thinned, *map(posixpath.dirname, change["retired"])}
+            thinned = sorted(touched.intersection(map(posixpath.dirname, files)))
+        return Commit(self.version + 1, change["schema"], files, change["receipts"], change["batches"], thinned)
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Tell a table's folder, which must be read through its commits, from plain Parquet.
+
+    Hadoop is asked, because plain Parquet may lie in a store that only Spark can reach.
+    """
+    commits = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_commits")
+    return commits.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(commits)
 
 
 class Table:
@@ -42,18 +74,17 @@ class Table:
         self.path = qualify(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._head = Commit()
+        self._receipts_seen: list[str] | None = None
 
     def head(self) -> Commit:
-        """The latest commit. The folder of commits is listed once; after that only newer ones are sought."""
-        version = self._head.version
-        if not version:
-            names = filter(storage.is_data_file, storage.list_files(f"{self.path}/_commits"))
-            version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        while storage.exists(self._commit_uri(version + 1)):
-            version += 1
-        if version != self._head.version:
-            self._head = Commit(**json.loads(b"".join(storage.read_chunks(self._commit_uri(version)))))
-        return self._head
+        """The latest state: that of the last snapshot, with the commits since then applied."""
+        head = self._head
+        if not head.version and (snapshots := storage.list_files(f"{self.path}/_snapshots")):
+            head = head.after(_read_json(f"{self.path}/_snapshots/{max(snapshots)}"))
+        while storage.exists(self._commit_uri(head.version + 1)):
+            head = head.after(_read_json(self._commit_uri(head.version + 1)))
+        self._head = head
+        return head
 
     def read(self, files: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
         """The rows of the table as it is now, or of the given files. Later commits do not affect them.
@@ -66,13 +97,20 @@ class Table:
             rows, name = empty_frame(self.spark, schema), F.lit("")
         else:
             reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
-            rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{file}" for file in files))
+            rows = reader.option("basePath", self.path).parquet(*self._paths(files))
             name = F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_fields))
         return (rows.withColumn("stored_file", name) if with_file else rows).drop("write")
 
     def receipts(self, schema: str) -> DataFrame:
-        """All rows that were committed as ``receipts``: a job's record of the inputs it has finished."""
-        folders = [f"{self.path}/{folder}" for folder in self.head().receipts]
+        """All rows that were committed as ``receipts``: a job's record of the inputs it has finished.
+
+        A job that has read them cannot commit its own once another job has added some.
+        """
+        self._receipts_seen = self.head().receipts
+        return self._read_receipts(self._receipts_seen, schema)
+
+    def _read_receipts(self, names: list[str], schema: str) -> DataFrame:
+        folders = [f"{self.path}/{folder}" for folder in names]
         if not folders:
             return empty_frame(self.spark, StructType.fromDDL(schema))
         return self.spark.read.schema(schema).parquet(*folders)
@@ -82,10 +120,6 @@ class Table:
         found = select(self.read(among, with_file=True)).select("stored_file").distinct()
         return [row.stored_file for row in found.collect()]
 
-    def rows_by_file(self, files: Collection[str]) -> list[tuple[str, int]]:
-        """The number of rows in each of the given files that has any, in order of name."""
-        return sorted(map(tuple, self.read(files, with_file=True).groupBy("stored_file").count().collect()))
-
     def unused_files(self) -> list[str]:
         """Files that were replaced or never committed. They may be expired once no job reads them."""
         in_use = self.head().files
@@ -116,20 +150,28 @@ class Table:
         batches: dict[str, int] | None = None,
     ) -> None:
         """Add written files, retire those they replace and record receipts and batches, all at once."""
-        receipt_folders = None if receipts is None else self._write_receipts(receipts)
-        head, retired = self.head(), set(replaces)
-        if not retired <= head.files.keys():
-            raise RuntimeError(f"another job has replaced files of {self.path} meanwhile")
-        if head.version and head.schema != self.schema.simpleString():
-            raise ValueError(f"{self.path} has other columns: {head.schema}")
-        state = Commit(
-            version=head.version + 1,
-            schema=self.schema.simpleString(),
-            files={name: size for name, size in head.files.items() if name not in retired} | added,
-            receipts=receipt_folders or head.receipts,
-            batches=head.batches | (batches or {}),
-        )
-        storage.write_chunks(self._commit_uri(state.version), [json.dumps(asdict(state), indent=1).encode()])
+        seen = self.head().receipts if self._receipts_seen is None else self._receipts_seen
+        receipt_folders = None if receipts is None else self._write_receipts(receipts, seen)
+        while True:
+            head = self.head()
+            if head.version and head.schema != self.schema.simpleString():
+                raise ValueError(f"{self.path} has other columns: {head.schema}")
+            if not set(replaces) <= head.files.keys() or receipt_folders and head.receipts != seen:
+                raise ConflictingCommit(f"another job has replaced files or added receipts in {self.path} meanwhile")
+            change = {
+                "schema": self.schema.simpleString(),
+                "added": added,
+                "retired": sorted(set(replaces)),
+                "receipts": receipt_folders or head.receipts,
+                "batches": head.batches | (batches or {}),
+            }
+            if storage.create_once(self._commit_uri(head.version + 1), json.dumps(change, indent=1).encode()):
+                break
+        if receipt_folders and self._receipts_seen is not None:
+            self._receipts_seen = receipt_folders
+        if (head.version + 1) % _COMMITS_PER_SNAPSHOT == 0:
+            snapshot = json.dumps(asdict(head.after(change))).encode()
+            storage.write_chunks(f"{self.path}/_snapshots/{head.version + 1:010d}.json", [snapshot])
 
     def append(self, rows: DataFrame, **commit_options) -> None:
         """Arrange, write and commit rows. The options are those of :meth:`commit`."""
@@ -138,10 +180,23 @@ class Table:
     def _commit_uri(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
-    def _write_receipts(self, receipts: DataFrame) -> list[str]:
+    def _paths(self, files: Collection[str]) -> list[str]:
+        """Name a folder in place of its files where all of them are wanted, which spares Spark a request for each."""
+        head, wanted, by_folder = self.head(), set(files), defaultdict(list)
+        partial = {*head.thinned, *map(posixpath.dirname, head.files.keys() ^ wanted)}
+        for name in sorted(wanted):
+            by_folder[posixpath.dirname(name)].append(name)
+        chosen = (names if folder in partial else [folder] for folder, names in by_folder.items())
+        return [f"{self.path}/{name}" for names in chosen for name in names]
+
+    def _write_receipts(self, receipts: DataFrame, earlier: list[str]) -> list[str]:
         """Store new receipts and name the folders of all, merging these when they have become many."""
-        earlier, folder = self.head().receipts, f"receipts/{uuid.uuid4().hex}"
+        folder = f"receipts/{uuid.uuid4().hex}"
         if len(earlier) >= _MAX_RECEIPT_FOLDERS:
-            earlier, receipts = [], receipts.union(self.receipts(receipts.schema.toDDL()))
+            earlier, receipts = [], receipts.union(self._read_receipts(earlier, receipts.schema.toDDL()))
         receipts.write.parquet(f"{self.path}/{folder}")
         return [*earlier, folder]
+
+
+def _read_json(uri: str) -> dict:
+    return json.loads(b"".join(storage.read_chunks(uri)))

@@ -1,5 +1,6 @@
 """Tables laid out for reading by date: a folder for each trade month, and sorted files within it."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tickyard.functions.clock import has_valid_time, second_of_day
 from tickyard.functions.weekdays import trade_month
 from tickyard.operators.joins import input_salt
 from tickyard.schema import SORT_KEY, TICK_SCHEMA
@@ -16,6 +18,7 @@ from tickyard.sources.table import Table
 Days = Collection[date | str | None]
 
 _PARTS_PER_DAY = 16
+_BLOCK_SECONDS = 600
 
 
 def days_of(rows: DataFrame) -> list[str | None]:
@@ -39,6 +42,23 @@ def on_days(days: Days) -> Column:
     return F.expr(" OR ".join(conditions))
 
 
+def _time_block() -> Column:
+    """The ten-minute block of a tick, or -1 if its time is missing or impossible."""
+    return F.when(has_valid_time(), F.floor(second_of_day() / _BLOCK_SECONDS)).otherwise(-1)
+
+
+def _in_time_blocks(blocks: Collection[int], reach_seconds: int) -> Column:
+    def start_of(block: int) -> int:
+        return block // 6 * 10000 + block % 6 * 1000
+
+    margin = math.ceil(reach_seconds / _BLOCK_SECONDS)
+    wanted = {near for block in blocks if block >= 0 for near in range(block - margin, block + margin + 1)}
+    firsts, lasts = (sorted(block for block in wanted if block + step not in wanted) for step in (-1, 1))
+    periods = [f"log_time >= {start_of(a)} AND log_time < {start_of(b + 1)}" for a, b in zip(firsts, lasts)]
+    timed = F.expr(" OR ".join(periods) or "false")
+    return timed | (_time_block() == -1) if -1 in blocks else timed
+
+
 class DatedTable(Table):
     """A table with a ``trade_date``, partitioned by ``trade_month`` and with files ordered by a key."""
 
@@ -71,18 +91,29 @@ class DatedTable(Table):
 
     def read_days(self, days: Days) -> DataFrame:
         """Read some days, opening no file of another month. ``None`` stands for rows without a date."""
-        return self.read(self._files_of_months(days)).where(on_days(days))
+        return self.read(self.files_of_months(days)).where(on_days(days))
+
+    def read_around(self, ticks: DataFrame, reach_seconds: int = 0) -> DataFrame:
+        """Read, on the days of some ticks, the ten-minute blocks of ``log_time`` that lie within reach of one.
+
+        Both conditions go to the scan, which skips the files and row groups of other times.
+        """
+        days, blocks = ticks.agg(
+            F.collect_set(F.struct(F.col("trade_date").cast("string"))), F.collect_set(_time_block())
+        ).first()
+        return self.read_days([day for (day,) in days]).where(_in_time_blocks(blocks, reach_seconds))
 
     def rewrite_days(self, days: Days, change: Callable[[DataFrame], DataFrame], **commit_options) -> None:
         """Replace the rows of some days by ``change`` of them, rewriting only the files that hold any."""
         chosen = on_days(days)
-        files = self.files_holding(lambda rows: rows.where(chosen), among=self._files_of_months(days))
+        files = self.files_holding(lambda rows: rows.where(chosen), among=self.files_of_months(days))
         stored = self.read(files)
         others = stored.where(~chosen.eqNullSafe(True)).select(*self.schema.names)
         changed = change(stored.where(chosen).select(*self.schema.names))
         self.append(others.union(self.conform(changed)), replaces=files, **commit_options)
 
-    def _files_of_months(self, days: Days) -> list[str]:
+    def files_of_months(self, days: Days) -> list[str]:
+        """The files of the months in which the given days lie."""
         months = set(map(_month_of, days))
         return [name for month, files in self.files_by_month().items() if month in months for name in files]
 

@@ -19,27 +19,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import requests
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import storage
 from tickyard.functions.csv_text import tick_line
 from tickyard.operators.objects import flat_map_objects
-from tickyard.operators.ordering import with_row_numbers
+from tickyard.operators.ordering import with_row_numbers, with_total_before
 from tickyard.schema import TICK_SCHEMA
 from tickyard.sources.table import Table
-from tickyard.workspace import empty_frame
+from tickyard.workspace import empty_frame, materialize_with
 
 BATCH_SIZE = 100_000
 SENDERS = 100
+# How many batches each sender posts before the answers are committed.
+TURNS_PER_WAVE = 100
 
 # Row groups smaller than a batch, so that a sender decodes little more than it sends.
 _OUTBOX_FORMAT = {"parquet.block.row.count.limit": "20000", "parquet.enable.dictionary": "false"}
-_SHARE = pa.schema(
-    {"file": pa.string(), "sender": pa.int32()}
-    | dict.fromkeys(("file_start", "run_start", "start", "stop"), pa.int64())
-)
-_PLAN = "token string, sender int, file string, first_row bigint, n_rows bigint"
+_PLAN = "token string, sender int, turn bigint, file string, first_row bigint, n_rows bigint"
 _ANSWER = "token string, http_status int, answer string"
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
@@ -102,6 +100,10 @@ class BatchRejected(RuntimeError):
         self.n_rejected, self.http_status = n_rejected, http_status
 
 
+class WrongOutbox(ValueError):
+    """The outbox was filled with other rows than those to be sent."""
+
+
 @dataclass(frozen=True)
 class InsertReport:
     """What the warehouse has accepted from an outbox, over all runs."""
@@ -120,31 +122,44 @@ def spread_evenly(rows: DataFrame, partitions: int = SENDERS) -> DataFrame:
     return rows.repartition(partitions)
 
 
-def _sender_shares(rows_by_file: list[tuple[str, int]], senders: int) -> Iterator[tuple]:
-    """Lay the files end to end and give each sender an equal run of rows; yield its part of each file."""
-    total, start = sum(n_rows for _, n_rows in rows_by_file), 0
-    run_starts = [(sender * total + senders - 1) // senders for sender in range(senders + 1)]
-    for file, n_rows in rows_by_file:
-        file_start = start
-        while start < file_start + n_rows:
-            sender = start * senders // total
-            stop = min(file_start + n_rows, run_starts[sender + 1])
-            yield file, sender, file_start, run_starts[sender], start, stop
-            start = stop
+def _checksum(lines: DataFrame) -> tuple:
+    """The number of lines and the sum of their hashes, neither of which depends on their order."""
+    return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64("csv_line").cast("decimal(38, 0)"))).first())
 
 
-def _fill_outbox(outbox: Table, ticks: DataFrame, batch_size: int, senders: int) -> None:
-    """Commit the lines together with their plan, which has a row for each batch and file it draws on."""
-    lines = conform_columns(ticks).select(tick_line().alias("csv_line"))
+def _fill_outbox(outbox: Table, lines: DataFrame, batch_size: int, senders: int) -> None:
+    """Commit the lines together with their plan, which has a row for each batch and file it draws on.
+
+    The files are laid end to end, each sender gets an equal run of rows, and each run is cut into batches.
+    """
     files = outbox.write(lines, _OUTBOX_FORMAT)
-    shares = [dict(zip(_SHARE.names, share)) for share in _sender_shares(outbox.rows_by_file(files), senders)]
-    size = f"{batch_size:d}L"
+    sizes = outbox.read(files, with_file=True).groupBy(F.col("stored_file").alias("file")).count()
+    places = {"folder": F.substring_index("file", "/", 1), "part": F.hash("file") % 1024}
+    sizes, totals = materialize_with(sizes.withColumns(places), n_rows=F.sum("count"))
+    total, size = f"{totals['n_rows'] or 1:d}L", f"{batch_size:d}L"
+
+    def sender_of(row: str) -> Column:
+        return F.expr(f"({row}) * {senders:d} div {total}")
+
+    def run_start(sender: str) -> Column:
+        return F.expr(f"(({sender}) * {total} + {senders - 1:d}) div {senders:d}")
+
+    share = {
+        "run_start": run_start("sender"),
+        "start": F.greatest("file_start", run_start("sender")),
+        "stop": F.least("file_stop", run_start("sender + 1")),
+    }
     plan = (
-        outbox.spark.createDataFrame(pa.Table.from_pylist(shares, _SHARE))
+        with_total_before(sizes, "count", ["folder"], ["part"], ["file"])
+        .selectExpr("file", "total_before AS file_start", "total_before + count AS file_stop")
+        .withColumn("sender", F.explode(F.sequence(sender_of("file_start"), sender_of("file_stop - 1"))))
+        .withColumns(share)
+        .where("start < stop")
         .selectExpr("*", f"explode(sequence(start - (start - run_start) % {size}, stop - 1, {size})) AS batch_start")
         .selectExpr(
             f"concat('{uuid.uuid4().hex}-', batch_start) AS token",
-            "sender",
+            "int(sender) AS sender",
+            f"(batch_start - run_start) div {size} AS turn",
             "file",
             "greatest(start, batch_start) - file_start AS first_row",
             f"least(stop, batch_start + {size}) - greatest(start, batch_start) AS n_rows",
@@ -195,34 +210,62 @@ def insert_ticks(
     outbox_dir: str,
     batch_size: int = BATCH_SIZE,
     senders: int = SENDERS,
+    turns_per_wave: int = TURNS_PER_WAVE,
 ) -> InsertReport:
     """Send all ticks to a warehouse table, raising :class:`BatchRejected` on any status but 200.
 
     Each of the ``senders`` posts an equal share of the rows, one batch at a time. ``outbox_dir`` identifies
-    the copy. Give a new folder to start one; give the same folder again to finish it, in which case ``ticks``
-    is not read again and accepted batches are not sent again.
+    the copy. Give a new folder to start one; give the same folder and the same ticks again to finish it.
+    Other ticks raise :class:`WrongOutbox`.
     """
+    if batch_size < 1 or senders < 1 or turns_per_wave < 1:
+        raise ValueError("batch_size, senders and turns_per_wave must be positive")
+    outbox, _ = _open_outbox(ticks.sparkSession, outbox_dir, table)
+    lines = conform_columns(ticks).select(tick_line().alias("csv_line"))
+    # Having read that there is no plan, this job cannot commit a second one beside a rival's.
+    if outbox.receipts(_PLAN).isEmpty() and not outbox.head().version:
+        _fill_outbox(outbox, lines, batch_size, senders)
+    elif _checksum(lines) != _checksum(outbox.read()):
+        raise WrongOutbox(f"{outbox_dir} was filled with other rows; finish it as it is, or take a new folder")
+    return send_outbox(ticks.sparkSession, endpoint, table, outbox_dir, turns_per_wave)
+
+
+def _open_outbox(spark: SparkSession, outbox_dir: str, table: str) -> tuple[Table, Table]:
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"not a table name: {table!r}")
-    if batch_size < 1 or senders < 1:
-        raise ValueError("batch_size and senders must be positive")
-    outbox = Table(ticks.sparkSession, f"{outbox_dir}/lines", "csv_line string")
-    answers = Table(ticks.sparkSession, f"{outbox_dir}/answers/{table}", _ANSWER)
-    if not outbox.head().version:
-        _fill_outbox(outbox, ticks, batch_size, senders)
-    plan = outbox.receipts(_PLAN)
-    report = InsertReport(*plan.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.count_distinct("token")).first())
-    log.info("%d rows were read, and go to %s in %d batches", report.n_rows, table, report.n_batches)
+    lines = Table(spark, f"{outbox_dir}/lines", "csv_line string")
+    return lines, Table(spark, f"{outbox_dir}/answers/{table}", _ANSWER)
+
+
+def send_outbox(
+    spark: SparkSession, endpoint: Endpoint, table: str, outbox_dir: str, turns_per_wave: int = TURNS_PER_WAVE
+) -> InsertReport:
+    """Post the batches of a filled outbox that the warehouse has not accepted yet.
 
+    Answers are committed after each wave, so a job that is lost repeats one wave at most.
+    """
+    outbox, answers = _open_outbox(spark, outbox_dir, table)
+    if not outbox.head().version:
+        raise FileNotFoundError(f"no filled outbox at {outbox_dir}")
     accepted = F.col("http_status").eqNullSafe(200)
-    pending = plan.join(answers.read().where(accepted), "token", "left_anti")
-    answered = answers.write(_send(pending, outbox.path, endpoint, table, senders).hint("rebalance"))
-    answers.commit(answered)
-    refused = answers.read(answered).where(~accepted)
-    n_refused, example = refused.agg(F.count("*"), F.max(F.struct("http_status", "answer"))).first()
-    if n_refused:
-        raise BatchRejected(n_refused, *example)
-    return report
+    plan = (
+        outbox.receipts(_PLAN)
+        .join(answers.read().where(accepted).select("token", "http_status").distinct(), "token", "left")
+        .withColumn("wave", F.when(~accepted, F.expr(f"turn div {turns_per_wave:d}")))
+    )
+    n_rows, n_batches, last_sender, waves = plan.agg(
+        F.sum("n_rows"), F.count_distinct("token"), F.max("sender"), F.collect_set("wave")
+    ).first()
+    log.info("%d rows were read, and go to %s in %d batches", n_rows or 0, table, n_batches)
+    for wave in sorted(waves):
+        sent = _send(plan.where(F.col("wave") == wave), outbox.path, endpoint, table, last_sender + 1)
+        answered = answers.write(sent.hint("rebalance"))
+        answers.commit(answered)
+        refused = answers.read(answered).where(~accepted)
+        n_refused, example = refused.agg(F.count("*"), F.max(F.struct("http_status", "answer"))).first()
+        if n_refused:
+            raise BatchRejected(n_refused, *example)
+    return InsertReport(n_rows or 0, n_batches)
 
 
 def daily_batches(ticks: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:

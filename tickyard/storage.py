@@ -7,10 +7,13 @@ when they have no scheme.
 
 import os
 import posixpath
+import random
 import re
+import time
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from datetime import datetime
 from functools import cache
 
 from pyarrow import fs
@@ -19,6 +22,9 @@ CHUNK_BYTES = 1 << 20
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.part")
+# A claim this old was left by a writer that died.
+_CLAIM_SECONDS = 600
 
 
 @cache
@@ -57,11 +63,21 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def list_files(folder: str) -> dict[str, int]:
-    """Map the relative path of every file below ``folder`` to its size. A missing folder is empty."""
+def list_entries(folder: str, recursive: bool) -> Iterator[tuple[str, int | None, datetime | None]]:
+    """The relative path, size and time of change (in UTC) of what a folder holds. A missing folder is empty.
+
+    Subfolders have no size. Files that :func:`write_chunks` has not finished are left out.
+    """
     system, path = locate(folder)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
-    return {entry.path[len(path) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
+    for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive)):
+        if not _DRAFT.fullmatch(entry.base_name):
+            modified = entry.mtime and entry.mtime.replace(tzinfo=None)
+            yield entry.path[len(path) :].lstrip("/"), entry.size if entry.is_file else None, modified
+
+
+def list_files(folder: str) -> dict[str, int]:
+    """Map the relative path of every file below ``folder`` to its size."""
+    return {name: size for name, size, _ in list_entries(folder, recursive=True) if size is not None}
 
 
 def read_chunks(uri: str) -> Iterator[bytes]:
@@ -72,6 +88,23 @@ def read_chunks(uri: str) -> Iterator[bytes]:
             yield chunk
 
 
+def read_lines(uri: str, start: int, stop: int) -> Iterator[bytes]:
+    """Stream the lines of a file that begin within a range of bytes. Adjoining ranges share and miss none."""
+    system, path = locate(uri)
+    with system.open_input_file(path) as source:
+        position, is_inside = max(start - 1, 0), start == 0
+        source.seek(position)
+        while start < stop:
+            chunk = source.read(CHUNK_BYTES)
+            first = 0 if is_inside else chunk.find(b"\n") + 1
+            last = chunk.find(b"\n", max(stop - 1 - position, 0)) + 1
+            if is_inside := is_inside or first > 0:
+                yield chunk[first : last or None]
+            if last or not chunk:
+                return
+            position += len(chunk)
+
+
 def write_chunks(uri: str, chunks: Iterable[bytes]) -> int:
     """Write a file whole or not at all, and return its size.
 
@@ -91,3 +124,43 @@ def write_chunks(uri: str, chunks: Iterable[bytes]) -> int:
             system.delete_file(draft)
         raise
     return size
+
+
+def create_once(uri: str, content: bytes) -> bool:
+    """Write a file unless it exists, and tell whether it was written. Of writers that race, exactly one succeeds."""
+    system, path = locate(uri)
+    if not isinstance(system, fs.LocalFileSystem):
+        with exclusive_claim(f"{posixpath.dirname(uri)}/_claims"):
+            if is_new := not exists(uri):
+                write_chunks(uri, [content])
+            return is_new
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
+    write_chunks(draft, [content])
+    try:
+        os.link(draft, path)
+    except FileExistsError:
+        return False
+    finally:
+        os.unlink(draft)
+    return True
+
+
+@contextmanager
+def exclusive_claim(folder: str) -> Iterator[None]:
+    """Let one writer in at a time, on a store that cannot refuse to overwrite a file.
+
+    A writer leaves a mark and then lists the folder. Of two that overlap, at least one sees the other's mark,
+    withdraws its own and tries again later.
+    """
+    system, path = locate(folder)
+    while True:
+        mark = f"{int(time.time())}-{uuid.uuid4().hex}"
+        write_chunks(f"{folder}/{mark}", [])
+        try:
+            rivals = (name for name in list_files(folder) if name != mark)
+            if all(int(name.split("-")[0]) < time.time() - _CLAIM_SECONDS for name in rivals):
+                yield
+                return
+        finally:
+            system.delete_file(f"{path}/{mark}")
+        time.sleep(random.uniform(0.05, 0.5))

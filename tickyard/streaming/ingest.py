@@ -7,40 +7,54 @@ from pyspark.sql.streaming import StreamingQuery
 from tickyard.functions.csv_text import DATE_FORMAT
 from tickyard.operators.joins import join_lookup
 from tickyard.operators.multisets import tally_sides
+from tickyard.plans.load import loaded_objects
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.archives import archive_ticks, inspect_archives
-from tickyard.sources.csv_files import PLAIN_FILES, stream_ticks
+from tickyard.sources.csv_files import PLAIN_FILES, stream_files, ticks_of
 from tickyard.sources.feed import response_error, served_in_time
+from tickyard.sources.listing import find_files, stored_listing
 from tickyard.sources.table import Table
-from tickyard.sources.tick_table import TickTable, days_of
+from tickyard.sources.tick_table import TickTable, days_of, on_days
 from tickyard.streaming.runner import Batches, is_committed, start
 from tickyard.workspace import materialize
 
 SOURCE_URL = "url string"
 UNUSABLE_SCHEMA = "response_id bigint, url string, served_at timestamp_ntz, error string"
-_VERSION_RECEIPT = "url string, version struct<served_at: timestamp_ntz, response_id: bigint>"
+_VERSION_RECEIPT = "url string, version struct<served_at: timestamp_ntz, response_id: bigint>, days array<date>"
 
 
 def load_arriving_files(
     table: TickTable, root: str, pattern: str = PLAIN_FILES, interval: str | None = None, date_format: str = DATE_FORMAT
 ) -> StreamingQuery:
-    """Watch a landing folder and append the rows of each new CSV file once."""
+    """Watch a landing folder and append the rows of each new CSV file once.
+
+    Spark's file source hides names that begin with ``_`` or ``.``. So every trigger also looks for those, and
+    the ones it loads are remembered as receipts. A heartbeat makes triggers fire even if nothing else arrived.
+    """
+    spark, is_hidden = table.spark, F.col("object_path").rlike(r"(\A|/)[_.]")
 
     def append(batch: DataFrame, batches: Batches) -> None:
-        table.append(batch, batches=batches)
+        hidden = find_files(spark, root, pattern).where(is_hidden).select(*batch.columns)
+        unseen = hidden.join(loaded_objects(table), "object_path", "left_anti")
+        files = stored_listing(root, batch.where(~is_hidden).unionByName(unseen))
+        if files.n_objects:
+            found = files.paths.where(is_hidden).selectExpr("object_path", "string(NULL) AS error")
+            table.append(ticks_of(files, date_format), receipts=None if found.isEmpty() else found, batches=batches)
 
-    return start(stream_ticks(table.spark, root, pattern, date_format), table, "files", append, interval)
+    heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    nothing = heartbeat.selectExpr("string(NULL) AS object_path", "0L AS stored_bytes")
+    return start(stream_files(spark, root, pattern).unionByName(nothing), table, "files", append, interval)
 
 
 def store_distinct_ticks(ticks: DataFrame, table: TickTable, interval: str | None = None) -> StreamingQuery:
     """Append each different tick of a stream once, however long after it a repeat arrives.
 
-    Only a batch's own days are read from the table, and only its own seconds are shuffled for the comparison.
+    Only a batch's own time blocks are read from the table, and only its own seconds are shuffled to compare.
     """
 
     def append_unseen(batch: DataFrame, batches: Batches) -> None:
         seconds = batch.select("trade_date", "log_time").distinct()
-        stored = join_lookup(table.read_days(days_of(batch)), seconds, seconds.columns, "left_semi")
+        stored = join_lookup(table.read_around(batch), seconds, seconds.columns, "left_semi")
         counts = tally_sides(stored=stored.select(*TICK_COLUMNS), arrived=batch.select(*TICK_COLUMNS))
         table.append(counts.where("stored = 0"), batches=batches)
 
@@ -48,8 +62,9 @@ def store_distinct_ticks(ticks: DataFrame, table: TickTable, interval: str | Non
 
 
 def current_archives(table: TickTable) -> DataFrame:
-    """For each ``url``, the ``version`` (``served_at`` and ``response_id``) whose rows the table holds."""
-    return table.receipts(_VERSION_RECEIPT).groupBy("url").agg(F.max("version").alias("version"))
+    """For each ``url``, the ``version`` (``served_at`` and ``response_id``) that the table holds, and its ``days``."""
+    latest = F.max("version").alias("version"), F.max_by("days", "version").alias("days")
+    return table.receipts(_VERSION_RECEIPT).groupBy("url").agg(*latest)
 
 
 def _verified(responses: DataFrame) -> DataFrame:
@@ -68,16 +83,22 @@ def _replace_archives(table: TickTable, usable: DataFrame, batches: Batches) ->
         usable.select("url", F.struct("served_at", "response_id").alias("version"), "body")
         .withColumn("place", F.row_number().over(Window.partitionBy("url").orderBy(F.desc("version"))))
         .where("place = 1")
-        .join(current_archives(table).toDF("url", "stored"), "url", "left")
+        .join(current_archives(table).toDF("url", "stored", "days"), "url", "left")
         .where("stored IS NULL OR version > stored")
     )
-    outdated = newer.where("stored IS NOT NULL").select("url")
+    versions = materialize(newer.drop("body"))
+    outdated = versions.where("stored IS NOT NULL")
     rows, files = archive_ticks(newer, keep=["url"]), []
-    if not outdated.isEmpty():
-        outdated = materialize(outdated)
-        files = table.files_holding(lambda stored: join_lookup(stored, outdated, ["url"], "left_semi"))
-        rows = join_lookup(table.read(files), outdated, ["url"], "left_anti").drop("trade_month").unionByName(rows)
-    table.append(rows, replaces=files, receipts=newer.select("url", "version"), batches=batches)
+    if days := days_of(outdated.select(F.explode("days").alias("trade_date"))):
+        urls = outdated.select("url")
+        files = table.files_holding(
+            lambda stored: join_lookup(stored.where(on_days(days)), urls, ["url"], "left_semi"),
+            among=table.files_of_months(days),
+        )
+        rows = join_lookup(table.read(files), urls, ["url"], "left_anti").drop("trade_month").unionByName(rows)
+    written = table.write(table.arrange(rows))
+    spans = table.read(written).groupBy("url").agg(F.collect_set(F.struct("trade_date"))["trade_date"].alias("days"))
+    table.commit(written, files, versions.select("url", "version").join(spans, "url", "left"), batches)
 
 
 def ingest_archives(
@@ -86,7 +107,8 @@ def ingest_archives(
     """Keep in ``table``, for each URL, the ticks of its latest usable archive, in whatever order they come.
 
     The table needs the source column :data:`SOURCE_URL`. A new URL is a plain append; a republished one
-    rewrites just the files that hold its old rows. Unusable responses go to ``ledger``.
+    rewrites just the files that hold its old rows, sought on the days that its receipt names. Unusable
+    responses go to ``ledger``.
     """
 
     def ingest(batch: DataFrame, batches: Batches) -> None:

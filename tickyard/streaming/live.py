@@ -141,6 +141,9 @@ class TradeReactions:
 
     Both streams are reduced to one stored row per contract and second, and matched by a sliding window
     over those. A join of the ticks themselves would pair every trade of a burst with every quote.
+
+    A batch reads the time blocks around its ticks and appends new versions of just the seconds that it changes.
+    Every measure can move only one way, so the latest version of a second is the extreme of all its versions.
     """
 
     _SCHEMA = (
@@ -149,17 +152,28 @@ class TradeReactions:
     )
 
     def __init__(self, spark: SparkSession, path: str, reach_seconds: int = 10):
-        self.table = DatedTable(spark, path, self._SCHEMA, ("trade_date", *CONTRACT, "log_time"))
+        self.table = DatedTable(spark, path, self._SCHEMA, ("trade_date", "log_time", *CONTRACT))
         self.reach_seconds = reach_seconds
 
     def follow(self, trade_ticks: DataFrame, quote_ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume matching the trades of one stream with the bids and asks of another."""
         both = trades(trade_ticks).unionByName(sound_ticks(quote_ticks, BID, ASK))
-        return start_merging(both, self.table, "reactions", self._summarise, self._merge, interval)
+        return start(both, self.table, "reactions", self._append_changes, interval)
 
     def read(self) -> DataFrame:
         """The matches as they stand."""
-        return self.table.read().where("trade_volume > 0").drop("own_quotes", "bid", "ask", "trade_month")
+        return self._latest(self.table.read().where("trade_volume > 0")).drop("own_quotes", "bid", "ask")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        measures = (name for name in self.table.schema.names if name not in CONTRACT_SECOND)
+        extremes = ((F.min if name.endswith("ask") else F.max)(name).alias(name) for name in measures)
+        return versions.groupBy(*CONTRACT_SECOND).agg(*extremes)
+
+    def _append_changes(self, batch: DataFrame, batches: Batches) -> None:
+        stored = self._latest(self.table.read_around(batch, self.reach_seconds))
+        arrived = self._summarise(batch).withColumn("is_new", F.lit(True))
+        merged = self._merge(stored.unionByName(arrived, allowMissingColumns=True))
+        self.table.append(merged.where("is_changed"), batches=batches)
 
     def _summarise(self, ticks: DataFrame) -> DataFrame:
         is_trade = F.col("msg_code") == TRADE
@@ -170,17 +184,20 @@ class TradeReactions:
         )
 
     def _merge(self, parts: DataFrame) -> DataFrame:
-        following = Window.partitionBy(*CONTRACT_DAY).orderBy("second").rangeBetween(1, self.reach_seconds)
+        day = Window.partitionBy(*CONTRACT_DAY).orderBy("second")
+        following = day.rangeBetween(1, self.reach_seconds)
         seconds = parts.groupBy(*CONTRACT_SECOND).agg(
             F.sum("trade_volume").alias("trade_volume"),
             F.sum("own_quotes").alias("own_quotes"),
             F.max("bid").alias("bid"),
             F.min("ask").alias("ask"),
+            F.bool_or("is_new").alias("is_new"),
         )
         return seconds.withColumn("second", second_of_day()).withColumns(
             {
                 "n_quotes": F.coalesce(F.sum("own_quotes").over(following), F.lit(0)),
                 "best_bid": F.max("bid").over(following),
                 "best_ask": F.min("ask").over(following),
+                "is_changed": F.bool_or("is_new").over(day.rangeBetween(0, self.reach_seconds)),
             }
         )
