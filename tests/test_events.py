@@ -1,7 +1,8 @@
 """Searching days in parallel finds exactly the events of a sequential scan."""
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import naive
@@ -35,12 +36,19 @@ def test_events_equal_a_sequential_scan(spark, data_dir):
     assert_same_rows(queries.price_move_events(spark, data_dir), expected)
 
 
+@settings(deadline=None)
 @given(steps=st.lists(st.integers(-4, 4), min_size=1, max_size=200), entry=st.integers(980, 1020))
-def test_no_event_is_missed_whatever_the_day_is_entered_with(steps, entry):
-    prices = 1000.0 + np.cumsum(steps)
-    assert set(scan(list(prices), entry)) <= set(events.possible_events(prices, 200))
+def test_a_day_is_mapped_rightly_whatever_it_is_entered_with(steps, entry):
+    prices = (1000.0 + np.cumsum(steps)).tolist()
+    days = pa.array([[5.0, 2000.0], prices, [1.0]], pa.list_(pa.float32()))
+    routes, found = events.day_routes(days, 200)[1].as_py(), scan(prices, entry)
+    entries = [way for way in routes["entries"] if abs(way["price"] - entry) * 200 >= entry]
+    assert bool(entries) == bool(found)
+    if found:
+        assert list(entries[0].values()) == [found[0], prices[found[0]], prices[found[-1]], len(found)]
+        assert [routes["steps"][position] for position in found] == [*np.diff(found), 0]
 
 
 def test_few_points_of_a_full_day_remain():
     prices = 4000.0 + np.cumsum(np.random.default_rng(0).choice([-0.25, 0, 0.25], 86_400))
-    assert len(events.possible_events(prices, 200)) < 1000
+    assert len(events.day_routes(pa.array([prices.tolist()], pa.list_(pa.float32())), 200)[0]["entries"]) < 1000

@@ -3,7 +3,7 @@
 import math
 from datetime import date, timedelta
 from itertools import product
-from statistics import NormalDist, fmean
+from statistics import NormalDist, fmean, median
 
 import numpy as np
 import pytest
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests import naive
 from tests.support import as_dicts, assert_same_rows, frame, run_sql
+from tickyard.functions.black76 import erfc, implied_vol, time_value
 from tickyard.market import sql
-from tickyard.models import direction, garch, queries, surface, unusual, volume
+from tickyard.models import direction, factors, garch, queries, surface, unusual, volume
 from tickyard.models.queries import SPLIT_DATE
 from tickyard.schema import CONTRACT_DAY
 from tickyard.sources.catalog import read_tables
@@ -47,6 +48,34 @@ def test_implied_volatility_reprices_the_options(spark, data_dir):
     assert_same_rows(rows, expected)
 
 
+def test_erfc_is_accurate_in_both_tails():
+    points = np.append(np.linspace(-8, 26, 5001), [0, 1e-12, 2 * math.pi])
+    assert erfc(points) == pytest.approx([math.erfc(x) for x in points], rel=1e-12, abs=0)
+
+
+def test_the_solver_recovers_volatilities_near_and_far_from_the_money():
+    grid = product(np.geomspace(40, 250, 15), (1 / 365, 0.1, 3), np.geomspace(0.011, 4.9, 15))
+    strike, years, vol = np.array(list(grid)).T
+    future = np.full(len(vol), 100.0)
+    value = time_value(future, strike, years, vol)
+    assert implied_vol(future, strike, years, value)[value > 1e-4] == pytest.approx(vol[value > 1e-4], rel=1e-8)
+
+
+def test_surfaces_follow_the_observed_volatilities_and_mark_the_rest(spark, sample_dir):
+    month = ("comm", "trade_date", "mth_code", "contract_year")
+    smiles = naive.grouped(as_dicts(queries.volatility_surface(spark, sample_dir)), *month)
+    solved = as_dicts(queries.implied_volatility(spark, sample_dir).where("implied_vol IS NOT NULL"))
+    errors = []
+    for key, options in naive.grouped(solved, *month).items():
+        fit, strikes = smiles[key][0], [math.log(row["strike"] / row["future_price"]) for row in options]
+        variances = surface.total_variance(np.array(strikes), fit["theta"], fit["rho"], fit["eta"])
+        errors += list(abs(np.sqrt(variances * 365 / fit["days_left"]) - [row["implied_vol"] for row in options]))
+        for point in smiles[key]:
+            assert point["converged"]
+            assert point["is_extrapolated"] != (min(strikes) <= point["log_moneyness"] <= max(strikes))
+    assert median(errors) < 0.01
+
+
 def test_surfaces_are_free_of_arbitrage(spark, data_dir):
     points = as_dicts(queries.volatility_surface(spark, data_dir))
     solved = queries.implied_volatility(spark, data_dir).where("implied_vol IS NOT NULL")
@@ -67,7 +96,7 @@ def test_surface_fit_recovers_a_smile_despite_a_mistyped_price():
     k, years = (np.array(axis) for axis in zip(*product(np.linspace(-0.2, 0.2, 9), (0.1, 0.3, 0.8))))
     truth = np.sqrt(surface.total_variance(k, 0.09 * years, -0.4, 0.6) / years)
     quoted = np.where(np.arange(len(k)) == 4, 3.0, truth)
-    rho, eta, theta, _ = surface.fit_surface(k, years, quoted)
+    rho, eta, theta, *_ = surface.fit_surface(k, years, quoted)
     assert np.sqrt(surface.total_variance(k, theta, rho, eta) / years) == pytest.approx(truth, abs=0.01)
 
 
@@ -117,6 +146,19 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir):
             assert row["variance_share"] == pytest.approx(values[-number] / sum(values), abs=1e-9)
 
 
+@pytest.mark.parametrize(("n_comms", "n_days", "rank"), [(9000, 12, 12), (150, 300, 150), (3, 12, 1), (2, 12, 0)])
+def test_factors_of_wide_long_and_flat_tables(spark, n_comms, n_days, rank):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(n_comms, rank)) @ rng.normal(size=(rank, n_days))
+    rows = [(f"{c:04}", date(2025, 1, 1) + timedelta(days=d), value) for (c, d), value in np.ndenumerate(matrix)]
+    found = factors.return_factors(frame(spark, rows, "comm string, trade_date date, daily_return double")).toPandas()
+    loadings = found.pivot(index="comm", columns="factor_no", values="loading").to_numpy()
+    centred = matrix - matrix.mean(axis=1, keepdims=True)
+    variances = np.linalg.svd(centred, compute_uv=False)[:3] ** 2
+    assert loadings.T @ loadings == pytest.approx(np.eye(len(variances)), abs=1e-8)
+    assert centred @ (centred.T @ loadings) == pytest.approx(loadings * variances, abs=1e-8 * (1 + variances[0]))
+
+
 def test_direction_model_is_no_worse_than_the_last_change(spark, data_dir):
     examples = run_sql(
         data_dir,
@@ -211,11 +253,12 @@ def test_unusual_days_rank_every_open_day_of_each_listed_commodity(spark, data_d
     open_days = run_sql(
         data_dir,
         f"""WITH {sql.SOUND} SELECT comm, trade_date, count(*) AS n_messages FROM sound JOIN commodities USING (comm)
-            WHERE msg_code IN ('T', 'B', 'A') AND isodow(trade_date) < 6 AND year(trade_date) > 1970
+            WHERE msg_code IN ('T', 'B', 'A') AND isodow(trade_date) < 6
               AND trade_date NOT IN (SELECT holiday_date FROM holidays) GROUP BY ALL""",
     )
     rows = as_dicts(queries.unusual_trading_days(spark, data_dir))
     assert_same_rows([{name: row[name] for name in open_days.column_names} for row in rows], open_days)
+    assert all(row["is_thin"] for row in rows if row["trade_date"].year == 1970)
     for days in naive.grouped(rows, "comm").values():
         days.sort(key=lambda row: row["day_rank"])
         assert [row["day_rank"] for row in days] == list(range(1, len(days) + 1))

@@ -101,6 +101,9 @@ def test_sample_depends_on_the_seed_but_not_on_how_files_are_split(spark, tmp_pa
         rows = spark.read.parquet(str(tmp_path))
         assert rows.rdd.getNumPartitions() > 3
         assert_same_rows(sampling.stratified_sample(rows, ["comm"]), first)
+    rows.orderBy(F.desc("volume")).repartition(3).write.parquet(str(tmp_path / "_rewritten" / "ticks"))
+    rewritten = spark.read.parquet(str(tmp_path / "_rewritten" / "ticks"))
+    assert_same_rows(sampling.stratified_sample(rewritten, ["comm"]), first)
     other = as_dicts(sampling.stratified_sample(rows, ["comm"], seed=1))
     assert {row["volume"] for row in other} != {row["volume"] for row in first}
 

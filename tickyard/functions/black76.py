@@ -6,7 +6,23 @@ import numpy as np
 
 LOWEST_VOL, HIGHEST_VOL = 0.01, 5.0
 
-_erfc = np.vectorize(math.erfc, otypes=[float])
+_STEP = 0.5
+_NODES = (np.arange(13) + 0.5) * _STEP
+_TOLERANCE = 1e-12
+
+
+def erfc(x: np.ndarray) -> np.ndarray:
+    """The complementary error function, with full relative precision far into its tail.
+
+    The midpoint rule is applied to ``2x/pi * exp(-x^2) * integral of exp(-t^2) / (t^2 + x^2)``, and corrected
+    for the integrand's pole (Chiarella and Reichel, 1968).
+    """
+    size = np.abs(x)
+    square = size * size
+    integral = _STEP * sum(math.exp(-node * node) / (node * node + square) for node in _NODES)
+    decay = np.exp(-2 * math.pi / _STEP * size)
+    tail = 2 / math.pi * size * np.exp(-square) * integral + (size < math.pi / _STEP) * 2 * decay / (1 + decay)
+    return np.where(x < 0, 2 - tail, tail)
 
 
 def time_value(future: np.ndarray, strike: np.ndarray, years: np.ndarray, vol: np.ndarray) -> np.ndarray:
@@ -18,15 +34,34 @@ def time_value(future: np.ndarray, strike: np.ndarray, years: np.ndarray, vol: n
     low, high = np.minimum(future, strike), np.maximum(future, strike)
     distance = np.log(high / low) / spread
     root_two = math.sqrt(2)
-    return (low * _erfc((distance - spread / 2) / root_two) - high * _erfc((distance + spread / 2) / root_two)) / 2
+    return (low * erfc((distance - spread / 2) / root_two) - high * erfc((distance + spread / 2) / root_two)) / 2
+
+
+def vega(future: np.ndarray, strike: np.ndarray, years: np.ndarray, vol: np.ndarray) -> np.ndarray:
+    """The slope of :func:`time_value` in the volatility."""
+    spread = vol * np.sqrt(years)
+    return future * np.sqrt(years / (2 * math.pi)) * np.exp(-((np.log(future / strike) / spread + spread / 2) ** 2) / 2)
 
 
 def implied_vol(future: np.ndarray, strike: np.ndarray, years: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The volatility at which :func:`time_value` is ``target``, by bisection. NaN if it is out of range."""
+    """The volatility at which :func:`time_value` is ``target``. NaN if it is out of range.
+
+    Newton's method runs on the logarithm of the value, inside a bracket. A step that leaves the bracket, or
+    is not half as short as the one before, gives way to bisection.
+    """
     low, high = np.full(len(target), LOWEST_VOL), np.full(len(target), HIGHEST_VOL)
     in_range = (time_value(future, strike, years, low) <= target) & (target <= time_value(future, strike, years, high))
-    for _ in range(44):
-        middle = (low + high) / 2
-        too_low = time_value(future, strike, years, middle) < target
-        low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
-    return np.where(in_range, (low + high) / 2, np.nan)
+    vols, steps, unsolved = np.where(in_range, 0.4, np.nan), high - low, np.flatnonzero(in_range)
+    while len(unsolved):
+        vol, wanted = vols[unsolved], target[unsolved]
+        option = future[unsolved], strike[unsolved], years[unsolved], vol
+        value = time_value(*option)
+        low[unsolved] = below = np.where(value < wanted, vol, low[unsolved])
+        high[unsolved] = above = np.where(value < wanted, high[unsolved], vol)
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            newton = vol + np.log(wanted / value) * value / vega(*option)
+        is_safe = (below <= newton) & (newton <= above) & (2 * np.abs(newton - vol) <= steps[unsolved])
+        vols[unsolved] = np.where(is_safe, newton, (below + above) / 2)
+        steps[unsolved] = np.abs(vols[unsolved] - vol)
+        unsolved = unsolved[steps[unsolved] > _TOLERANCE]
+    return vols

@@ -2,45 +2,104 @@
 
 Each event depends on the one before, so the search looks sequential over a contract's whole history. Most
 of it need not be. Whatever price a day is entered with, its first event is a new high or low of that day,
-and every later one follows from the first. So all days are searched in parallel for the few points that
-could be events at all. Scanning only those in order gives exactly the events of the full series.
+and every later one follows from the first. So each day is reduced, in parallel, to a map from those entries
+to the price it is left with. Chaining the maps takes one step per day, and the days then spell out their
+events in parallel again.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.market.ticks import futures_trades
 from tickyard.schema import CONTRACT, CONTRACT_DAY
-from tickyard.workspace import ship_package
+from tickyard.workspace import materialize, ship_package
 
+_POINTS_PER_SLICE = 250_000
+_ENTRY_FIELDS = ("position", "price", "exit_price", "n_events")
+_ENTERED = "day_id long, first long, n_before long, entry_price double"
+_ROUTES = "steps array<int>, entries array<struct<position: int, price: float, exit_price: float, n_events: int>>"
 
-def _next_event(prices: np.ndarray, index: int, one_part_in: float) -> int | None:
-    """The first later point far enough from ``index``, sought in growing stretches."""
-    start, width = index + 1, 64
-    while start < len(prices):
-        moved = np.abs(prices[start : start + width] - prices[index]) * one_part_in >= prices[index]
-        if moved.any():
-            return start + int(moved.argmax())
-        start, width = start + width, 4 * width
-    return None
 
+def next_events(prices: np.ndarray, stops: np.ndarray, one_part_in: float) -> np.ndarray:
+    """For each point, the first later one that is far enough from it, or else its entry in ``stops``.
 
-def possible_events(prices: np.ndarray, one_part_in: float) -> np.ndarray:
-    """The positions in one day's prices that are an event for some price of the event before that day."""
-    prices = prices.astype(np.float64)
-    highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
-    possible = np.ones(len(prices), dtype=bool)
-    possible[1:] = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
-    if (highs[-1] - lows[-1]) * one_part_in >= lows[-1]:
-        for index in np.flatnonzero(possible):
-            while (index := _next_event(prices, index, one_part_in)) is not None and not possible[index]:
-                possible[index] = True
-    return np.flatnonzero(possible).astype(np.int32)
+    All points search at once, skipping ever shorter stretches whose extremes are too close.
+    """
+    found, own = np.arange(1, len(prices) + 1), prices.astype(np.float64)
+    extremes = [(1, prices, prices)]
+    while 2 * extremes[-1][0] <= (stops - found).max(initial=0):
+        width, highs, lows = extremes[-1]
+        extremes.append((2 * width, np.maximum(highs[:-width], highs[width:]), np.minimum(lows[:-width], lows[width:])))
+    for width, highs, lows in reversed(extremes):
+        reach = np.maximum(highs.take(found, mode="clip") - own, own - lows.take(found, mode="clip"))
+        found += width * ((found + width <= stops) & (reach * one_part_in < own))
+    return found
+
+
+def day_routes(days: pa.Array, one_part_in: float) -> pa.Array:
+    """Map out each day, given as a list of positive 32-bit prices.
+
+    ``steps`` leads from each point to the next event, and is 0 if there is none. ``entries`` are the points that
+    can be the day's first event, each with the number of events from there on and the price of the last.
+    """
+    prices, lengths = days.flatten().to_numpy(), pc.list_value_length(days).to_numpy()
+    bounds = np.append(0, np.cumsum(lengths))
+    day, own = np.repeat(np.arange(len(days)), lengths), np.arange(len(prices))
+    following = next_events(prices, bounds[day + 1], one_part_in)
+    last = np.where(following < bounds[day + 1], following, own)
+    steps, n_later = (last - own).astype(np.int32), (last != own).astype(np.int32)
+    while (last[last] != last).any():
+        n_later, last = n_later + n_later[last], last[last]
+
+    # Positive floats order like their bits, so with the day on top one running maximum serves all days.
+    ranks = prices.view(np.int32).astype(np.int64)
+    high, low = (np.diff(np.maximum.accumulate((day << 33) + side), prepend=-(1 << 33)) > 0 for side in (ranks, -ranks))
+    at = np.flatnonzero(high | low)
+    fields = [(at - bounds[day[at]]).astype(np.int32), prices[at], prices[last[at]], n_later[at] + 1]
+    entries = pa.StructArray.from_arrays(fields, _ENTRY_FIELDS)
+    columns = [
+        pa.ListArray.from_arrays(bounds.astype(np.int32), steps),
+        pa.ListArray.from_arrays(np.searchsorted(at, bounds).astype(np.int32), entries),
+    ]
+    return pa.StructArray.from_arrays(columns, ["steps", "entries"])
+
+
+def _chain_days(batches: Iterator[pa.RecordBatch], one_part_in: float) -> Iterator[pa.RecordBatch]:
+    """Go through each contract's days in order, and note where those with an event are entered."""
+    price, n_before = 0.0, 0
+    for batch in batches:
+        entries = batch["entries"].flatten()
+        positions, prices, exit_prices, counts = (entries.field(name).to_numpy() for name in _ENTRY_FIELDS)
+        bounds = np.append(0, np.cumsum(pc.list_value_length(batch["entries"]).to_numpy()))
+        prices, entered = prices.astype(np.float64), []
+        for row, opens_series in enumerate(batch["opens_series"].to_pylist()):
+            if opens_series:
+                price, n_before = 0.0, 0
+            moved = np.abs(prices[bounds[row] : bounds[row + 1]] - price) * one_part_in >= price
+            if moved[first := moved.argmax()]:
+                entry = bounds[row] + first
+                entered.append((row, int(positions[entry]), n_before, price))
+                price, n_before = float(exit_prices[entry]), n_before + int(counts[entry])
+        if entered:
+            rows, *notes = map(pa.array, zip(*entered))
+            yield pa.record_batch([batch["day_id"].take(rows), *notes], ["day_id", "first", "n_before", "entry_price"])
+
+
+def _event_positions(steps: pa.Array, firsts: pa.Array) -> pa.Array:
+    """Follow the steps of all days at once, from each one's first event."""
+    flat, bounds = steps.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(steps).to_numpy()))
+    is_event, at = np.zeros(len(flat), bool), bounds[:-1] + firsts.to_numpy()
+    while len(at):
+        is_event[at] = True
+        at = (at + flat[at])[flat[at] > 0]
+    events = np.flatnonzero(is_event)
+    offsets = np.searchsorted(events, bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, (events - np.repeat(bounds[:-1], np.diff(offsets))).astype(np.int32))
 
 
 def price_move_events(ticks: DataFrame, one_part_in: float = 200) -> DataFrame:
@@ -50,39 +109,38 @@ def price_move_events(ticks: DataFrame, one_part_in: float = 200) -> DataFrame:
     """
     ship_package(ticks.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def candidates(days: pd.Series) -> pd.Series:
-        return pd.Series([possible_events(prices, one_part_in) for prices in days])
-
-    def keep_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = 0.0
-        for batch in batches:
-            events = []
-            points = zip(batch["opens_series"].to_pylist(), batch["price"].to_pylist())
-            for row, (opens_series, price) in enumerate(points):
-                if opens_series or abs(price - last) * one_part_in >= last:
-                    events.append(row)
-                    last = price
-            yield batch.take(pa.array(events, pa.int64()))
-
-    history = Window.partitionBy(*CONTRACT).orderBy("trade_date", "log_time")
-    possible = (
+    @F.arrow_udf(_ROUTES)
+    def routes(days: pa.Array) -> pa.Array:
+        _, cuts = np.unique(np.cumsum(pc.list_value_length(days).to_numpy()) // _POINTS_PER_SLICE, return_index=True)
+        return pa.concat_arrays([day_routes(days[a:b], one_part_in) for a, b in zip(cuts, [*cuts[1:], len(days)])])
+
+    days = materialize(
         futures_trades(ticks)
         .groupBy(*CONTRACT_DAY, "log_time")
         .agg(F.max("price").alias("price"))
         .groupBy(*CONTRACT_DAY)
         .agg(F.sort_array(F.collect_list(F.struct("log_time", "price"))).alias("points"))
-        .withColumn("positions", candidates("points.price"))
-        .select(*CONTRACT_DAY, F.inline(F.transform("positions", lambda position: F.get("points", position))))
-        .withColumn("opens_series", F.row_number().over(history) == 1)
-        .sortWithinPartitions(*CONTRACT, "trade_date", "log_time")
+        .withColumns({"routes": routes("points.price"), "day_id": F.monotonically_increasing_id()})
+    )
+    opens_series = F.row_number().over(Window.partitionBy(*CONTRACT).orderBy("trade_date")) == 1
+    entered = (
+        days.select(*CONTRACT_DAY, "day_id", "routes.entries", opens_series.alias("opens_series"))
+        .sortWithinPartitions(*CONTRACT_DAY)
+        .mapInArrow(lambda batches: _chain_days(batches, one_part_in), _ENTERED)
     )
-    change = F.col("price") - F.lag("price").over(history)
-    return possible.mapInArrow(keep_events, possible.schema).select(
-        *CONTRACT,
-        (F.row_number().over(history) - 1).cast("long").alias("event_no"),
-        "trade_date",
-        "log_time",
-        "price",
-        F.coalesce(F.signum(change).cast("int"), F.lit(0)).alias("direction"),
+    positions = F.arrow_udf(_event_positions, "array<int>")("routes.steps", "first")
+    before = F.coalesce(F.get("events", F.col("index") - 1)["price"], F.col("entry_price"))
+    event_no = F.col("n_before") + F.col("index")
+    return (
+        days.join(entered, "day_id")
+        .withColumn("positions", positions)
+        .withColumn("events", F.transform("positions", lambda position: F.get("points", position)))
+        .select("*", F.posexplode_outer("events").alias("index", "event"))
+        .select(
+            *CONTRACT,
+            event_no.alias("event_no"),
+            "trade_date",
+            "event.*",
+            F.when(event_no > 0, F.signum(F.col("event.price") - before)).otherwise(0).cast("int").alias("direction"),
+        )
     )

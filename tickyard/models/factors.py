@@ -1,19 +1,24 @@
-"""The principal components of daily commodity returns."""
+"""The principal components of daily commodity returns.
+
+The covariance matrix has a row for every commodity, so it is never formed. Its dual has the same eigenvalues
+and a row for every day, which the calendar bounds. A block Krylov iteration finds the dual's leading
+eigenvectors from products with it, and each product is summed over the commodities in tasks.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickyard.workspace import empty_frame, materialize
-
-# MLlib sums the covariance matrix over the cluster but decomposes it in one place: 512 MB at this width.
-MAX_COMMODITIES = 8192
+from tickyard.workspace import empty_frame, materialize, materialize_with, ship_package
 
 _LOADINGS = "comm string, factor_no int, loading double, variance_share double"
+_BLOCK = 64
+_TOLERANCE = 1e-12
 
 
 def return_factors(returns: DataFrame, n_factors: int = 3, min_returns: int = 10) -> DataFrame:
@@ -21,28 +26,87 @@ def return_factors(returns: DataFrame, n_factors: int = 3, min_returns: int = 10
 
     A missing return counts as zero. Every factor is signed so that its largest loading is positive.
     """
-    spark, returns = returns.sparkSession, materialize(returns)
-    eligible = returns.groupBy("comm").count().where(F.col("count") >= min_returns)
-    comms = sorted(row.comm for row in eligible.take(MAX_COMMODITIES + 1))
-    if len(comms) > MAX_COMMODITIES:
-        raise ValueError(f"cannot decompose the covariance of more than {MAX_COMMODITIES} commodities")
-    if not comms:
+    spark = returns.sparkSession
+    ship_package(spark)
+    points = F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return")).alias("points")
+    eligible = returns.groupBy("comm").agg(points).where(F.size("points") >= min_returns)
+    series, found = materialize_with(eligible, n_comms=F.count("*"))
+    if not found["n_comms"]:
         return empty_frame(spark, StructType.fromDDL(_LOADINGS))
+    n_factors = min(n_factors, found["n_comms"])
+    days = np.sort(series.select(F.explode("points.day")).distinct().toArrow().column(0).to_numpy())
+    variances, directions, total = _leading_directions(series, days, n_factors)
+    weights = directions / np.sqrt(variances)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(_centred(batch, days) @ weights)
+            yield pa.record_batch({"comm": batch["comm"], "loadings": pa.array(rows, pa.list_(pa.float64()))})
 
-    in_order = F.transform(F.lit(comms), lambda comm: F.coalesce(F.try_element_at("by_comm", comm), F.lit(0.0)))
-    days = (
-        returns.where(F.col("comm").isin(comms))
-        .groupBy("trade_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("comm", "daily_return"))).alias("by_comm"))
-        .select(array_to_vector(in_order).alias("returns"))
+    loadings = materialize(series.mapInArrow(project, "comm string, loadings array<double>"))
+    if len(variances) < n_factors:
+        loadings = _with_idle_factors(loadings, n_factors)
+    entries = loadings.select("comm", F.posexplode("loadings").alias("index", "loading"))
+    largest = dict(entries.groupBy("index").agg(F.max(F.struct(F.abs("loading"), "loading"))["loading"]).collect())
+    signs = F.lit([float(np.sign(largest[index])) for index in range(n_factors)])
+    explained = F.lit([*variances.tolist(), *[0.0] * n_factors])
+    return entries.select(
+        "comm",
+        (F.col("index") + 1).alias("factor_no"),
+        (F.col("loading") * F.get(signs, "index")).alias("loading"),
+        F.try_divide(F.get(explained, "index"), F.lit(total)).alias("variance_share"),
     )
-    model = PCA(k=min(n_factors, len(comms)), inputCol="returns").fit(days)
-    factors = model.pc.toArray().T
-    signs = np.sign(np.take_along_axis(factors, np.abs(factors).argmax(axis=1, keepdims=True), axis=1))
-    loadings = {
-        "comm": comms * len(factors),
-        "factor_no": np.repeat(np.arange(1, len(factors) + 1), len(comms)),
-        "loading": (factors * signs).ravel(),
-        "variance_share": np.repeat(model.explainedVariance.toArray(), len(comms)),
-    }
-    return spark.createDataFrame(pa.table(loadings), _LOADINGS)
+
+
+def _centred(series: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
+    """A row of returns for each commodity, less its mean."""
+    points, matrix = series["points"].flatten(), np.zeros((len(series), len(days)))
+    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["points"]).to_numpy())
+    matrix[rows, np.searchsorted(days, points.field("day").to_numpy())] = points.field("daily_return").to_numpy()
+    return matrix - matrix.mean(axis=1, keepdims=True)
+
+
+def _dual_product(series: DataFrame, days: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, float]:
+    """The dual matrix times ``block``, and the dual's trace."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(block.size + 1)
+        for batch in batches:
+            matrix = _centred(batch, days)
+            sums += np.append(matrix.T @ (matrix @ block), np.square(matrix).sum())
+        yield pa.record_batch({"cell": np.arange(len(sums)), "part": sums})
+
+    parts = series.mapInArrow(multiply, "cell long, part double")
+    sums = parts.groupBy("cell").sum("part").toArrow().sort_by("cell").column(1).to_numpy()
+    return sums[:-1].reshape(block.shape), float(sums[-1])
+
+
+def _leading_directions(series: DataFrame, days: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Up to ``count`` positive eigenvalues of the dual with their vectors, and the sum of all eigenvalues.
+
+    The basis grows by the residuals of its best vectors, so at the latest it ends when it spans all days.
+    """
+    width = min(len(days), _BLOCK + count)
+    basis = images = np.empty((len(days), 0))
+    fresh = np.random.default_rng(0).standard_normal((len(days), width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, fresh])).Q[:, basis.shape[1] :]
+        image, total = _dual_product(series, days, block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        values, vectors = np.linalg.eigh(basis.T @ images)
+        values, vectors = values[::-1][:width], vectors[:, ::-1][:, :width]
+        fresh = images @ vectors - basis @ vectors * values
+        if basis.shape[1] == len(days) or np.abs(fresh[:, :count]).max() <= _TOLERANCE * total:
+            positive = np.flatnonzero(values[:count] > _TOLERANCE * total)
+            return values[positive], basis @ vectors[:, positive], total
+
+
+def _with_idle_factors(loadings: DataFrame, n_factors: int) -> DataFrame:
+    """Add factors without variance. Any unit vectors at right angles to the others will do."""
+    first = loadings.orderBy("comm").take(n_factors)
+    known = np.array([row.loadings for row in first], float)
+    spare = np.linalg.qr(known, mode="complete").Q[:, known.shape[1] :]
+    extra = F.lit([0.0] * spare.shape[1])
+    for row, values in zip(first, spare.tolist()):
+        extra = F.when(F.col("comm") == row.comm, F.lit(values)).otherwise(extra)
+    return loadings.withColumn("loadings", F.concat("loadings", extra))

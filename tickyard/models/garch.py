@@ -12,6 +12,7 @@ from tickyard.workspace import ship_package
 _FIT_COLUMNS = ("omega", "alpha", "beta", "log_likelihood", "next_vol")
 _MAX_PERSISTENCE = 0.999
 _MIN_OMEGA_SHARE = 1e-6
+_LONGEST_STEP, _SHORTEST_STEP, _LEAST_GAIN = 0.05, 1e-5, 1e-6
 
 
 def _likelihoods(squares: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,13 +31,15 @@ def fit_garch(returns: np.ndarray) -> tuple[float, ...]:
     squares = np.square(returns)
     grid = [(1 - (a + b) / 20, a / 20, b / 20) for a, b in product(range(20), repeat=2) if a + b < 20]
     moves = np.array(list(product((0, -1, 1, -0.25, 0.25), repeat=3)))
-    candidates, step = np.array(grid), 0.05
-    for _ in range(40):
+    candidates, step, reached = np.array(grid), _LONGEST_STEP, -np.inf
+    while True:
         totals, variances = _likelihoods(squares, candidates)
         winner = totals.argmax()
         share, alpha, beta = best = candidates[winner]
-        step /= 4 if winner == 0 else 1
-        if step < 1e-5:
+        # The likelihood is bounded, so gains run out and the step must shrink to its tolerance.
+        step = min(1.5 * step, _LONGEST_STEP) if totals[winner] > reached + _LEAST_GAIN else step / 4
+        reached = totals[winner]
+        if step < _SHORTEST_STEP:
             break
         candidates = np.maximum(best + step * moves, (_MIN_OMEGA_SHARE, 0, 0))
         candidates = candidates[candidates[:, 1] + candidates[:, 2] <= _MAX_PERSISTENCE]

@@ -1,5 +1,7 @@
 """Typical ways in which a day's volume is spread over the hours, found by k-means."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ HOURS = 24
 
 Centres = dict[int, list[float]]
 
+log = logging.getLogger(__name__)
+
 
 def daily_shapes(ticks: DataFrame, commodities: DataFrame) -> DataFrame:
     """For each listed commodity and traded day, the ``volumes`` of the 24 hours and their shares, ``shape``."""
@@ -73,19 +77,21 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 4, tolerance: float = 0.
 
     Lloyd's algorithm starts from grouping by the busiest part of the day, which MLlib's k-means cannot be
     given. That makes the result repeatable and never worse than this plain rule. It stops once no more than
-    ``tolerance`` of the days would change cluster.
+    ``tolerance`` of the days would change cluster, and warns if ``max_steps`` end it first.
     """
     if n_clusters < 1 or HOURS % n_clusters:
         raise ValueError("n_clusters must divide the 24 hours")
     shapes = materialize(shapes)
     cluster = _busiest_part(n_clusters)
     centres, _ = _regroup(shapes, cluster, cluster)
-    for _ in range(max_steps if centres else 0):
+    for step in range(max_steps if centres else 0):
         nearest = _nearest(_fill_empty(shapes, centres, n_clusters))["cluster_no"]
         new_centres, moved = _regroup(shapes, nearest, cluster)
         if moved <= tolerance and len(new_centres) <= len(centres):
             break
         cluster, centres = nearest, new_centres
+        if step + 1 == max_steps:
+            log.warning("k-means did not settle in %d steps: %.1f%% of the days still moved", max_steps, 100 * moved)
     return shapes.withColumn("cluster_no", cluster).select(
         "comm",
         "trade_date",

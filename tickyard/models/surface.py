@@ -20,6 +20,7 @@ LOG_MONEYNESS = (-0.2, -0.15, -0.1, -0.05, 0.0, 0.05, 0.1, 0.15, 0.2)
 
 _NOISE_VOL = 0.02
 _FLAT_PREFERENCE = 0.05
+_TOLERANCE, _MAX_PASSES = 1e-4, 200
 
 
 def total_variance(k, theta, rho, eta):
@@ -38,11 +39,12 @@ def _non_decreasing(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return fitted
 
 
-def fit_surface(k: np.ndarray, years: np.ndarray, vols: np.ndarray) -> tuple[float, float, np.ndarray, float]:
-    """Fit one day's options; return ``rho``, ``eta``, each option's ``theta`` and the median error.
+def fit_surface(k: np.ndarray, years: np.ndarray, vols: np.ndarray) -> tuple[float, float, np.ndarray, float, bool]:
+    """Fit one day's options; return ``rho``, ``eta``, each option's ``theta``, the median error and success.
 
     All shapes of a grid are fitted at once. Errors are weighed as Cauchy noise, so a mistyped price barely
     bends the surface, and a slight preference for flatness settles days with too few strikes to show a smile.
+    Success means that the best shape's levels have stopped moving.
     """
     rho, reach = (axis.reshape(-1, 1) for axis in np.meshgrid(np.arange(-9, 10) / 10, np.linspace(0, 1, 13) ** 2))
     eta = reach * 2 / (1 + np.abs(rho))
@@ -54,26 +56,30 @@ def fit_surface(k: np.ndarray, years: np.ndarray, vols: np.ndarray) -> tuple[flo
     def model() -> np.ndarray:
         return np.sqrt(total_variance(k, np.exp(log_theta)[:, expiry], rho, eta) / years)
 
-    for _ in range(4):
-        fitted = model()
+    fitted = model()
+    for _ in range(_MAX_PASSES):
         trust = 1 / (1 + ((vols - fitted) / _NOISE_VOL) ** 2)
         step = (trust * 2 * np.log(vols / fitted)) @ member / (trust @ member)
-        log_theta = _non_decreasing(log_theta + step, trust @ member)
-    errors = vols - model()
-    loss = np.log1p((errors / _NOISE_VOL) ** 2).sum(axis=1) + _FLAT_PREFERENCE * (reach + rho**2).ravel()
-    best = loss.argmin()
-    return rho[best, 0], eta[best, 0], np.exp(log_theta[best, expiry]), np.median(np.abs(errors[best]))
+        before, log_theta = log_theta, _non_decreasing(log_theta + step, trust @ member)
+        fitted = model()
+        loss = np.log1p(((vols - fitted) / _NOISE_VOL) ** 2).sum(axis=1) + _FLAT_PREFERENCE * (reach + rho**2).ravel()
+        best = loss.argmin()
+        if converged := bool(np.abs(log_theta - before)[best].max() < _TOLERANCE):
+            break
+    error = np.median(np.abs(vols - fitted[best]))
+    return rho[best, 0], eta[best, 0], np.exp(log_theta[best, expiry]), error, converged
 
 
 def _fit_days(k: pd.Series, years: pd.Series, vols: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(fit_surface, k, years, vols), columns=["rho", "eta", "theta", "median_error"])
+    return pd.DataFrame(map(fit_surface, k, years, vols), columns=["rho", "eta", "theta", "median_error", "converged"])
 
 
 def volatility_surface(implied: DataFrame, log_moneyness: Sequence[float] = LOG_MONEYNESS) -> DataFrame:
     """Fit a surface to each commodity's implied volatilities of a day, and tabulate it.
 
     There is a row for every traded delivery month and each ``log_moneyness``, with the ``strike``, its
-    ``fitted_vol``, and the parameters by which :func:`total_variance` gives any other point.
+    ``fitted_vol``, and the parameters by which :func:`total_variance` gives any other point. A point
+    ``is_extrapolated`` unless options of that month were traded at or beyond it on both sides.
     """
     spark = implied.sparkSession
     ship_package(spark)
@@ -90,8 +96,9 @@ def volatility_surface(implied: DataFrame, log_moneyness: Sequence[float] = LOG_
         .withColumn("n_options", F.size("options"))
         .where("n_options > 0")
     )
-    fit = F.pandas_udf(_fit_days, "rho double, eta double, theta array<double>, median_error double")
+    fit = F.pandas_udf(_fit_days, "rho double, eta double, theta array<double>, median_error double, converged boolean")
     k = F.col("log_moneyness")
+    observed = F.filter("options", lambda traded: traded["month"] == F.col("month"))["k"]
     variance = total_variance(k, F.col("theta"), F.col("fit.rho"), F.col("fit.eta"))
     return (
         fits.withColumn("fit", fit("options.k", "options.years", "options.implied_vol"))
@@ -104,10 +111,12 @@ def volatility_surface(implied: DataFrame, log_moneyness: Sequence[float] = LOG_
             k,
             (F.col("month.future_price") * F.exp(k)).alias("strike"),
             F.sqrt(variance * DAYS_PER_YEAR / F.col("month.days_left")).alias("fitted_vol"),
+            (~k.between(F.array_min(observed), F.array_max(observed))).alias("is_extrapolated"),
             "theta",
             "fit.rho",
             "fit.eta",
             "n_options",
             "fit.median_error",
+            "fit.converged",
         )
     )

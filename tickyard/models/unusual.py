@@ -24,7 +24,8 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
 
     ``volume`` is in lots. ``spread``, in price steps, and ``volatility`` are those of the median future.
     ``trade_share`` is the trades' share of all messages, and ``bid_share`` the bids' share of the quotes.
-    A nearly empty date over a month outside the traded period comes from misdated ticks, and is left out.
+    ``is_thin`` marks dates on which the exchange has under a tenth of its usual messages, as after an early
+    outage or where only misdated ticks lie.
     """
     code, lots = F.col("msg_code"), F.col("volume")
     messages = (
@@ -41,7 +42,7 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
     spreads = time_weighted_spread(futures).groupBy(*_DAY).agg(F.median("mean_spread").alias("spread"))
     moves = realized_volatility(futures).groupBy(*_DAY).agg(F.median("realized_vol").alias("volatility"))
     day, history = F.col("trade_date"), Window.partitionBy("comm")
-    busy_day = F.when(F.col("n_on_exchange") >= _MIN_SHARE_OF_USUAL * F.col("n_usual"), day)
+    is_thin = F.col("n_on_exchange") < _MIN_SHARE_OF_USUAL * F.median("n_on_exchange").over(history)
     return (
         messages.join(spreads, _DAY, "left")
         .join(moves, _DAY, "left")
@@ -49,11 +50,8 @@ def daily_patterns(ticks: DataFrame, commodities: DataFrame, holidays: DataFrame
         .join(holidays, day == F.col("holiday_date"), "left_anti")
         .join(commodities.select("comm", "tick_size"), "comm")
         .withColumn("n_on_exchange", F.sum("n_messages").over(Window.partitionBy("trade_date")))
-        .withColumn("n_usual", F.median("n_on_exchange").over(history))
-        .withColumns({"first_day": F.min(busy_day).over(history), "last_day": F.max(busy_day).over(history)})
-        .where(day.between(F.add_months("first_day", -1), F.add_months("last_day", 1)))
         .withColumn("spread", F.try_divide("spread", F.abs("tick_size")))
-        .select(*_DAY, "n_messages", *MEASURES)
+        .select(*_DAY, "n_messages", is_thin.alias("is_thin"), *MEASURES)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.operators.joins import join_lookup
+from tickyard.operators.multisets import expand_copies, tally
 from tickyard.workspace import materialize
 
 _MIN_BUCKETS, _ROWS_PER_BUCKET = 64, 1_000_000
@@ -14,13 +15,15 @@ _MIN_BUCKETS, _ROWS_PER_BUCKET = 64, 1_000_000
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0) -> DataFrame:
     """Draw one row in ``one_in``, rounded up, from every stratum, with the ``weight`` that each stands for.
 
-    ``rows`` must be read from Parquet: a row's lot is a hash of the seed and its place in its file, which tells
-    equal rows apart and is the same on any cluster. The lots deal a stratum into buckets of bounded size, and
-    buckets are drawn in order until the sample is full. Only their rows are shuffled; no stratum is sorted.
+    A row's lot is a hash of the seed, its values and its number among equal rows. So the sample depends only on
+    which rows there are, not on their order or their files. The lots deal a stratum into buckets of bounded size,
+    and buckets are drawn in order until the sample is full; no stratum is sorted.
     """
-    lot = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index", F.lit(seed))
-    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("n_rows")))
-    entrants = join_lookup(rows.withColumn("lot", lot), sizes, strata).withColumn(
+    different = materialize(tally(rows))
+    # The hash passes over nulls, so it is also told where they are.
+    lot = F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns), "copy_no")
+    sizes = materialize(different.groupBy(*strata).agg(F.sum("copies").alias("n_rows")))
+    entrants = join_lookup(expand_copies(different).withColumn("lot", lot), sizes, strata).withColumn(
         "bucket", F.expr(f"pmod(lot, greatest({_MIN_BUCKETS}, n_rows div {_ROWS_PER_BUCKET}))")
     )
 
