@@ -114,3 +114,9 @@ class Feed:
             return "fetch_failed", {}
         files = unzip(answer["payload"])
         return ("unzip_failed", {}) if files is None else ("landed", files)
+
+    def cause(self, url: str, number: int) -> str | None:
+        """Why a URL's nth attempt fails, if it does."""
+        answer = self.by_url.get(url, [{"http_status": 404, "wait_ms": 0}])[:number][-1]
+        refusal = "timeout" if not in_time(answer) else "connection" if answer["http_status"] is None else "http"
+        return {"fetch_failed": refusal, "unzip_failed": "unzip", "landed": None}[self.attempt(url, number)[0]]

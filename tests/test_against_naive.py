@@ -5,6 +5,7 @@ import io
 import re
 from collections import Counter
 from datetime import date
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -89,6 +90,16 @@ def test_acquire_resume(spark, data_dir, feed):
     assert_same_rows(plans.acquire_resume(spark, data_dir), items)
 
 
+def test_acquire_retry_cycle(spark, data_dir, feed):
+    items = requested(data_dir, "SELECT url, trade_date FROM manifest")
+    for item in items:
+        causes = list(takewhile(bool, (feed.cause(item["url"], number) for number in range(1, 6))))
+        run = [1, 2, 2, 2, 3, None][len(causes)]
+        item |= {"n_attempts": len(causes) + bool(run), "n_ledger_lines": (run or 4) - 1, "landed_in_run": run}
+        item |= {"first_cause": causes[0] if causes else None, "last_cause": causes[-1] if causes else None}
+    assert_same_rows(plans.acquire_retry_cycle(spark, data_dir), items)
+
+
 def test_missed_ledger(spark, data_dir, feed):
     expected = [
         item | {"stage": outcome.removesuffix("_failed"), "ledger_line": f"{item['run_date']} - {item['url']}"}

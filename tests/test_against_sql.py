@@ -27,10 +27,13 @@ STATEMENTS = {
     plans.reload_replace_days: plans_sql.TOTALS_AFTER_RELOAD,
     plans.merge_new_ticks: plans_sql.DAYS_AFTER_MERGE,
     plans.repair_double_loads: plans_sql.DAYS_AFTER_REPAIR,
+    plans.clean_tick_table: plans_sql.DAYS_AFTER_CLEANING,
+    plans.archive_old_ticks: plans_sql.TOTALS_BY_TIER,
     sources.conform_types: sources_sql.CONFORMED_TICKS,
     sources.rebalance: sources_sql.ALL_TICKS,
     sources.http_insert_sink: sources_sql.ALL_TICKS,
     audits.contract_check: audits_sql.SCHEMA_BREACHES,
+    audits.delivery_lateness: audits_sql.DELIVERY_DELAYS,
     audits.header_drift: audits_sql.HEADER_DRIFT,
     audits.redelivery_diff: audits_sql.REDELIVERY_CHANGES,
     audits.reconcile_landing_table: audits_sql.RECONCILED_DAYS,
@@ -47,6 +50,8 @@ STATEMENTS = {
     market.filled_price_grid: market_sql.FILLED_PRICE_GRID,
     market.rolling_vwap: market_sql.ROLLING_VWAP,
     market.trade_quote_match: market_sql.MATCHED_QUOTES,
+    market.trading_costs: market_sql.SPREAD_COSTS,
+    market.momentum_backtest: market_sql.MOMENTUM_GAINS,
     market.time_weighted_spread: market_sql.TIME_WEIGHTED_SPREAD,
     market.order_flow_imbalance: market_sql.ORDER_FLOW_IMBALANCE,
     market.realized_volatility: market_sql.REALIZED_VOLATILITY,

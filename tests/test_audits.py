@@ -3,8 +3,11 @@
 from datetime import date, datetime
 from itertools import product
 
-from tests.support import HEADER, assert_same_rows, frame, tick
+import zstandard
+
+from tests.support import HEADER, LINE, assert_same_rows, frame, session_settings, tick, write_files
 from tickyard.audits.deliveries import float_precision_loss, redelivery_changes
+from tickyard.audits.landing import audit_folder, delivery_lateness
 from tickyard.audits.ticks import intraday_outages, rule_violations
 from tickyard.market.prices import price_spikes
 from tickyard.sources.catalog import SCHEMAS, read_tables
@@ -20,14 +23,54 @@ def line_table(spark, files: dict[str, list[str]]):
     return frame(spark, rows, SCHEMAS["landed_lines"])
 
 
-def test_a_planted_outage_is_told_from_the_nightly_break(spark):
+def test_planted_outages_are_measured_and_told_from_the_nightly_break(spark):
+    silences = {11: (80100, 240000), 12: (100100, 102900), 13: (0, 90000)}
+    times = [hour * 10000 + minute * 100 for hour, minute in product(range(8, 18), range(60))]
     rows = [
-        tick(comm=f"C{number}", trade_date=date(2025, 3, day), log_time=hour * 10000 + minute * 100)
-        for number, day, hour, minute in product(range(5), range(10, 15), range(9, 12), range(0, 60, 15))
-        if (day, hour) != (12, 10)
+        tick(comm=f"C{number}", trade_date=date(2025, 3, day), log_time=time)
+        for number, day, time in product(range(12), range(10, 15), times)
+        if not (day in silences and silences[day][0] <= time < silences[day][1])
+    ]
+    found = intraday_outages(frame(spark, rows)).orderBy("trade_date").collect()
+    assert [(row.trade_date.day, row.start_time, row.end_time, row.is_outage) for row in found] == [
+        (11, 80001, 235959, True),
+        (12, 100001, 102859, True),
+        (13, 0, 85959, True),
     ]
-    [found] = intraday_outages(frame(spark, rows)).drop("expected_activity").collect()
-    assert found == (date(2025, 3, 12), 100000, 105959, True)
+
+
+def test_each_file_of_a_folder_gets_the_first_verdict_that_applies(spark, tmp_path):
+    def packed(text: str) -> bytes:
+        return zstandard.compress(text.encode())
+
+    files = {
+        "_a.csv": (f"{HEADER}\n{LINE}\n{LINE}1\n", ("clean", "ok", 2, 0, None)),
+        "b/a.CSV.ZST": (packed(f"\ufeff{HEADER}\r\n{LINE}\r\n \r\n{LINE}1"), ("copy", "ok", 2, 0, "_a.csv")),
+        "c.csv": (f"{HEADER}\n{LINE}1\n{LINE}\n", ("clean", "ok", 2, 0, None)),
+        "d.csv": (f"{HEADER},Extra\n{LINE}\n{LINE}1", ("bad_header", "changed", 2, 0, "_a.csv")),
+        "e.csv.zst": (packed(f"{HEADER}\n{LINE}")[:-3], ("damaged", None, None, None, None)),
+        "f.csv": ("", ("empty", "no_header", 0, 0, None)),
+        "g.csv.zst": (packed(HEADER), ("empty", "ok", 0, 0, None)),
+        "h.csv": (f"\n{HEADER}\n{LINE}\n{HEADER}", ("bad_lines", "ok", 2, 1, None)),
+    }
+    root = write_files(tmp_path, {name: content for name, (content, _) in files.items()} | {"note.txt": "skipped"})
+    found = {row[0]: row[1:] for row in audit_folder(spark, root).collect()}
+    assert found == {name: expected for name, (_, expected) in files.items()}
+
+
+def test_lateness_worked_by_hand(spark):
+    arrivals = {
+        "a/T_20250308.csv": (datetime(2025, 3, 8, 23, 59, 59, 999_999), (-1, 0, "early", False)),
+        "b/T_20250308.csv": (datetime(2025, 3, 10, 0, 0, 0, 900_000), (86_400, 0, "on_time", True)),
+        "c_1/U_2_20250308.csv.zst": (datetime(2025, 3, 10, 0, 0, 1), (86_401, 1, "late", False)),
+        "T_20250230.csv": (datetime(2025, 3, 1), (None, None, "undated", False)),
+        "T_20250308": (datetime(2025, 3, 1), (None, None, "undated", False)),
+    }
+    rows = [(path, False, moment) for path, (moment, _) in arrivals.items()]
+    # Clocks there change on 9 March, which must not shorten the day.
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        found = delivery_lateness(frame(spark, rows, "object_path string, packed boolean, landed_at timestamp_ntz"))
+        assert {row[0]: row[3:] for row in found.collect()} == {path: row for path, (_, row) in arrivals.items()}
 
 
 def test_the_changed_lines_of_a_redelivery_are_stored(spark, tmp_path):

@@ -66,3 +66,32 @@ def test_merging_and_replacing_a_redelivered_day(spark, tmp_path):
 def test_a_report_is_written_to_a_new_folder(spark, awkward_dir, tmp_path):
     assert run(f"report top_contracts --data {awkward_dir} --output {tmp_path}/top") == 0
     assert spark.read.parquet(f"{tmp_path}/top").where("place = 1").count() > 0
+
+
+def test_reports_see_only_the_current_rows_of_a_maintained_table(spark, tmp_path):
+    root, table = write_files(tmp_path, {"landing/a.csv": f"{HEADER}\n{LINE}"}), f"{tmp_path}/data/ticks.parquet"
+    for _ in range(2):
+        assert run(f"load-table --root {root} --pattern landing/*.csv --table {table}") == 0
+    assert run(f"compact --table {table}") == 0
+    for number, source in enumerate([f"--data {tmp_path}/data", f"--table {table}"]):
+        assert run(f"report daily_tick_summary {source} --output {tmp_path}/summary{number}") == 0
+        assert [row.n_ticks for row in spark.read.parquet(f"{tmp_path}/summary{number}").collect()] == [2]
+    assert run(f"report daily_tick_summary --table {tmp_path}/nowhere") == 1
+    assert run(f"report term_structure --table {table}") == 1
+
+
+def test_audit_clean_and_archive(spark, tmp_path, awkward_dir):
+    root = write_files(tmp_path / "bucket", {"landing/a.csv": "\n".join([HEADER, LINE, LINE.lower(), "broken"])})
+    commands = [
+        f"audit --root {root} --output {tmp_path}/verdicts",
+        f"report contract_check --landing {root} --output {tmp_path}/breaches",
+        f"load-table --root {root} --pattern landing/*.csv --table {tmp_path}/raw",
+        f"clean --table {tmp_path}/raw --data {awkward_dir} --into {tmp_path}/clean --quarantine {tmp_path}/bad",
+        f"archive --table {tmp_path}/clean --cold {tmp_path}/cold --before 2025-04-01",
+        f"load-table --root {tmp_path}/cold --pattern move-1/*.csv.zst --table {tmp_path}/restored",
+    ]
+    assert [run(command) for command in commands] == [0] * 6
+    assert spark.read.parquet(f"{tmp_path}/verdicts").first().verdict == "bad_lines"
+    assert spark.read.parquet(f"{tmp_path}/breaches").first().line_text == "broken"
+    assert TickTable(spark, tmp_path / "clean").read().isEmpty()
+    assert [row.comm for row in TickTable(spark, tmp_path / "restored").read().collect()] == ["AA", "AA"]

@@ -56,9 +56,14 @@ def test_a_much_repeated_url_is_cut_down_before_the_shuffle(spark, sample_dir):
 def test_the_trades_of_a_hot_second_are_matched_by_several_tasks(spark, tmp_path):
     rows = [tick(volume=n) for n in range(1, 20_000)] + [tick(log_time=n, msg_code="TB"[n % 2]) for n in range(60)]
     frame(spark, rows).repartition(4).write.parquet(str(tmp_path / "ticks"))
-    without_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, without_help):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with session_settings(spark, scaled_down):
         matched = quotes.match_quotes(spark.read.parquet(str(tmp_path / "ticks")))
+        assert plan_of(matched).count("FileScan") == 2 and "salt" not in plan_of(matched)
         rows = matched.withColumn("task", F.spark_partition_id()).collect()
     hot = Counter(row.task for row in rows if row.bid_time == 59)
     assert hot.total() == 19_999 and len(hot) > 1

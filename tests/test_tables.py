@@ -8,11 +8,14 @@ import zstandard
 from pyspark.sql import functions as F
 
 from tests.support import DAY, HEADER, LINE, assert_same_rows, frame, plan_of, session_settings, tick, write_files
+from tickyard import storage
 from tickyard.plans import load, maintain
+from tickyard.plans.retention import ColdStore
 from tickyard.schema import SORT_KEY, TICK_COLUMNS
 from tickyard.sources.catalog import read_table
-from tickyard.sources.packed_files import PACKED_FILES, list_objects
-from tickyard.sources.table import Table
+from tickyard.sources.listing import list_objects
+from tickyard.sources.packed_files import PACKED_FILES
+from tickyard.sources.table import ConflictingCommit, Table
 from tickyard.sources.tick_table import TickTable
 
 NEXT_DAY, APRIL = DAY + timedelta(days=3), date(2025, 4, 1)
@@ -139,6 +142,65 @@ def test_files_that_are_gone_cannot_be_replaced(spark, table):
         table.append(frame(spark, [tick(volume=2)]), replaces=files)
 
 
+def test_two_racing_commits_both_survive(spark, table, monkeypatch):
+    rival, create = TickTable(spark, table.path), storage.create_once
+
+    def overtaken(uri, content):
+        monkeypatch.undo()
+        rival.append(frame(spark, [tick()] * 5))
+        return create(uri, content)
+
+    monkeypatch.setattr(storage, "create_once", overtaken)
+    table.append(frame(spark, [tick()] * 10))
+    assert TickTable(spark, table.path).read().count() == 15
+
+
+def test_a_load_planned_on_outdated_receipts_fails(spark, table):
+    receipts = frame(spark, [("a.csv.zst", None)], "object_path string, error string")
+    assert load.loaded_objects(table).isEmpty()
+    TickTable(spark, table.path).commit({}, receipts=receipts)
+    with pytest.raises(ConflictingCommit):
+        table.commit({}, receipts=receipts)
+
+
+def test_a_commit_does_not_grow_with_the_table(spark, table):
+    for number in range(250):
+        table.commit({f"write={number:03}/a": 1, f"write={number:03}/b": 1}, [f"write={number - 1:03}/b"][:number])
+    sizes = storage.list_files(f"{table.path}/_commits")
+    assert sizes[max(sizes)] == sizes[sorted(sizes)[1]]
+    assert TickTable(spark, table.path).head() == table.head() and len(table.head().files) == 251
+
+
+def test_a_stopped_move_to_cold_files_loses_and_doubles_nothing(spark, table, tmp_path, monkeypatch):
+    old = [tick(), tick(msg_code='a,"b"'), tick(trade_date=date(1970, 1, 1))]
+    recent = [tick(trade_date=day) for day in (NEXT_DAY, APRIL, None)]
+    for _ in range(2):
+        table.append(frame(spark, old + recent))
+    cold = ColdStore(table, str(tmp_path / "cold"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at_commit(patch, table)
+        cold.move_days_before(NEXT_DAY)
+    assert (table.read().count(), cold.read().count()) == (12, 0)
+
+    maintain.compact(table)
+    april = table.files_by_month()[202504]
+    assert [cold.move_days_before(NEXT_DAY) for _ in range(2)] == [6, 0]
+    assert_same_rows(cold.read().drop("object_path"), old * 2)
+    assert_same_rows(ticks_in(table), recent * 2)
+    assert table.files_by_month()[202504] == april
+    assert (cold.move_days_before(APRIL), cold.read().count()) == (2, 8)
+
+
+def test_days_stay_if_their_cold_files_do_not_read_back(spark, table, tmp_path, monkeypatch):
+    table.append(frame(spark, [tick()]))
+    cold = ColdStore(table, str(tmp_path / "cold"))
+    write = cold._write
+    monkeypatch.setattr(cold, "_write", lambda *arguments: write(*arguments).withColumn("sha256", F.lit("other")))
+    with pytest.raises(OSError, match="0 of 1 rows"):
+        cold.move_days_before(APRIL)
+    assert table.read().count() == 1
+
+
 def test_a_table_keeps_its_columns_and_types_however_it_is_opened(spark, tmp_path):
     rows = frame(spark, [tick()])
     TickTable(spark, tmp_path, "url string").append(rows.withColumn("url", F.lit("a")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.weekdays import trade_month
@@ -24,21 +24,25 @@ def schema_breaches(lines: DataFrame) -> DataFrame:
     return checked.select("object_path", "line_text", reasons.alias("reasons"))
 
 
-def header_drift(lines: DataFrame) -> DataFrame:
-    """Compare each file's header with the standard one; a load by position would not notice a change."""
-    names, expected = F.col("names"), F.lit([name.lower() for name in HEADER_NAMES])
-    missing = F.array_except(expected, names)
-    status = (
-        F.when(missing == expected, "no_header")
+def header_status(names: Column) -> Column:
+    """Whether a header's lower-case names are ``ok``, ``reordered`` or ``changed``, or it is ``no_header`` at all."""
+    expected = F.lit([name.lower() for name in HEADER_NAMES])
+    return (
+        F.when(~F.arrays_overlap(expected, names), "no_header")
         .when(names == expected, "ok")
         .when(F.array_sort(names) == F.array_sort(expected), "reordered")
         .otherwise("changed")
     )
+
+
+def header_drift(lines: DataFrame) -> DataFrame:
+    """Compare each file's header with the standard one; a load by position would not notice a change."""
+    names, expected = F.col("names"), F.lit([name.lower() for name in HEADER_NAMES])
     return headers(lines).select(
         "object_path",
-        status.alias("status"),
+        header_status(names).alias("status"),
         F.size(names).alias("n_fields"),
-        F.array_join(missing, ",").alias("missing_names"),
+        F.array_join(F.array_except(expected, names), ",").alias("missing_names"),
         F.size(F.filter(names, lambda name: ~F.array_contains(expected, name))).alias("n_unknown"),
     )
 

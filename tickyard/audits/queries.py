@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyard.audits import deliveries, feed, ticks
+from tickyard.audits import deliveries, feed, landing, ticks
 from tickyard.sources.catalog import RECORDED_ADDRESS, read_table, read_tables
 from tickyard.sources.csv_files import ANY_CSV_FILE, PLAIN_FILES
 from tickyard.sources.lines import landed_ticks, matching
@@ -35,6 +35,13 @@ def duplicate_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deliveries.duplicate_objects(read_table(spark, sf_dir, "packed_objects"))
 
 
+def delivery_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long after its trade date each landed file arrived, and whether that was too late."""
+    plain, packed = read_tables(spark, sf_dir, "landed_lines", "packed_objects")
+    arrivals = plain.selectExpr("object_path", "landed_at", "false AS packed")
+    return landing.delivery_lateness(arrivals.union(packed.selectExpr("object_path", "landed_at", "true")))
+
+
 def reconcile_landing_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each landed day, how many of its rows the tick table lacks or has too often."""
     lines, stored = read_tables(spark, sf_dir, "landed_lines", "ticks")

@@ -66,7 +66,7 @@ FROM prices GROUP BY ALL
 """
 
 FEED_AVAILABILITY = r"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, try_cast(regexp_extract(url, '^https://feed\.example/history/(\d{1,5})/', 1) AS BIGINT) AS feed_id,
            coalesce(http_status NOT BETWEEN 400 AND 599, false) AND coalesce(wait_ms, 0) <= 10000 AS good,
            row_number() OVER (PARTITION BY url ORDER BY served_at, response_id) AS turn
@@ -75,7 +75,7 @@ SELECT feed_id, count(*) AS n_responses, count(DISTINCT url) AS n_urls,
        count(*) FILTER (good AND turn = 1) AS n_first_ok,
        count(DISTINCT url) FILTER (good) - count(*) FILTER (good AND turn = 1) AS n_recovered,
        count(DISTINCT url) - count(DISTINCT url) FILTER (good) AS n_lost, median(wait_ms::DOUBLE) AS median_wait_ms
-FROM judged GROUP BY feed_id
+FROM checked GROUP BY feed_id
 """
 
 COVERAGE_GAPS = """
@@ -91,18 +91,41 @@ FROM missed GROUP BY comm, run
 """
 
 INTRADAY_OUTAGES = f"""
-WITH timed AS (
-    SELECT trade_date, comm, {SECOND} // 900 AS slot FROM ticks WHERE isodow(trade_date) < 6 AND {VALID_TIME}),
-days AS (SELECT trade_date FROM timed GROUP BY trade_date QUALIFY 10 * count(*) >= median(count(*)) OVER ()),
-active AS (SELECT DISTINCT * FROM timed JOIN days USING (trade_date)),
-usual AS (SELECT slot, count(*) AS n FROM active GROUP BY slot),
+WITH timed AS (SELECT trade_date, comm, {SECOND} AS sec FROM ticks WHERE isodow(trade_date) < 6 AND {VALID_TIME}),
+days AS (SELECT trade_date, count(*) AS n_day_ticks, count(*) OVER () AS n_days FROM timed GROUP BY trade_date),
+usual AS (
+    SELECT count(DISTINCT (trade_date, comm)) AS activity, min(sec) AS opens, max(sec) AS closes
+    FROM timed GROUP BY sec // 900),
+marks AS (SELECT trade_date, sec FROM timed UNION SELECT trade_date, unnest([-1, 86400]) FROM days),
 silent AS (
-    SELECT *, slot - row_number() OVER (PARTITION BY trade_date ORDER BY slot) AS run
-    FROM (SELECT * FROM days, range(96) AS slots(slot)) ANTI JOIN active USING (trade_date, slot))
-SELECT trade_date, {clock_sql("min(slot) * 900")} AS start_time, {clock_sql("max(slot) * 900 + 899")} AS end_time,
-       sum(n) / any_value(n_days) AS expected_activity, expected_activity >= 12 AS is_outage
-FROM silent LEFT JOIN usual USING (slot), (SELECT count(*) AS n_days FROM days)
-GROUP BY trade_date, run HAVING expected_activity > 0
+    SELECT trade_date, sec + 1 AS since, lead(sec) OVER (PARTITION BY trade_date ORDER BY sec) - 1 AS until
+    FROM marks QUALIFY until - since >= 899)
+SELECT trade_date, {clock_sql("since")} AS start_time, {clock_sql("until")} AS end_time, n_day_ticks,
+       round(sum(activity * (least(until, closes) - greatest(since, opens) + 1) / (closes - opens + 1)) / n_days, 9)
+           AS expected_activity,
+       expected_activity >= 12 AS is_outage
+FROM silent JOIN days USING (trade_date) JOIN usual ON opens <= until AND closes >= since
+GROUP BY trade_date, since, until, n_day_ticks, n_days
+"""
+
+DELIVERY_DELAYS = """
+WITH files AS (
+    SELECT object_path, packed, max(landed_at) AS arrived, split(object_path, '/')[-1] AS name
+    FROM (SELECT object_path, landed_at, false AS packed FROM landed_lines
+          UNION ALL SELECT object_path, landed_at, true FROM packed_objects)
+    GROUP BY object_path, packed),
+dated AS (
+    SELECT *, split(split(name, '_')[-1], '.') AS ending,
+           CASE WHEN contains(name, '_') AND len(ending) > 1 AND regexp_full_match(ending[1], '[0-9]{8}')
+                THEN try_strptime(ending[1], '%Y%m%d')::DATE END AS trade_date
+    FROM files)
+SELECT object_path, packed, trade_date,
+       date_diff('second', (trade_date + 1)::TIMESTAMP, date_trunc('second', arrived)) AS delay_seconds,
+       if(delay_seconds < 86400, 0, delay_seconds - 86400) AS overdue_seconds,
+       CASE WHEN trade_date IS NULL THEN 'undated' WHEN delay_seconds < 0 THEN 'early'
+            WHEN overdue_seconds > 0 THEN 'late' ELSE 'on_time' END AS status,
+       arrived > min(arrived) OVER (PARTITION BY name) AS is_redelivery
+FROM dated
 """
 
 COUNT_ANOMALIES = """
@@ -134,9 +157,11 @@ def _profile_sql(name: str, type_name: str) -> str:
 
 COLUMN_PROFILE = "UNION ALL".join(_profile_sql(field.name, field.dataType.simpleString()) for field in TICK_SCHEMA)
 
-VIOLATIONS_BY_DAY = f"""
-WITH broken AS (
-    SELECT trade_date, unnest([
+
+def rules_sql(rows: str) -> str:
+    """SQL that adds to some ticks the list ``rules``, with the name of each broken rule and null for the others."""
+    return f"""
+    SELECT checked.*, [
         CASE WHEN {" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)} THEN 'null_field' END,
         CASE WHEN comm IS NOT NULL AND tick_size IS NULL THEN 'unlisted' END,
         CASE WHEN contract_type NOT IN ('F', 'C', 'P') OR NOT regexp_full_match(mth_code, '[FGHJKMNQUVXZ]')
@@ -148,8 +173,14 @@ WITH broken AS (
         CASE WHEN isfinite(price) AND price > 0 AND tick_size > 0
               AND least(price::DOUBLE % tick_size, tick_size - price::DOUBLE % tick_size) > price::DOUBLE / 1e6
              THEN 'off_grid' END,
-        CASE WHEN trade_date > expiry_date THEN 'expired' END]) AS rule_name
-    FROM ticks LEFT JOIN commodities USING (comm) LEFT JOIN expiries USING (comm, mth_code, contract_year)
-    LEFT JOIN holidays ON trade_date = holiday_date)
-SELECT trade_date, rule_name, count(*) AS n_ticks FROM broken WHERE rule_name IS NOT NULL GROUP BY ALL
+        CASE WHEN trade_date > expiry_date THEN 'expired' END] AS rules
+    FROM {rows} AS checked LEFT JOIN commodities USING (comm) LEFT JOIN expiries USING (comm, mth_code, contract_year)
+    LEFT JOIN holidays ON trade_date = holiday_date
+    """
+
+
+VIOLATIONS_BY_DAY = f"""
+SELECT trade_date, rule_name, count(*) AS n_ticks
+FROM (SELECT trade_date, unnest(rules) AS rule_name FROM ({rules_sql("ticks")}))
+WHERE rule_name IS NOT NULL GROUP BY ALL
 """

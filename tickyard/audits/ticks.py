@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField
 
 from tickyard.functions.arrays import array_median
-from tickyard.functions.clock import SECONDS_PER_DAY, clock_time, day_slots, has_valid_time, slot_start
+from tickyard.functions.clock import SECONDS_PER_DAY, clock_time, has_valid_time, second_of_day, slot_start
 from tickyard.functions.weekdays import is_weekday, trade_month
 from tickyard.operators.joins import join_lookup
 from tickyard.schema import CALL, DELIVERY_MONTH, FUTURE, MONTH_CODES, PUT, REQUIRED_COLUMNS, TICK_SCHEMA
+from tickyard.workspace import materialize
 
 
 def coverage_gaps(
@@ -42,35 +43,42 @@ def coverage_gaps(
 def intraday_outages(ticks: DataFrame, slot_seconds: int = 900, min_expected: float = 12) -> DataFrame:
     """The stretches of a weekday in which the whole exchange is silent although it is normally busy.
 
-    A slot's activity is the number of commodities with a tick in it, which bursts do not inflate. Each run
-    of empty slots is listed with its ``expected_activity``, their mean activity over all days, and
-    ``is_outage`` from ``min_expected`` on. Dates with under a tenth of the usual ticks are missing or closed
-    days rather than interrupted ones, and are left out.
+    Every silence of ``slot_seconds`` or more is measured to the second, on every date that has a tick at all.
+    A slot's activity is the number of commodities with a tick in it, which bursts do not inflate, spread over
+    the part of the slot that has ever been busy. A silence's ``expected_activity`` is the mean activity, over all
+    days, of the time that it covers; from ``min_expected`` on it ``is_outage``. ``n_day_ticks`` tells an
+    interrupted day from a few misdated ticks.
     """
-    slot, count = F.col("slot"), F.col("count")
-    same_slot, day_so_far = Window.partitionBy(slot), Window.partitionBy("trade_date").orderBy(slot)
-    return (
+    first, last, start, end = map(F.col, ("first_second", "last_second", "start", "end"))
+    slots = materialize(
         ticks.where(is_weekday("trade_date") & has_valid_time())
         .groupBy("trade_date", slot_start(slot_seconds).alias("slot"))
-        .agg(F.count_distinct(F.struct("comm")).alias("count"), F.count("*").alias("n_ticks"))
-        .groupBy("trade_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct(slot, count))).alias("counts"), F.sum("n_ticks").alias("size"))
-        .withColumn("slot", F.explode(day_slots(slot_seconds)))
-        .select("trade_date", slot, "size", F.try_element_at("counts", slot).alias("count"))
-        .withColumn("usual_size", F.median("size").over(same_slot))
-        .where("10 * size >= usual_size")
-        .withColumns({"all_days": F.sum(count).over(same_slot), "n_days": F.count("*").over(same_slot)})
-        .withColumn("run_no", F.count(count).over(day_so_far))
-        .where(count.isNull())
-        .groupBy("trade_date", "run_no")
         .agg(
-            clock_time(F.min(slot)).alias("start_time"),
-            clock_time(F.least(F.max(slot) + slot_seconds, F.lit(SECONDS_PER_DAY)) - 1).alias("end_time"),
-            (F.sum("all_days") / F.max("n_days")).alias("expected_activity"),
+            F.count_distinct(F.struct("comm")).alias("activity"),
+            F.count("*").alias("n_ticks"),
+            F.min(second_of_day()).alias("first_second"),
+            F.max(second_of_day()).alias("last_second"),
         )
+    )
+    n_days = slots.select("trade_date").distinct().count()
+    usual = slots.groupBy("slot").agg(
+        F.sum("activity").alias("activity"), F.min(first).alias("first_second"), F.max(last).alias("last_second")
+    )
+    day = Window.partitionBy("trade_date")
+    in_order = day.orderBy("slot")
+    opening = F.struct(F.lit(0).alias("start"), F.when(F.row_number().over(in_order) == 1, first - 1).alias("end"))
+    following = F.struct((last + 1).alias("start"), (F.lead(first, 1, SECONDS_PER_DAY).over(in_order) - 1).alias("end"))
+    covered = F.greatest(F.least(end, last) - F.greatest(start, first) + 1, F.lit(0)) / (last - first + 1)
+    return (
+        slots.withColumns({"n_day_ticks": F.sum("n_ticks").over(day), "silences": F.array(opening, following)})
+        .select("trade_date", "n_day_ticks", F.inline("silences"))
+        .where(end - start + 1 >= slot_seconds)
+        .withColumn("slot", F.explode(F.sequence(start - start % slot_seconds, end, F.lit(slot_seconds))))
+        .join(usual, "slot")
+        .groupBy("trade_date", clock_time(start).alias("start_time"), clock_time(end).alias("end_time"), "n_day_ticks")
+        .agg(F.round(F.sum(F.col("activity") * covered) / max(n_days, 1), 9).alias("expected_activity"))
         .where(F.col("expected_activity") > 0)
         .withColumn("is_outage", F.col("expected_activity") >= min_expected)
-        .drop("run_no")
     )
 
 
@@ -151,6 +159,11 @@ def _rules() -> dict[str, Column]:
 
 def rule_violations(ticks: DataFrame, commodities: DataFrame, expiries: DataFrame, holidays: DataFrame) -> DataFrame:
     """The ticks that contradict the listings, expiries or calendar, with their ``broken_rules``."""
+    return with_broken_rules(ticks, commodities, expiries, holidays).where(F.col("broken_rules").isNotNull())
+
+
+def with_broken_rules(ticks: DataFrame, commodities: DataFrame, expiries: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``broken_rules``, the names of the rules that a tick breaks; null if it breaks none."""
     lookups = [
         (commodities.select("comm", "tick_size", F.lit(True).alias("is_listed")), ["comm"]),
         (expiries, DELIVERY_MONTH),
@@ -160,7 +173,7 @@ def rule_violations(ticks: DataFrame, commodities: DataFrame, expiries: DataFram
     for lookup, keys in lookups:
         described = join_lookup(described, lookup, keys, "left")
     names = F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules().items()))
-    return described.where(names != "").select(*ticks.columns, F.split(names, ",").alias("broken_rules"))
+    return described.select(*ticks.columns, F.when(names != "", F.split(names, ",")).alias("broken_rules"))
 
 
 def violations_by_day(violations: DataFrame) -> DataFrame:

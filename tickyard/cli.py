@@ -2,27 +2,27 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyard.audits import queries as audits
+from tickyard.audits.landing import audit_folder
 from tickyard.functions.csv_text import DATE_FORMAT
-from tickyard.market import queries as market
-from tickyard.models import queries as models
-from tickyard.plans import load, maintain
+from tickyard.plans import cleaning, load, maintain
 from tickyard.plans.acquire import LANDED, AcquireState, LandingLayout, acquire
 from tickyard.plans.manifest import resolve_requests
+from tickyard.plans.retention import ColdStore
 from tickyard.plans.retry import retry_missed
+from tickyard.reports import REPORTS, run_report
 from tickyard.session import create_session
-from tickyard.sketches import queries as sketches
 from tickyard.sources import warehouse
-from tickyard.sources.catalog import SCHEMAS
+from tickyard.sources.catalog import SCHEMAS, read_tables, stored_ticks
 from tickyard.sources.csv_files import PLAIN_FILES
 from tickyard.sources.feed import Feed, FeedAddress, HttpFeed, RecordedFeed
-from tickyard.sources.packed_files import PACKED_FILES, list_objects
-from tickyard.sources.table import Table
+from tickyard.sources.listing import list_objects
+from tickyard.sources.packed_files import PACKED_FILES
+from tickyard.sources.table import ConflictingCommit, Table
 from tickyard.sources.tick_table import TickTable
 from tickyard.streaming.ingest import load_arriving_files
 from tickyard.workspace import new_folder, qualify
@@ -67,22 +67,26 @@ def _acquire(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> bool:
-    lines, unreadable = spark.read.text(args.ledger).toDF("line_text"), new_folder(spark, "unreadable-entries")
+    state, unreadable = AcquireState(spark, args.state), new_folder(spark, "unreadable-entries")
+    lines = spark.read.text(args.ledger).toDF("line_text") if args.ledger else state.missed_lines()
     layout = LandingLayout(args.destination, args.apart, not args.uncompressed)
-    ledger = AcquireState(spark, args.state).ledger
-    attempts = retry_missed(lines, _feed(spark, args), _address(args), layout, ledger, unreadable, args.attempts)
+    source = _feed(spark, args), _address(args)
+    attempts = retry_missed(lines, *source, layout, state, unreadable, args.attempts, args.as_of)
     n_failed = attempts.where(attempts.outcome != LANDED).count()
     log.info("%d URLs still fail; lines that are no entries are in %s", n_failed, unreadable)
     return n_failed == 0
 
 
 def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
-    if args.dry_run and args.outbox:
+    if args.dry_run and (args.outbox or args.finish):
         raise Refused("a dry run would mark the batches of that outbox as sent")
     if args.dry_run:
         endpoint = warehouse.FolderEndpoint(qualify(spark, args.dry_run))
     else:
         endpoint = warehouse.HttpEndpoint(args.endpoint)
+    if args.finish:
+        warehouse.send_outbox(spark, endpoint, args.table, args.finish)
+        return True
     options = args.batch_size, args.senders, args.outbox, args.date_format
     load.load_warehouse(spark, args.root, args.pattern, args.table, endpoint, *options)
     return True
@@ -127,23 +131,39 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The audits, analytics, sketches and models that run on a data folder, by name."""
-    return {
-        name: function
-        for module in (audits, market, sketches, models)
-        for name, function in vars(module).items()
-        if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
-    }
+def _archive(spark: SparkSession, args: argparse.Namespace) -> bool:
+    ColdStore(_tick_table(spark, args.table), args.cold).move_days_before(args.before)
+    return True
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> bool:
+    listings = read_tables(spark, args.data, "commodities", "expiries", "holidays")
+    clean, rejected = TickTable(spark, args.into), Table(spark, args.quarantine, cleaning.REJECTED_SCHEMA)
+    if clean.head().version:
+        raise Refused(f"{args.into} holds a table already")
+    _present(cleaning.clean_ticks(stored_ticks(spark, args.table), *listings, clean, rejected), args)
+    return True
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
+    _present(audit_folder(spark, args.root), args)
+    return True
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
-    result = _reports()[args.name](spark, args.data)
+    _present(run_report(spark, args.name, args.data, args.table, args.landing), args)
+    return True
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
-    return True
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result; without it the first rows are shown")
 
 
 def _add_download_options(parser: argparse.ArgumentParser) -> None:
@@ -153,6 +173,7 @@ def _add_download_options(parser: argparse.ArgumentParser) -> None:
     add("--anchor-id", type=int, default=FeedAddress.anchor_id, help="the feed id of that day")
     add("--destination", required=True, help="landing folder")
     add("--state", required=True, help="folder of the journal and of the ledger of failures")
+    add("--as-of", type=date.fromisoformat, default=date.today(), help="the day of the call")
     add("--connections", type=int, default=HttpFeed.connections, help="downloads at a time")
     add("--recorded", metavar="TABLE", help="replay recorded responses instead of using the network")
     add("--apart", action="store_true", help="give each archive a subfolder of its own")
@@ -188,13 +209,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("-r", "--range", nargs=2, metavar=("FIRST", "LAST"), help="the weekdays of a period")
     sub.add_argument("-t", "--today", action="store_true", help="the newest published day")
     sub.add_argument("-a", "--auto", action="store_true", help="all days since the anchor (the default)")
-    sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day of the call")
     sub.add_argument("--load-into", metavar="TABLE", help="land apart and compressed, then load this table")
     _add_date_format(sub)
 
     sub = command("retry", _retry, "download again what a text ledger lists as missed")
     _add_download_options(sub)
-    sub.add_argument("--ledger", required=True, help="text file with lines of the form 'yyyy-MM-dd - url'")
+    sub.add_argument("--ledger", help="text file of lines 'yyyy-MM-dd - url' (default: the state's own ledger)")
     sub.add_argument("--attempts", type=int, default=3, help="attempts for each URL")
 
     sub = command("load-warehouse", _load_warehouse, "insert landed files into the warehouse")
@@ -205,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--batch-size", type=int, default=warehouse.BATCH_SIZE, help="most rows in one insert")
     sub.add_argument("--senders", type=int, default=warehouse.SENDERS, help="inserts at a time")
     sub.add_argument("--outbox", help="folder of the prepared batches; name it again to finish a failed load")
+    sub.add_argument("--finish", metavar="OUTBOX", help="send what is left in an outbox, reading no landed file")
 
     sub = command("load-table", _load_table, "load landed files into a Parquet tick table")
     _add_file_options(sub, PACKED_FILES, "folder of the tick table")
@@ -222,12 +243,30 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--table", required=True, help="folder of the tick table")
     sub.add_argument("--target-mb", type=int, default=maintain.TARGET_FILE_BYTES >> 20, help="size of a file")
 
-    sub = command("report", _report, "run an audit, an analysis or a model on a data folder")
-    sub.add_argument("name", choices=_reports(), metavar="NAME", help="one of the reports below")
-    sub.add_argument("--data", required=True, help="folder that holds ticks.parquet and the other tables")
-    sub.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    sub = command("archive", _archive, "move old days of a tick table into compressed CSV files")
+    sub.add_argument("--table", required=True, help="folder of the tick table")
+    sub.add_argument("--cold", required=True, help="folder for the files; always the same one for a table")
+    sub.add_argument("--before", required=True, type=date.fromisoformat, help="the first day that stays")
+
+    sub = command("clean", _clean, "copy the trustworthy ticks of a table into a new one")
+    sub.add_argument("--table", required=True, help="folder of the loaded tick table")
+    sub.add_argument("--data", required=True, help="folder of the commodities, expiries and holidays tables")
+    sub.add_argument("--into", required=True, help="new folder for the clean table")
+    sub.add_argument("--quarantine", required=True, help="folder of the table of rejected ticks")
+    _add_output(sub)
+
+    sub = command("audit", _audit, "give every tick file of a landing folder a verdict")
+    sub.add_argument("--root", required=True, help="bucket or folder that holds the landed files")
+    _add_output(sub)
+
+    sub = command("report", _report, "run an audit, an analysis or a model")
+    sub.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
+    sub.add_argument("--data", help="folder that holds ticks.parquet and the other tables")
+    sub.add_argument("--table", help="a loaded tick table, in place of the folder's ticks")
+    sub.add_argument("--landing", metavar="ROOT", help="plain CSV files, in place of the folder's landed_lines")
+    _add_output(sub)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"  {name:28} {function.__doc__}" for name, function in _reports().items())
+    sub.epilog = "\n".join(f"  {name:28} {function.__doc__}" for name, function in REPORTS.items())
     return parser
 
 
@@ -243,6 +282,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         package_log.addHandler(handler)
     try:
         return 0 if args.job(create_session(), args) else 1
-    except (Refused, FileNotFoundError, warehouse.BatchRejected) as error:
+    except (Refused, FileNotFoundError, ConflictingCommit, warehouse.BatchRejected, warehouse.WrongOutbox) as error:
         log.error("%s", error)
         return 1

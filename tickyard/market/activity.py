@@ -1,6 +1,6 @@
 """How much is traded: by day, by time of day, by contract and by sector."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.clock import clock_time, day_slots, slot_start
@@ -11,14 +11,15 @@ from tickyard.schema import CONTRACT, CONTRACT_DAY, SORT_KEY
 from tickyard.workspace import materialize
 
 
-def daily_summary(ticks: DataFrame) -> DataFrame:
-    """Ticks, volume and a price checksum for each weekday, commodity and contract type.
-
-    The checksum adds whole cents, halves rounded away from zero, so it does not depend on row order.
-    """
+def price_cents() -> Column:
+    """A checksum of prices. It adds whole cents, halves rounded away from zero, so row order has no bearing."""
     price = F.col("price").cast("double")
-    cents = F.when(F.abs(price) < 1e9, (price * 100 + F.signum(price) / 2).cast("long"))
-    return tick_totals(ticks.where(is_weekday("trade_date")), SORT_KEY, F.sum(cents).alias("price_cents"))
+    return F.sum(F.when(F.abs(price) < 1e9, (price * 100 + F.signum(price) / 2).cast("long"))).alias("price_cents")
+
+
+def daily_summary(ticks: DataFrame) -> DataFrame:
+    """Ticks, volume and a price checksum for each weekday, commodity and contract type."""
+    return tick_totals(ticks.where(is_weekday("trade_date")), SORT_KEY, price_cents())
 
 
 def intraday_volume_curve(ticks: DataFrame, slot_seconds: int = 1800) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyard.market import activity, bars, curves, events, prices, quotes, returns
+from tickyard.market import activity, backtest, bars, curves, events, prices, quotes, returns
 from tickyard.schema import CONTRACT
 from tickyard.sources.catalog import read_table, read_tables
 from tickyard.sources.tick_table import DatedTable
@@ -50,6 +50,16 @@ def trade_quote_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quotes.match_quotes(_ticks(spark, sf_dir))
 
 
+def trading_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each commodity's daily effective spread, split into realized spread and price impact."""
+    return quotes.trading_costs(_ticks(spark, sf_dir))
+
+
+def momentum_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each commodity's daily profit and drawdown under a momentum rule, for three look-backs."""
+    return backtest.momentum_backtest(*read_tables(spark, sf_dir, "ticks", "commodities"))
+
+
 def time_weighted_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each contract's daily bid-ask spread."""
     return quotes.time_weighted_spread(_ticks(spark, sf_dir))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickyard.functions.clock import hour_of_day, second_of_day
 from tickyard.market.ticks import sound_ticks, trades
-from tickyard.operators.joins import salt_hot_keys
 from tickyard.schema import ASK, BID, CONTRACT_DAY, TRADE
 
 CONTRACT_SECOND = (*CONTRACT_DAY, "log_time")
@@ -21,10 +20,11 @@ def best_quotes() -> list[Column]:
     return [F.max(F.when(code == BID, price)).alias("bid"), F.min(F.when(code == ASK, price)).alias("ask")]
 
 
-def traded_seconds(ticks: DataFrame) -> DataFrame:
+def traded_seconds(ticks: DataFrame, horizon_seconds: int | None = None) -> DataFrame:
     """One row per contract and second with a trade: its ``high_price`` and the quotes that stood before.
 
     ``bid_time``, ``bid_price``, ``ask_time`` and ``ask_price`` come from earlier seconds of the same day.
+    With a horizon, ``later_bid`` and ``later_ask`` are those that stand so many seconds later, or at the day's end.
     """
     earlier = Window.partitionBy(*CONTRACT_DAY).orderBy("log_time").rowsBetween(Window.unboundedPreceding, -1)
     standing = {}
@@ -32,6 +32,10 @@ def traded_seconds(ticks: DataFrame) -> DataFrame:
         quoted_at = F.when(F.col(side).isNotNull(), F.col("log_time"))
         standing[f"{side}_time"] = F.max(quoted_at).over(earlier)
         standing[f"{side}_price"] = F.last(side, ignorenulls=True).over(earlier)
+        if horizon_seconds is not None:
+            by_second = Window.partitionBy(*CONTRACT_DAY).orderBy(second_of_day())
+            until_horizon = by_second.rangeBetween(Window.unboundedPreceding, horizon_seconds - 1)
+            standing[f"later_{side}"] = F.last(side, ignorenulls=True).over(until_horizon)
     return (
         sound_ticks(ticks, TRADE, BID, ASK)
         .groupBy(*CONTRACT_SECOND)
@@ -45,12 +49,36 @@ def traded_seconds(ticks: DataFrame) -> DataFrame:
 def match_quotes(ticks: DataFrame) -> DataFrame:
     """Every trade with the bid and ask that stood before its second.
 
-    The as-of search runs over seconds; the trades then pick up its answer by an equi-join on theirs, which
-    is salted for seconds that hold a large share of them.
+    The as-of search runs over seconds; the trades then pick up its answer by a plain equi-join on theirs, which
+    adaptive execution splits wherever a second holds too many of them.
     """
     executed = trades(ticks).select(*CONTRACT_SECOND, "price", "volume")
-    executed, standing = salt_hot_keys(executed, traded_seconds(ticks).drop("high_price"), CONTRACT_SECOND)
-    return executed.join(standing, [*CONTRACT_SECOND, "salt"], "left").drop("salt")
+    return executed.join(traded_seconds(ticks).drop("high_price"), list(CONTRACT_SECOND), "left")
+
+
+def trading_costs(ticks: DataFrame, horizon_seconds: int = 300) -> DataFrame:
+    """Split each commodity's daily ``effective_spread`` into ``realized_spread`` and ``price_impact``.
+
+    The effective spread is twice a trade's distance from the mid. The impact is the part of it by which the
+    mid has moved the trade's way after ``horizon_seconds``. All are means by volume, over the trades that have
+    an uncrossed bid and ask at both times.
+    """
+    totals = F.count("*").alias("n"), F.sum("volume").alias("lots")
+    levels = trades(ticks).groupBy(*CONTRACT_SECOND, "price").agg(*totals)
+    is_measured = F.expr("bid_price <= ask_price AND later_bid <= later_ask")
+    price, lots = F.col("price").cast("double"), F.when(is_measured, F.col("lots"))
+    mid, later_mid = F.expr("(double(bid_price) + ask_price) / 2"), F.expr("(double(later_bid) + later_ask) / 2")
+    parts = {"effective_spread": price - mid, "realized_spread": price - later_mid, "price_impact": later_mid - mid}
+    return (
+        levels.join(traded_seconds(ticks, horizon_seconds), list(CONTRACT_SECOND), "left")
+        .groupBy("comm", "trade_date")
+        .agg(
+            F.sum("n").alias("n_trades"),
+            F.sum(F.when(is_measured, F.col("n")).otherwise(0)).alias("n_measured"),
+            F.sum(lots.otherwise(0)).alias("measured_volume"),
+            *((F.sum(2 * F.signum(price - mid) * lots * gap) / F.sum(lots)).alias(name) for name, gap in parts.items()),
+        )
+    )
 
 
 def time_weighted_spread(ticks: DataFrame) -> DataFrame:

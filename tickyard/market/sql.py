@@ -13,6 +13,7 @@ CLOSE = "last(price ORDER BY log_time, price)"
 PRICE_RANGE = f"""first(price ORDER BY log_time, price) AS open_price, max(price) AS high_price,
     min(price) AS low_price, {CLOSE} AS close_price"""
 VOLUME = "sum(volume)::BIGINT"
+PRICE_CENTS = "(sum(try_cast(round(price::DOUBLE * 100) AS BIGINT)) FILTER (abs(price) < 1e9))::BIGINT"
 VWAP = "sum(price::DOUBLE * volume) / sum(volume)"
 
 # Common table expressions for the ticks that the analytics trust.
@@ -93,6 +94,43 @@ ASOF LEFT JOIN bids b ON {same_sql("t", "b")} AND t.log_time > b.log_time
 ASOF LEFT JOIN asks a ON {same_sql("t", "a")} AND t.log_time > a.log_time
 """
 
+SPREAD_COSTS = f"""
+WITH {SOUND},
+matched AS (SELECT *, {SECOND} + 300 AS later FROM ({MATCHED_QUOTES})),
+mids AS (
+    SELECT t.*, t.bid_price <= t.ask_price AND b.price <= a.price AS measured,
+           (t.bid_price::DOUBLE + t.ask_price::DOUBLE) / 2 AS mid, (b.price::DOUBLE + a.price::DOUBLE) / 2 AS later_mid,
+           if(measured, t.volume, NULL) AS lots, 2 * sign(t.price::DOUBLE - mid)::DOUBLE * lots AS weight
+    FROM matched t
+    ASOF LEFT JOIN (SELECT *, {SECOND} AS sec FROM bids) b ON {same_sql("t", "b")} AND t.later > b.sec
+    ASOF LEFT JOIN (SELECT *, {SECOND} AS sec FROM asks) a ON {same_sql("t", "a")} AND t.later > a.sec)
+SELECT comm, trade_date, count(*) AS n_trades, count(lots) AS n_measured,
+       coalesce(sum(lots), 0)::BIGINT AS measured_volume,
+       sum(weight * (price::DOUBLE - mid)) / sum(lots) AS effective_spread,
+       sum(weight * (price::DOUBLE - later_mid)) / sum(lots) AS realized_spread,
+       sum(weight * (later_mid - mid)) / sum(lots) AS price_impact
+FROM mids GROUP BY ALL
+"""
+
+MOMENTUM_GAINS = f"""
+WITH bars AS (
+    SELECT *, row_number() OVER (PARTITION BY {CONTRACT} ORDER BY trade_date, bar_time) AS bar_no
+    FROM ({MINUTE_BARS}) JOIN commodities USING (comm) WHERE contract_type = 'F'),
+positions AS (
+    SELECT *, coalesce(sign(lag(close_price) OVER w - lag(close_price, lookback + 1) OVER w), 0)::INTEGER AS held
+    FROM bars, unnest([5, 20, 60]) AS rules(lookback) WINDOW w AS (PARTITION BY lookback, {CONTRACT} ORDER BY bar_no)),
+booked AS (
+    SELECT *, abs(held - lag(held, 1, 0) OVER w) AS lots,
+           lag(held) OVER w * (open_price::DOUBLE - lag(open_price::DOUBLE) OVER w) AS gain
+    FROM positions WINDOW w AS (PARTITION BY lookback, {CONTRACT} ORDER BY bar_no)),
+days AS (
+    SELECT lookback, comm, trade_date, sum(lots)::BIGINT AS n_lots, coalesce(sum(gain), 0) AS gross_gain,
+           gross_gain - n_lots * tick_size / 2 AS net_gain
+    FROM booked GROUP BY lookback, comm, trade_date, tick_size)
+SELECT *, greatest(max(equity) OVER (PARTITION BY lookback, comm ORDER BY trade_date), 0) - equity AS drawdown
+FROM (SELECT *, sum(net_gain) OVER (PARTITION BY lookback, comm ORDER BY trade_date) AS equity FROM days)
+"""
+
 TIME_WEIGHTED_SPREAD = f"""
 WITH {SOUND},
 moments AS (
@@ -190,8 +228,7 @@ FROM strikes WINDOW strip AS (PARTITION BY comm, mth_code, contract_year, trade_
 """
 
 DAILY_SUMMARY = f"""
-SELECT trade_date, comm, contract_type, count(*) AS n_ticks, {VOLUME} AS total_volume,
-       (sum(try_cast(round(price::DOUBLE * 100) AS BIGINT)) FILTER (abs(price) < 1e9))::BIGINT AS price_cents
+SELECT trade_date, comm, contract_type, count(*) AS n_ticks, {VOLUME} AS total_volume, {PRICE_CENTS} AS price_cents
 FROM ticks WHERE isodow(trade_date) < 6 GROUP BY ALL
 """
 

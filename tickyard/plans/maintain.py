@@ -55,7 +55,14 @@ def _common_divisors(counts: pd.Series) -> pd.Series:
 
 
 def repair_double_loads(ticks: DataFrame, repaired: TickTable, min_distinct: int = 10) -> DataFrame:
-    """Append to ``repaired`` one load's worth of every day, and report each day's ``times_loaded``.
+    """Append to ``repaired`` one load's worth of every day, and report each day's ``times_loaded``."""
+    days, rows = single_loads(ticks, min_distinct)
+    repaired.append(expand_copies(rows))
+    return days
+
+
+def single_loads(ticks: DataFrame, min_distinct: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Each day with its ``times_loaded``, and each different row with the ``copies`` that one load gives it.
 
     Loading a day ``k`` times multiplies the count of each of its rows by ``k``, so ``k`` is their greatest
     common divisor. Fewer than ``min_distinct`` different rows prove nothing, nor do rows without a date.
@@ -76,8 +83,7 @@ def repair_double_loads(ticks: DataFrame, repaired: TickTable, min_distinct: int
         .drop("counts")
     )
     single_load = join_lookup(counted, days.select("trade_date", "times_loaded"), ["trade_date"])
-    repaired.append(expand_copies(single_load.withColumn("copies", F.expr("copies div times_loaded"))))
-    return days
+    return days, single_load.selectExpr(*TICK_COLUMNS, "copies div times_loaded AS copies")
 
 
 def month_totals(table: DatedTable) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tickyard.functions import weekdays
 from tickyard.operators.joins import null_safe_join
 from tickyard.operators.totals import tick_totals
-from tickyard.plans import acquire, landing, load, maintain, manifest, retry
+from tickyard.plans import acquire, cleaning, landing, load, maintain, manifest, retention, retry
 from tickyard.sources import lines
-from tickyard.sources.catalog import RECORDED_ADDRESS, read_table
+from tickyard.sources.archives import Unpacker
+from tickyard.sources.catalog import RECORDED_ADDRESS, read_table, read_tables
 from tickyard.sources.csv_files import PLAIN_FILES
 from tickyard.sources.feed import RecordedFeed, first_responses, served_in_time
 from tickyard.sources.table import Table
@@ -95,10 +96,9 @@ def http_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def zstd_recompress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the CSV members of all archives as Zstandard files; report what these decompress to."""
     responses = read_table(spark, sf_dir, "feed_responses").where("http_status = 200")
-    archives = landing.store_inspected(responses.select("response_id", F.col("payload").alias("body")))
+    archives = responses.selectExpr("payload AS body", "concat(response_id, '/') AS folder")
     destination = new_folder(spark, "recompressed")
-    targets = landing.targets_in(F.format_string("%d/", "response_id"), compress=True, only_tick_files=True)
-    landing.land_archives(archives, destination, targets, ["response_id"])
+    landing.land_apart(archives, Unpacker(destination, compress=True, only_tick_files=True))
     return landing.fingerprint_objects(spark, destination, unpack=True).select(
         "object_path",
         F.substring_index("object_path", "/", 1).cast("long").alias("response_id"),
@@ -111,10 +111,10 @@ def zstd_recompress(spark: SparkSession, sf_dir: str) -> DataFrame:
 def object_land(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land each URL's first archive unchanged; report every stored object and who supplied it."""
     first = first_responses(read_table(spark, sf_dir, "feed_responses")).where(served_in_time())
-    archives = landing.store_inspected(first.select("served_at", "response_id", F.col("payload").alias("body")))
+    archives = first.selectExpr("served_at", "response_id", "payload AS body", "'landing/' AS folder")
     destination = new_folder(spark, "bucket")
-    targets = landing.targets_in(F.lit("landing/"), compress=False)
-    suppliers = landing.land_archives(archives, destination, targets, ["served_at", "response_id"]).objects
+    unpacker = Unpacker(destination, compress=False)
+    suppliers = landing.land_together(archives, unpacker, ["served_at", "response_id"]).objects
     stored = landing.fingerprint_objects(spark, destination).join(suppliers, "object_path")
     return stored.select("object_path", "response_id", "n_archives", "n_bytes", "sha256")
 
@@ -165,11 +165,22 @@ def retry_missed_downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
         RecordedFeed(read_table(spark, sf_dir, "feed_responses")),
         RECORDED_ADDRESS,
         acquire.LandingLayout(new_folder(spark, "landing")),
-        Table(spark, new_folder(spark, "ledger"), acquire.LEDGER_SCHEMA),
+        acquire.AcquireState(spark, new_folder(spark, "acquisition")),
         new_folder(spark, "unreadable-entries"),
     )
 
 
+def acquire_retry_cycle(spark: SparkSession, sf_dir: str, run_date: date = date(2025, 4, 28)) -> DataFrame:
+    """Download everything requested, retry from the text ledger, and ask again; report each archive's history."""
+    requests, feed = _requests_and_feed(spark, sf_dir)
+    layout, state_dir = acquire.LandingLayout(new_folder(spark, "landing")), new_folder(spark, "acquisition")
+    acquire.acquire(requests, feed, RECORDED_ADDRESS, layout, acquire.AcquireState(spark, state_dir), run_date=run_date)
+    state, unreadable = acquire.AcquireState(spark, state_dir), new_folder(spark, "unreadable-entries")
+    retry.retry_missed(state.missed_lines(), feed, RECORDED_ADDRESS, layout, state, unreadable, run_date=run_date)
+    acquire.acquire(requests, feed, RECORDED_ADDRESS, layout, acquire.AcquireState(spark, state_dir), run_date=run_date)
+    return state.history()
+
+
 def feed_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from requests to a loaded tick table; report its totals."""
     table = TickTable(spark, new_folder(spark, "ticks"))
@@ -219,3 +230,18 @@ def repair_double_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     days = maintain.repair_double_loads(read_table(spark, sf_dir, "ticks"), repaired)
     after = tick_totals(repaired.read(), ["trade_date"]).withColumnRenamed("n_ticks", "n_after")
     return null_safe_join(days, after, ["trade_date"])
+
+
+def clean_tick_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write a table of the ticks that can be trusted and a quarantine of the others; account for each day."""
+    clean = TickTable(spark, new_folder(spark, "clean"))
+    rejected = Table(spark, new_folder(spark, "rejected"), cleaning.REJECTED_SCHEMA)
+    tables = read_tables(spark, sf_dir, "ticks", "commodities", "expiries", "holidays")
+    return cleaning.clean_ticks(*tables, clean, rejected)
+
+
+def archive_old_ticks(spark: SparkSession, sf_dir: str, cutoff: date = date(2025, 2, 12)) -> DataFrame:
+    """Move the stored days before ``cutoff`` into compressed files; report what each tier then holds."""
+    cold = retention.ColdStore(_stored_ticks(spark, sf_dir), new_folder(spark, "cold"))
+    cold.move_days_before(cutoff)
+    return cold.totals()

@@ -1,5 +1,9 @@
 """What the acquisition and maintenance jobs return, stated in plain DuckDB SQL as an independent check."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+from tickyard.audits.sql import rules_sql
+from tickyard.market.sql import CONTRACT, PRICE_CENTS
 from tickyard.sources.sql import LANDED, TICK_LIST, read_sql, typed_sql
 
 TOTALS = "count(*) AS n_ticks, sum(volume)::BIGINT AS total_volume"
@@ -27,7 +31,7 @@ parsed AS (
            {read_sql("date_arg", "date")} AS one_day,
            {read_sql("range_start", "date")} AS low, {read_sql("range_end", "date")} AS high
     FROM fetch_requests),
-judged AS (
+checked AS (
     SELECT *, CASE mode
         WHEN 'date' THEN CASE WHEN one_day IS NULL THEN 'invalid_date' WHEN one_day > cutoff THEN 'not_published'
                               WHEN isodow(one_day) > 5 THEN 'weekend' ELSE 'ok' END
@@ -42,7 +46,7 @@ resolved AS (
             WHEN 'today' THEN cutoff ELSE DATE '2025-03-14' END END AS first_date,
         CASE WHEN status IN ('ok', 'clamped') THEN CASE mode WHEN 'date' THEN one_day
             WHEN 'range' THEN least(high, cutoff) ELSE cutoff END END AS last_date
-    FROM judged),
+    FROM checked),
 days AS (
     SELECT * FROM (
         SELECT request_id, as_of, list_distinct(file_types) AS file_types,
@@ -106,15 +110,20 @@ SELECT trade_date, strftime(trade_date, '%Y%m')::INTEGER AS trade_month, count(*
 FROM ticks GROUP BY ALL
 """
 
-TOTALS_AFTER_RELOAD = f"""
-WITH {LANDED},
+# Common table expressions up to ``delivered``, the dated ticks of the newest file of each name.
+DELIVERED = f"""
+{LANDED},
 newest AS (
     SELECT object_path FROM landed_lines WHERE object_path LIKE '%.csv' GROUP BY object_path
     QUALIFY row_number() OVER (
         PARTITION BY split(object_path, '/')[-1] ORDER BY max(landed_at) DESC, object_path DESC) = 1),
 delivered AS (
     SELECT * FROM (SELECT {typed_sql("fields[{}]")} FROM split_lines JOIN newest USING (object_path))
-    WHERE trade_date IS NOT NULL),
+    WHERE trade_date IS NOT NULL)
+"""
+
+TOTALS_AFTER_RELOAD = f"""
+WITH {DELIVERED},
 reloaded AS (SELECT {TICK_LIST} FROM ticks ANTI JOIN delivered USING (trade_date) UNION ALL SELECT * FROM delivered)
 SELECT trade_date, comm, contract_type, {TOTALS} FROM reloaded GROUP BY ALL
 """
@@ -141,3 +150,30 @@ SELECT trade_date, n_before, n_distinct,
        n_before // times_loaded AS n_after, (lots // times_loaded)::BIGINT AS total_volume
 FROM days
 """
+
+_CODES = ("comm", "contract_type", "mth_code", "msg_code")
+_MENDED = {code: f"translate(trim({code}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')" for code in _CODES}
+
+DAYS_AFTER_CLEANING = f"""
+WITH mended AS (
+    SELECT * REPLACE ({", ".join(f"{value} AS {code}" for code, value in _MENDED.items())}),
+           {" OR ".join(f"{value} <> {code}" for code, value in _MENDED.items())} AS is_mended
+    FROM ticks),
+sorted AS (SELECT *, list_count(rules) = 0 AS is_clean FROM ({rules_sql("mended")}))
+SELECT d.trade_date, n_before, n_before - n_after AS n_doubled,
+       count(*) FILTER (NOT is_clean) // times_loaded AS n_rejected,
+       count(*) FILTER (is_clean) // times_loaded AS n_clean,
+       count(*) FILTER (is_clean AND is_mended) // times_loaded AS n_mended,
+       count(DISTINCT ({CONTRACT})) FILTER (is_clean) AS n_contracts,
+       (sum(if(is_clean, volume, 0)) // times_loaded)::BIGINT AS clean_volume
+FROM ({DAYS_AFTER_REPAIR}) d JOIN sorted s ON d.trade_date IS NOT DISTINCT FROM s.trade_date
+GROUP BY d.trade_date, n_before, n_after, times_loaded
+"""
+
+TOTALS_BY_TIER = f"""
+SELECT tier, trade_date, comm, contract_type, {TOTALS}, {PRICE_CENTS} AS price_cents
+FROM (SELECT 'cold' AS tier, * REPLACE (nullif(comm, '') AS comm, nullif(contract_type, '') AS contract_type)
+      FROM ticks WHERE trade_date < DATE '2025-02-12'
+      UNION ALL SELECT 'table', * FROM ticks WHERE trade_date IS NULL OR trade_date >= DATE '2025-02-12')
+GROUP BY ALL
+"""
