@@ -16,7 +16,7 @@ from tickyard.llm.lm_scoring import score_documents
 from tickyard.llm.mixing import mix_sources, temperature_weights
 from tickyard.llm.near_dedup import group_near_duplicates
 from tickyard.llm.pii import find_personal_data
-from tickyard.llm.quality import judge_quality
+from tickyard.llm.quality import assess_quality
 from tickyard.llm.secret_scan import scan_secrets
 from tickyard.llm.substring_dedup import remove_repeated_substrings
 
@@ -30,7 +30,7 @@ OPERATORS = {
     "personal_data": find_personal_data,
     "n_removed_lines": remove_boilerplate,
     "n_shingles": group_near_duplicates,
-    "kept": judge_quality,
+    "kept": assess_quality,
     "n_removed": remove_repeated_substrings,
 }
 CLASHING = ["doc", "version", "row", "line", "node", "size", "weight", "salt", "offset", "start", "right_lang", "a.b"]
@@ -67,7 +67,7 @@ def test_no_rows_give_no_rows(spark, column):
     assert column in result.columns and result.collect() == []
 
 
-@pytest.mark.parametrize("stage, n_rows", zip(dict(corpus_pipeline.STAGES).values(), (5, 7, 6, 7, 7)))
+@pytest.mark.parametrize("stage, n_rows", list(zip(dict(corpus_pipeline.STAGES).values(), (5, 7, 6, 7, 7))))
 def test_stages_take_odd_rows(spark, sample_dir, odd_docs, stage, n_rows):
     result = stage(spark, odd_docs, sample_dir)
     assert result.columns[: len(odd_docs.columns)] == odd_docs.columns and len(result.collect()) == n_rows

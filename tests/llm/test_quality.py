@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, corpus, prose, table_rows
 from tickyard.llm import queries
-from tickyard.llm.quality import jensen_shannon_distance, judge_quality, language_references
+from tickyard.llm.quality import assess_quality, jensen_shannon_distance, language_references
 
 
 def test_base_measures(spark):
@@ -24,7 +24,7 @@ def test_base_measures(spark):
         f"a b c d e {unique[3:]} a b c d e": (49, 88, 0, 0, 10, True),
         "go on " * 100_000: (200_000, 400_000, 0, 0, 200_000, True),
     }
-    found = by_id(judge_quality(corpus(spark, list(cases))))
+    found = by_id(assess_quality(corpus(spark, list(cases))))
     assert [tuple(found[n][name] for name in measures) for n in range(len(cases))] == list(cases.values())
 
 
@@ -42,10 +42,10 @@ def test_texts_unlike_their_language_go_unless_too_short_to_tell(spark):
     keywords = [word for word in prose("list", 400).split() if len(word) > 3]
     texts = [prose("fine", 200), prose("loud", 200).upper(), " ".join(keywords), " ".join(keywords[:15]).upper()]
     docs = corpus(spark, texts)
-    assert by_id(judge_quality(docs, references), "reason") == dict(
+    assert by_id(assess_quality(docs, references), "reason") == dict(
         enumerate([None, "character_classes", "common_words", None])
     )
-    unknown = by_id(judge_quality(docs.withColumn("lang", F.lit(None).cast("string")), references))
+    unknown = by_id(assess_quality(docs.withColumn("lang", F.lit(None).cast("string")), references))
     assert all(row["kept"] and row["class_distance"] is None for row in unknown.values())
 
 

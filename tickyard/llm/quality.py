@@ -1,7 +1,7 @@
 """Quality rules: repetition, and the distance of a document's make-up from that of its language.
 
 Written purely in Spark SQL. Texts are never shuffled: the references are sums, and each document is then
-judged where it lies.
+assessed where it lies.
 """
 
 import math
@@ -92,7 +92,7 @@ def language_references(docs: DataFrame, n_common: int = 20, min_words: int = 20
     )
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Add the ``RESULT_COLUMNS`` to a corpus with ``text`` and ``lang``.
@@ -106,24 +106,22 @@ def judge_quality(
     and rejects nothing, if the text is too short for it or the language has no such reference. Null and empty
     texts are ``too_short``. Texts of any length are measured whole, and repeated rows each on their own.
     """
-    reference = private_name("reference")
     references = language_references(docs) if references is None else references
-    lookup = references.select("lang", F.struct("class_shares", "common_words", "word_shares").alias(reference))
-    verdict = let(_measures(whole_text(), F.col(reference), rules), lambda measures: _verdict(measures, rules))
+    lookup = references.select("lang", F.struct("class_shares", "common_words", "word_shares").alias("reference"))
+    rows = docs.drop(*RESULT_COLUMNS).select(F.struct("*").alias("row"), "lang")
+    measures = _measures(F.coalesce("row.text", F.lit("")), F.col("reference"), rules)
     # As a generator's output, the verdict is computed once and is not copied into filters that follow.
-    return (
-        join_lookup(docs.drop(*RESULT_COLUMNS), store(lookup), ["lang"], "left")
-        .select("*", F.inline(F.array(verdict)))
-        .drop(reference)
-    )
+    verdict = F.inline(F.array(let(measures, lambda found: _verdict(found, rules))))
+    return join_lookup(rows, store(lookup), ["lang"], "left").select("row.*", verdict)
 
 
 def drop_low_quality(
     docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with their own columns only."""
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return judge_quality(rows, references, rules).where("kept").select("row.*")
+    """The rows that :func:`assess_quality` keeps, with their own columns only."""
+    aside = {name: private_name("own") for name in docs.columns if name.lower() in RESULT_COLUMNS}
+    kept = assess_quality(docs.withColumnsRenamed(aside), references, rules).where("kept")
+    return kept.drop(*RESULT_COLUMNS).toDF(*docs.columns)
 
 
 def jensen_shannon_distance(shares: Column, reference: Column) -> Column:

@@ -90,7 +90,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
-    return quality.judge_quality(read_table(spark, data_dir, "documents")).select("doc_id", *quality.RESULT_COLUMNS)
+    return quality.assess_quality(read_table(spark, data_dir, "documents")).select("doc_id", *quality.RESULT_COLUMNS)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
