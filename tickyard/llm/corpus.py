@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickyard import storage
 from tickyard.workspace import new_folder, write_and_read
 
 KEY = ["doc", "version"]
@@ -60,12 +61,13 @@ def private_name(name: str) -> str:
 def attach(docs: DataFrame, results: DataFrame, one_row_each: bool = False) -> DataFrame:
     """Add to ``docs`` the columns of ``results``, which has at most one row per ``KEY``; nulls if it has none.
 
-    With ``one_row_each``, a document that is stored in several rows comes back only once.
+    Results grow with the corpus, so they are never broadcast. With ``one_row_each``, a document that is stored
+    in several rows comes back only once.
     """
     names = {name: private_name(name) for name in KEY}
     rows = docs.withColumns({names[name]: value for name, value in _key().items()})
     rows = rows.drop(*(name for name in results.columns if name not in KEY))
-    rows = rows.join(results.withColumnsRenamed(names), list(names.values()), "left")
+    rows = rows.join(results.withColumnsRenamed(names).hint("merge"), list(names.values()), "left")
     return (rows.dropDuplicates(list(names.values())) if one_row_each else rows).drop(*names.values())
 
 
@@ -91,9 +93,23 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor.
 
     Nothing needs the shuffle files behind the table afterwards, so Spark is asked to release them at once.
+    Aggregates are stored before they are joined back, because only then can adaptive execution split a hot key.
     """
+    return _store_at(rows, new_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`store`, for a large table that is removed again when the block ends."""
+    folder = new_folder(rows.sparkSession, "corpus")
+    yield _store_at(rows, folder)
+    system, path = storage.locate(folder)
+    system.delete_dir(path)
+
+
+def _store_at(rows: DataFrame, folder: str) -> DataFrame:
     with _shuffles_released(rows.sparkSession):
-        return write_and_read(rows, new_folder(rows.sparkSession, "corpus"), _STORAGE)
+        return write_and_read(rows, folder, _STORAGE)
 
 
 def store_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, int]]:

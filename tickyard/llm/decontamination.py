@@ -1,7 +1,7 @@
 """Finding documents that contain a benchmark item, word for word or lightly edited.
 
-The benchmark is indexed under the hash keys of :mod:`tickyard.llm.cgk` and sent to the documents, which are
-never shuffled. Every item-sized window of a document is looked up under the same keys, and each collision is
+The benchmark is indexed under the hash keys of :mod:`tickyard.llm.cgk` and sent to the documents.
+Every item-sized window of a document is looked up under the same keys, and each collision is
 verified by the exact edit distance. Windows that share too few word pairs and triples with the benchmark to
 be within the distance of any item are passed over first, which loses nothing.
 """
@@ -10,18 +10,20 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tickyard.llm.batches import Words, keys_at, map_chunks, ngram_hashes, ranges
+from tickyard.llm.batches import CHUNK_BYTES, Words, ngram_hashes, ranges, slices
 from tickyard.llm.cgk import Walks, distance_within, walks_for_recall
-from tickyard.llm.corpus import KEY, KEY_SCHEMA, attach, keyed, store, whole_text
+from tickyard.llm.corpus import KEY, attach, keyed, private_name, store, whole_text
+from tickyard.llm.expressions import let
+from tickyard.workspace import ship_package
 
 BLOCK_BYTES = 4 << 20
 
@@ -29,7 +31,7 @@ BLOCK_BYTES = 4 << 20
 _WINDOWS = sorted({round(1.25**step) for step in range(22)})
 _GRAM_SIZES = (2, 3)
 _WINDOWS_PER_LOOKUP = 256
-_HITS = f"{KEY_SCHEMA}, item_id long, distance long"
+_MATCHES = pa.list_(pa.struct([("distance", pa.int64()), ("item_id", pa.int64())]))
 
 
 @dataclass(frozen=True)
@@ -60,27 +62,25 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits; case and punctuation do
     not count. The benchmark is indexed ``block_bytes`` at a time, with one pass over the documents for each
-    block, which bounds what is collected and broadcast.
+    block, which bounds what is collected and broadcast. With a single block, nothing is shuffled.
 
     Null and empty documents are clean, and null and empty items match nothing. Documents and items of any
     length are compared whole. An item that is listed twice, or found twice in a document, is reported once.
     """
-    texts = keyed(docs, text=F.make_valid_utf8(whole_text()))
-    hits = []
-    for items in _blocks(benchmark, block_bytes):
-        index = docs.sparkSession.sparkContext.broadcast(_Index(items, tolerance))
-        hits.append(store(map_chunks(texts, partial(_search, index=index), _HITS)))
-        index.destroy()
-    matches = store(
-        reduce(DataFrame.unionByName, hits)
-        .groupBy(*KEY, "item_id")
-        .agg(F.min("distance").alias("distance"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "item_id"))).alias("matches"))
-    )
-    return attach(docs, matches).withColumns(
-        {"matches": F.coalesce("matches", F.array()), "contaminated": F.col("matches").isNotNull()}
-    )
+    blocks = _blocks(benchmark, block_bytes)
+    matches, further = _matches_in_text(docs.sparkSession, next(blocks), tolerance), private_name("further")
+    if hits := [store(keyed(docs, hit=F.explode(_matches_in_text(docs.sparkSession, b, tolerance)))) for b in blocks]:
+        docs = attach(docs, reduce(DataFrame.union, hits).groupBy(*KEY).agg(F.collect_set("hit").alias(further)))
+        matches = F.concat(matches, F.coalesce(further, F.array()))
+
+    def closest_per_item(ordered: Column) -> Column:
+        return F.transform(
+            F.array_distinct(ordered["item_id"]),
+            lambda item_id: F.filter(ordered, lambda match: match["item_id"].eqNullSafe(item_id))[0],
+        )
+
+    marked = docs.withColumn("matches", let(F.sort_array(matches), closest_per_item)).drop(further)
+    return marked.withColumn("contaminated", F.size("matches") > 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -89,6 +89,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     return find_contamination(rows, benchmark, tolerance).where(~F.col("contaminated")).select("row.*")
 
 
+def _matches_in_text(spark: SparkSession, items: list[Row], tolerance: Tolerance) -> Column:
+    """The matches of one block of items in the ``text`` column."""
+    ship_package(spark)
+    index = spark.sparkContext.broadcast(_Index(items, tolerance))
+
+    def search(texts: pa.Array) -> pa.Array:
+        chunks = slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+        return pa.array([found for first, stop in chunks for found in index.value.search(texts[first:stop])], _MATCHES)
+
+    return F.arrow_udf(search, from_arrow_type(_MATCHES))(F.make_valid_utf8(whole_text()))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """Stream the items in blocks. There is always one block, even if it is empty."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
@@ -204,14 +216,12 @@ class _Index:
         distance = distance_within(pattern, nearby.tolist())
         return distance if distance <= edits else None
 
-
-def _search(chunk: pa.RecordBatch, index: Broadcast) -> Iterator[dict]:
-    terms, block = _terms(chunk["text"]), index.value
-    words, hits = terms.hashes(), []
-    for row, item, place in sorted(block.candidates(words, terms.bounds)):
-        distance = block.verified_distance(item, words[terms.bounds[row] : terms.bounds[row + 1]], place)
-        if distance is not None:
-            hits.append((row, block.item_ids[item], distance))
-    if hits:
-        rows, item_ids, distances = zip(*hits)
-        yield keys_at(chunk, rows) | {"item_id": item_ids, "distance": distances}
+    def search(self, texts: pa.Array) -> list[list[tuple[int, int | None]]]:
+        """For each text, the distance and id of every item that a verified collision finds in it."""
+        terms = _terms(texts)
+        words, found = terms.hashes(), [set() for _ in range(len(texts))]
+        for row, item, place in self.candidates(words, terms.bounds):
+            distance = self.verified_distance(item, words[terms.bounds[row] : terms.bounds[row + 1]], place)
+            if distance is not None:
+                found[row].add((distance, self.item_ids[item]))
+        return [list(matches) for matches in found]

@@ -24,10 +24,11 @@ from tickyard.llm.corpus import KEY, KEY_SCHEMA, attach, keyed, store, store_wit
 BLOCK_BYTES = 4 << 20
 NGRAMS_PER_BUCKET = 500_000
 
+_LARGE = 255
 _BLOCKS = "doc array<long>, version array<int>, n_words array<long>, vocabulary binary, word_ids binary"
-_NGRAMS = "bucket long, block long, ngrams binary, counts binary"
-_COUNT_TABLE = "bucket long, ngrams binary, counts binary"
-_JOINED = "block long, bucket long, counts binary"
+_NGRAMS = "bucket long, block long, ngrams binary, counts binary, large binary"
+_COUNT_TABLE = "bucket long, ngrams binary, counts binary, large binary"
+_JOINED = "block long, bucket long, counts binary, large binary"
 _SCORES = f"{KEY_SCHEMA}, n_words long, n_backoffs long, log10_score double"
 
 
@@ -83,6 +84,20 @@ def _unpacked(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), kind)
 
 
+def _packed_counts(counts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+    """Most counts are small, so ``counts`` has one byte for each, and ``large`` those that the byte cannot hold."""
+    is_large = counts >= _LARGE
+    n_large = np.diff(np.searchsorted(np.flatnonzero(is_large), np.cumsum(lengths)), prepend=0)
+    small = np.minimum(counts, _LARGE).astype(np.uint8)
+    return {"counts": _packed(small, lengths), "large": _packed(counts[is_large], n_large)}
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = _unpacked(rows["counts"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = _unpacked(rows["large"], np.int64)
+    return counts
+
+
 def _word_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Store the corpus as numbered blocks of words, so that a retried task finds the same blocks again."""
 
@@ -135,7 +150,7 @@ def _explode_blocks(batches: Iterator[pa.RecordBatch], n: int, n_buckets: int) -
                     "bucket": buckets[firsts].astype(np.int64),
                     "block": pa.repeat(block["block"][0], len(firsts)),
                     "ngrams": _packed(ngrams, lengths),
-                    "counts": _packed(counts.astype(np.int32), lengths),
+                    **_packed_counts(counts, lengths),
                 }
             )
 
@@ -147,15 +162,10 @@ def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
         ngrams = _unpacked(rows["ngrams"], np.uint64)
         order = np.argsort(ngrams)
         firsts, _ = runs_of(ngrams[order])
-        totals = np.add.reduceat(_unpacked(rows["counts"], np.int32)[order], firsts, dtype=np.int64)
-        kept = totals >= min_count
-        return pa.table(
-            {
-                "bucket": rows["bucket"][:1],
-                "ngrams": [ngrams[order[firsts[kept]]].tobytes()],
-                "counts": [totals[kept].tobytes()],
-            }
-        )
+        totals = np.add.reduceat(_unpacked_counts(rows)[order], firsts)
+        kept = np.flatnonzero(totals >= min_count)
+        columns = {"bucket": rows["bucket"][:1], "ngrams": [ngrams[order[firsts[kept]]].tobytes()]}
+        return pa.table(columns | _packed_counts(totals[kept], np.array([len(kept)])))
 
     return exploded.groupBy("bucket").applyInArrow(count, _COUNT_TABLE)
 
@@ -165,9 +175,16 @@ def _join_counts(rows: pa.Table, table: pa.Table) -> pa.Table:
     ngrams, known = _unpacked(rows["ngrams"], np.uint64), _unpacked(table["ngrams"], np.uint64)
     places = np.searchsorted(known, ngrams)
     is_known = np.append(known, np.uint64(0))[places] == ngrams
-    counts = np.append(_unpacked(table["counts"], np.int64), 0)[places] * is_known
+    counts = np.append(_unpacked_counts(table), 0)[places] * is_known
     lengths = pc.binary_length(rows["ngrams"]).to_numpy() // ngrams.itemsize
-    return pa.table({"block": rows["block"], "bucket": rows["bucket"], "counts": _packed(counts, lengths)})
+    return pa.table({"block": rows["block"], "bucket": rows["bucket"]} | _packed_counts(counts, lengths))
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort. With positions in place of the low bits, a plain sort does nearly all of it much faster."""
+    position_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    rough = (np.sort(hashes & ~position_bits | np.arange(len(hashes), dtype=np.uint64)) & position_bits).view(np.int64)
+    return rough[np.argsort(hashes[rough], kind="stable")]
 
 
 def _score_block(
@@ -181,12 +198,14 @@ def _score_block(
     counts = counts.sort_by("bucket")
     for n in range(1, order + 1):
         ngrams, ends = _ngrams_of(words, rows, n)
-        different, which = np.unique(ngrams, return_inverse=True)
-        seen = np.zeros(len(words), np.int64)
-        seen[ends] = _unpacked(counts["counts"].filter(pc.equal(counts["n"], n)), np.int64)[which]
+        order_by_hash = _stable_order(ngrams)
+        ngrams, ends = ngrams[order_by_hash], ends[order_by_hash]
+        found = np.repeat(_unpacked_counts(counts.filter(pc.field("n") == n)), runs_of(ngrams)[1])
         if leave_out:
-            _, pair, own = np.unique(rows[ends] * len(different) + which, return_inverse=True, return_counts=True)
-            seen[ends] -= own[pair]
+            _, own = runs_of(ngrams, rows[ends])
+            found -= np.repeat(own, own)
+        seen = np.zeros(len(words), np.int64)
+        seen[ends] = found
         steps[ends] += 1
         known = np.flatnonzero(seen > 0)
         ratio[known], steps[known] = seen[known] / context[known], 0

@@ -63,11 +63,11 @@ def _groups(docs: DataFrame, scheme: MinHash, tile_size: int) -> DataFrame:
         .agg(F.min("node").alias("node"), F.min(F.struct(*KEY)).alias("first"))
     )
     labels = _components(_candidates(sketches.join(nodes, "node", "left_semi"), texts), scheme, tile_size)
-    labelled = _with_component(nodes, labels)
-    leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-    leader = F.coalesce("leader", F.struct(*KEY))
+    leaders = store(nodes.join(labels, "node").groupBy("component").agg(F.min("first").alias("leader")))
+    led = nodes.join(labels.join(leaders, "component"), "node", "left").select("digest", "first", "leader")
+    leader = F.coalesce("leader", "first", F.struct(*KEY))
     return store(
-        sketches.join(labelled.join(leaders, "component").select("digest", "leader"), "digest", "left")
+        sketches.join(led, "digest", "left")
         .select(
             *KEY,
             "n_shingles",
@@ -93,7 +93,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Store the nodes that share a bucket, with those ``buckets``, their ``text`` and their ``n_encounters``."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = (
-        banded.join(banded.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+        banded.join(store(banded.groupBy("bucket").count().where(F.col("count") > 1)), "bucket")
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("n_encounters"))
     )
@@ -127,7 +127,7 @@ def _components(candidates: DataFrame, scheme: MinHash, tile_size: int) -> DataF
     members, priority, work_before = current_members(), F.col("n_encounters"), float("inf")
     for attempt in count():
         pivots = members.groupBy("bucket").agg(F.max(F.struct(priority, "member"))["member"].alias("other"))
-        merge(_plausible(members.join(pivots, "bucket"), scheme))
+        merge(_plausible(members.join(store(pivots), "bucket"), scheme))
         buckets, left = store_with(
             _mixed_buckets(current_members()),
             n_members=F.sum("n_members"),

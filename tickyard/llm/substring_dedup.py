@@ -20,12 +20,12 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.llm.batches import eight_byte_view, keys_at, map_chunks, random_odd, runs_of, slices
-from tickyard.llm.corpus import KEY, KEY_SCHEMA, attach, keyed, private_name, store, store_with, whole_text
-from tickyard.llm.expressions import ceil_div
+from tickyard.llm.corpus import KEY, KEY_SCHEMA, attach, keyed, store, store_with, stored_briefly, whole_text
+from tickyard.llm.expressions import array_sum, ceil_div, let
 from tickyard.workspace import shuffle_width
 
 MIN_BYTES = 100
@@ -36,8 +36,7 @@ _PIECE = [*KEY, "offset"]
 _SEGMENTS = f"{KEY_SCHEMA}, offset int, start int, n_windows int, minimizer long, occurrences int"
 _SEGMENT_TEXTS = f"{KEY_SCHEMA}, offset int, text binary, minimizer long, n_salts long"
 _FINDINGS = f"{KEY_SCHEMA}, offset int, end int, text binary"
-_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_CUT = "n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
+_SPANS = "array<struct<start: long, end: long>>"
 # Minimizers are found in tiles that fit a processor's cache, and periodic text is cut into segments of this size.
 _TILE_BYTES = 1 << 15
 _LONGEST_SEGMENT = 512
@@ -68,11 +67,16 @@ def remove_repeated_substrings(
         if not n_open:
             break
 
-    repeats, cut = private_name("repeats"), private_name("cut")
-    by_document = reduce(DataFrame.unionByName, findings).groupBy(*KEY)
-    marked = attach(docs, by_document.agg(F.collect_list(F.struct("offset", "end")).alias(repeats)))
-    marked = marked.withColumn(cut, F.arrow_udf(_cut_out, _CUT)(text, F.col(repeats)))
-    return marked.withColumns({name: F.col(cut)[name] for name in marked.schema[cut].dataType.names}).drop(repeats, cut)
+    spans = store(
+        reduce(DataFrame.unionByName, findings)
+        .groupBy(*KEY)
+        .agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("offset", "end")))
+        .select(*KEY, _union_of_ranges(F.col("offset"), F.col("end")).alias("removed_spans"))
+    )
+    removed = F.coalesce("removed_spans", F.array().cast(_SPANS))
+    n_removed = array_sum(removed["end"]) - array_sum(removed["start"])
+    kept = let(text, lambda data: _outside(data, removed))
+    return attach(docs, spans).withColumns({"removed_spans": removed, "n_removed": n_removed, "kept_bytes": kept})
 
 
 def refine_buckets(data: bytes, room: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,20 +113,21 @@ def refine_buckets(data: bytes, room: np.ndarray, depth: int) -> tuple[np.ndarra
 
 def _settle(pieces: DataFrame, window: int, gram: int, segments_per_shard: int) -> tuple[DataFrame, int]:
     """Find the repeated byte ranges among ``pieces``, and count the rows with a ``text``, which are still open."""
-    segments = store(map_chunks(pieces, partial(_segments_of, window=window, gram=gram), _SEGMENTS))
-    recurring = (
-        segments.groupBy("minimizer")
-        .agg(F.sum("occurrences").alias("n"))
-        .where(F.col("n") > 1)
-        .select("minimizer", ceil_div(F.col("n"), segments_per_shard).alias("n_salts"))
-    )
-    wanted, total = store_with(
-        segments.join(recurring, "minimizer")
-        .groupBy(*_PIECE)
-        .agg(F.collect_set(F.struct("start", "n_windows", "minimizer", "n_salts")).alias("segments")),
-        n_segments=F.sum(F.size("segments")),
-    )
-    n_shards = max(total["n_segments"] // segments_per_shard, 4 * shuffle_width(pieces.sparkSession))
+    with stored_briefly(map_chunks(pieces, partial(_segments_of, window=window, gram=gram), _SEGMENTS)) as segments:
+        recurring = store(
+            segments.groupBy("minimizer")
+            .agg(F.sum("occurrences").alias("n"))
+            .where(F.col("n") > 1)
+            .select("minimizer", ceil_div(F.col("n"), segments_per_shard).alias("n_salts"))
+        )
+        wanted, total = store_with(
+            segments.join(recurring, "minimizer")
+            .groupBy(*_PIECE)
+            .agg(F.collect_set(F.struct("start", "n_windows", "minimizer", "n_salts")).alias("segments")),
+            n_segments=F.sum(F.size("segments")),
+        )
+    # Ordinary shards are kept well below the limit, where sorting stays within a processor's cache.
+    n_shards = max(4 * total["n_segments"] // segments_per_shard, 4 * shuffle_width(pieces.sparkSession))
     salt = F.pmod(F.xxhash64(*_PIECE), F.col("n_salts"))
     found, left = store_with(
         map_chunks(pieces.join(wanted, _PIECE), partial(_segment_texts, window=window), _SEGMENT_TEXTS)
@@ -250,21 +255,19 @@ def _findings(segments: pa.Table, starts: np.ndarray | int, sizes: np.ndarray, t
     )
 
 
-def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Merge each text's repeated byte ranges and return what lies between them."""
-    flat = repeats.flatten()
-    all_starts, all_ends = flat.field("offset").to_numpy(), flat.field("end").to_numpy()
-    bounds = np.append(0, np.cumsum(pc.list_value_length(repeats).fill_null(0).to_numpy()))
-    n_removed, spans, kept = [], [], []
-    for cell, first, stop in zip(texts, bounds, bounds[1:]):
-        text, cuts = cell.as_py(), []
-        if first < stop:
-            starts, ends = np.sort(all_starts[first:stop]), np.sort(all_ends[first:stop])
-            has_gap = starts[1:] > ends[:-1]
-            cuts = list(zip(starts[np.append(True, has_gap)].tolist(), ends[np.append(has_gap, True)].tolist()))
-        edges = [0, *chain.from_iterable(cuts), len(text)]
-        kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-        spans.append(cuts)
-        n_removed.append(len(text) - len(kept[-1]))
-    columns = [pa.array(n_removed, pa.int64()), pa.array(spans, pa.list_(_SPAN)), pa.array(kept, pa.binary())]
-    return pa.StructArray.from_arrays(columns, ["n_removed", "removed_spans", "kept_bytes"])
+def _union_of_ranges(starts: Column, ends: Column) -> Column:
+    """Merge ranges whose starts and ends were sorted apart. A gap lies wherever a start exceeds the end before."""
+
+    def merge(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, index: (index == 0) | (start > F.get(ends, index - 1)))
+        closing = F.filter(ends, lambda end, index: (index == F.size(ends) - 1) | (end < F.get(starts, index + 1)))
+        return F.arrays_zip(opening, closing).cast(_SPANS)
+
+    return let(starts, lambda firsts: let(ends, lambda lasts: merge(firsts, lasts)))
+
+
+def _outside(data: Column, spans: Column) -> Column:
+    """The bytes around the spans. Casts between binary and string leave every byte as it is."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start).cast("string"))
+    return F.array_join(parts, "").cast("binary")

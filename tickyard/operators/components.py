@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.workspace import materialize_with
+from tickyard.operators.joins import join_lookup
+from tickyard.workspace import materialize, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -11,12 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` is a stored frame of ``node`` and ``neighbour`` that lists each link in both directions.
     In each step a node takes the lowest label among its own, its neighbours' and that of the node its
-    label names, and the last of these shortens long chains. Steps repeat until no label changes.
+    label names, and the last of these shortens long chains. Steps repeat until no label changes. The
+    links of a hub are spread over many tasks.
     """
-    labels = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
+    labels = materialize(edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component")))
     while True:
         sources = edges.select("node", "neighbour").union(labels.select("node", "component"))
-        offers = sources.join(labels.toDF("neighbour", "offer"), "neighbour").select("node", "offer")
+        offers = join_lookup(sources, labels.toDF("neighbour", "offer"), ["neighbour"]).select("node", "offer")
         improved, step = materialize_with(
             labels.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
