@@ -34,12 +34,14 @@ SEGMENTS_PER_SHARD = 8192
 # A piece is a stretch of a document's bytes that begins at ``offset``.
 _PIECE = [*KEY, "offset"]
 _SEGMENTS = f"{KEY_SCHEMA}, offset int, start int, n_windows int, minimizer long, occurrences int"
-_SEGMENT_TEXTS = f"{KEY_SCHEMA}, offset int, text binary, minimizer long, n_salts long"
+_SEGMENT_TEXTS = f"{KEY_SCHEMA}, offset int, text binary, minimizer long, occurrences int, n_salts long"
 _FINDINGS = f"{KEY_SCHEMA}, offset int, end int, text binary"
 _SPANS = "array<struct<start: long, end: long>>"
 # Minimizers are found in tiles that fit a processor's cache, and periodic text is cut into segments of this size.
 _TILE_BYTES = 1 << 15
 _LONGEST_SEGMENT = 512
+# Inside a shard, a short tag stands for the minimizer. Minimizers that share one only cost some sorting.
+_TAGS = 1 << 16
 
 
 def remove_repeated_substrings(
@@ -120,10 +122,9 @@ def _settle(pieces: DataFrame, window: int, gram: int, segments_per_shard: int)
             .where(F.col("n") > 1)
             .select("minimizer", ceil_div(F.col("n"), segments_per_shard).alias("n_salts"))
         )
+        segment = F.struct("start", "n_windows", "minimizer", "occurrences", "n_salts")
         wanted, total = store_with(
-            segments.join(recurring, "minimizer")
-            .groupBy(*_PIECE)
-            .agg(F.collect_set(F.struct("start", "n_windows", "minimizer", "n_salts")).alias("segments")),
+            segments.join(recurring, "minimizer").groupBy(*_PIECE).agg(F.collect_set(segment).alias("segments")),
             n_segments=F.sum(F.size("segments")),
         )
     # Ordinary shards are kept well below the limit, where sorting stays within a processor's cache.
@@ -132,7 +133,8 @@ def _settle(pieces: DataFrame, window: int, gram: int, segments_per_shard: int)
     found, left = store_with(
         map_chunks(pieces.join(wanted, _PIECE), partial(_segment_texts, window=window), _SEGMENT_TEXTS)
         .withColumn("shard", F.pmod(F.xxhash64("minimizer", salt), F.lit(n_shards)))
-        .select(*_PIECE, "text", "shard", (F.col("n_salts") > 1).alias("is_salted"))
+        .withColumns({"tag": F.pmod("minimizer", F.lit(_TAGS)), "is_salted": F.col("n_salts") > 1})
+        .drop("minimizer", "n_salts")
         .groupBy("shard")
         .applyInArrow(lambda shard: _settle_shard(shard, window), _FINDINGS),
         n_open=F.count("text"),
@@ -209,8 +211,7 @@ def _segment_texts(pieces: pa.RecordBatch, window: int) -> Iterator[dict]:
     yield keys_at(pieces, rows) | {
         "offset": pieces["offset"].to_numpy()[rows] + starts,
         "text": [texts[row][start:end] for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist())],
-        "minimizer": segments.field("minimizer"),
-        "n_salts": segments.field("n_salts"),
+        **{name: segments.field(name) for name in ("minimizer", "occurrences", "n_salts")},
     }
 
 
@@ -221,6 +222,10 @@ def _settle_shard(segments: pa.Table, window: int) -> pa.Table:
     spelling = segments["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     is_copy = np.diff(np.maximum.accumulate(spelling), prepend=-1) == 0
     copies, segments = segments.filter(is_copy), segments.filter(~is_copy)
+    # Without the copies, most minimizers are down to one occurrence, and so are finished buckets.
+    tags = segments["tag"].to_numpy()
+    recurs = np.bincount(tags, segments["occurrences"].to_numpy())[tags] > 1
+    segments = segments.filter(recurs | segments["is_salted"].to_numpy())
 
     data, lengths = b"".join(segments["text"].to_pylist()), pc.binary_length(segments["text"]).to_numpy()
     ends, segment = np.cumsum(lengths), np.repeat(np.arange(len(lengths)), lengths)
