@@ -35,24 +35,44 @@ _LETTERS_AND_DIGITS = alphabet(rb"[a-z0-9\x80-\xff]")
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Iterable[dict]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    combine: Callable[[Iterator[dict]], Iterable[dict]] = iter,
 ) -> DataFrame:
     """Run ``work`` on slices of about ``chunk_bytes`` of the ``text`` column. No row is ever cut.
 
-    ``work`` yields tables of the DDL ``schema``, each as a dict of columns.
+    ``work`` yields tables of the DDL ``schema``, each as a dict of columns. The tables of one task pass through
+    ``combine``, which may merge them.
     """
     ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for first, stop in slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
-                for columns in work(batch.slice(first, stop - first)):
-                    yield pa.RecordBatch.from_pydict(columns, fields)
+                yield from work(batch.slice(first, stop - first))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in combine(tables(batches)):
+            yield pa.RecordBatch.from_pydict(columns, fields)
 
     return rows.mapInArrow(run, schema)
 
 
+def summed_counts(tables: Iterable[dict], max_terms: int = 1 << 18) -> Iterator[dict]:
+    """Add up ``n`` by ``term``. Sums that outgrow ``max_terms`` are passed on and begun anew, which bounds memory."""
+    terms = counts = nothing = np.zeros(0, np.int64)
+    for table in tables:
+        terms, which = np.unique(np.append(terms, table["term"]), return_inverse=True)
+        counts = np.bincount(which, np.append(counts, table["n"])).astype(np.int64)
+        if len(terms) > max_terms:
+            yield {"term": terms, "n": counts}
+            terms = counts = nothing
+    yield {"term": terms, "n": counts}
+
+
 def slices(sizes: Sequence[int], target: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into index ranges whose sizes add up to about ``target``."""
     firsts, lengths = runs_of((np.cumsum(sizes, dtype=np.int64) - sizes) // target)

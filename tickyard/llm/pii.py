@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.llm.batches import Words, keys_at, map_chunks, runs_of
+from tickyard.llm.batches import Words, keys_at, map_chunks, runs_of, summed_counts
 from tickyard.llm.corpus import KEY, KEY_SCHEMA, attach, keyed, store, store_with, whole_text
 from tickyard.llm.spans import Rule, match_rules, redact
 
@@ -134,8 +134,9 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure)
     )
     if not found["n"]:
         return pairs.select("term", F.lit(0.0).alias("disclosure"))
+    count_documents = partial(_document_counts, sieve=_sieve(pairs))
     frequencies = (
-        map_chunks(texts.select("text"), partial(_document_counts, sieve=_sieve(pairs)), "term long, n long")
+        map_chunks(texts.select("text"), count_documents, "term long, n long", combine=summed_counts)
         .groupBy("term")
         .agg(F.sum("n").alias("n_with_term"))
     )
