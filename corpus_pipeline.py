@@ -5,7 +5,6 @@ columns they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickyard.llm.corpus import read_table, store
 from tickyard.llm.decontamination import drop_contaminated
@@ -39,11 +38,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight the sources by the square root of their size, and keep the documents for which those weights hold.
+    """Weight the sources by the square root of their size, and give every document its place in the mix.
 
-    ``position`` is the training order. Null is one source, and repeated rows share a position.
+    ``position`` is the training order. A source that has run out leaves gaps in it, and the others go on in the
+    ratio of their weights. ``in_mix`` marks the opening part, in which the target shares still hold. Null is one
+    source, and repeated rows share a position.
     """
-    return mix_sources(docs, temperature_weights(docs)).where(F.col("in_mix")).drop("in_mix")
+    return mix_sources(docs, temperature_weights(docs))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The whole pipeline on a corpus with one planted case for each stage."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import by_id, corpus, prose
 from tests.support import frame
@@ -18,3 +20,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {doc_id: row["text"] for doc_id, row in mixed.items()} == dict(enumerate([texts[0], *clean[1:]]))
     assert all(row["n_chars"] == len(row["text"]) for row in mixed.values())
     assert len({row["position"] for row in mixed.values()}) == 48
+
+
+@pytest.mark.parametrize("n_hot", [1000, 4000])
+def test_tiny_sources_do_not_limit_the_size_of_the_mix(spark, tmp_path, n_hot):
+    sources = ["hot"] * n_hot + [f"stray{n % 10}" for n in range(50)]
+    docs = corpus(spark, ["x"] * len(sources), sources)
+    mixed = by_id(corpus_pipeline.mixing(spark, docs, str(tmp_path)))
+    assert len(mixed) == len(sources)
+    assert len({row["position"] for row in mixed.values()} - {None}) == len(sources)
+    assert {row["in_mix"] for row in mixed.values()} == {True, False}
