@@ -94,3 +94,21 @@ def test_copies_of_one_passage_prove_nothing(spark):
     texts = linked_texts()[:1] * 30 + [prose(n) for n in range(30)]
     found = by_id(find_personal_data(corpus(spark, texts)), "personal_data")
     assert {span["kind"] for spans in found.values() for span in spans} == {"email"}
+
+
+@pytest.mark.parametrize("n_beside", [0, 2])
+def test_a_term_counts_however_far_it_is_from_the_entity(spark, n_beside):
+    heading, footer = prose("heading", 30), prose("footer", 30)
+    letters = [f"Zörblat {heading} note{n} {footer} z@mail.example" for n in range(3)]
+    letters += [f"Zörblat memo{n} z@mail.example" for n in range(n_beside)]
+    others = [f"{heading} {prose(n, 20)} {footer}" for n in range(30)]
+    cleaned = by_id(sanitise(corpus(spark, letters + others)), "text")
+    masked = [text.replace("Zörblat", "").replace("z@mail.example", "[email]") for text in letters]
+    assert cleaned == dict(enumerate(masked + others))
+
+
+def test_a_long_passage_quoted_in_different_documents_proves_nothing(spark):
+    passage = f"Zörblat {prose('before', 60)} z@mail.example {prose('after', 60)}"
+    texts = [f"{f'note{n} ' * n}{passage} memo{n}" for n in range(4)] + [prose(n) for n in range(30)]
+    found = by_id(find_personal_data(corpus(spark, texts)), "personal_data")
+    assert {span["kind"] for spans in found.values() for span in spans} == {"email"}

@@ -7,12 +7,12 @@ content and ``PMI`` their pointwise mutual information, both estimated from the
 means that the term never occurs without the entity. Terms above a threshold are generalised or removed
 wherever they stand.
 
-The corpus is read three times and never shuffled: for the entities and the terms around them, for how common
-those terms are elsewhere, and for the places of the disclosing ones.
+The corpus is read four times and never shuffled: for the entities, for the terms that share a document with a
+recurring one, for how common those terms are elsewhere, and for the places of the disclosing ones.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,16 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.llm.batches import Words, keys_at, map_chunks, runs_of, summed_counts
+from tickyard.llm.batches import Words, keys_at, map_chunks, random_odd, runs_of, summed_counts
 from tickyard.llm.corpus import KEY, KEY_SCHEMA, attach, keyed, store, store_with, whole_text
 from tickyard.llm.spans import Rule, match_rules, redact
 
 # The kind of the spans that cover a disclosing term.
 TERM = "term"
 
-_MENTIONS = (
-    f"{KEY_SCHEMA}, kind string, start long, end long, entity long, context long, terms array<long>, new array<long>"
-)
+_MENTIONS = f"{KEY_SCHEMA}, kind string, start long, end long, entity long, is_first boolean"
+_COMPANIONS = "entity long, term long, context long"
 _PLACES = f"{KEY_SCHEMA}, start long, end long, term long"
 _SIEVE_WORDS = 1 << 18
 
@@ -69,9 +68,10 @@ RULES = (
 class Disclosure:
     """When a term says too much.
 
-    A term occurs with an entity if it is within ``context_words`` words of it. That must happen in
-    ``min_support`` documents and as many different contexts, so copies of one passage prove nothing. The term
-    is sanitised if it then discloses ``max_share`` of the entity or more.
+    A term occurs with an entity if a document holds both, however far apart. That must happen in
+    ``min_support`` different contexts, so copies of one passage prove nothing. A document's context is the
+    shortest passage that holds every occurrence of the two, with ``context_words`` words on either side of the
+    entity. The term is sanitised if it then discloses ``max_share`` of the entity or more.
     """
 
     max_share: float = 0.98
@@ -93,7 +93,7 @@ def find_personal_data(
     and add no support.
     """
     texts = keyed(docs, text=F.make_valid_utf8(whole_text()))
-    mentions = store(map_chunks(texts, partial(_mentions_of, reach=policy.context_words), _MENTIONS))
+    mentions = store(map_chunks(texts, _mentions_of, _MENTIONS))
     spans = mentions.select(*KEY, "kind", "start", "end").withColumns(
         {"replacement": F.format_string("[%s]", "kind"), "disclosure": F.lit(1.0)}
     )
@@ -117,34 +117,38 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure(), taxonomy: DataF
 
 def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
     """Each ``term`` that says too much, with the largest ``disclosure`` it makes about any entity."""
-
-    def per_entity(terms: str) -> DataFrame:
-        return mentions.select("entity", "context", F.explode(terms).alias("term"))
-
-    documents = store(per_entity("new").groupBy("entity", "term").count().where(F.col("count") >= policy.min_support))
-    is_entity = F.col("term") == F.col("entity")
+    entities, found = store_with(
+        mentions.where("is_first")
+        .groupBy("entity")
+        .agg(F.count("*").alias("n_with_entity"), F.count_distinct(*KEY).alias("n_different"))
+        .where(F.col("n_different") >= policy.min_support),
+        n=F.count("*"),
+    )
+    nothing = entities.select(F.col("entity").alias("term"), F.lit(0.0).alias("disclosure")).limit(0)
+    if not found["n"]:
+        return nothing
+    find_companions = partial(_companions_of, sieve=_sieve(entities, "entity"), reach=policy.context_words)
     pairs, found = store_with(
-        per_entity("terms")
+        map_chunks(texts.select("text"), find_companions, _COMPANIONS)
         .groupBy("entity", "term")
-        .agg(F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= policy.min_support)
-        .join(documents.withColumnRenamed("count", "n_together"), ["entity", "term"])
-        .join(documents.where(is_entity).select("entity", F.col("count").alias("n_with_entity")), "entity"),
+        .agg(F.count("*").alias("n_together"), F.count_distinct("context").alias("n_contexts"))
+        .where(F.col("n_contexts") >= policy.min_support),
         n=F.count("*"),
     )
     if not found["n"]:
-        return pairs.select("term", F.lit(0.0).alias("disclosure"))
+        return nothing
     count_documents = partial(_document_counts, sieve=_sieve(pairs))
     frequencies = (
         map_chunks(texts.select("text"), count_documents, "term long, n long", combine=summed_counts)
         .groupBy("term")
         .agg(F.sum("n").alias("n_with_term"))
     )
-    support = F.least("n_contexts", "n_together")
+    support = F.col("n_contexts")
     prior = F.col("n_with_entity") / texts.count()
     posterior = support / (support + F.col("n_with_term") - F.col("n_together"))
     return (
-        pairs.join(frequencies, "term")
+        pairs.join(entities, "entity")
+        .join(frequencies, "term")
         .groupBy("term")
         .agg(F.max(F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior))).alias("disclosure"))
         .where(F.col("disclosure") >= policy.max_share)
@@ -173,14 +177,14 @@ def _with_replacement(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame
     return terms.join(store(choices), "term", "left").fillna({"replacement": ""})
 
 
-def _sieve(terms: DataFrame) -> Broadcast:
-    """A bitmap of 2 MB that lets every ``term`` through and few others. Exact joins follow it."""
-    bit = F.expr("shiftleft(1L, int(term & 63))")
-    place = F.shiftright("term", 6).bitwiseAND(_SIEVE_WORDS - 1).alias("place")
-    filled = terms.groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow()
+def _sieve(rows: DataFrame, column: str = "term") -> Broadcast:
+    """A bitmap of 2 MB that lets every hash in ``column`` through and few others. Exact joins follow it."""
+    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
+    place = F.shiftright(column, 6).bitwiseAND(_SIEVE_WORDS - 1).alias("place")
+    filled = rows.groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(_SIEVE_WORDS, np.int64)
     bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return terms.sparkSession.sparkContext.broadcast(bitmap)
+    return rows.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _sifted(terms: np.ndarray, sieve: Broadcast) -> np.ndarray:
@@ -201,26 +205,49 @@ def _read(texts: pa.Array) -> tuple[Words, np.ndarray, list[tuple[int, int, str,
     return words, words.hashes().view(np.int64), entities
 
 
-def _mentions_of(chunk: pa.RecordBatch, reach: int) -> Iterator[dict]:
-    """Each entity with the ``terms`` around it.
+def _entity(kind: str, match: re.Match) -> int:
+    spelling = _digits(match) if kind in ("card", "phone") else match[0].lower()
+    return xxhash.xxh3_64_intdigest(f"{kind}:{spelling}".encode()) - 2**63
 
-    ``new`` holds those that no earlier mention of the entity in this row had, and at the first mention the
-    entity itself, so that counting them counts documents.
-    """
-    words, terms, entities = _read(chunk["text"])
-    mentions, met = [], {}
-    for row, at, kind, match in entities:
-        spelling = _digits(match) if kind in ("card", "phone") else match[0].lower()
-        entity = xxhash.xxh3_64_intdigest(f"{kind}:{spelling}".encode()) - 2**63
-        middle = np.searchsorted(words.starts, words.origins[row] + at)
-        around = terms[max(middle - reach, words.bounds[row]) : min(middle + reach, words.bounds[row + 1])]
-        context, near = xxhash.xxh3_64_intdigest(around.tobytes()) - 2**63, set(around.tolist())
-        earlier = met.setdefault((row, entity), set())
-        mentions.append((kind, *match.span(), entity, context, list(near), list((near | {entity}) - earlier)))
-        earlier.update(near, [entity])
+
+def _mentions_of(chunk: pa.RecordBatch) -> Iterator[dict]:
+    """Each mention of an entity. ``is_first`` marks one in each row, so that counting those counts documents."""
+    rows, mentions, met = [], [], set()
+    for row, matches in match_rules(chunk["text"], RULES).items():
+        for kind, match in matches:
+            entity = _entity(kind, match)
+            rows.append(row)
+            mentions.append((kind, *match.span(), entity, (row, entity) not in met))
+            met.add((row, entity))
     if mentions:
-        names = ("kind", "start", "end", "entity", "context", "terms", "new")
-        yield keys_at(chunk, [row for row, *_ in entities]) | dict(zip(names, zip(*mentions)))
+        yield keys_at(chunk, rows) | dict(zip(("kind", "start", "end", "entity", "is_first"), zip(*mentions)))
+
+
+def _companions_of(chunk: pa.RecordBatch, sieve: Broadcast, reach: int) -> Iterator[dict]:
+    """Every different term of a row, once for each sifted entity in it, with the hash of their ``context``."""
+    words, terms, entities = _read(chunk["text"])
+    hashes, middles = np.array([_entity(kind, match) for *_, kind, match in entities], np.int64), {}
+    for mention in _sifted(hashes, sieve):
+        row, at, *_ = entities[mention]
+        middle = np.searchsorted(words.starts, words.origins[row] + at) - words.bounds[row]
+        middles.setdefault(row, {}).setdefault(hashes[mention], []).append(middle)
+    for row, by_entity in middles.items():
+        own = terms[words.bounds[row] : words.bounds[row + 1]]
+        different, firsts = np.unique(own, return_index=True)
+        stops = len(own) - np.unique(own[::-1], return_index=True)[1]
+        hash_passages = _passage_hasher(own)
+        for entity, places in by_entity.items():
+            first, stop = max(min(places) - reach, 0), min(max(places) + reach, len(own))
+            contexts = hash_passages(np.minimum(firsts, first), np.maximum(stops, stop))
+            yield {"entity": np.full(len(different), entity), "term": different, "context": contexts}
+
+
+def _passage_hasher(terms: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A polynomial hash of index ranges of ``terms``, which is equal for equal passages wherever they begin."""
+    base = int(random_odd(0, 1)[0])
+    powers, inverses = (np.cumprod(np.full(len(terms), n, np.uint64)) for n in (base, pow(base, -1, 2**64)))
+    sums = np.append(np.uint64(0), np.cumsum(terms.view(np.uint64) * powers))
+    return lambda firsts, stops: ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
 
 
 def _document_counts(chunk: pa.RecordBatch, sieve: Broadcast) -> Iterator[dict]:
