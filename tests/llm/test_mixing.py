@@ -52,6 +52,14 @@ def test_a_period_is_scheduled_by_earliest_deadline(spark, weights):
     assert_fair(order, {source: Fraction(source[0], sum(weights)) for source in sources})
 
 
+def test_a_long_period_is_spelled_out_by_several_tasks(spark):
+    sources = [(weight, member) for weight in (100, 37, 1) for member in range(30)]
+    period = pfair_period(frame(spark, sources, "weight long, member long"))
+    rows = sorted(as_dicts(period.withColumn("task", F.spark_partition_id())), key=lambda row: row["phase"])
+    assert [(row["weight"], row["member"]) for row in rows] == earliest_deadline_first(sources)
+    assert len({row["task"] for row in rows}) > 1
+
+
 def test_every_prefix_keeps_the_weights_until_a_source_runs_out(spark):
     docs = with_sources(spark, {"web": 600, "books": 60, None: 100, "unlisted": 5, "muted": 5})
     weights = weights_of(spark, {"web": 5, "books": 3, None: 2, "muted": 0, "absent": 7})

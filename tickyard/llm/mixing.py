@@ -80,6 +80,7 @@ def pfair_period(sources: DataFrame) -> DataFrame:
         )
         .where(period > 0)
         .select("*", F.posexplode(F.slice(states, 1, F.size(stretches))).alias("stretch", "state"))
+        .repartition(shuffle_width(sources.sparkSession), "stretch")
         .select(lanes, period, F.inline(run_stretch(F.col("state"), F.col("stretch"))["picks"]))
         .select(
             lane["weight"].alias("weight"),
