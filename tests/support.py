@@ -114,3 +114,33 @@ def partition_sizes(rows: DataFrame) -> list[int]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def measured(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Compute the rows and return a metric of each shuffle behind them."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from walk(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from walk(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            yield node.metrics().apply(metric).value()
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
+def measure_calls(monkeypatch, owner, name: str, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """A list that gains the :func:`measured` shuffles of the rows passed to each later call of a function."""
+    found, function = [], getattr(owner, name)
+
+    def measuring(*arguments, **options):
+        found.extend(measured(next(rows for rows in arguments if isinstance(rows, DataFrame)), metric))
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, measuring)
+    return found

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickyard.operators.joins import join_lookup
 from tickyard.operators.multisets import expand_copies, tally, tally_sides
+from tickyard.operators.sorting import sort_into_parts
+from tickyard.operators.spreading import ROWS_PER_TASK
 from tickyard.operators.totals import tick_totals
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.lines import data_lines, file_index, matching, parse_ticks
@@ -91,30 +93,44 @@ def month_totals(table: DatedTable) -> DataFrame:
     return tick_totals(table.read(with_file=True), ["trade_month"], F.count_distinct("stored_file").alias("n_files"))
 
 
-def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES, rows_per_task: int = ROWS_PER_TASK) -> None:
     """Merge each month's small files into sorted ones of about ``target_bytes``, in one commit.
 
-    Files of at least three quarters of the target are left alone. A month that needs several files is cut
-    into ranges of the sort key; the rows' old positions break ties, so even one hot key is divided.
+    Files of at least three quarters of the target are left alone. However many rows fit into a file, a task
+    sorts no more than about ``rows_per_task``.
     """
-    one_file_months, parts, replaced = [], [], []
-    for files in table.files_by_month().values():
+    merges = {}
+    for month, files in table.files_by_month().items():
         small = {name: size for name, size in files.items() if size < 0.75 * target_bytes}
         n_files = math.ceil(sum(small.values()) / target_bytes)
-        if n_files >= len(small):
-            continue
-        replaced += small
-        if n_files == 1:
-            one_file_months.append(small)
+        if n_files < len(small):
+            merges[month] = list(small), n_files
+    if not merges:
+        return
+    replaced = [name for files, _ in merges.values() for name in files]
+    n_rows = dict(table.read(replaced).groupBy("trade_month").count().collect())
+    written, one_task_months = {}, {}
+    for month, (files, n_files) in merges.items():
+        runs_per_file = math.ceil(n_rows.get(month, 1) / n_files / rows_per_task)
+        if n_files == runs_per_file == 1:
+            one_task_months[month] = files
         else:
-            rows = table.read(small).withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            parts.append(rows.repartitionByRange(n_files, *table.sort_key, "place").drop("place"))
-    if one_file_months:
-        rows = table.read([name for files in one_file_months for name in files])
-        month_no = F.expr("int(trade_month div 100 * 12 + trade_month % 100)")
-        parts.append(rows.repartitionById(len(one_file_months), month_no))
-    written = {}
-    for rows in parts:
-        written |= table.write(table.in_file_order(rows))
-    if replaced:
-        table.commit(written, replaces=replaced)
+            written |= _write_ranges(table, files, n_files, runs_per_file)
+    if one_task_months:
+        rows = table.read([name for files in one_task_months.values() for name in files])
+        dated = F.lit([month for month in one_task_months if month is not None]).cast("array<int>")
+        month_no = F.array_position(dated, F.col("trade_month")).cast("int")
+        written |= table.write(table.in_file_order(rows.repartitionById(len(one_task_months), month_no)))
+    table.commit(written, replaces=replaced)
+
+
+def _write_ranges(table: DatedTable, files: list[str], n_files: int, runs_per_file: int) -> dict[str, int]:
+    """Rewrite files of one month as ranges of the sort key. Old positions break ties, so a hot key is divided."""
+    # Neighbouring rows get neighbouring numbers, which take far less room in the shuffle than a hash of each.
+    place = F.expr("shiftleft(bigint(hash(_metadata.file_name)), 32) + _metadata.row_index")
+    rows = table.read(files).withColumn("place", place).drop("trade_month")
+    if runs_per_file == 1:
+        ranges = rows.repartitionByRange(n_files, *table.sort_key, "place").drop("place")
+        return table.write(table.in_file_order(ranges))
+    parts = sort_into_parts(rows, table.sort_key, "place", n_files, runs_per_file)
+    return table.write(parts, partition=files[0].split("/")[-2])

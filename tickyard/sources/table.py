@@ -134,10 +134,16 @@ class Table:
         """Distribute and order rows as they are to be stored."""
         return self.conform(rows)
 
-    def write(self, arranged: DataFrame, options: dict | None = None) -> dict[str, int]:
-        """Store arranged rows without making them part of the table, and return their files."""
-        folder = f"write={uuid.uuid4().hex}"
-        writer = arranged.write.options(**(options or {})).partitionBy(*(f.name for f in self.partition_fields))
+    def write(self, arranged: DataFrame, options: dict | None = None, partition: str | None = None) -> dict[str, int]:
+        """Store arranged rows without making them part of the table, and return their files.
+
+        Rows of a single ``partition``, named as its folder is, come without partition columns and are not sorted.
+        """
+        folder, writer = f"write={uuid.uuid4().hex}", arranged.write.options(**(options or {}))
+        if partition:
+            folder = f"{folder}/{partition}"
+        else:
+            writer = writer.partitionBy(*(f.name for f in self.partition_fields))
         writer.parquet(f"{self.path}/{folder}", compression="zstd")
         written = storage.list_files(f"{self.path}/{folder}")
         return {f"{folder}/{name}": size for name, size in written.items() if storage.is_data_file(name)}
