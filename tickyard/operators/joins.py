@@ -71,3 +71,13 @@ def join_lookup(
     if size_in_bytes(lookup) <= broadcast_bytes:
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
+
+
+def narrow_to(facts: DataFrame, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Spare a coming shuffle the ``facts`` that match no row of ``wanted``, if these fit a broadcast.
+
+    Otherwise all facts stay, since sorting them out would itself shuffle them. An exact match must follow.
+    """
+    if size_in_bytes(wanted) > broadcast_bytes:
+        return facts
+    return null_safe_join(facts, F.broadcast(wanted), wanted.columns, "left_semi")

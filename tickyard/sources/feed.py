@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.weekdays import nth_weekday, weekdays_before
+from tickyard.operators.joins import narrow_to
 from tickyard.operators.objects import map_objects
 from tickyard.workspace import shuffle_width
 
@@ -128,17 +129,22 @@ class RecordedFeed:
     timeout_seconds: float = TIMEOUT_SECONDS
 
     def fetch(self, items: DataFrame, max_attempt: int) -> DataFrame:
-        """See :meth:`Feed.fetch`."""
+        """See :meth:`Feed.fetch`. A backfill asks in many waves, so each shuffles only the responses to its URLs."""
         is_last = F.lead("turn").over(Window.partitionBy("url").orderBy("served_at", "response_id")).isNull()
-        attempts_answered = F.sequence("turn", F.when(is_last, max_attempt).otherwise(F.col("turn")))
-        answers = first_responses(self.responses, max_attempt).withColumn("attempts", attempts_answered)
-        answers = answers.select(
-            "url", F.explode("attempts").alias("attempt"), "turn", "http_status", "wait_ms", "payload"
+        answers = first_responses(narrow_to(self.responses, items.select("url")), max_attempt).select(
+            F.col("url").alias("answered_url"),
+            "turn",
+            F.when(is_last, max_attempt).otherwise(F.col("turn")).alias("last_turn"),
+            "http_status",
+            "wait_ms",
+            "payload",
         )
+        # With the URL as the only key, the payloads stay in the partitions where they were numbered.
+        is_answer = (F.col("url") == F.col("answered_url")) & F.expr("attempt >= turn AND attempt <= last_turn")
         error = F.col("error")
         return (
-            items.repartition(shuffle_width(items.sparkSession), "url", "attempt")
-            .join(answers, ["url", "attempt"], "left")
+            items.repartition(shuffle_width(items.sparkSession), "url")
+            .join(answers.hint("merge"), is_answer, "left")
             .withColumn("http_status", F.when(F.col("turn").isNull(), 404).otherwise(F.col("http_status")))
             .withColumn("error", response_error(self.timeout_seconds))
             .select(
