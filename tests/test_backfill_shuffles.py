@@ -28,3 +28,13 @@ def test_a_wave_shuffles_only_its_own_responses(spark):
 def test_narrowing_matches_nulls_and_keeps_everything_if_too_much_is_wanted(spark):
     facts, wanted = frame(spark, [(1,), (2,), (None,)], "key int"), frame(spark, [(1,), (1,), (None,)], "key int")
     assert [narrow_to(facts, wanted, limit).count() for limit in (1000, 1)] == [2, 3]
+
+
+def test_a_landing_shuffles_only_the_earlier_files_that_it_contests(spark, tmp_path, monkeypatch):
+    suppliers = frame(spark, [(n, f"{n}.txt") for n in range(2000)], "day int, object_path string")
+    body = zipped(("1.txt", ""), ("1999.txt", ""), ("new.txt", ""))
+    archives = frame(spark, [(1000, body, "")], "day int, body binary, folder string")
+    shuffled = measure_calls(monkeypatch, landing, "materialize")
+    landing.land_together(archives, Unpacker(str(tmp_path), compress=False), ["day"], suppliers)
+    assert max(shuffled) <= 5
+    assert {path.name for path in tmp_path.iterdir()} == {"1.txt", "new.txt"}

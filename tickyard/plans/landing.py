@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import storage
-from tickyard.operators.joins import join_lookup
+from tickyard.operators.joins import join_lookup, narrow_to
 from tickyard.operators.objects import map_objects
 from tickyard.sources import codecs
 from tickyard.sources.archives import LARGE_CELLS, Unpacker
@@ -50,7 +50,10 @@ def land_together(
     inspected = write_and_read(unpacker.inspect(archives), new_folder(archives.sparkSession, "archives"), LARGE_CELLS)
     identity, claim = list(precedence), [*precedence, "object_path"]
     claims = inspected.select(*identity, F.explode("paths").alias("object_path"), F.lit(True).alias("is_new"))
-    standing = claims if suppliers is None else claims.unionByName(suppliers.withColumn("is_new", F.lit(False)))
+    standing = claims
+    if suppliers is not None:
+        rivals = narrow_to(suppliers, claims.select("object_path"))
+        standing = claims.unionByName(rivals.withColumn("is_new", F.lit(False)))
 
     def owners(contenders: DataFrame) -> DataFrame:
         last = F.max(F.struct(*identity, "is_new")).alias("last")
