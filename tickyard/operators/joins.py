@@ -33,15 +33,22 @@ def input_salt(salts: int = SALTS) -> Column:
     return F.spark_partition_id() % salts
 
 
-def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``salt`` to join on, which spreads the facts of each hot key over many tasks.
+def has_hot_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """True for rows with one of the hot keys of ``facts``.
 
-    A first pass over the facts finds the hot keys with a frequent-items sketch; there are at most
-    ``HOT_ONE_IN`` of them. Only their lookup rows are replicated.
+    A pass over the facts finds them with a frequent-items sketch; there are at most ``HOT_ONE_IN`` of them.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     hot = F.expr(f"filter(approx_top_k(key, {HOT_ONE_IN}), top -> top.count * {HOT_ONE_IN} > count(*)).item")
-    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).agg(hot).first()[0])
+    return key_hash.isin(facts.select(key_hash.alias("key")).agg(hot).first()[0])
+
+
+def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``salt`` to join on, which spreads the facts of each hot key over many tasks.
+
+    Only the lookup rows of those keys are replicated.
+    """
+    is_hot = has_hot_key(facts, keys)
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     return (
         facts.withColumn("salt", F.when(is_hot, input_salt()).otherwise(0)),

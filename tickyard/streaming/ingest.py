@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.csv_text import DATE_FORMAT
-from tickyard.operators.joins import join_lookup
-from tickyard.operators.multisets import tally_sides
+from tickyard.operators.joins import has_hot_key, join_lookup, narrow_to
+from tickyard.operators.spreading import tasks_for_rows
 from tickyard.plans.load import loaded_objects
 from tickyard.schema import TICK_COLUMNS
 from tickyard.sources.archives import archive_ticks, inspect_archives
@@ -49,14 +49,26 @@ def load_arriving_files(
 def store_distinct_ticks(ticks: DataFrame, table: TickTable, interval: str | None = None) -> StreamingQuery:
     """Append each different tick of a stream once, however long after it a repeat arrives.
 
-    Only a batch's own time blocks are read from the table, and only its own seconds are shuffled to compare.
+    Only a batch's own time blocks are read from the table, and of a small batch only its own seconds are compared.
+    One shuffle into ranges of time serves both the comparison and the new files. Ticks with very many copies are
+    reduced before it.
     """
+    by_time = dict.fromkeys(("trade_date", "log_time", *TICK_COLUMNS))
 
     def append_unseen(batch: DataFrame, batches: Batches) -> None:
-        seconds = batch.select("trade_date", "log_time").distinct()
-        stored = join_lookup(table.read_around(batch), seconds, seconds.columns, "left_semi")
-        counts = tally_sides(stored=stored.select(*TICK_COLUMNS), arrived=batch.select(*TICK_COLUMNS))
-        table.append(counts.where("stored = 0"), batches=batches)
+        batch, nearby = batch.select(*TICK_COLUMNS), table.read_around(batch).select(*TICK_COLUMNS)
+        stored = narrow_to(nearby, batch.select("trade_date", "log_time").distinct())
+        is_hot = has_hot_key(batch, TICK_COLUMNS)
+        arrived = batch.where(~is_hot).union(batch.where(is_hot).distinct())
+        unseen = (
+            arrived.withColumn("is_stored", F.lit(False))
+            .unionByName(stored.withColumn("is_stored", F.lit(True)))
+            .repartitionByRange(tasks_for_rows(table.spark, batch.count() + nearby.count()), *by_time)
+            .groupBy(*TICK_COLUMNS)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where("NOT is_stored")
+        )
+        table.commit(table.write(table.in_file_order(table.conform(unseen))), batches=batches)
 
     return start(ticks, table, "distinct-ticks", append_unseen, interval)
 
