@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.support import by_id, corpus, prose, table_rows
 from tests.support import assert_same_rows, frame
-from tickyard.llm import queries
+from tickyard.llm import pii, queries
 from tickyard.llm.pii import TERM, Disclosure, find_personal_data, sanitise
 
 
@@ -112,3 +112,21 @@ def test_a_long_passage_quoted_in_different_documents_proves_nothing(spark):
     texts = [f"{f'note{n} ' * n}{passage} memo{n}" for n in range(4)] + [prose(n) for n in range(30)]
     found = by_id(find_personal_data(corpus(spark, texts)), "personal_data")
     assert {span["kind"] for spans in found.values() for span in spans} == {"email"}
+
+
+def test_terms_shared_by_many_entities_are_not_counted_over_the_whole_corpus(spark, monkeypatch):
+    counted, map_chunks = [], pii.map_chunks
+
+    def recording(*arguments, **options):
+        rows = map_chunks(*arguments, **options)
+        if rows.columns == ["term", "n"]:
+            counted.extend(rows.collect())
+        return rows
+
+    monkeypatch.setattr(pii, "map_chunks", recording)
+    common = prose("common", 50)
+    letters = [f"{common} note{n} name{n // 2} a{n // 2}@mail.example b{n // 2}@mail.example" for n in range(20)]
+    cleaned = by_id(sanitise(corpus(spark, [*letters, "name0 elsewhere"])), "text")
+    assert len({row.term for row in counted}) == 10
+    masked = [f"{common} note{n} {'name0' * (n < 2)} [email] [email]" for n in range(20)]
+    assert cleaned == dict(enumerate([*masked, "name0 elsewhere"]))

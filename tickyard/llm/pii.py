@@ -31,7 +31,7 @@ from tickyard.llm.spans import Rule, match_rules, redact
 TERM = "term"
 
 _MENTIONS = f"{KEY_SCHEMA}, kind string, start long, end long, entity long, is_first boolean"
-_COMPANIONS = "entity long, term long, context long"
+_COMPANIONS = "entity long, term long, context long, is_first boolean"
 _PLACES = f"{KEY_SCHEMA}, start long, end long, term long"
 _SIEVE_WORDS = 1 << 18
 
@@ -128,31 +128,35 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure)
     if not found["n"]:
         return nothing
     find_companions = partial(_companions_of, sieve=_sieve(entities, "entity"), reach=policy.context_words)
-    pairs, found = store_with(
+    companions = store(
         map_chunks(texts.select("text"), find_companions, _COMPANIONS)
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_together"), F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= policy.min_support),
-        n=F.count("*"),
-    )
-    if not found["n"]:
-        return nothing
-    count_documents = partial(_document_counts, sieve=_sieve(pairs))
-    frequencies = (
-        map_chunks(texts.select("text"), count_documents, "term long, n long", combine=summed_counts)
-        .groupBy("term")
-        .agg(F.sum("n").alias("n_with_term"))
+        .agg(
+            F.count("*").alias("n_together"),
+            F.count_distinct("context").alias("n_contexts"),
+            F.count_if("is_first").alias("n"),
+        )
     )
     support = F.col("n_contexts")
     prior = F.col("n_with_entity") / texts.count()
     posterior = support / (support + F.col("n_with_term") - F.col("n_together"))
-    return (
-        pairs.join(entities, "entity")
-        .join(frequencies, "term")
-        .groupBy("term")
-        .agg(F.max(F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior))).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.max_share)
-    )
+
+    def disclosing(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+        return (
+            pairs.join(counts.groupBy("term").agg(F.sum("n").alias("n_with_term")), "term")
+            .withColumn("disclosure", F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior)))
+            .where(F.col("disclosure") >= policy.max_share)
+        )
+
+    # Every further document with a term lowers what it discloses. So a pair that falls short on the documents met
+    # so far is settled, and the common terms, of which every task would send a count, need none.
+    supported = companions.where(support >= policy.min_support).drop("n").join(entities, "entity")
+    pairs, found = store_with(disclosing(supported, companions).select(*supported.columns), n=F.count("*"))
+    if not found["n"]:
+        return nothing
+    count_documents = partial(_document_counts, sieve=_sieve(pairs))
+    counts = map_chunks(texts.select("text"), count_documents, "term long, n long", combine=summed_counts)
+    return disclosing(pairs, counts).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _with_replacement(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
@@ -224,7 +228,10 @@ def _mentions_of(chunk: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _companions_of(chunk: pa.RecordBatch, sieve: Broadcast, reach: int) -> Iterator[dict]:
-    """Every different term of a row, once for each sifted entity in it, with the hash of their ``context``."""
+    """Every different term of a row, once for each sifted entity in it, with the hash of their ``context``.
+
+    ``is_first`` marks one entity in each row, so that counting those counts a term's documents.
+    """
     words, terms, entities = _read(chunk["text"])
     hashes, middles = np.array([_entity(kind, match) for *_, kind, match in entities], np.int64), {}
     for mention in _sifted(hashes, sieve):
@@ -236,10 +243,15 @@ def _companions_of(chunk: pa.RecordBatch, sieve: Broadcast, reach: int) -> Itera
         different, firsts = np.unique(own, return_index=True)
         stops = len(own) - np.unique(own[::-1], return_index=True)[1]
         hash_passages = _passage_hasher(own)
-        for entity, places in by_entity.items():
+        for number, (entity, places) in enumerate(by_entity.items()):
             first, stop = max(min(places) - reach, 0), min(max(places) + reach, len(own))
             contexts = hash_passages(np.minimum(firsts, first), np.maximum(stops, stop))
-            yield {"entity": np.full(len(different), entity), "term": different, "context": contexts}
+            yield {
+                "entity": np.full(len(different), entity),
+                "term": different,
+                "context": contexts,
+                "is_first": np.full(len(different), number == 0),
+            }
 
 
 def _passage_hasher(terms: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
