@@ -30,6 +30,15 @@ def test_narrowing_matches_nulls_and_keeps_everything_if_too_much_is_wanted(spar
     assert [narrow_to(facts, wanted, limit).count() for limit in (1000, 1)] == [2, 3]
 
 
+def test_a_late_attempt_shuffles_each_payload_once(spark):
+    first, last = b"a" * 100_000, b"b" * 100_000
+    items = frame(spark, [("u", attempt) for attempt in (1, 2, 5)], "url string, attempt int")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answers = recorded(spark, [("u", first), ("u", last)]).fetch(items, max_attempt=5)
+        assert sum(measured(answers, "dataSize")) < 1.1 * len(first + last)
+    assert dict(answers.select("attempt", "body").collect()) == {1: first, 2: last, 5: last}
+
+
 def test_a_landing_shuffles_only_the_earlier_files_that_it_contests(spark, tmp_path, monkeypatch):
     suppliers = frame(spark, [(n, f"{n}.txt") for n in range(2000)], "day int, object_path string")
     body = zipped(("1.txt", ""), ("1999.txt", ""), ("new.txt", ""))
