@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickyard.functions.clock import hour_of_day, second_of_day
 from tickyard.market.ticks import sound_ticks, trades
+from tickyard.operators.spreading import group_by_split, tasks_for_rows
 from tickyard.schema import ASK, BID, CONTRACT_DAY, TRADE
 
 CONTRACT_SECOND = (*CONTRACT_DAY, "log_time")
@@ -20,29 +21,41 @@ def best_quotes() -> list[Column]:
     return [F.max(F.when(code == BID, price)).alias("bid"), F.min(F.when(code == ASK, price)).alias("ask")]
 
 
+def spread_contract_days(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal whole contract days to ``tasks`` by a new column ``shard``, for groups and windows that include it.
+
+    Spark would not take a partitioning by the float ``strike`` as good for a window, and would shuffle again.
+    """
+    return rows.withColumn("shard", F.hash(*CONTRACT_DAY)).repartition(tasks, "shard")
+
+
 def traded_seconds(ticks: DataFrame, horizon_seconds: int | None = None) -> DataFrame:
     """One row per contract and second with a trade: its ``high_price`` and the quotes that stood before.
 
     ``bid_time``, ``bid_price``, ``ask_time`` and ``ask_price`` come from earlier seconds of the same day.
     With a horizon, ``later_bid`` and ``later_ask`` are those that stand so many seconds later, or at the day's end.
     """
-    earlier = Window.partitionBy(*CONTRACT_DAY).orderBy("log_time").rowsBetween(Window.unboundedPreceding, -1)
+    day = Window.partitionBy("shard", *CONTRACT_DAY)
+    earlier = day.orderBy("log_time").rowsBetween(Window.unboundedPreceding, -1)
     standing = {}
     for side in ("bid", "ask"):
         quoted_at = F.when(F.col(side).isNotNull(), F.col("log_time"))
         standing[f"{side}_time"] = F.max(quoted_at).over(earlier)
         standing[f"{side}_price"] = F.last(side, ignorenulls=True).over(earlier)
         if horizon_seconds is not None:
-            by_second = Window.partitionBy(*CONTRACT_DAY).orderBy(second_of_day())
+            by_second = day.orderBy(second_of_day())
             until_horizon = by_second.rangeBetween(Window.unboundedPreceding, horizon_seconds - 1)
             standing[f"later_{side}"] = F.last(side, ignorenulls=True).over(until_horizon)
+    tasks = tasks_for_rows(ticks.sparkSession, ticks.count())
     return (
-        sound_ticks(ticks, TRADE, BID, ASK)
-        .groupBy(*CONTRACT_SECOND)
+        group_by_split(sound_ticks(ticks, TRADE, BID, ASK), tasks, CONTRACT_DAY, "log_time")
         .agg(*best_quotes(), F.max(F.when(F.col("msg_code") == TRADE, F.col("price"))).alias("high_price"))
+        .transform(spread_contract_days, tasks)
+        .groupBy("shard", *CONTRACT_SECOND)
+        .agg(F.max("bid").alias("bid"), F.min("ask").alias("ask"), F.max("high_price").alias("high_price"))
         .withColumns(standing)
         .where(F.col("high_price").isNotNull())
-        .drop("bid", "ask")
+        .drop("shard", "bid", "ask")
     )
 
 
