@@ -22,3 +22,15 @@ def test_a_tick_is_shuffled_once_and_its_many_copies_hardly_at_all(spark, tmp_pa
     deliver(spark, tmp_path / "inbox", resent, lambda ticks: ingest.store_distinct_ticks(ticks, table))
     assert sum(shuffled) < 1000 + len(rows) + 20
     assert_same_rows(table.read().select(*TICK_COLUMNS), rows)
+
+
+def test_reactions_take_more_tasks_for_more_ticks(spark, tmp_path, monkeypatch):
+    reactions = live.TradeReactions(spark, tmp_path / "reactions")
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    tasks = measure_calls(monkeypatch, reactions.table, "append", "numPartitions")
+    trades = [tick(comm=f"C{n}", strike=strike) for n in range(300) for strike in (0.0, -0.0)]
+    for price in (2.0, 1.0, 1.5):
+        bids = [trade | {"msg_code": "B", "log_time": 83001, "price": price} for trade in trades]
+        deliver(spark, tmp_path / "inbox", trades + bids, lambda ticks: reactions.follow(ticks, ticks))
+    assert min(tasks) >= 12 and measured(reactions.read(), "numPartitions") == [9]
+    assert reactions.read().select("trade_volume", "n_quotes", "best_bid").collect() == [(18, 6, 2.0)] * 300

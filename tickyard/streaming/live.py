@@ -1,12 +1,13 @@
 """Market tables that follow the tick stream. None depends on the order in which ticks arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.clock import clock_time, has_valid_time, second_of_day, slot_start
-from tickyard.market.quotes import CONTRACT_SECOND, best_quotes
+from tickyard.market.quotes import CONTRACT_SECOND, best_quotes, spread_contract_days
 from tickyard.market.ticks import n_trades, price_range, sound_ticks, total_volume, trade_order, trades
+from tickyard.operators.spreading import group_by_split, tasks_for_rows
 from tickyard.schema import ASK, BID, CONTRACT, CONTRACT_DAY, TRADE
 from tickyard.sources.table import Table
 from tickyard.sources.tick_table import DatedTable
@@ -162,33 +163,40 @@ class TradeReactions:
 
     def read(self) -> DataFrame:
         """The matches as they stand."""
-        return self._latest(self.table.read().where("trade_volume > 0")).drop("own_quotes", "bid", "ask")
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        measures = (name for name in self.table.schema.names if name not in CONTRACT_SECOND)
-        extremes = ((F.min if name.endswith("ask") else F.max)(name).alias(name) for name in measures)
-        return versions.groupBy(*CONTRACT_SECOND).agg(*extremes)
+        versions = self.table.read().where("trade_volume > 0")
+        highest = (F.max(name).alias(name) for name in ("trade_volume", "n_quotes", "best_bid"))
+        return (
+            versions.repartition(tasks_for_rows(self.table.spark, versions.count()), *CONTRACT_DAY)
+            .groupBy(*CONTRACT_SECOND)
+            .agg(*highest, F.min("best_ask").alias("best_ask"))
+        )
 
     def _append_changes(self, batch: DataFrame, batches: Batches) -> None:
-        stored = self._latest(self.table.read_around(batch, self.reach_seconds))
-        arrived = self._summarise(batch).withColumn("is_new", F.lit(True))
-        merged = self._merge(stored.unionByName(arrived, allowMissingColumns=True))
+        spark, versions, n_arrived = self.table.spark, self.table.read_around(batch, self.reach_seconds), batch.count()
+        arrived = self._summarise(batch, tasks_for_rows(spark, n_arrived)).withColumn("is_new", F.lit(True))
+        parts = versions.withColumn("is_new", F.lit(False)).select(*arrived.columns).union(arrived)
+        merged = self._merge(spread_contract_days(parts, tasks_for_rows(spark, n_arrived + versions.count())))
         self.table.append(merged.where("is_changed"), batches=batches)
 
-    def _summarise(self, ticks: DataFrame) -> DataFrame:
+    def _summarise(self, ticks: DataFrame, tasks: int) -> DataFrame:
         is_trade = F.col("msg_code") == TRADE
-        return ticks.groupBy(*CONTRACT_SECOND).agg(
+        parts = group_by_split(ticks, tasks, CONTRACT_DAY, "log_time").agg(
             F.sum(F.when(is_trade, F.col("volume"))).alias("trade_volume"),
             F.count_if(~is_trade).alias("own_quotes"),
             *best_quotes(),
         )
+        return parts.drop("split")
 
     def _merge(self, parts: DataFrame) -> DataFrame:
-        day = Window.partitionBy(*CONTRACT_DAY).orderBy("second")
+        def total(name: str) -> Column:
+            stored, arrived = F.expr(f"max(if(is_new, NULL, {name}))"), F.expr(f"sum(if(is_new, {name}, NULL))")
+            return F.coalesce(stored + arrived, stored, arrived).alias(name)
+
+        day = Window.partitionBy("shard", *CONTRACT_DAY).orderBy("second")
         following = day.rangeBetween(1, self.reach_seconds)
-        seconds = parts.groupBy(*CONTRACT_SECOND).agg(
-            F.sum("trade_volume").alias("trade_volume"),
-            F.sum("own_quotes").alias("own_quotes"),
+        seconds = parts.groupBy("shard", *CONTRACT_SECOND).agg(
+            total("trade_volume"),
+            total("own_quotes"),
             F.max("bid").alias("bid"),
             F.min("ask").alias("ask"),
             F.bool_or("is_new").alias("is_new"),
