@@ -47,3 +47,13 @@ def test_a_landing_shuffles_only_the_earlier_files_that_it_contests(spark, tmp_p
     landing.land_together(archives, Unpacker(str(tmp_path), compress=False), ["day"], suppliers)
     assert max(shuffled) <= 5
     assert {path.name for path in tmp_path.iterdir()} == {"1.txt", "new.txt"}
+
+
+def test_the_whole_route_shuffles_no_response_that_it_did_not_ask_for(spark, tmp_path, monkeypatch):
+    address, body = FeedAddress("https://feed.example/files", DAY, 1), zipped(("a.csv", f"{HEADER}\n{LINE}"))
+    feed = recorded(spark, [(f"{address.base_url}/{n}/T.zip", body) for n in range(2000)])
+    request = {"request_id": 1, "as_of": date(2025, 3, 17), "date_arg": str(DAY), "file_types": ["T.zip"]}
+    state, table = AcquireState(spark, tmp_path / "state"), TickTable(spark, tmp_path / "ticks")
+    shuffled = measure_calls(monkeypatch, landing, "materialize_with")
+    feed_to_table(frame(spark, [request], SCHEMAS["fetch_requests"]), feed, address, tmp_path / "landing", state, table)
+    assert max(shuffled) == table.read().count() == 1
