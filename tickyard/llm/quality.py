@@ -108,11 +108,12 @@ def assess_quality(
     """
     references = language_references(docs) if references is None else references
     lookup = references.select("lang", F.struct("class_shares", "common_words", "word_shares").alias("reference"))
-    rows = docs.drop(*RESULT_COLUMNS).select(F.struct("*").alias("row"), "lang")
-    measures = _measures(F.coalesce("row.text", F.lit("")), F.col("reference"), rules)
+    row = private_name("row")
+    rows = docs.drop(*RESULT_COLUMNS).select(F.struct("*").alias(row), "lang")
+    measures = _measures(F.coalesce(f"{row}.text", F.lit("")), F.col("reference"), rules)
     # As a generator's output, the verdict is computed once and is not copied into filters that follow.
     verdict = F.inline(F.array(let(measures, lambda found: _verdict(found, rules))))
-    return join_lookup(rows, store(lookup), ["lang"], "left").select("row.*", verdict)
+    return join_lookup(rows, store(lookup), ["lang"], "left").select(f"{row}.*", verdict)
 
 
 def drop_low_quality(
