@@ -26,3 +26,15 @@ def test_files_keep_their_size_and_order_when_sorted_in_runs(spark, tmp_path, mo
         comms = pq.ParquetFile(tmp_path / "ticks" / name).read()["comm"].to_pylist()
         assert comms == sorted(comms)
     assert_same_rows(table.read().select(*TICK_COLUMNS, "trade_month"), [row | {"trade_month": month} for row in rows])
+
+
+def test_dividing_a_hot_key_adds_little_to_the_shuffle(spark, tmp_path, monkeypatch):
+    table, n_rows = TickTable(spark, tmp_path / "ticks"), 60_000
+    table.commit(table.write(table.in_file_order(frame(spark, [tick()] * n_rows).repartition(3))))
+    shuffled = measure_calls(monkeypatch, table, "write", "shuffleBytesWritten")
+    maintain.compact(table, sum(table.head().files.values()) // 2 + 1)
+
+    sizes = [pq.read_metadata(tmp_path / "ticks" / name).num_rows for name in table.head().files]
+    assert sum(sizes) == n_rows
+    assert sizes == pytest.approx([n_rows / 2] * 2, rel=0.2)
+    assert 0 < sum(shuffled) < 2 * n_rows

@@ -18,6 +18,8 @@ from tickyard.workspace import materialize, ship_package
 
 TARGET_FILE_BYTES = 64 << 20
 
+_BLOCKS_PER_RUN = 100
+
 
 def newest_deliveries(lines: DataFrame, pattern: str = "**/*.csv") -> DataFrame:
     """The ticks of a line table, taking only the newest of the files that share a name."""
@@ -115,7 +117,7 @@ def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES, rows_per_t
         if n_files == runs_per_file == 1:
             one_task_months[month] = files
         else:
-            written |= _write_ranges(table, files, n_files, runs_per_file)
+            written |= _write_ranges(table, files, n_rows.get(month, 0), n_files, runs_per_file)
     if one_task_months:
         rows = table.read([name for files in one_task_months.values() for name in files])
         dated = F.lit([month for month in one_task_months if month is not None]).cast("array<int>")
@@ -124,10 +126,11 @@ def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES, rows_per_t
     table.commit(written, replaces=replaced)
 
 
-def _write_ranges(table: DatedTable, files: list[str], n_files: int, runs_per_file: int) -> dict[str, int]:
+def _write_ranges(table: DatedTable, files: list[str], n_rows: int, n_files: int, runs_per_file: int) -> dict[str, int]:
     """Rewrite files of one month as ranges of the sort key. Old positions break ties, so a hot key is divided."""
-    # Neighbouring rows get neighbouring numbers, which take far less room in the shuffle than a hash of each.
-    place = F.expr("shiftleft(bigint(hash(_metadata.file_name)), 32) + _metadata.row_index")
+    # A block of neighbouring rows shares one number, which then takes next to no room in the shuffle.
+    block_rows = max(1, n_rows // (n_files * runs_per_file * _BLOCKS_PER_RUN))
+    place = F.expr(f"shiftleft(bigint(hash(_metadata.file_name)), 32) + _metadata.row_index div {block_rows}")
     rows = table.read(files).withColumn("place", place).drop("trade_month")
     if runs_per_file == 1:
         ranges = rows.repartitionByRange(n_files, *table.sort_key, "place").drop("place")
